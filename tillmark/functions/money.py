@@ -1,5 +1,7 @@
 """Exact arithmetic on amounts. Money stays decimal until a ratio asks for a double."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -47,7 +49,7 @@ def percent(part: Column | str, whole: Column | str) -> Column:
     divisor = F.abs(whole) * 2
     hundredths = (dividend - dividend % divisor) / divisor
     sign = F.when((part < 0) == (whole < 0), 1).otherwise(-1)
-    return F.when(whole != 0, (hundredths * sign).cast("double") / 100)
+    return F.when(whole != 0, (hundredths * (sign * Decimal("0.01"))).cast("double"))
 
 
 def percent_change(current: Column | str, previous: Column | str) -> Column:

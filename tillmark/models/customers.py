@@ -5,8 +5,8 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.dates import days_apart, through_day
@@ -22,22 +22,29 @@ def _customer_snapshots(shop: Shop, cut_off: date, horizon: int) -> DataFrame:
     return materialize(history.where(F.col("past_events") > 0).join(facts.accounts(shop), "customer_id", "left_semi"))
 
 
+def _logistic_fit(training: DataFrame, features: list[Column], outcome: Column) -> Column:
+    """Fit a logistic regression and return it as a plain expression.
+
+    The fitted model refers to the session, which cannot be sent to tasks once it has observed a metric.
+    """
+    labelled = training.select(array_to_vector(F.array(*features)), outcome.cast("double")).toDF("features", "label")
+    model = LogisticRegression(regParam=1e-3).fit(labelled)
+    log_odds = sum(feature * float(weight) for feature, weight in zip(features, model.coefficients)) + model.intercept
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def predict_churn(shop: Shop, cut_off: date, horizon: int = 90) -> DataFrame:
     """Each buyer's probability of placing no order in the `horizon` days after the cut-off, and whether that was so.
 
     A logistic regression on recency, tenure and order counts is fitted to how customers behaved after
     earlier cut-offs. Without examples of both outcomes, everyone gets the smoothed share of lapses.
     """
-    measures = ("recency_days", "tenure_days", "past_events", "weighted_events")
-    customers = _customer_snapshots(shop, cut_off, horizon).withColumns(
-        {"features": array_to_vector(F.array(*map(F.log1p, measures))), "churned": F.col("future_events") == 0}
-    )
+    features = [F.log1p(name) for name in ("recency_days", "tenure_days", "past_events", "weighted_events")]
+    customers = _customer_snapshots(shop, cut_off, horizon).withColumn("churned", F.col("future_events") == 0)
     training, current = customers.where(~at_cut_off()), customers.where(at_cut_off())
     examples, lapses = training.agg(F.count("*"), F.count_if("churned")).first()
     if 0 < lapses < examples:
-        labelled = training.select("features", F.col("churned").cast("double").alias("label"))
-        current = LogisticRegression(regParam=1e-3).fit(labelled).transform(current)
-        probability = vector_to_array(F.col("probability"))[1]
+        probability = _logistic_fit(training, features, F.col("churned"))
     else:
         probability = F.lit((lapses + 1) / (examples + 2))
     return current.select("customer_id", "recency_days", "churned", probability.alias("churn_probability"))

@@ -1,7 +1,7 @@
 """How unusual each order is for its customer and its products, to explain the days that the sales trend flags.
 
-Amounts, quantities and prices are compared on the asinh scale, which goes by ratios like a logarithm
-but also takes zeros, refunds and returns. A deviation is counted in spreads (standard deviations).
+Amounts, quantities and prices are compared by their signed logarithms, which go by ratios but also
+take zeros, refunds and returns. A deviation is counted in spreads (standard deviations).
 """
 
 from datetime import date
@@ -25,6 +25,14 @@ MIN_SPREAD, BILLING_SPREAD = 0.1, 0.25
 NOTABLE = 3.0
 
 
+def _signed_log(name: str) -> Column:
+    return F.signum(name) * F.log1p(F.abs(F.col(name).cast("double")))
+
+
+def _signed_exp(value: Column) -> Column:
+    return F.signum(value) * F.expm1(F.abs(value))
+
+
 def _moments(value: Column) -> Column:
     """Aggregate: the count, sum and sum of squares."""
     return F.struct(F.count(value).alias("rows"), F.sum(value).alias("total"), F.sum(value * value).alias("squares"))
@@ -50,12 +58,12 @@ def _norm(value: Column, moments: Column, prior_mean: Column, prior_variance: Co
 
 def _line_deviations(shop: Shop) -> DataFrame:
     """Per order: the value of its lines, and the largest deviation of a quantity and of a price from its product's."""
-    quantity, price = F.asinh("quantity"), F.asinh("unit_price")
+    quantity, price = _signed_log("quantity"), _signed_log("unit_price")
     quantities, prices = F.col("quantities"), F.col("prices")
     products = materialize(
         shop.order_items.groupBy("product_id")
         .agg(_moments(quantity).alias("quantities"), _moments(price).alias("prices"))
-        .join(facts.catalog(shop).select("product_id", F.asinh("price").alias("list_price")), "product_id")
+        .join(facts.catalog(shop).select("product_id", _signed_log("price").alias("list_price")), "product_id")
     )
     _, quantity_deviation = _norm(quantity, quantities, *_shop_wide(products, quantities))
     _, price_deviation = _norm(price, prices, F.col("list_price"), F.lit(MIN_SPREAD**2))
@@ -79,7 +87,7 @@ def score_orders(shop: Shop, as_of: date) -> DataFrame:
     is the amount beyond the customer's usual, and `on_flagged_day` marks the orders of the days that
     the sales trend up to `as_of` flags. Guests are measured against the whole shop.
     """
-    orders, amount, amounts = facts.completed_orders(shop), F.asinh("total_amount"), F.col("amounts")
+    orders, amount, amounts = facts.completed_orders(shop), _signed_log("total_amount"), F.col("amounts")
     customers = materialize(
         orders.where(facts.is_set("total_amount")).groupBy("customer_id").agg(_moments(amount).alias("amounts"))
     )
@@ -88,7 +96,7 @@ def score_orders(shop: Shop, as_of: date) -> DataFrame:
         "amount": amount_deviation,
         "quantity": F.col("quantity_deviation"),
         "price": F.col("price_deviation"),
-        "billing": (amount - F.asinh("lines_amount")) / BILLING_SPREAD,
+        "billing": (amount - _signed_log("lines_amount")) / BILLING_SPREAD,
     }
     sizes = {reason: F.abs(f"{reason}_deviation") for reason in deviations}
     largest = F.greatest(*sizes.values(), F.lit(NOTABLE))
@@ -104,7 +112,7 @@ def score_orders(shop: Shop, as_of: date) -> DataFrame:
             "sales_date",
             F.col("flagged").eqNullSafe(True).alias("on_flagged_day"),
             "total_amount",
-            (F.col("total_amount") - F.sinh(usual_amount)).alias("excess_revenue"),
+            (F.col("total_amount") - _signed_exp(usual_amount)).alias("excess_revenue"),
             *(or_zero(deviation).alias(f"{reason}_deviation") for reason, deviation in deviations.items()),
         )
         .withColumn("unusual_score", F.sqrt(sum(size * size for size in sizes.values())))

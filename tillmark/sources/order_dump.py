@@ -69,7 +69,8 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
     """
     raw, usual = F.col("raw_line"), F.col("_usual_layout")
     usual_literals = F.split(F.regexp_replace(raw, _USUAL_LAYOUT, "$1\t$2\t$3\t$4\t$5"), "\t")
-    split = lines.withColumn("_usual_layout", raw.rlike(_USUAL_LAYOUT)).withColumn(
+    # The flag is null for a line that is not valid UTF-8, which therefore takes neither way.
+    split = lines.withColumn("_usual_layout", F.try_validate_utf8(raw).rlike(_USUAL_LAYOUT)).withColumn(
         "_literals", F.when(usual, usual_literals).otherwise(_literals_of_any_layout(F.when(~usual, raw)))
     )
 
