@@ -16,6 +16,7 @@ from tests.helpers import (
     values,
 )
 from tillmark.functions.dates import Period
+from tillmark.maintenance.changes import with_new_orders
 from tillmark.maintenance.feed_load import OrderLoader
 from tillmark.maintenance.ingest import OrderDump
 from tillmark.maintenance.order_table import OrderTable
@@ -111,12 +112,12 @@ def test_a_date_range_opens_only_its_months_and_a_rerun_doubles_nothing(spark, t
 def test_month_upkeep_leaves_other_months_unwritten_and_can_be_repeated(spark, tmp_path):
     table = _order_table(spark, tmp_path)
     before = table.months.partitions()
-    arrived = [order(5, 1, "2024-03-02"), order(5, 1, "2024-03-02"), order(2, 1, "2024-03-02"), order(6, 1, "2024-04-01")]
-    feed = frame(spark, "order_feed", map(sent, arrived))
+    arrived = [*(order(id, 1, "2024-03-02") for id in (5, 5, 1, 2)), order(6, 1, "2024-04-01")]
+    extract = with_new_orders(frame(spark, "shop_orders", ORDERS), frame(spark, "order_feed", map(sent, arrived)))
     with stopped_before_publishing("orders/versions"):
-        table.top_up_month(MARCH, feed)
+        table.replace_month(MARCH, extract)
     for _ in range(2):
-        table.top_up_month(MARCH, feed)
+        table.replace_month(MARCH, extract)
         table.drop_month(JANUARY)
     assert sorted(values(table.read(), "id")) == [2, 3, 4, 5]
     assert _rewritten(before, table.months.partitions()) == {JANUARY, MARCH}

@@ -14,6 +14,7 @@ DEFINITIONS = {
     sales.daily_sales_totals: "daily_sales_totals",
     sales.daily_top_category: "daily_top_category",
     sales.monthly_sales: "monthly_sales",
+    sales.category_revenue_bridge: "category_revenue_bridge",
     sales.sales_cube: "sales_cube",
     sales.orders_by_status: "orders_by_status",
     sales.order_details: "order_details",
@@ -35,6 +36,7 @@ DEFINITIONS = {
     customers.top_customers: "top_customers",
     customers.customer_category_ranks: "customer_category_ranks",
     customers.linked_customer_accounts: "linked_customer_accounts",
+    customers.person_rfm_segments: "person_rfm_segments",
     products.product_performance: "product_performance",
     products.top_products: "top_products",
     products.product_monthly_trend: "product_monthly_trend",
@@ -42,6 +44,8 @@ DEFINITIONS = {
     products.inventory_status: "inventory_status",
     products.category_stock_turnover: "category_stock_turnover",
     products.product_sales_rate_history: "product_sales_rate_history",
+    products.reorder_points: "reorder_points",
+    products.product_stock_classes: "product_stock_classes",
     products.pending_order_allocation: "pending_order_allocation",
     products.basket_pairs: "basket_pairs",
     products.frequent_product_sets: "frequent_product_sets",
@@ -64,6 +68,7 @@ DEFINITIONS = {
     upkeep.orders_month_replace: "orders_per_month_after_upkeep",
     upkeep.order_changes_merge: "corrected_orders",
     upkeep.order_status_history: "order_status_history",
+    upkeep.product_price_history: "product_price_history",
     upkeep.monthly_sales_view_refresh: "corrected_monthly_sales",
     upkeep.monthly_leaders_view: "monthly_leaders",
     upkeep.customer_summary_repair: "corrected_customer_summary",

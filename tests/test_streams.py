@@ -11,6 +11,7 @@ from tillmark import Shop
 from tillmark.functions.money import money_total
 from tillmark.plans import sql_definition, streams, upkeep
 from tillmark.plans.dates import EXTRACT_DATE, REPORT_YEAR
+from tillmark.sinks.tables import KeyedTable
 from tillmark.streaming.base import read_feed
 from tillmark.streaming.changes import OrderStatusTotalsStream
 from tillmark.streaming.order_lines import DailyTopCategoryStream, OrderCompletenessStream
@@ -51,8 +52,10 @@ def _run_with_crashes(spark, new_job, data_dir, landing, last_table):
 
 
 @pytest.mark.parametrize("definition", JOBS)
-def test_stream_survives_crashes_and_any_arrival_order(spark, tmp_path, awkward_dir, definition):
+def test_stream_survives_crashes_and_any_arrival_order(spark, tmp_path, awkward_dir, monkeypatch, definition):
     job_type, arguments, last_table = JOBS[definition]
+    monkeypatch.setattr(job_type, "BATCHES_BETWEEN_REWRITES", 2, raising=False)
+    monkeypatch.setattr(KeyedTable, "MAX_UPSERTS_BEFORE_REWRITE", 1)
     shop = Shop.from_folder(spark, awkward_dir)
     result = _run_with_crashes(
         spark, lambda: job_type(spark, str(tmp_path / "job"), *arguments(shop)), awkward_dir, tmp_path, last_table

@@ -1,5 +1,6 @@
 """Calendar arithmetic on the shop's clock. Nothing here passes through the session's time zone."""
 
+from calendar import monthrange
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -63,6 +64,11 @@ class Period:
         """The `days` days that come after `day`."""
         return cls.ending(day + timedelta(days=days), days)
 
+    @classmethod
+    def month(cls, day: date) -> "Period":
+        """The calendar month in which `day` lies."""
+        return cls(day.replace(day=1), day.replace(day=monthrange(day.year, day.month)[1]))
+
     @classmethod
     def year(cls, year: int) -> "Period":
         """A calendar year."""

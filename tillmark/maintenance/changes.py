@@ -1,4 +1,4 @@
-"""What the log of order corrections means: for each order, the change with the highest `change_id` decides."""
+"""How the feeds alter the stored orders. Of an order's corrections, the one with the highest `change_id` decides."""
 
 from datetime import date
 
@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.dates import month_of
-from tillmark.operators.sequences import following, over_sequence, position, previous
+from tillmark.operators.joins import within_key_range
 from tillmark.operators.top import newest
 from tillmark.sources.schemas import SCHEMAS
-from tillmark.workspace import materialize
 
 ORDER_COLUMNS = SCHEMAS["shop_orders"].names
 
@@ -54,35 +53,11 @@ def months_of(orders: DataFrame) -> set[date | None]:
     return {month for (month,) in orders.select(month_of("order_date")).distinct().collect()}
 
 
-def status_history(orders: DataFrame, changes: DataFrame) -> DataFrame:
-    """The periods in which each order kept one status or was deleted.
-
-    An order starts with its stored row, whose period has no `valid_from`, and goes through its changes
-    by `change_id`. Most orders never change; they get their single period without being sorted.
-    """
-    no_time = F.lit(None).cast("timestamp_ntz")
-    stored = orders.select(F.col("id").alias("order_id"), "status", F.lit(False).alias("deleted"))
-    changed_ids = changes.select("order_id").distinct()
-    logged = changes.select(
-        "order_id",
-        F.when(~is_delete(), F.col("status")).alias("status"),
-        is_delete().alias("deleted"),
-        "change_id",
-        F.col("sent_at").alias("valid_from"),
-    ).distinct()
-    states = logged.unionByName(stored.join(changed_ids, "order_id", "left_semi"), allowMissingColumns=True)
-
-    state = F.struct("status", "deleted")
-    starts = (
-        over_sequence(materialize(states), ["order_id"], ["change_id"], previous_state=previous(state))
-        .where(~F.col("previous_state").eqNullSafe(state))
-        .drop("previous_state")
-    )
-    periods = over_sequence(
-        materialize(starts), ["order_id"], ["change_id"], period_no=position(), valid_to=following(F.col("valid_from"))
-    )
-    unchanged = stored.join(changed_ids, "order_id", "left_anti").withColumns(
-        {"period_no": F.lit(1).cast("long"), "valid_from": no_time, "valid_to": no_time}
-    )
-    columns = ["order_id", "period_no", "status", "deleted", "valid_from", "valid_to"]
-    return periods.select(*columns).unionByName(unchanged)
+def not_yet_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of a feed whose id is not in a stored table."""
+    return rows.join(within_key_range(stored, rows, "id"), "id", "left_anti")
+
+
+def with_new_orders(orders: DataFrame, feed: DataFrame) -> DataFrame:
+    """The stored orders and, once each, the feed's orders that are not among them."""
+    return orders.unionByName(not_yet_stored(feed.select(*ORDER_COLUMNS).distinct(), orders))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillmark.functions.dates import Period, month_of
 from tillmark.functions.money import money_sum
 from tillmark.maintenance.changes import ORDER_COLUMNS, corrected_orders, deciding_changes, months_of, touched_rows
-from tillmark.operators.joins import within_key_range
 from tillmark.sinks.tables import KeyedTable, MonthlyTable
 from tillmark.workspace import materialize
 
@@ -53,18 +52,12 @@ class OrderTable:
 
     def drop_month(self, month: date) -> None:
         """Take an expired month out of the table."""
-        self.months.drop_months([month.replace(day=1)])
+        self.months.drop_months([Period.month(month).first])
 
     def replace_month(self, month: date, orders: DataFrame) -> None:
         """Swap one month for those of the given orders that are dated in it."""
-        self.months.replace_months(_with_month(orders), [month.replace(day=1)])
-
-    def top_up_month(self, month: date, feed: DataFrame) -> None:
-        """Rewrite one month with its stored orders plus the feed's orders of that month that are stored nowhere."""
-        arrived = feed.where(month_of("order_date") == month.replace(day=1)).select(*ORDER_COLUMNS)
-        new = arrived.distinct().join(within_key_range(self.read(), arrived, "id"), "id", "left_anti")
-        stored = self.months.read_months([month.replace(day=1)]).select(*ORDER_COLUMNS)
-        self.replace_month(month, stored.unionByName(new))
+        period = Period.month(month)
+        self.months.replace_months(_with_month(orders.where(period.holds("order_date"))), [period.first])
 
     def merge_changes(self, changes: DataFrame) -> None:
         """Apply a log of inserts, updates and deletes, rewriting only the months that orders leave or enter.

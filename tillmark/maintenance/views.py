@@ -1,7 +1,7 @@
 """Reports that are stored once and read often, and how they follow corrections to the orders."""
 
 from collections.abc import Collection
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ class MonthlySalesView:
         months = {month.replace(day=1) for month in months}
         if not months:
             return
-        in_reach = orders.where(Period(min(months), max(months) + timedelta(days=30)).holds("order_date"))
+        in_reach = orders.where(Period(min(months), Period.month(max(months)).last).holds("order_date"))
         self.table.replace_months(monthly_totals(Shop.from_frames(shop_orders=in_reach)), months)
 
     def refresh_for_changes(self, orders: DataFrame, changes: DataFrame) -> None:

@@ -26,10 +26,12 @@ def _logistic_fit(training: DataFrame, features: list[Column], outcome: Column)
     """Fit a logistic regression and return it as a plain expression.
 
     The fitted model refers to the session, which cannot be sent to tasks once it has observed a metric.
+    The weights are rounded, because their last digits depend on the order in which tasks finish.
     """
     labelled = training.select(array_to_vector(F.array(*features)), outcome.cast("double")).toDF("features", "label")
     model = LogisticRegression(regParam=1e-3).fit(labelled)
-    log_odds = sum(feature * float(weight) for feature, weight in zip(features, model.coefficients)) + model.intercept
+    intercept, *weights = (round(float(value), 4) for value in (model.intercept, *model.coefficients))
+    log_odds = sum(feature * weight for feature, weight in zip(features, weights)) + intercept
     return 1 / (1 + F.exp(-log_odds))
 
 

@@ -30,8 +30,9 @@ def forecast_product_demand(shop: Shop, cut_off: date, horizon: int = 45) -> Dat
     history = materialize(snapshots(facts.sold_lines(shop), "product_id", F.col("quantity"), cut_off, horizon, windows))
     pace = F.col("daily_rate") * F.greatest(ratio("past_amount", "past_events"), F.lit(0.0))
     volume = F.sum(F.when(at_cut_off(), F.col(f"amount_{horizon}")).otherwise(F.col("future_amount")))
-    scales = dict(history.where(pace > 0).groupBy("days_back").agg(volume / F.sum(pace)).collect())
-    scale_by_step = [max(scales.get(step * horizon, 0.0), 0.0) for step in range(TRAINING_CUT_OFFS + 1)]
+    scale = ratio(volume, F.sum(pace.cast("decimal(38,12)")))
+    scales = dict(history.where(pace > 0).groupBy("days_back").agg(scale).collect())
+    scale_by_step = [max(scales.get(step * horizon) or 0.0, 0.0) for step in range(TRAINING_CUT_OFFS + 1)]
     expected = pace * F.get(F.lit(scale_by_step), (F.col("days_back") / horizon).cast("int"))
 
     forecast = median_forecast(history.where(~at_cut_off()), expected, activity_band(horizon))

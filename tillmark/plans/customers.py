@@ -82,6 +82,12 @@ def linked_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.linked_accounts(Shop.from_folder(spark, data_dir))
 
 
+def person_rfm_segments(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """The segments with linked accounts counted as one, so that a loyal person is not taken for two lapsing ones."""
+    shop = Shop.from_folder(spark, data_dir)
+    return segments.rfm_segments(accounts.with_merged_accounts(shop, accounts.linked_accounts(shop)), as_of)
+
+
 def customer_identity_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person behind each account, judged by email, name and buying habits."""
     return accounts.match_identities(Shop.from_folder(spark, data_dir))

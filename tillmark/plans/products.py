@@ -44,6 +44,16 @@ def product_sales_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.product_sales_rate_history(Shop.from_folder(spark, data_dir))
 
 
+def reorder_points(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """The stock at which to reorder each product, with a safety stock for how erratically it sells."""
+    return inventory.reorder_points(Shop.from_folder(spark, data_dir), as_of)
+
+
+def product_stock_classes(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """ABC and XYZ classes, to show which products deserve the closest watch."""
+    return inventory.product_stock_classes(Shop.from_folder(spark, data_dir), as_of)
+
+
 def pending_order_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pending lines the stock can fill, and the revenue at risk on the rest."""
     return inventory.pending_order_allocation(Shop.from_folder(spark, data_dir))

@@ -35,6 +35,11 @@ def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.monthly_sales(Shop.from_folder(spark, data_dir))
 
 
+def category_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each category's list value is lost to discounts and returns each month."""
+    return sales.category_revenue_bridge(Shop.from_folder(spark, data_dir))
+
+
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """All subtotals by month, country and category, for dashboards to read."""
     return sales.sales_cube(Shop.from_folder(spark, data_dir))

@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.maintenance.changes import status_history
+from tillmark.maintenance.changes import with_new_orders
 from tillmark.maintenance.feed_load import OrderLoader
+from tillmark.maintenance.histories import price_history, status_history
 from tillmark.maintenance.ingest import OrderDump
 from tillmark.maintenance.order_table import OrderTable
 from tillmark.maintenance.upserts import start_table, upsert_customers, upsert_products
@@ -82,8 +83,8 @@ def orders_month_replace(
     """In the orders stored by month, drop the month of `expired` and bring that of `current` up to date."""
     shop = Shop.from_folder(spark, data_dir)
     table = _stored_orders(spark, shop)
-    table.top_up_month(current, shop.table("order_feed"))
     table.drop_month(expired)
+    table.replace_month(current, with_new_orders(shop.orders, shop.table("order_feed")))
     return table.partition_summary().select("order_month", "order_count", "total_amount")
 
 
@@ -102,6 +103,13 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read()
 
 
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the periods in which each product had each list price and was in or out of stock."""
+    shop, history = Shop.from_folder(spark, data_dir), _new_table(spark, "price_history")
+    history.replace(price_history(shop.products, shop.table("product_feed")))
+    return history.read()
+
+
 def monthly_sales_view_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the monthly sales, then refresh only the months that the corrections touch."""
     shop, view = Shop.from_folder(spark, data_dir), MonthlySalesView(spark, new_folder(spark, "monthly_sales"))

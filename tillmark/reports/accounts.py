@@ -37,19 +37,43 @@ def linked_accounts(shop: Shop) -> DataFrame:
     return connected_groups(versions.select("id").distinct(), links).withColumnRenamed("id", "customer_id")
 
 
-def _habits(shop: Shop) -> DataFrame:
-    """The products that set each customer apart: bought in several orders, and by few other customers."""
-    purchases = materialize(
-        facts.sold_lines(shop)
-        .where(facts.is_set("customer_id", "product_id") & (F.col("quantity") > 0))
-        .groupBy(F.col("customer_id").alias("id"), "product_id")
-        .agg(F.count("*").alias("lines"), (F.min("order_id") < F.max("order_id")).alias("bought_again"))
+def with_merged_accounts(shop: Shop, groups: DataFrame) -> Shop:
+    """The shop as if each group of (customer_id, group_id) were one account, so that any report counts people.
+
+    A group's orders move to its lowest account in the customer table, and its other accounts disappear.
+    """
+    leaders = (
+        groups.join(facts.accounts(shop), "customer_id", "left_semi")
+        .groupBy("group_id")
+        .agg(F.min("customer_id").alias("leader_id"))
+    )
+    moves = materialize(
+        lookup(groups, leaders, "group_id")
+        .where(F.col("customer_id") != F.col("leader_id"))
+        .select("customer_id", "leader_id")
+    )
+    orders = shop.orders.join(moves, "customer_id", "left")
+    return shop.with_tables(
+        shop_orders=orders.withColumn("customer_id", F.coalesce("leader_id", "customer_id")).select(shop.orders.columns),
+        shop_customers=shop.customers.join(moves.withColumnRenamed("customer_id", "id"), "id", "left_anti"),
+    )
+
+
+def _habits(shop: Shop, people: DataFrame) -> DataFrame:
+    """The products that set each of these people apart: bought in several orders, and seldom by anyone else."""
+    repeated = (
+        facts.completed_orders(shop)
+        .join(people.select(F.col("id").alias("customer_id")), "customer_id", "left_semi")
+        .join(shop.order_items.where(F.col("quantity") > 0), "order_id")
+        .groupBy("customer_id", "product_id")
+        .agg(F.count("*").alias("own_lines"), (F.min("order_id") < F.max("order_id")).alias("bought_again"))
+        .where("bought_again")
     )
-    repeated = lookup(purchases.where("bought_again"), purchases.groupBy("product_id").count(), "product_id")
-    most_telling = [(F.col("lines") / F.col("count")).desc(), "product_id"]
+    popularity = shop.order_items.groupBy("product_id").agg(F.count("*").alias("all_lines"))
+    most_telling = [(F.col("own_lines") / F.col("all_lines")).desc(), "product_id"]
     return (
-        top_per_group(repeated, ["id"], most_telling, HABIT_PRODUCTS)
-        .groupBy("id")
+        top_per_group(lookup(repeated, popularity, "product_id"), ["customer_id"], most_telling, HABIT_PRODUCTS)
+        .groupBy(F.col("customer_id").alias("id"))
         .agg(F.sort_array(F.collect_list("product_id")).alias("habits"))
         .where(F.size("habits") == HABIT_PRODUCTS)
     )
@@ -71,11 +95,14 @@ def match_identities(shop: Shop) -> DataFrame:
     """
     people = materialize(
         shop.customers.select(
-            "id", normal_email("email").alias("email"), normal_name("name").alias("name"), mailbox("email").alias("mailbox")
+            "id",
+            normal_email("email").alias("email"),
+            normal_name("name").alias("name"),
+            mailbox("email").alias("mailbox"),
         )
     )
     shared_names = people.groupBy("name").count().where(F.col("count") > 1)
-    namesakes = lookup(people, shared_names, "name", "left_semi")
+    namesakes = materialize(lookup(people, shared_names, "name", "left_semi"))
     typos = namesakes.where(F.length("mailbox") >= MIN_LENGTH_FOR_TYPO).withColumn(
         "variant", F.explode(with_one_letter_dropped(F.col("mailbox")))
     )
@@ -83,7 +110,7 @@ def match_identities(shop: Shop) -> DataFrame:
         _keys(people, SAME_EMAIL, "email"),
         _keys(namesakes, SAME_MAILBOX, "name", "mailbox"),
         _keys(typos, SIMILAR_MAILBOX, "name", "variant"),
-        _keys(namesakes.join(_habits(shop), "id"), SAME_HABITS, "name", "habits"),
+        _keys(namesakes.join(_habits(shop, namesakes), "id"), SAME_HABITS, "name", "habits"),
     ]
     links = materialize(links_by_key(materialize(union_all(keys))).select("id", "anchor", "strength"))
     evidence = links.groupBy("id").agg(F.get(F.lit(EVIDENCE_BY_STRENGTH), F.min("strength")).alias("evidence"))

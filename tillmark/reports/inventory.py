@@ -1,14 +1,15 @@
 """Stock against demand: how long it lasts, what to reorder and which orders it cannot fill."""
 
 from datetime import date
+from math import sqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.bands import first_match
-from tillmark.functions.dates import Period
-from tillmark.functions.money import ceil_div, money, money_total, or_zero, ratio
-from tillmark.operators.sequences import over_sequence, running_sum
+from tillmark.functions.dates import Period, days_apart
+from tillmark.functions.money import ceil_div, floor_div, money, money_total, or_zero, percent, ratio
+from tillmark.operators.sequences import group_sum, over_sequence, running_sum
 from tillmark.reports import facts
 from tillmark.sources.rules import PENDING
 from tillmark.sources.shop import Shop
@@ -160,6 +161,74 @@ def product_sales_rate_history(shop: Shop, days: int = 90, cover_days: int = 45)
     )
 
 
+def _demand_statistics(shop: Shop, period: Period, days_per_step: int) -> DataFrame:
+    """Per known product with net sales in the period: its revenue, and the mean and spread of its units per step.
+
+    Steps without a sale count as 0 in both without being written out as rows.
+    """
+    steps, units = period.days // days_per_step, F.col("units").cast("decimal(18,0)")
+    total = F.sum(units)
+    return (
+        facts.sold_lines(shop)
+        .where(period.holds("order_date"))
+        .groupBy("product_id", floor_div(days_apart("order_date", F.lit(period.first)), days_per_step))
+        .agg(F.sum("quantity").alias("units"), F.sum("line_revenue").alias("revenue"))
+        .groupBy("product_id")
+        .agg(
+            F.sum("revenue").alias("total_revenue"),
+            F.sum("units").alias("total_units"),
+            ratio(total, F.lit(steps)).alias("mean_units"),
+            (F.sqrt(F.sum(units * units) * steps - total * total) / steps).alias("units_spread"),
+        )
+        .where(F.col("total_units") > 0)
+        .join(facts.catalog(shop).select("product_id", "stock_quantity"), "product_id")
+    )
+
+
+def reorder_points(shop: Shop, as_of: date, days: int = 90, lead_days: int = 7, spreads: float = 1.65) -> DataFrame:
+    """The stock at which to reorder each selling product: its demand during the lead time plus a safety stock.
+
+    A flat days-of-cover rule treats steady and erratic sellers alike. The safety stock is `spreads`
+    standard deviations of the lead time's demand; 1.65 covers about 95% of lead times.
+    """
+    safety_stock = F.ceil(F.col("units_spread") * spreads * sqrt(lead_days))
+    return (
+        _demand_statistics(shop, Period.ending(as_of, days), 1)
+        .select(
+            "product_id",
+            or_zero("stock_quantity").cast("long").alias("stock_quantity"),
+            F.col("mean_units").alias("daily_sales_rate"),
+            F.col("units_spread").alias("daily_sales_spread"),
+            safety_stock.alias("safety_stock"),
+            (_target_stock(F.col("total_units"), days, lead_days) + safety_stock).alias("reorder_point"),
+        )
+        .withColumn("reorder_now", F.col("stock_quantity") <= F.col("reorder_point"))
+    )
+
+
+def product_stock_classes(shop: Shop, as_of: date, weeks: int = 52) -> DataFrame:
+    """Class each selling product by how much it earns (A to C) and by how steadily it sells (X to Z).
+
+    Going down from the best earner, a product is A while those before it make up under 80% of the
+    revenue and B while under 95%. It is X if the spread of its weekly units is under half their mean,
+    and Y if under their mean.
+    """
+    revenue, variation = F.col("total_revenue"), F.col("units_spread") / F.col("mean_units")
+    sellers = _demand_statistics(shop, Period.ending(as_of, weeks * 7), 7).where(revenue > 0)
+    ranked = over_sequence(
+        materialize(sellers), [], [-revenue, "product_id"], so_far=running_sum(revenue), overall=group_sum(revenue)
+    )
+    before, overall = (F.col("so_far") - revenue) * 100, F.col("overall")
+    return ranked.select(
+        "product_id",
+        "total_revenue",
+        percent("so_far", overall).alias("cumulative_revenue_pct"),
+        first_match([(before < overall * 80, "A"), (before < overall * 95, "B")], "C").alias("value_class"),
+        variation.alias("weekly_variation"),
+        first_match([(variation < 0.5, "X"), (variation < 1, "Y")], "Z").alias("demand_class"),
+    )
+
+
 def pending_order_allocation(shop: Shop) -> DataFrame:
     """Hand out each product's stock to the lines of pending orders, oldest first, and price what falls short."""
     quantity = F.col("quantity").cast("long")

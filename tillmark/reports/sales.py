@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillmark.functions.dates import Period, month_of, week_of
-from tillmark.functions.money import money_sum, or_zero, percent, percent_change, ratio
+from tillmark.functions.money import money_sum, money_total, or_zero, percent, percent_change, ratio
 from tillmark.operators.calendars import along_calendar, fill_days, on_every_day
 from tillmark.operators.top import top_per_group
 from tillmark.reports import facts
@@ -161,6 +161,29 @@ def monthly_category_revenue(shop: Shop) -> DataFrame:
     )
 
 
+def category_revenue_bridge(shop: Shop) -> DataFrame:
+    """From list prices to line revenue, per month and category: what went on discounts and what on returns.
+
+    `list_value` less `discounts` less `returns` is the `total_revenue` of `monthly_category_revenue`.
+    List prices are today's, so a discount can also be a price that has risen since.
+    """
+    quantity, revenue = F.col("quantity"), F.col("line_revenue")
+    list_value = money_total(F.when(quantity > 0, quantity * F.col("price")))
+    bought, returned = F.sum(F.greatest(quantity, F.lit(0))), -F.sum(F.least(quantity, F.lit(0)))
+    return (
+        facts.sold_products(shop)
+        .where(facts.is_set("order_date"))
+        .groupBy(month_of("order_date").alias("sales_month"), "category")
+        .agg(
+            list_value.alias("list_value"),
+            (list_value - money_total(F.when(quantity > 0, revenue))).alias("discounts"),
+            money_total(F.when(quantity < 0, -revenue)).alias("returns"),
+            money_sum(revenue).alias("total_revenue"),
+            percent(returned, bought).alias("returned_units_pct"),
+        )
+    )
+
+
 def sales_cube(shop: Shop) -> DataFrame:
     """Revenue, units and exact distinct orders for every combination of month, country and category.
 

@@ -1,6 +1,8 @@
 """A Spark session with the settings that suit these jobs. No result depends on them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +23,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_settings_lock = Lock()
+
 
 def build_session(app_name: str = "tillmark", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session; `settings` take precedence over the recommended ones."""
@@ -29,4 +34,16 @@ def build_session(app_name: str = "tillmark", settings: Mapping[str, str] | None
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def using_shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Change that number for a moment, such as the one in which a starting stream copies the session's settings."""
+    with _settings_lock:
+        usual = shuffle_partitions(spark)
+        spark.conf.set(_SHUFFLE_PARTITIONS, partitions or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)

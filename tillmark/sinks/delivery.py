@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillmark.session import shuffle_partitions
 from tillmark.sinks import endpoint as endpoint_module
 from tillmark.sinks.endpoint import TOKEN_VARIABLE, Endpoint, Receipt
 from tillmark.sinks.exports import JSON_OPTIONS
@@ -46,7 +45,8 @@ def deliver(documents: DataFrame, endpoint: Endpoint, receipts: StoredTable, tas
     """Send the documents that `receipts` does not show as delivered, and record how each one fared.
 
     A task stops sending once a document has used up its attempts. The call fails only after the
-    receipts are stored, so calling it again carries on from there. `tasks` limits the load on the endpoint.
+    receipts are stored, so calling it again carries on from there. `tasks` sets how many send at once,
+    and with it the load on the endpoint; by default Spark chooses by the size of the documents.
     """
     if not endpoint.token:
         raise DeliveryError(f"no bearer token: set {TOKEN_VARIABLE} or give the endpoint one")
@@ -70,8 +70,8 @@ def deliver(documents: DataFrame, endpoint: Endpoint, receipts: StoredTable, tas
                 if sent := [receipt._asdict() for receipt in results if receipt]:
                     yield pa.RecordBatch.from_pylist(sent)
 
-    queues = documents.repartition(tasks or shuffle_partitions(receipts.spark), "key").sortWithinPartitions("key")
-    receipts.append(queues.mapInArrow(send_all, _RECEIPT_SCHEMA))
+    queues = documents.repartition(tasks, "key") if tasks else documents.repartition("key")
+    receipts.append(queues.sortWithinPartitions("key").mapInArrow(send_all, _RECEIPT_SCHEMA))
 
     first_failure = F.min(F.when(~F.col("delivered"), F.struct("key", "attempts", "answer")))
     delivered, failure = receipts.last_written().agg(F.count_if("delivered"), first_failure).first()

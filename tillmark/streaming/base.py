@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillmark.operators.joins import within_key_range
+from tillmark.session import using_shuffle_partitions
 from tillmark.sinks.tables import Batch, KeyedTable, StoredTable
 from tillmark.sources.schemas import SCHEMAS
 
@@ -40,11 +40,6 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     )
 
 
-def not_yet_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows whose id is not in the extract from which the job started."""
-    return rows.join(within_key_range(stored, rows, "id"), "id", "left_anti")
-
-
 def added_to(table: KeyedTable, increments: DataFrame) -> DataFrame:
     """The new totals of the keys in `increments`: each of its other columns is added to the stored one.
 
@@ -80,28 +75,39 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The report as it is stored now."""
 
-    def start(self, *streams: DataFrame, **trigger: object) -> StreamingQuery:
-        """Start or resume the job with a Spark trigger; by default it looks for new rows every minute."""
+    def start(self, *streams: DataFrame, state_partitions: int | None = None, **trigger: object) -> StreamingQuery:
+        """Start or resume the job with a Spark trigger; by default it looks for new rows every minute.
+
+        The first start fixes the number of state partitions for good, by default at the session's
+        number of shuffle partitions.
+        """
         self.open_tables()
-        return (
+        writer = (
             self.admit(*streams)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**(trigger or {"processingTime": "1 minute"}))
             .foreachBatch(self._process)
-            .start()
         )
+        with using_shuffle_partitions(self.spark, state_partitions):
+            return writer.start()
 
-    def catch_up(self, *streams: DataFrame) -> None:
+    def catch_up(self, *streams: DataFrame, state_partitions: int | None = None) -> None:
         """Process everything that has arrived since the last run, then stop."""
-        self.start(*streams, availableNow=True).awaitTermination()
+        self.start(*streams, state_partitions=state_partitions, availableNow=True).awaitTermination()
+
+    def _store_arrivals(self, rows: DataFrame, batch: Batch) -> None:
+        """Most jobs look only at the current batch."""
+        self.arrivals.replace(rows, batch)
 
     def _process(self, admitted: DataFrame, number: int) -> None:
         # Storing the batch runs the stateful query once, and `apply` then works on a plain table in the
         # caller's session, where adaptive execution is on. A replay must still run it to restore the state.
         batch = Batch("stream", number)
+        if self.arrivals.has_applied(Batch("stream", number + 1)):
+            raise RuntimeError(f"the progress saved in {self.folder} is older than the tables beside it")
         if self.arrivals.has_applied(batch):
             admitted.write.format("noop").mode("append").save()
         else:
-            self.arrivals.append(admitted.withColumn("batch_number", F.lit(number).cast("long")), batch)
+            self._store_arrivals(admitted, batch)
         self.apply(self.arrivals.last_written(), batch)

@@ -30,6 +30,7 @@ def _lines(arrivals: DataFrame) -> DataFrame:
 
 class _OrderLineStream(StreamJob):
     feeds = ("order_feed", "order_item_feed")
+    BATCHES_BETWEEN_REWRITES = 256
 
     def admit(self, orders: DataFrame, lines: DataFrame) -> DataFrame:
         orders = orders.select(F.col("id").alias("order_id"), "order_date", "status", "sent_at")
@@ -38,6 +39,12 @@ class _OrderLineStream(StreamJob):
         )
         return first_deliveries(both)
 
+    def _store_arrivals(self, rows: DataFrame, batch: Batch) -> None:
+        """Keep all arrivals, and now and then merge their many small files into few that are sorted by order."""
+        if batch.number and batch.number % self.BATCHES_BETWEEN_REWRITES == 0:
+            self.arrivals.replace(self.arrivals.read().orderBy("order_id", "id"))
+        self.arrivals.append(rows.withColumn("batch_number", F.lit(batch.number).cast("long")), batch)
+
     def _new_matches(self, rows: DataFrame, batch: Batch) -> DataFrame:
         """Lines with their order's columns, each in the one batch that brings the later of the two."""
         related = within_key_range(self.arrivals.read(), rows, "order_id")

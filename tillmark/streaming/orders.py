@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.money import money_total, ratio
+from tillmark.maintenance.changes import not_yet_stored
 from tillmark.operators.joins import union_all
 from tillmark.reports import facts
 from tillmark.reports.cohorts import COHORT_COLUMNS, cohort_members, monthly_activity, with_cohort_rates
 from tillmark.reports.customers import order_summary
 from tillmark.sinks.tables import Batch, KeyedTable, StoredTable
 from tillmark.sources.shop import Shop
-from tillmark.streaming.base import StreamJob, added_to, not_yet_stored
+from tillmark.streaming.base import StreamJob, added_to
 from tillmark.workspace import materialize
 
 

@@ -5,13 +5,17 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.session import shuffle_partitions
 from tillmark.sources.shop import Shop
 from tillmark.streaming.base import StreamJob, read_feed
 
+# Every state partition is saved in every batch, so a small feed gets no more of them than there are cores.
+ROWS_PER_STATE_PARTITION = 250_000
+
 
 def _sending_order(feed: DataFrame) -> Column:
-    """A number that rises as the feed is sent: the day of `sent_at`, or the line number of raw lines."""
-    return (F.unix_date(F.to_date("sent_at")) if "sent_at" in feed.columns else F.col("line_id")).cast("double")
+    """A number that rises as the feed is sent: from `sent_at`, or else the line number of raw lines."""
+    return (F.col("sent_at").cast("timestamp") if "sent_at" in feed.columns else F.col("line_id")).cast("double")
 
 
 def replay(job: StreamJob, shop: Shop, deliveries: int = 3) -> DataFrame:
@@ -20,14 +24,17 @@ def replay(job: StreamJob, shop: Shop, deliveries: int = 3) -> DataFrame:
     Every row lands in exactly one delivery. The stream stops after each and resumes from its saved
     progress for the next, as it does when a scheduler runs `catch_up`.
     """
-    feeds = {name: shop.table(name) for name in job.feeds}
+    spark, feeds = job.spark, {name: shop.table(name) for name in job.feeds}
     leading = feeds[job.feeds[0]]
-    shares = [step / deliveries for step in range(1, deliveries)]
-    borders = leading.select(_sending_order(leading).alias("sent")).approxQuantile("sent", shares, 0.01)
+    shares = [step / deliveries for step in range(deliveries)]
+    rows, starts = leading.agg(F.count("*"), F.percentile_approx(_sending_order(leading), shares, 100)).first()
+    borders = [float("-inf"), *(starts or [])[1:], float("inf")]
+    enough = max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_STATE_PARTITION)
 
-    for after, through in pairwise([float("-inf"), *borders, float("inf")]):
+    for start, end in pairwise(borders):
         for name, feed in feeds.items():
             sent = _sending_order(feed)
-            feed.where((sent > after) & (sent <= through)).write.mode("append").parquet(f"{job.folder}/landing/{name}")
-        job.catch_up(*(read_feed(job.spark, f"{job.folder}/landing/{name}", name) for name in feeds))
+            feed.where((sent >= start) & (sent < end)).write.mode("append").parquet(f"{job.folder}/landing/{name}")
+        streams = [read_feed(spark, f"{job.folder}/landing/{name}", name) for name in feeds]
+        job.catch_up(*streams, state_partitions=min(shuffle_partitions(spark), enough))
     return job.result()

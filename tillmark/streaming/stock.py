@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.dates import Period
+from tillmark.maintenance.changes import not_yet_stored
 from tillmark.reports import facts
 from tillmark.reports.inventory import CRITICAL, LOW, days_of_stock, stock_and_demand, stock_status
 from tillmark.sinks.tables import Batch, KeyedTable
 from tillmark.sources.shop import Shop
-from tillmark.streaming.base import StreamJob, added_to, not_yet_stored
+from tillmark.streaming.base import StreamJob, added_to
 
 
 class LowStockStream(StreamJob):
