@@ -121,8 +121,12 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "shop_products": [dice.product(id) for id in PRODUCT_IDS],
         "shop_orders": [hot_order, *map(dice.order, order_ids[1:]), *large_orders],
         "shop_order_items": [dice.line(id, order_ids) for id in range(7_000)] + large_lines,
-        "customer_feed": dice.delivered([(n, *dice.damaged(dice.customer(dice.randrange(30, 110)))) for n in range(150)]),
-        "product_feed": dice.delivered([(n, *dice.damaged(dice.product(dice.randrange(310, 350)))) for n in range(120)]),
+        "customer_feed": dice.delivered(
+            [(n, *dice.damaged(dice.customer(dice.randrange(30, 110)))) for n in range(150)]
+        ),
+        "product_feed": dice.delivered(
+            [(n, *dice.damaged(dice.product(dice.randrange(310, 350)))) for n in range(120)]
+        ),
         "order_feed": dice.delivered([dice.order(id) for id in feed_order_ids]),
         "order_item_feed": dice.delivered(
             [dice.damaged(dice.line(id, feed_order_ids), keep=1) for id in range(6_980, 7_400)]

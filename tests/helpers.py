@@ -121,6 +121,9 @@ def stopped_before_publishing(path_part: str):
             raise Stopped
         publish(folder, name, record)
 
-    with patch.object(Folder, "publish_record", die_or_publish), pytest.raises((Stopped, StreamingQueryException)) as end:
+    with (
+        patch.object(Folder, "publish_record", die_or_publish),
+        pytest.raises((Stopped, StreamingQueryException)) as end,
+    ):
         yield
     assert end.type is Stopped or "Stopped" in str(end.value)

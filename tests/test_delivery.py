@@ -74,7 +74,8 @@ def test_nothing_is_sent_without_a_token(spark, tmp_path, monkeypatch):
 
 
 def test_keys_tell_all_rows_apart(spark):
-    rows = spark.createDataFrame([("a:b", "c"), ("a", "b:c"), (None, "~"), ("~", None), ("", "\n")], "x string, y string")
+    lookalikes = [("a:b", "c"), ("a", "b:c"), (None, "~"), ("~", None), ("", "\n")]
+    rows = spark.createDataFrame(lookalikes, "x string, y string")
     keys = values(as_documents(rows, "report", ["x", "y"]), "key")
     assert len(set(keys)) == 5 and all(key.isascii() and key.isprintable() for key in keys)
 

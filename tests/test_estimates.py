@@ -48,7 +48,8 @@ def test_rolling_customers(spark, folder):
         GROUP BY ALL ORDER BY ALL
         """,
     )
-    for (day, week, quarter), row in zip(sorted(values(estimates.approx_rolling_customers(spark, folder))), exact, strict=True):
+    found = sorted(values(estimates.approx_rolling_customers(spark, folder)))
+    for (day, week, quarter), row in zip(found, exact, strict=True):
         assert day == row["day"] and _close(week, row["week"]) and _close(quarter, row["quarter"])
 
 
@@ -93,7 +94,7 @@ def test_monetary_scores(spark, folder):
 
 
 def test_most_ordered_products(spark, folder):
-    counts = run_sql(folder, "SELECT product_id, count(*) FROM shop_order_items WHERE product_id IS NOT NULL GROUP BY ALL")
+    counts = run_sql(folder, "SELECT product_id, count(*) FROM shop_order_items WHERE product_id NOTNULL GROUP BY ALL")
     exact = dict(row.values() for row in counts)
     total, found = sum(exact.values()), dict(values(estimates.approx_most_ordered_products(spark, folder)))
     assert {id for id, lines in exact.items() if lines >= 0.005 * total} <= set(found)

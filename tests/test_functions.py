@@ -28,7 +28,8 @@ def test_percent_rounds_once_and_half_away_from_zero(spark):
     cents += [(dice.randint(-(10**9), 10**9), dice.choice([800, -1_600, dice.randint(1, 10**9)])) for _ in range(500)]
     cases = [(Decimal(part) / 100, Decimal(whole) / 100) for part, whole in cents]
     rows = spark.createDataFrame(cases, "part decimal(38,2), whole decimal(38,2)")
-    assert values(rows.select(percent("part", "whole").alias("pct")), "pct") == [_exact_percent(*case) for case in cases]
+    percents = values(rows.withColumn("pct", percent("part", "whole")), "pct")
+    assert percents == [_exact_percent(*case) for case in cases]
 
 
 def test_equal_group_is_ntile(spark):

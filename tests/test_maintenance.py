@@ -25,7 +25,12 @@ from tillmark.maintenance.views import CustomerSummary, MonthlySalesView
 from tillmark.sinks.tables import Batch, StoredTable
 
 JANUARY, FEBRUARY, MARCH, APRIL = (date(2024, month, 1) for month in range(1, 5))
-ORDERS = [order(1, 1, "2024-01-31 23:59:59.999999"), order(2, 2, "2024-02-01"), order(3, 3, "2024-03-31"), order(4, 3, None)]
+ORDERS = [
+    order(1, 1, "2024-01-31 23:59:59.999999"),
+    order(2, 2, "2024-02-01"),
+    order(3, 3, "2024-03-31"),
+    order(4, 3, None),
+]
 
 
 def _tables(spark, tmp_path):
@@ -35,7 +40,8 @@ def _tables(spark, tmp_path):
 def test_customer_upsert_quarantines_survives_a_stop_and_runs_once(spark, tmp_path):
     table, quarantine = _tables(spark, tmp_path)
     start_table(table, frame(spark, "shop_customers", [customer(1, "one"), customer(2, "two")]))
-    versions = [(1, "moved"), (2, "older"), (2, "one"), (3, "twin"), (4, "twin"), (5, "five"), (5, "x" * 256), (None, "n")]
+    versions = [(1, "moved"), (2, "older"), (2, "one"), (3, "twin"), (4, "twin")]
+    versions += [(5, "five"), (5, "x" * 256), (None, "no id")]
     feed = frame(spark, "customer_feed", [sent((n, *customer(*version))) for n, version in enumerate(versions)] * 2)
 
     with stopped_before_publishing("main/versions"):

@@ -35,7 +35,8 @@ FACTS = {
     predictions.customer_value_prediction: (
         "predicted_revenue",
         f"""SELECT customer_id,
-                   coalesce(sum(total_amount) FILTER (day BETWEEN '2024-10-03' AND '2024-12-31'), 0) AS previous_revenue,
+                   coalesce(sum(total_amount) FILTER (day BETWEEN '2024-10-03' AND '2024-12-31'), 0)
+                       AS previous_revenue,
                    coalesce(sum(total_amount) FILTER (day BETWEEN '2025-01-01' AND '2025-03-31'), 0) AS actual_revenue
             FROM {KNOWN_SALES} GROUP BY customer_id HAVING year(min(day)) < 2025""",
     ),
@@ -48,7 +49,8 @@ FACTS = {
     predictions.product_demand_forecast: (
         "forecast_units",
         f"""SELECT id AS product_id,
-                   coalesce(sum(quantity) FILTER (day BETWEEN '2024-12-01' AND '2025-02-28'), 0)::BIGINT AS units_sold_90,
+                   coalesce(sum(quantity) FILTER (day BETWEEN '2024-12-01' AND '2025-02-28'), 0)::BIGINT
+                       AS units_sold_90,
                    coalesce(sum(quantity) FILTER (day BETWEEN '2025-03-01' AND '2025-04-14'), 0)::BIGINT AS actual_units
             FROM shop_products LEFT JOIN {LINES} ON product_id = id GROUP BY id""",
     ),
@@ -141,14 +143,17 @@ def test_customer_value_beats_the_last_quarter_and_zero(spark, sample):
 
 def test_demand_beats_the_flat_rate_and_sets_the_reorder(spark, sample):
     rows = predictions.product_demand_forecast(spark, sample).toPandas()
-    assert _absolute_error(rows.forecast_units, rows.actual_units) < _absolute_error(rows.units_sold_90 / 2, rows.actual_units)
+    flat_rate_error = _absolute_error(rows.units_sold_90 / 2, rows.actual_units)
+    assert _absolute_error(rows.forecast_units, rows.actual_units) < flat_rate_error
     stock = dict(row.values() for row in run_sql(sample, "SELECT id, coalesce(stock_quantity, 0) FROM shop_products"))
-    assert all(row.reorder_quantity == max(ceil(row.forecast_units) - stock[row.product_id], 0) for row in rows.itertuples())
+    for row in rows.itertuples():
+        assert row.reorder_quantity == max(ceil(row.forecast_units) - stock[row.product_id], 0)
 
 
 def test_category_forecast_beats_the_seven_day_average(spark, sample):
     rows = predictions.category_revenue_forecast(spark, sample).toPandas()
-    assert _absolute_error(rows.forecast_revenue, rows.actual_revenue) < _absolute_error(rows.baseline_revenue, rows.actual_revenue)
+    baseline_error = _absolute_error(rows.baseline_revenue, rows.actual_revenue)
+    assert _absolute_error(rows.forecast_revenue, rows.actual_revenue) < baseline_error
 
 
 def test_clusters_are_settled_and_tighter_than_spend_quartiles(spark, sample):
@@ -169,7 +174,7 @@ def test_clusters_are_settled_and_tighter_than_spend_quartiles(spark, sample):
 def _checked_offers(spark, folder):
     """Check that each customer has as many valid offers as can be made; return the hits of model and best-sellers."""
     earlier, later, offers = defaultdict(set), defaultdict(set), defaultdict(list)
-    for row in run_sql(folder, f"SELECT customer_id, product_id, day FROM {LINES} WHERE quantity > 0 AND customer_id NOTNULL"):
+    for row in run_sql(folder, f"FROM {LINES} WHERE quantity > 0 AND customer_id NOTNULL"):
         (earlier if row["day"] <= CUT_OFF else later)[row["customer_id"]].add(row["product_id"])
     for customer_id, *offer in sorted(values(predictions.product_recommendations(spark, folder))):
         offers[customer_id].append(offer)
@@ -195,13 +200,15 @@ def test_recommendations_hit_more_often_than_best_sellers(spark, sample):
 
 def test_customers_who_bought_nearly_everything_get_what_is_left(spark, data_dir, awkward_dir, empty_dir):
     with ThreadPoolExecutor() as pool:
-        list(pool.map(lambda folder: _checked_offers(spark, folder), [str(data_dir / "sf0.001"), awkward_dir, empty_dir]))
+        folders = [str(data_dir / "sf0.001"), awkward_dir, empty_dir]
+        list(pool.map(lambda folder: _checked_offers(spark, folder), folders))
 
 
 def test_suggested_categories_beat_the_commonest_without_seeing_the_answers(spark, sample):
     shop = Shop.from_folder(spark, sample)
     rows = values(predictions.missing_category_prediction(spark, sample))
-    trained = Counter(row["category"] for row in run_sql(sample, "FROM shop_products WHERE id % 5 <> 0 AND category NOTNULL"))
+    training = run_sql(sample, "FROM shop_products WHERE id % 5 <> 0 AND category NOTNULL")
+    trained = Counter(row["category"] for row in training)
     held_out = [(category, suggestion) for _, category, suggestion in rows if category is not None]
     assert len(rows) + trained.total() == shop.products.count() and all(row[2] in trained for row in rows)
     misses_of_commonest = sum(category != trained.most_common(1)[0][0] for category, _ in held_out)

@@ -46,7 +46,7 @@ def test_sliced_windows_equal_plain_windows(skewed, monkeypatch, partition_by, f
 def test_sliced_ranks_survive_heavy_ties(skewed, partition_by):
     group = Window.partitionBy(*partition_by)
     sliced = over_sequence(skewed, partition_by, [-F.col("value")], rank=sequences.rank(), size=sequences.group_size())
-    plain = skewed.withColumns({"rank": F.rank().over(group.orderBy(-F.col("value"))), "size": F.count("*").over(group)})
+    plain = skewed.select("*", F.rank().over(group.orderBy(-F.col("value"))), F.count("*").over(group))
     assert sorted(values(sliced)) == sorted(values(plain))
 
 
@@ -110,7 +110,8 @@ def test_pair_counts_are_exact_however_many_baskets_are_large(spark, monkeypatch
 def test_giant_baskets_are_counted_without_pairing_their_items(spark):
     giants = spark.range(300_000).select((-1 - F.col("id") % 3).alias("basket"), F.floor(F.col("id") / 3).alias("item"))
     baskets = materialize(giants.unionByName(_basket_rows(spark, [{1, 2, 3}, {1, 2, 3}, {4, 5}])))
-    assert sorted(values(cooccurrence.frequent_sets(baskets, 5))) == [([1, 2], 5), ([1, 2, 3], 5), ([1, 3], 5), ([2, 3], 5)]
+    found = cooccurrence.frequent_sets(baskets, 5)
+    assert sorted(values(found)) == [([1, 2], 5), ([1, 2, 3], 5), ([1, 3], 5), ([2, 3], 5)]
 
 
 def test_frequent_sets_equal_brute_force(spark):

@@ -61,7 +61,9 @@ def skewed_shop(spark):
     return Shop.from_frames(
         shop_products=table(20_000, name=text, category=text),
         shop_orders=table(20_000, customer_id=id, order_date=moment, status=F.lit("completed")),
-        shop_order_items=table(150_000, order_id=hot_key(0), product_id=hot_key(1), quantity=F.hash(id), unit_price=price),
+        shop_order_items=table(
+            150_000, order_id=hot_key(0), product_id=hot_key(1), quantity=F.hash(id), unit_price=price
+        ),
     )
 
 

@@ -22,7 +22,8 @@ def test_cohorts_ignore_earlier_history_and_count_only_the_very_next_month(spark
     history = [(1, "2023-12-05", 99), (1, "2024-01-02", 10), (1, "2024-01-20", 20), (1, "2024-02-01", 5)]
     history += [(2, "2024-01-09", 30), (2, "2024-03-01", 5), (3, "2024-01-31 23:59:59.999999", 40)]
     history += [(4, "2024-12-24", None), (4, "2025-01-03", 7), (5, "2025-01-01", 7)]
-    report = cohorts.cohort_retention(make_shop(spark, shop_orders=_numbered(order, history)), date(2024, 1, 1), date(2025, 1, 1))
+    shop = make_shop(spark, shop_orders=_numbered(order, history))
+    report = cohorts.cohort_retention(shop, date(2024, 1, 1), date(2025, 1, 1))
     assert values(report) == [(date(2024, 1, 1), 3, 100, 3, 33.33), (date(2024, 12, 1), 1, None, 4, 100.0)]
 
 
@@ -48,7 +49,8 @@ def test_the_largest_possible_lines_add_up_exactly(spark):
     lines = _numbered(line, [(1, 1, 2**31 - 1, "99999999.99")] * 3)
     shop = make_shop(spark, shop_products=[product(1)], shop_orders=[order(1, 1, "2024-01-01")], shop_order_items=lines)
     units = 3 * (2**31 - 1)
-    assert values(products.top_products(shop), "total_revenue", "total_units") == [(units * Decimal("99999999.99"), units)]
+    revenue = units * Decimal("99999999.99")
+    assert values(products.top_products(shop), "total_revenue", "total_units") == [(revenue, units)]
 
 
 def test_recency_borders_and_spend_quintiles(spark):
@@ -126,13 +128,15 @@ def test_purchase_cadence_trend_and_tied_favourites(spark):
 def test_frequent_customers_need_more_than_five_orders_of_any_status(spark):
     history = [(1, "2024-02-02")] * 5 + [(2, "2024-02-02", 1, "cancelled")] * 6 + [(3, "2024-02-02", 2, None)] * 6
     shop = make_shop(spark, shop_customers=[customer(id) for id in (1, 2, 3)], shop_orders=_numbered(order, history))
-    assert values(customers.frequent_customers(shop, date(2024, 1, 1)), "customer_id", "total_revenue") == [(3, 12), (2, 6)]
+    report = customers.frequent_customers(shop, date(2024, 1, 1))
+    assert values(report, "customer_id", "total_revenue") == [(3, 12), (2, 6)]
 
 
 def test_daily_documents_count_orders_without_an_amount_and_cover_empty_days(spark):
     shop = make_shop(spark, shop_orders=[order(1, 1, "2024-05-01", 10), order(2, 1, "2024-05-01", None)])
     made_at = datetime(2024, 5, 3, 10, 30, tzinfo=timezone(timedelta(hours=2)))
-    first, second = records(sales.daily_sales_payload(shop, Period.ending(date(2024, 5, 2), 2), made_at).orderBy("date"))
+    documents = sales.daily_sales_payload(shop, Period.ending(date(2024, 5, 2), 2), made_at)
+    first, second = records(documents.orderBy("date"))
     assert first == {
         "report_type": "daily_sales",
         "date": "2024-05-01",

@@ -25,7 +25,8 @@ def test_exports_read_back_without_loss(spark, tmp_path, file_format):
 
 def test_json_keeps_null_fields_and_the_order_of_rows(spark, tmp_path, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    snapshot = write_snapshot(spark.range(90).withColumn("note", F.lit(None).cast("string")).orderBy(F.desc("id")), str(tmp_path), "ids")
+    rows = spark.range(90).withColumn("note", F.lit(None).cast("string")).orderBy(F.desc("id"))
+    snapshot = write_snapshot(rows, str(tmp_path), "ids")
     parts = sorted(Path(snapshot.path).glob("part-*"))
     assert len(parts) > 1 and snapshot.row_count == 90
     written = [json.loads(text) for part in parts for text in part.read_text().splitlines()]
@@ -64,7 +65,8 @@ def test_a_batch_is_appended_once(spark, tmp_path):
 
 def test_a_delivery_is_recognised_by_its_content(spark):
     rows = spark.range(5)
-    assert Batch.of_content(rows) == Batch.of_content(rows.union(rows).repartition(3)) != Batch.of_content(spark.range(1, 6))
+    assert Batch.of_content(rows) == Batch.of_content(rows.union(rows).repartition(3))
+    assert Batch.of_content(rows) != Batch.of_content(spark.range(1, 6))
 
 
 def test_upserts_set_add_and_remove_keys_across_a_rewrite(spark, tmp_path, monkeypatch):

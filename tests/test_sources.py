@@ -33,7 +33,8 @@ def test_a_table_that_does_not_fit_its_schema_is_named(spark, tmp_path, damage,
 
 def test_narrower_types_are_widened_and_extra_columns_dropped(spark, tmp_path):
     narrow = {"id": F.lit(7), "total_amount": F.lit(Decimal("1.5")), "note": F.lit("extra")}
-    frame(spark, "shop_orders", [order(1, 1, None)]).withColumns(narrow).write.parquet(str(tmp_path / "shop_orders.parquet"))
+    stored = frame(spark, "shop_orders", [order(1, 1, None)]).withColumns(narrow)
+    stored.write.parquet(str(tmp_path / "shop_orders.parquet"))
     orders = Shop.from_folder(spark, str(tmp_path)).orders
     assert orders.schema == SCHEMAS["shop_orders"]
     assert values(orders) == [order(7, 1, None, 1.5)]
@@ -68,7 +69,8 @@ ACCEPTED_LINES = {
 }
 REJECTED_LINES = {
     "not_one_json_object": [
-        *["", " ", "null", "[]", "7", '"text"', "{'id':1}", '{"id":1,}', '{"id":1} x', '{"id":1,"x":NaN}', "[" * 50_000],
+        *["", " ", "null", "[]", "7", '"text"', "[" * 50_000],
+        *["{'id':1}", '{"id":1,}', '{"id":1} x', '{"id":1,"x":NaN}'],
         *[_usual()[:-1], _usual() * 2, _usual(id="01"), _usual(status='"raw\ttab"'), _usual(total_amount="1.")],
     ],
     "bad_id": ["{}", '{"ID":1}', *(_usual(id=text) for text in ("null", '"1"', "1.0", "1e2", "9223372036854775808"))],

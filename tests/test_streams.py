@@ -79,7 +79,8 @@ def _tally_of_batch_ingest(spark, folder):
 
 
 def test_raw_lines_are_ingested_once_despite_crashes(spark, tmp_path, awkward_dir):
-    tally = _run_with_crashes(spark, lambda: OrderDumpStream(spark, str(tmp_path / "job")), awkward_dir, tmp_path, "rejects")
+    folder = str(tmp_path / "job")
+    tally = _run_with_crashes(spark, lambda: OrderDumpStream(spark, folder), awkward_dir, tmp_path, "rejects")
     assert_same_rows(tally, _tally_of_batch_ingest(spark, awkward_dir))
 
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 # Accented Latin letters and the plain letters they are built on.
 _PLAIN_LETTERS = {
-    letter: plain for letter in map(chr, range(0xC0, 0x250)) if (plain := normalize("NFD", letter)[0]) in ascii_lowercase
+    letter: plain
+    for letter in map(chr, range(0xC0, 0x250))
+    if (plain := normalize("NFD", letter)[0]) in ascii_lowercase
 }
 
 

@@ -61,7 +61,8 @@ def export_report(
     log.info("starting %s for %s", name, report_date)
     tags = {"report_date": report_date.isoformat(), **(tags or {})}
     snapshot = write_snapshot(report.build(shop, report_date), folder, name, report.file_format, tags=tags)
-    log.info("exported %s: %d rows in %.1f s to %s", name, snapshot.row_count, time.monotonic() - started, snapshot.path)
+    seconds = time.monotonic() - started
+    log.info("exported %s: %d rows in %.1f s to %s", name, snapshot.row_count, seconds, snapshot.path)
     return snapshot
 
 

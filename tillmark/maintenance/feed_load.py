@@ -52,14 +52,15 @@ class OrderLoader:
         finishes and reports the first run's decisions. Orders go first, because a line needs its order.
         """
         batch = Batch("_".join(Batch.of_content(shop.table(entity.feed)).source for entity in (ORDER, ORDER_ITEM)))
-        steps = ((ORDER, self.orders, self._judge_orders), (ORDER_ITEM, self.order_items, self._judge_lines))
+        steps = ((ORDER, self.orders, self._check_orders), (ORDER_ITEM, self.order_items, self._check_lines))
         outcomes = []
-        for entity, table, judge in steps:
+        for entity, table, check in steps:
             verdicts = StoredTable(self._spark, f"{self._folder}/verdicts/{batch.source}/{entity.feed}")
             if not verdicts.exists():
-                verdicts.replace(judge(shop).select(*SCHEMAS[entity.feed].names, "deliveries", "outcome"))
+                verdicts.replace(check(shop).select(*SCHEMAS[entity.feed].names, "deliveries", "outcome"))
             self._act_on(verdicts.read(), entity, table, batch)
-            outcomes.append(verdicts.read().select(F.lit(entity.feed).alias("table_name"), "id", "deliveries", "outcome"))
+            feed_name = F.lit(entity.feed).alias("table_name")
+            outcomes.append(verdicts.read().select(feed_name, "id", "deliveries", "outcome"))
         return union_all(outcomes)
 
     def _act_on(self, verdicts: DataFrame, entity: Entity, table: StoredTable, batch: Batch) -> None:
@@ -67,7 +68,7 @@ class OrderLoader:
         self.quarantine(entity.feed).append(verdicts.where(~loaded), batch)
         table.append(verdicts.where(loaded).select(*SCHEMAS[entity.table].names), batch)
 
-    def _judge_orders(self, shop: Shop) -> DataFrame:
+    def _check_orders(self, shop: Shop) -> DataFrame:
         feed = shop.table(ORDER.feed)
         outcomes = [
             (F.col("found_id"), "already_stored"),
@@ -81,7 +82,7 @@ class OrderLoader:
             .withColumn("outcome", first_match(outcomes, LOADED))
         )
 
-    def _judge_lines(self, shop: Shop) -> DataFrame:
+    def _check_lines(self, shop: Shop) -> DataFrame:
         feed = shop.table(ORDER_ITEM.feed)
         outcomes = [
             (F.col("found_id"), "already_stored"),

@@ -74,8 +74,8 @@ def _upsert(
     refused = checked.where(~valid).distinct()
     candidates = newest(checked.where(valid), ["id"], "change_id")
     if check_against_table:
-        judged = materialize(check_against_table(candidates, stored))
-        refused, candidates = refused.unionByName(judged.where(~valid)), judged.where(valid)
+        screened = materialize(check_against_table(candidates, stored))
+        refused, candidates = refused.unionByName(screened.where(~valid)), screened.where(valid)
 
     # The table comes last: while it is unchanged, a second run reaches the same verdicts.
     quarantine.append(refused, batch)

@@ -59,7 +59,7 @@ class CustomerSummary:
         self.table.replace(order_summary(orders))
 
     def repair(self, orders: DataFrame, changes: DataFrame) -> None:
-        """Recount the customers whom a change takes an order from or gives one to. `orders` are those before the changes.
+        """Recount the customers who lose or gain an order by a change. `orders` are those before the changes.
 
         Only their rows are written, and a customer left without orders loses the row. Recounting,
         unlike adding differences, gives the same summary however often it runs.

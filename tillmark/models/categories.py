@@ -37,7 +37,8 @@ def suggest_categories(labelled: DataFrame, products: DataFrame) -> DataFrame:
     categories = materialize(
         labelled.groupBy("category").agg(F.count("*").alias("products"), F.sum(F.size(_terms())).alias("terms"))
     )
-    all_terms, commonest = categories.agg(F.sum("terms"), F.min_by("category", F.struct(-F.col("products"), "category"))).first()
+    most_products = F.min_by("category", F.struct(-F.col("products"), "category"))
+    all_terms, commonest = categories.agg(F.sum("terms"), most_products).first()
 
     term_share = F.sum("count").over(Window.partitionBy("term")) / F.lit(all_terms)
     weights = (
@@ -47,7 +48,9 @@ def suggest_categories(labelled: DataFrame, products: DataFrame) -> DataFrame:
         .select("term", "category", _points(F.log1p(F.col("count") / term_share / SMOOTHING_TERMS)).alias("points"))
     )
     terms = products.select("product_id", F.size(_terms()).alias("length"), F.explode(_terms()).alias("term"))
-    evidence = lookup(terms, weights, "term").groupBy("product_id", "length", "category").agg(F.sum("points").alias("points"))
+    evidence = (
+        lookup(terms, weights, "term").groupBy("product_id", "length", "category").agg(F.sum("points").alias("points"))
+    )
 
     prior = F.log("products") + F.col("length") * F.log(SMOOTHING_TERMS / (F.col("terms") + SMOOTHING_TERMS))
     likeliest = [(F.col("points") + _points(prior)).desc(), "category"]

@@ -54,8 +54,9 @@ def _weekday_factors(daily: DataFrame, cut_off: date) -> list[float]:
     """For Monday to Sunday, the median ratio of the shop's revenue on that day to the mean of its week."""
     period = Period.ending(cut_off, RHYTHM_WEEKS * 7)
     week = Window.partitionBy(F.floor(F.datediff(F.lit(cut_off), "sales_date") / 7))
+    whole_shop = daily.groupBy("sales_date").agg(F.sum("revenue").alias("revenue"))
     factors = dict(
-        fill_days(daily.groupBy("sales_date").agg(F.sum("revenue").alias("revenue")), [], period, "sales_date", "revenue")
+        fill_days(whole_shop, [], period, "sales_date", "revenue")
         .withColumn("week_revenue", F.sum("revenue").over(week))
         .where(F.col("week_revenue") > 0)
         .groupBy(F.weekday("sales_date"))

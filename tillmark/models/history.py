@@ -97,7 +97,8 @@ def median_forecast(training: DataFrame, expected: Column, band: Column) -> Colu
         histograms[band_no][pct] += rows
     if not histograms:
         return expected
-    return expected * first_match(((band == band_no, _median(counts) / 100) for band_no, counts in histograms.items()), 1.0)
+    factors = [(band == band_no, _median(counts) / 100) for band_no, counts in histograms.items()]
+    return expected * first_match(factors, 1.0)
 
 
 def _median(counts: Counter) -> int:

@@ -46,7 +46,8 @@ def _tastes(purchases: DataFrame, all_purchases: int) -> DataFrame:
         "bought", F.sum("count").over(Window.partitionBy("customer_id"))
     )
     excess = F.col("count") - F.col("bought") * F.col("share")
-    return top_per_group(categories, ["customer_id"], [excess.desc(), "taste"], 1).select("customer_id", "taste", "bought")
+    favourites = top_per_group(categories, ["customer_id"], [excess.desc(), "taste"], 1)
+    return favourites.select("customer_id", "taste", "bought")
 
 
 def _ranked_lists(purchases: DataFrame, customers: DataFrame, all_purchases: int) -> DataFrame:

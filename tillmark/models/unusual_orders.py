@@ -121,8 +121,8 @@ def score_orders(shop: Shop, as_of: date) -> DataFrame:
 
 
 def explain_flagged_days(shop: Shop, as_of: date, count: int = 5) -> DataFrame:
-    """For each day that the sales trend flags, the `count` orders that lie furthest from their customer's usual amount."""
+    """For each day that the sales trend flags, the `count` orders furthest from their customer's usual amount."""
     suspects = score_orders(shop, as_of).where(F.col("on_flagged_day") & facts.is_set("excess_revenue"))
-    return top_per_group(suspects, ["sales_date"], [F.abs("excess_revenue").desc(), "order_id"], count).select(
-        "sales_date", "place", "order_id", "customer_id", "total_amount", "excess_revenue", "unusual_score", "main_reason"
-    )
+    furthest = top_per_group(suspects, ["sales_date"], [F.abs("excess_revenue").desc(), "order_id"], count)
+    details = ["order_id", "customer_id", "total_amount", "excess_revenue", "unusual_score", "main_reason"]
+    return furthest.select("sales_date", "place", *details)

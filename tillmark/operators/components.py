@@ -24,7 +24,7 @@ _Batches = Iterator[pa.RecordBatch]
 def _local_roots(edges_in_memory: int) -> Callable[[_Batches], _Batches]:
     """A task body that turns edges into (node, root), holding a bounded number of them at a time."""
 
-    def contract(edges: pa.Table) -> pa.RecordBatch:
+    def merge(edges: pa.Table) -> pa.RecordBatch:
         def both_ends(first: str, second: str) -> np.ndarray:
             return np.concatenate([edges[first].to_numpy(), edges[second].to_numpy()])
 
@@ -43,10 +43,10 @@ def _local_roots(edges_in_memory: int) -> Callable[[_Batches], _Batches]:
         for batch in batches:
             held.append(batch)
             if sum(map(len, held)) >= edges_in_memory:
-                yield contract(pa.Table.from_batches(held))
+                yield merge(pa.Table.from_batches(held))
                 held = []
         if held:
-            yield contract(pa.Table.from_batches(held))
+            yield merge(pa.Table.from_batches(held))
 
     return run
 

@@ -148,14 +148,14 @@ def over_sequence(
     # The rows of an odd slice all tie, so they need no common task and a heavy tie can be scattered.
     salt = F.when(F.col(_SLICE).bitwiseAND(1) == 1, F.xxhash64(*rows.columns))
     within_slice = Window.partitionBy(*partition_by, _SLICE, _SALT).orderBy(*order_by)
+    results = [
+        measure.finish(F.col(f"_inherited_{name}"), within_slice).alias(name) for name, measure in measures.items()
+    ]
     return (
         keyed.withColumn(_SLICE, F.when(in_cut_group, slice_number))
         .join(F.broadcast(inherited), [_GROUP, _SLICE], "left")
         .withColumn(_SALT, salt)
-        .select(
-            *rows.columns,
-            *(measure.finish(F.col(f"_inherited_{name}"), within_slice).alias(name) for name, measure in measures.items()),
-        )
+        .select(*rows.columns, *results)
     )
 
 

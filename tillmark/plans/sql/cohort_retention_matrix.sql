@@ -6,7 +6,8 @@ WITH sales AS (
 ), cohorts AS (
     SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM sales GROUP BY cohort_month
 ), cells AS (
-    SELECT *, unnest(generate_series(0, datediff('month', cohort_month, (SELECT max(month) FROM sales)))) AS months_since
+    SELECT *, unnest(generate_series(0, datediff('month', cohort_month, (SELECT max(month) FROM sales))))
+                  AS months_since
     FROM cohorts
 ), activity AS (
     SELECT cohort_month, datediff('month', cohort_month, month) AS months_since,

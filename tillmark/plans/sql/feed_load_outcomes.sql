@@ -1,4 +1,4 @@
-WITH judged_orders AS (
+WITH checked_orders AS (
     SELECT id,
            CASE WHEN id IN (SELECT id FROM shop_orders) THEN 'already_stored'
                 WHEN status NOT IN ('pending', 'completed', 'cancelled') THEN 'bad_status'
@@ -7,8 +7,8 @@ WITH judged_orders AS (
                 ELSE 'loaded' END AS outcome
     FROM order_feed
 ), known_orders AS (
-    SELECT id FROM shop_orders UNION SELECT id FROM judged_orders WHERE outcome = 'loaded'
-), judged_lines AS (
+    SELECT id FROM shop_orders UNION SELECT id FROM checked_orders WHERE outcome = 'loaded'
+), checked_lines AS (
     SELECT id,
            CASE WHEN id IN (SELECT id FROM shop_order_items) THEN 'already_stored'
                 WHEN quantity IS NULL OR unit_price IS NULL THEN 'missing_value'
@@ -17,6 +17,6 @@ WITH judged_orders AS (
                 ELSE 'loaded' END AS outcome
     FROM order_item_feed
 )
-SELECT 'order_feed' AS table_name, id, count(*) AS deliveries, outcome FROM judged_orders GROUP BY id, outcome
+SELECT 'order_feed' AS table_name, id, count(*) AS deliveries, outcome FROM checked_orders GROUP BY id, outcome
 UNION ALL
-SELECT 'order_item_feed', id, count(*), outcome FROM judged_lines GROUP BY id, outcome
+SELECT 'order_item_feed', id, count(*), outcome FROM checked_lines GROUP BY id, outcome

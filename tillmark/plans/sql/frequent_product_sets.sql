@@ -12,7 +12,8 @@ WITH RECURSIVE baskets AS (
     FROM held
     JOIN baskets USING (order_id)
     WHERE product_id > product_ids[-1]
-    QUALIFY count(*) OVER (PARTITION BY product_ids, product_id) >= (SELECT greatest(20, all_baskets / 10000) FROM total)
+    QUALIFY count(*) OVER (PARTITION BY product_ids, product_id)
+            >= (SELECT greatest(20, all_baskets / 10000) FROM total)
 )
 SELECT product_ids, len(product_ids) AS set_size, count(*) AS baskets,
        count(*) / (SELECT all_baskets FROM total) AS support

@@ -16,6 +16,7 @@ WITH demand AS (
 SELECT product_id,
        CASE WHEN old_days < 7 THEN 'Critical' WHEN old_days < 30 THEN 'Low' END AS old_status,
        CASE WHEN new_days < 7 THEN 'Critical' WHEN new_days < 30 THEN 'Low' END AS new_status,
-       CASE WHEN old_status IS NULL THEN 'added' WHEN new_status IS NULL THEN 'removed' ELSE 'changed' END AS change_type
+       CASE WHEN old_status IS NULL THEN 'added' WHEN new_status IS NULL THEN 'removed'
+            ELSE 'changed' END AS change_type
 FROM cover
 WHERE old_status IS DISTINCT FROM new_status

@@ -54,7 +54,7 @@ def with_merged_accounts(shop: Shop, groups: DataFrame) -> Shop:
     )
     orders = shop.orders.join(moves, "customer_id", "left")
     return shop.with_tables(
-        shop_orders=orders.withColumn("customer_id", F.coalesce("leader_id", "customer_id")).select(shop.orders.columns),
+        shop_orders=orders.withColumn("customer_id", F.coalesce("leader_id", "customer_id")).drop("leader_id"),
         shop_customers=shop.customers.join(moves.withColumnRenamed("customer_id", "id"), "id", "left_anti"),
     )
 

@@ -113,7 +113,7 @@ def customer_spend(shop: Shop) -> DataFrame:
 
 
 def customer_spend_ranking(shop: Shop) -> DataFrame:
-    """How concentrated revenue is: each buyer's place, cumulative spend and quintile from below, and rank from above."""
+    """Each buyer's place, cumulative spend and quintile from the lowest spender up, and rank from the highest down."""
     spend = F.col("spend")
     ranked = over_sequence(materialize(customer_spend(shop)), [], [spend.isNull(), -spend], spend_rank=rank())
     placed = over_sequence(

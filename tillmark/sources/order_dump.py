@@ -78,7 +78,8 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
     for index, field in enumerate(ORDER_SCHEMA):
         literal = F.get("_literals", index)
         text = F.when(literal.startswith('"'), F.substring(literal, 2, F.length(literal) - 2)).otherwise(literal)
-        values[field.name] = F.when(literal.rlike(rf"\A(?:{_WELL_FORMED[field.name]})\z"), text.try_cast(field.dataType))
+        well_formed = literal.rlike(rf"\A(?:{_WELL_FORMED[field.name]})\z")
+        values[field.name] = F.when(well_formed, text.try_cast(field.dataType))
         must_have_value = F.lit(field.name == "id") | (literal != "null")
         faults.append((must_have_value & F.col(field.name).isNull(), f"bad_{field.name}"))
 

@@ -21,7 +21,8 @@ from tillmark.workspace import materialize
 
 
 def _orders(arrivals: DataFrame) -> DataFrame:
-    return arrivals.where("is_order").select("order_id", "order_date", "status", F.col("sent_at").alias("order_sent_at"))
+    sent_at = F.col("sent_at").alias("order_sent_at")
+    return arrivals.where("is_order").select("order_id", "order_date", "status", sent_at)
 
 
 def _lines(arrivals: DataFrame) -> DataFrame:
@@ -49,7 +50,8 @@ class _OrderLineStream(StreamJob):
         """Lines with their order's columns, each in the one batch that brings the later of the two."""
         related = within_key_range(self.arrivals.read(), rows, "order_id")
         waiting_lines = _lines(related.where(F.col("batch_number") < batch.number))
-        return _lines(rows).join(_orders(related), "order_id").unionByName(waiting_lines.join(_orders(rows), "order_id"))
+        by_new_lines = _lines(rows).join(_orders(related), "order_id")
+        return by_new_lines.unionByName(waiting_lines.join(_orders(rows), "order_id"))
 
 
 class DailyTopCategoryStream(_OrderLineStream):

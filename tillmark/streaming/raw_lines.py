@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.maintenance.ingest import OrderDump, judge_lines
+from tillmark.maintenance.ingest import OrderDump, screen_lines
 from tillmark.sinks.tables import Batch
 from tillmark.streaming.base import StreamJob
 
@@ -20,7 +20,7 @@ class OrderDumpStream(StreamJob):
         self.dump = OrderDump(spark, folder)
 
     def admit(self, lines: DataFrame) -> DataFrame:
-        return judge_lines(lines)
+        return screen_lines(lines)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         self.dump.store(rows, batch)

@@ -60,5 +60,7 @@ class LowStockStream(StreamJob):
 
     def _update_alerts(self, products: DataFrame, batch: Batch | None = None) -> None:
         cover = F.col("stock_left"), F.col("units_sold_90"), self.RATE_DAYS
-        rated = products.withColumns({"days_until_stockout": days_of_stock(*cover), "stock_status": stock_status(*cover)})
+        rated = products.withColumns(
+            {"days_until_stockout": days_of_stock(*cover), "stock_status": stock_status(*cover)}
+        )
         self.alerts.upsert(rated, batch, remove=~F.col("stock_status").isin(CRITICAL, LOW))
