@@ -22,6 +22,12 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.sql.shuffle.partitions": "3",
             "spark.ui.showConsoleProgress": "false",
+            # Without Hadoop's native library, each checksum file and rename on a local disk starts a process.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+            ),
             # A zone whose daylight saving skips midnight, so that any dependence on the zone shows.
             "spark.sql.session.timeZone": "America/Santiago",
         },

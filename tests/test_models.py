@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, line, make_shop, order, product, records, run_sql, values
+from tests.helpers import assert_same_rows, frame, line, make_shop, order, product, records, run_sql, values
 from tillmark import Shop
 from tillmark.models import categories, customers, forecasts, recommendations, unusual_orders
 from tillmark.plans import predictions
@@ -150,6 +150,18 @@ def test_demand_beats_the_flat_rate_and_sets_the_reorder(spark, sample):
         assert row.reorder_quantity == max(ceil(row.forecast_units) - stock[row.product_id], 0)
 
 
+def test_one_giant_order_does_not_inflate_the_demand_forecast(spark, data_dir):
+    shop = Shop.from_folder(spark, str(data_dir / "sf0.01"))
+    with_giant = shop.with_tables(
+        shop_orders=shop.orders.union(frame(spark, "shop_orders", [order(-1, 1, "2024-12-20")])),
+        shop_order_items=shop.order_items.union(shop.order_items.withColumn("order_id", F.lit(-1))),
+    )
+    usual, disturbed = (
+        sum(values(forecasts.forecast_product_demand(data, CUT_OFF), "forecast_units")) for data in (shop, with_giant)
+    )
+    assert disturbed == pytest.approx(usual, rel=0.15)
+
+
 def test_category_forecast_beats_the_seven_day_average(spark, sample):
     rows = predictions.category_revenue_forecast(spark, sample).toPandas()
     baseline_error = _absolute_error(rows.baseline_revenue, rows.actual_revenue)

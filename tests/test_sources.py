@@ -140,6 +140,12 @@ def test_connections_share_the_rows_despite_gaps_in_the_ids(spark, database_orde
     assert len(shares) == 4 and max(shares) < len(rows) / 3
 
 
+def test_text_from_the_database_is_compared_exactly(spark, database_orders):
+    orders = Database.at(database_orders[0]).shop(spark, connections=1).orders
+    assert orders.where(F.col("status") == "Completed").isEmpty()
+    assert not orders.where(F.col("status") == "Completed ").isEmpty()
+
+
 def test_a_missing_or_unreachable_database_fails_clearly(spark, monkeypatch):
     monkeypatch.delenv("DATABASE_URL", raising=False)
     with pytest.raises(DatabaseError, match="DATABASE_URL"):

@@ -10,9 +10,8 @@ from tillmark.functions.money import ceil_div, floor_div
 
 def first_match(cases: Iterable[tuple[Column, object]], otherwise: object = None) -> Column:
     """The value of the first case whose condition is true. A null condition does not match."""
-    first, *rest = cases
-    chain = F.when(*first)
-    for condition, value in rest:
+    chain = F.when(F.lit(False), otherwise)
+    for condition, value in cases:
         chain = chain.when(condition, value)
     return chain.otherwise(otherwise)
 

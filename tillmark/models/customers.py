@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.dates import days_apart, through_day
 from tillmark.functions.money import money, money_total, ratio
-from tillmark.models.history import activity_band, at_cut_off, median_forecast, snapshots
+from tillmark.models.history import activity_band, at_cut_off, daily_events, median_forecast, snapshots
 from tillmark.reports import facts
 from tillmark.sources.shop import Shop
 from tillmark.workspace import materialize
 
 
 def _customer_snapshots(shop: Shop, cut_off: date, horizon: int) -> DataFrame:
-    history = snapshots(facts.customer_orders(shop), "customer_id", money("total_amount"), cut_off, horizon, [horizon])
+    daily = daily_events(facts.customer_orders(shop), "customer_id", money("total_amount"), cut_off, horizon)
+    history = snapshots(daily, "customer_id", horizon, recent_days=horizon)
     return materialize(history.where(F.col("past_events") > 0).join(facts.accounts(shop), "customer_id", "left_semi"))
 
 
@@ -87,7 +88,7 @@ def predict_value(shop: Shop, cut_off: date, horizon: int = 90) -> DataFrame:
     predicted = median_forecast(customers.where(~at_cut_off()), expected, activity_band(horizon))
     return customers.where(at_cut_off()).select(
         "customer_id",
-        F.col(f"amount_{horizon}").alias("previous_revenue"),
+        F.col("recent_amount").alias("previous_revenue"),
         F.col("future_amount").alias("actual_revenue"),
         predicted.alias("predicted_revenue"),
     )

@@ -1,13 +1,23 @@
 """Forecasts of what will sell: units per product and daily revenue per category."""
 
 from datetime import date
+from math import fsum
+from statistics import median
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillmark.functions.bands import first_match
 from tillmark.functions.dates import Period, through_day
 from tillmark.functions.money import or_zero, ratio
-from tillmark.models.history import TRAINING_CUT_OFFS, activity_band, at_cut_off, median_forecast, snapshots
+from tillmark.models.history import (
+    TRAINING_CUT_OFFS,
+    activity_band,
+    at_cut_off,
+    daily_events,
+    median_forecast,
+    snapshots,
+)
 from tillmark.operators.calendars import fill_days
 from tillmark.reports import facts
 from tillmark.reports.sales import daily_category_revenue
@@ -16,6 +26,22 @@ from tillmark.workspace import materialize
 
 # The weeks before the cut-off from which the weekly rhythm, and each category's level, are learned.
 RHYTHM_WEEKS, LEVEL_WEEKS = 52, 8
+# A day counts for at most this many times the median day of the four weeks around it.
+PEAK_DAY_FACTOR = 2
+
+
+def _discount_peaks(daily: DataFrame, horizon: int) -> tuple[DataFrame, float]:
+    """Weigh down the days of a sale or a bulk order; also return the units of the last `horizon` days, so weighed."""
+    units_by_age = dict(daily.where(F.col("age") >= 0).groupBy("age").agg(F.sum("amount")).collect())
+    weights = {}
+    for age, units in units_by_age.items():
+        around = [units_by_age[other] for other in range(age - 14, age + 15) if other in units_by_age]
+        ceiling = PEAK_DAY_FACTOR * median(around)
+        if units > ceiling > 0:
+            weights[age] = ceiling / units
+    recent_units = fsum(units * weights.get(age, 1) for age, units in units_by_age.items() if age < horizon)
+    day_weight = first_match(((F.col("age") == age, weight) for age, weight in weights.items()), 1.0)
+    return daily.withColumn("day_weight", day_weight), recent_units
 
 
 def forecast_product_demand(shop: Shop, cut_off: date, horizon: int = 45) -> DataFrame:
@@ -26,10 +52,11 @@ def forecast_product_demand(shop: Shop, cut_off: date, horizon: int = 45) -> Dat
     rate. `median_forecast` then corrects for slow and discontinued products. In training, the volume
     is the one that did follow, which keeps the seasons of earlier cut-offs out of that correction.
     """
-    windows = sorted({horizon, 90})
-    history = materialize(snapshots(facts.sold_lines(shop), "product_id", F.col("quantity"), cut_off, horizon, windows))
+    daily = materialize(daily_events(facts.sold_lines(shop), "product_id", F.col("quantity"), cut_off, horizon))
+    daily, recent_units = _discount_peaks(daily, horizon)
+    history = materialize(snapshots(daily, "product_id", horizon, recent_days=90))
     pace = F.col("daily_rate") * F.greatest(ratio("past_amount", "past_events"), F.lit(0.0))
-    volume = F.sum(F.when(at_cut_off(), F.col(f"amount_{horizon}")).otherwise(F.col("future_amount")))
+    volume = F.when(at_cut_off(), recent_units).otherwise(F.sum("future_amount"))
     scale = ratio(volume, F.sum(pace.cast("decimal(38,12)")))
     scales = dict(history.where(pace > 0).groupBy("days_back").agg(scale).collect())
     scale_by_step = [max(scales.get(step * horizon) or 0.0, 0.0) for step in range(TRAINING_CUT_OFFS + 1)]
@@ -42,7 +69,7 @@ def forecast_product_demand(shop: Shop, cut_off: date, horizon: int = 45) -> Dat
         .join(current, "product_id", "left")
         .select(
             "product_id",
-            or_zero("amount_90").alias("units_sold_90"),
+            or_zero("recent_amount").alias("units_sold_90"),
             or_zero("future_amount").alias("actual_units"),
             or_zero("forecast").alias("forecast_units"),
             F.greatest(F.ceil(or_zero("forecast")) - or_zero("stock_quantity"), F.lit(0)).alias("reorder_quantity"),

@@ -1,7 +1,6 @@
 """Training data from a purchase history, and the median forecast that customer value and product demand share."""
 
 from collections import Counter, defaultdict
-from collections.abc import Sequence
 from datetime import date, timedelta
 from itertools import accumulate
 
@@ -29,27 +28,34 @@ def recency_weight(age_days: Column) -> Column:
     return F.ceil(F.exp(-age_days / MEMORY_DAYS) * _WEIGHT_UNIT)
 
 
-def snapshots(
-    events: DataFrame, key: str, amount: Column, cut_off: date, horizon: int, windows: Sequence[int] = (90,)
-) -> DataFrame:
-    """Describe each key's history as it stood at the cut-off and at earlier ones, with what came in the next days.
+def daily_events(events: DataFrame, key: str, amount: Column, cut_off: date, horizon: int) -> DataFrame:
+    """One row per key and day up to `horizon` days past the cut-off, with the day's `age` in days before the cut-off.
+
+    Every day has a `day_weight` of 1, which a caller may lower for days that say little about the future.
+    """
+    return (
+        events.where(F.col(key).isNotNull() & through_day("order_date", cut_off + timedelta(days=horizon)))
+        .groupBy(key, days_apart(F.lit(cut_off), "order_date").alias("age"))
+        .agg(F.count("*").alias("events"), F.sum(amount).alias("amount"), F.lit(1.0).alias("day_weight"))
+    )
+
+
+def snapshots(daily: DataFrame, key: str, horizon: int, recent_days: int) -> DataFrame:
+    """Describe each key's `daily_events` as they stood at the cut-off and at earlier ones, with what came next.
 
     `days_back` is 0 for the cut-off itself. All other rows, their outcomes included, use only events
-    up to the cut-off and are therefore fit for training. Events are reduced to one row per key and day
-    before they are brought together, so the copies for the earlier cut-offs are never shuffled.
+    up to the cut-off and are therefore fit for training. A key's days are brought together first, so
+    their copies for the earlier cut-offs are never shuffled.
     """
     age, events_of_day, amount_of_day = F.col("age"), F.col("events"), F.col("amount")
-    past = age >= 0
+    past, weighted_events = age >= 0, F.ceil(events_of_day * F.col("day_weight") * recency_weight(age))
 
     def total(condition: Column, value: Column) -> Column:
         return or_zero(F.sum(F.when(condition, value)))
 
     exposure = MEMORY_DAYS * (1 - F.exp(-(F.col("tenure_days") + SETTLING_DAYS) / MEMORY_DAYS))
     return (
-        events.where(F.col(key).isNotNull() & through_day("order_date", cut_off + timedelta(days=horizon)))
-        .groupBy(key, days_apart(F.lit(cut_off), "order_date").alias("age"))
-        .agg(F.count("*").alias("events"), F.sum(amount).alias("amount"))
-        .repartition(key)
+        daily.repartition(key)
         .withColumn("days_back", F.explode(F.lit([step * horizon for step in range(TRAINING_CUT_OFFS + 1)])))
         .withColumn("age", age - F.col("days_back"))
         .where(age >= -horizon)
@@ -59,8 +65,8 @@ def snapshots(
             F.max(F.when(past, age)).alias("tenure_days"),
             total(past, events_of_day).alias("past_events"),
             total(past, amount_of_day).alias("past_amount"),
-            (total(past, events_of_day * recency_weight(age)) / _WEIGHT_UNIT).alias("weighted_events"),
-            *(total(past & (age < days), amount_of_day).alias(f"amount_{days}") for days in windows),
+            (total(past, weighted_events) / _WEIGHT_UNIT).alias("weighted_events"),
+            total(past & (age < recent_days), amount_of_day).alias("recent_amount"),
             total(~past, events_of_day).alias("future_events"),
             total(~past, amount_of_day).alias("future_amount"),
         )
@@ -95,8 +101,6 @@ def median_forecast(training: DataFrame, expected: Column, band: Column) -> Colu
     histograms = defaultdict(lambda: Counter({100: _PRIOR_ROWS}))
     for band_no, pct, rows in training.where(expected > 0).groupBy(band, factor_pct).count().collect():
         histograms[band_no][pct] += rows
-    if not histograms:
-        return expected
     factors = [(band == band_no, _median(counts) / 100) for band_no, counts in histograms.items()]
     return expected * first_match(factors, 1.0)
 

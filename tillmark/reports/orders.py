@@ -93,16 +93,24 @@ def duplicate_orders(shop: Shop, within: timedelta = timedelta(seconds=60)) -> D
     orders = shop.orders.select(F.col("id").alias("order_id"), *same_purchase, "order_date").where(
         facts.is_set(*same_purchase, "order_date")
     )
+    neighbours = {"place": position(), "previous_time": previous(moment), "next_time": following(moment)}
     in_runs = (
-        over_sequence(orders, same_purchase, by_time, previous_time=previous(moment), next_time=following(moment))
+        over_sequence(orders, same_purchase, by_time, **neighbours)
         .withColumn("is_repeat", F.coalesce(moment <= F.col("previous_time") + within, F.lit(False)))
         .where(F.col("is_repeat") | (F.col("next_time") <= moment + within))
-        .drop("previous_time", "next_time")
+        .select("order_id", *same_purchase, "place", "is_repeat")
+    )
+    run_start = F.when(~F.col("is_repeat"), F.struct("order_id", "place"))
+    return (
+        over_sequence(materialize(in_runs), same_purchase, ["place"], start=latest(run_start))
+        .where("is_repeat")
+        .select(
+            "order_id",
+            *same_purchase,
+            F.col("start.order_id").alias("first_order_id"),
+            (F.col("place") - F.col("start.place")).alias("repeat_no"),
+        )
     )
-    run_start = F.when(~F.col("is_repeat"), F.col("order_id"))
-    runs = over_sequence(materialize(in_runs), same_purchase, by_time, first_order_id=latest(run_start))
-    repeats = over_sequence(materialize(runs.where("is_repeat")), ["first_order_id"], by_time, repeat_no=position())
-    return repeats.select("order_id", "customer_id", "total_amount", "first_order_id", "repeat_no")
 
 
 def order_value_percentiles(shop: Shop, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:

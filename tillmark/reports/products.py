@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.dates import days_apart, month_of
-from tillmark.functions.money import money_sum, money_total, percent, percent_change, ratio
+from tillmark.functions.money import money_sum, money_total, or_zero, percent, percent_change, ratio
 from tillmark.operators.calendars import along_calendar, fill_months
 from tillmark.operators.sequences import group_size, group_sum, over_sequence, rank
 from tillmark.operators.top import top, top_per_group
@@ -32,25 +32,27 @@ def product_performance(shop: Shop, top_pct: int = 20) -> DataFrame:
     `shop.as_of(month_end)` to compare whole months. Products without a category rank together but
     have no share. A product is flagged when its percent rank is within `top_pct`.
     """
-    monthly = materialize(_monthly_product_sales(facts.sold_lines(shop)))
-    last_month = _latest_month(monthly)
     revenue = F.col("total_revenue")
-
-    def revenue_in(month: Column) -> Column:
-        return money_total(F.when(F.col("sales_month") == month, revenue))
-
-    products = (
-        monthly.groupBy("product_id")
+    dated_revenue = F.collect_list(F.when(facts.is_set("sales_month"), F.struct("sales_month", revenue)))
+    # Unknown products stay in until the last month is found, because their sales count towards it.
+    products = materialize(
+        _monthly_product_sales(facts.sold_lines(shop))
+        .groupBy("product_id")
         .agg(
             F.sum(revenue).alias("total_revenue"),
             F.sum("total_units").alias("total_units"),
-            revenue_in(last_month).alias("last_month_revenue"),
-            revenue_in(F.add_months(last_month, -1)).alias("prev_month_revenue"),
+            F.max("sales_month").alias("sales_month"),
+            F.map_from_entries(F.slice(F.sort_array(dated_revenue, asc=False), 1, 2)).alias("two_latest_months"),
         )
-        .join(facts.catalog(shop).select("product_id", "product_name", "category"), "product_id")
+        .join(facts.catalog(shop).select("product_id", "product_name", "category"), "product_id", "left")
+    )
+    last_month = _latest_month(products)
+    months = {"last_month_revenue": last_month, "prev_month_revenue": F.add_months(last_month, -1)}
+    known = products.where(facts.is_set("product_name")).withColumns(
+        {name: or_zero(F.try_element_at("two_latest_months", month)) for name, month in months.items()}
     )
     ranked = over_sequence(
-        materialize(products),
+        known.drop("two_latest_months", "sales_month"),
         partition_by=["category"],
         order_by=[-revenue],
         revenue_rank=rank(),
