@@ -6,7 +6,7 @@ from math import inf
 import pytest
 
 from tests.helpers import records, run_sql, values
-from tillmark.plans import estimates
+from tillmark.plans import estimates, sql_definition
 
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
@@ -19,49 +19,24 @@ def _close(estimate: int, exact: int) -> bool:
 
 
 def test_category_buyers(spark, folder):
-    exact = run_sql(
-        folder,
-        """
-        SELECT category, date_trunc('month', order_date)::DATE AS month, count(*) AS lines,
-               count(DISTINCT customer_id) AS buyers
-        FROM shop_order_items i JOIN shop_orders o ON o.id = order_id JOIN shop_products p ON p.id = product_id
-        WHERE status = 'completed' AND customer_id IS NOT NULL AND order_date IS NOT NULL
-        GROUP BY GROUPING SETS ((category, month), (category))
-        """,
-    )
+    exact = run_sql(folder, sql_definition("exact_category_buyers"))
     rows = values(estimates.approx_category_buyers(spark, folder))
     found = {row[:2]: row[2:] for row in rows}
     assert len(rows) == len(exact)
     for row in exact:
-        lines, buyers = found[row["category"], row["month"]]
-        assert lines == row["lines"] and _close(buyers, row["buyers"])
+        lines, buyers = found[row["category"], row["sales_month"]]
+        assert lines == row["line_count"] and _close(buyers, row["buyers"])
 
 
 def test_rolling_customers(spark, folder):
-    exact = run_sql(
-        folder,
-        """
-        SELECT day::DATE AS day, count(DISTINCT customer_id) FILTER (order_date::DATE > day::DATE - 7) AS week,
-               count(DISTINCT customer_id) AS quarter
-        FROM generate_series(DATE '2023-01-01', DATE '2025-04-30', INTERVAL 1 DAY) days(day)
-        LEFT JOIN (FROM shop_orders WHERE status = 'completed') ON order_date::DATE BETWEEN day::DATE - 89 AND day::DATE
-        GROUP BY ALL ORDER BY ALL
-        """,
-    )
+    exact = run_sql(folder, sql_definition("exact_rolling_customers"))
     found = sorted(values(estimates.approx_rolling_customers(spark, folder)))
     for (day, week, quarter), row in zip(found, exact, strict=True):
-        assert day == row["day"] and _close(week, row["week"]) and _close(quarter, row["quarter"])
+        assert day == row["sales_date"] and _close(week, row["customers_7"]) and _close(quarter, row["customers_90"])
 
 
 def test_order_value_percentiles(spark, folder):
-    exact = run_sql(
-        folder,
-        """
-        SELECT country, list(total_amount ORDER BY total_amount) AS amounts
-        FROM shop_orders LEFT JOIN shop_customers c ON c.id = customer_id
-        WHERE status = 'completed' AND total_amount IS NOT NULL GROUP BY country
-        """,
-    )
+    exact = run_sql(folder, sql_definition("order_values_per_country"))
     found = {row["country"]: row for row in records(estimates.approx_order_value_percentiles(spark, folder))}
     assert len(found) == len(exact)
     for country, amounts in (row.values() for row in exact):
@@ -74,13 +49,7 @@ def test_order_value_percentiles(spark, folder):
 
 
 def test_monetary_scores(spark, folder):
-    exact = run_sql(
-        folder,
-        """
-        SELECT customer_id, sum(total_amount) FROM shop_orders JOIN shop_customers c ON c.id = customer_id
-        WHERE status = 'completed' AND (order_date >= '2025-04-01') IS NOT TRUE GROUP BY ALL ORDER BY ALL
-        """,
-    )
+    exact = run_sql(folder, sql_definition("monetary_values"))
     rows = sorted(values(estimates.approx_monetary_scores(spark, folder)))
     assert [row[:2] for row in rows] == [tuple(row.values()) for row in exact]
 
@@ -94,7 +63,7 @@ def test_monetary_scores(spark, folder):
 
 
 def test_most_ordered_products(spark, folder):
-    counts = run_sql(folder, "SELECT product_id, count(*) FROM shop_order_items WHERE product_id NOTNULL GROUP BY ALL")
+    counts = run_sql(folder, sql_definition("lines_per_product"))
     exact = dict(row.values() for row in counts)
     total, found = sum(exact.values()), dict(values(estimates.approx_most_ordered_products(spark, folder)))
     assert {id for id, lines in exact.items() if lines >= 0.005 * total} <= set(found)

@@ -91,6 +91,12 @@ def test_the_command_line_resumes_a_backfill(spark, tmp_path, empty_dir, monkeyp
     assert StoredTable(spark, str(tmp_path / "daily_sales_receipts")).read().count() == 5
 
 
+def test_the_command_line_says_when_it_has_no_data(spark, monkeypatch):
+    monkeypatch.delenv("DATABASE_URL", raising=False)
+    with pytest.raises(SystemExit, match="no database address"):
+        cli.main(["--report", "rfm"])
+
+
 @pytest.mark.parametrize("arguments", [[], ["--report", "profit"], ["--report", "daily_sales_api"]])
 def test_the_command_line_rejects_incomplete_calls(arguments):
     with pytest.raises(SystemExit):

@@ -13,58 +13,18 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, frame, line, make_shop, order, product, records, run_sql, values
 from tillmark import Shop
 from tillmark.models import categories, customers, forecasts, recommendations, unusual_orders
-from tillmark.plans import predictions
+from tillmark.plans import predictions, sql_definition
 
 CUT_OFF = date(2024, 12, 31)
 
-SALES = "(SELECT *, order_date::DATE AS day FROM shop_orders WHERE status = 'completed' AND order_date IS NOT NULL)"
-KNOWN_SALES = f"(FROM {SALES} WHERE customer_id IN (SELECT id FROM shop_customers))"
-LINES = f"""(
-    SELECT customer_id, product_id, category, day, quantity, quantity * unit_price AS revenue
-    FROM shop_order_items JOIN {SALES} o ON o.id = order_id JOIN shop_products p ON p.id = product_id
-)"""
-
-# For each plan: its learned column, and SQL for the columns that are plain facts.
+# For each plan: its learned column, and the SQL definition of the columns that are plain facts.
 FACTS = {
-    predictions.churn_prediction: (
-        "churn_probability",
-        f"""SELECT customer_id, DATE '2024-12-31' - max(day) FILTER (year(day) < 2025) AS recency_days,
-                   NOT bool_or(day BETWEEN '2025-01-01' AND '2025-03-31') AS churned
-            FROM {KNOWN_SALES} GROUP BY customer_id HAVING year(min(day)) < 2025""",
-    ),
-    predictions.customer_value_prediction: (
-        "predicted_revenue",
-        f"""SELECT customer_id,
-                   coalesce(sum(total_amount) FILTER (day BETWEEN '2024-10-03' AND '2024-12-31'), 0)
-                       AS previous_revenue,
-                   coalesce(sum(total_amount) FILTER (day BETWEEN '2025-01-01' AND '2025-03-31'), 0) AS actual_revenue
-            FROM {KNOWN_SALES} GROUP BY customer_id HAVING year(min(day)) < 2025""",
-    ),
-    predictions.rfm_clusters: (
-        "cluster_no",
-        f"""SELECT customer_id, DATE '2025-03-31' - max(day) AS recency_days, count(*) AS frequency_count,
-                   coalesce(sum(total_amount), 0) AS monetary_value
-            FROM {KNOWN_SALES} WHERE day <= '2025-03-31' GROUP BY customer_id""",
-    ),
-    predictions.product_demand_forecast: (
-        "forecast_units",
-        f"""SELECT id AS product_id,
-                   coalesce(sum(quantity) FILTER (day BETWEEN '2024-12-01' AND '2025-02-28'), 0)::BIGINT
-                       AS units_sold_90,
-                   coalesce(sum(quantity) FILTER (day BETWEEN '2025-03-01' AND '2025-04-14'), 0)::BIGINT AS actual_units
-            FROM shop_products LEFT JOIN {LINES} ON product_id = id GROUP BY id""",
-    ),
-    predictions.category_revenue_forecast: (
-        "forecast_revenue",
-        f"""SELECT category, sales_date, coalesce(sum(revenue) FILTER (day = sales_date), 0) AS actual_revenue,
-                   coalesce(sum(revenue) FILTER (day BETWEEN '2025-03-17' AND '2025-03-23'), 0) / 7 AS baseline_revenue
-            FROM (SELECT *, DATE '2025-03-24' + unnest(range(28))::INT AS sales_date FROM {LINES})
-            GROUP BY category, sales_date HAVING min(day) <= '2025-03-23'""",
-    ),
-    predictions.unusual_order_scores: (
-        "unusual_score",
-        "SELECT id AS order_id, customer_id, total_amount FROM shop_orders WHERE status = 'completed'",
-    ),
+    predictions.churn_prediction: ("churn_probability", "churn_outcomes"),
+    predictions.customer_value_prediction: ("predicted_revenue", "customer_value_outcomes"),
+    predictions.rfm_clusters: ("cluster_no", "dated_rfm_measures"),
+    predictions.product_demand_forecast: ("forecast_units", "product_demand_outcomes"),
+    predictions.category_revenue_forecast: ("forecast_revenue", "category_revenue_outcomes"),
+    predictions.unusual_order_scores: ("unusual_score", "completed_orders"),
 }
 
 
@@ -75,10 +35,10 @@ def sample(data_dir):
 
 @pytest.mark.parametrize("plan", FACTS, ids=lambda plan: plan.__name__)
 def test_facts_are_exact_and_estimates_usable_on_odd_shops(spark, awkward_dir, empty_dir, plan):
-    learned, sql = FACTS[plan]
+    learned, definition = FACTS[plan]
     with ThreadPoolExecutor() as pool:
         rows, no_rows = pool.map(lambda folder: records(plan(spark, folder)), [awkward_dir, empty_dir])
-    expected = run_sql(awkward_dir, sql)
+    expected = run_sql(awkward_dir, sql_definition(definition))
     assert_same_rows([{name: row[name] for name in expected[0]} for row in rows], expected)
     assert all(isfinite(row[learned]) and row[learned] >= 0 for row in rows)
     assert no_rows == []
@@ -186,8 +146,8 @@ def test_clusters_are_settled_and_tighter_than_spend_quartiles(spark, sample):
 def _checked_offers(spark, folder):
     """Check that each customer has as many valid offers as can be made; return the hits of model and best-sellers."""
     earlier, later, offers = defaultdict(set), defaultdict(set), defaultdict(list)
-    for row in run_sql(folder, f"FROM {LINES} WHERE quantity > 0 AND customer_id NOTNULL"):
-        (earlier if row["day"] <= CUT_OFF else later)[row["customer_id"]].add(row["product_id"])
+    for row in run_sql(folder, sql_definition("purchases_around_cut_off")):
+        (earlier if row["before_cut_off"] else later)[row["customer_id"]].add(row["product_id"])
     for customer_id, *offer in sorted(values(predictions.product_recommendations(spark, folder))):
         offers[customer_id].append(offer)
     buyers = Counter(item for bought in earlier.values() for item in bought)
@@ -219,8 +179,7 @@ def test_customers_who_bought_nearly_everything_get_what_is_left(spark, data_dir
 def test_suggested_categories_beat_the_commonest_without_seeing_the_answers(spark, sample):
     shop = Shop.from_folder(spark, sample)
     rows = values(predictions.missing_category_prediction(spark, sample))
-    training = run_sql(sample, "FROM shop_products WHERE id % 5 <> 0 AND category NOTNULL")
-    trained = Counter(row["category"] for row in training)
+    trained = Counter(dict(row.values() for row in run_sql(sample, sql_definition("training_categories"))))
     held_out = [(category, suggestion) for _, category, suggestion in rows if category is not None]
     assert len(rows) + trained.total() == shop.products.count() and all(row[2] in trained for row in rows)
     misses_of_commonest = sum(category != trained.most_common(1)[0][0] for category, _ in held_out)

@@ -10,9 +10,11 @@ from tillmark.jobs.daily_sales import backfill_daily_sales
 from tillmark.jobs.exports import REPORTS, export_report
 from tillmark.jobs.recurring import ReportRun
 from tillmark.session import build_session
+from tillmark.sinks.delivery import DeliveryError
 from tillmark.sinks.endpoint import TOKEN_VARIABLE, Endpoint
 from tillmark.sinks.tables import StoredTable
-from tillmark.sources.database import URL_VARIABLE, Database
+from tillmark.sources.database import URL_VARIABLE, Database, DatabaseError
+from tillmark.sources.schemas import SchemaError
 from tillmark.sources.shop import Shop
 from tillmark.workspace import new_folder
 
@@ -38,10 +40,7 @@ def _parse(arguments: Sequence[str] | None) -> argparse.Namespace:
     return options
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parse(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("tillmark").setLevel(logging.INFO)
+def _run(options: argparse.Namespace) -> None:
     spark = build_session()
     shop = Shop.from_folder(spark, options.data) if options.data else Database.at().shop(spark)
 
@@ -56,3 +55,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         receipts = f"{options.output}/daily_sales_receipts" if options.resume else new_folder(spark, "receipts")
         days = Period(options.since or options.date, options.date)
         backfill_daily_sales(shop, days, Endpoint(options.endpoint), StoredTable(spark, receipts))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    options = _parse(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillmark").setLevel(logging.INFO)
+    try:
+        _run(options)
+    except (DatabaseError, DeliveryError, SchemaError) as problem:
+        raise SystemExit(f"tillmark: {problem}") from problem

@@ -29,7 +29,8 @@ def _changed_ids(changes: DataFrame) -> DataFrame:
 
 def rows_before(orders: DataFrame, deciding: DataFrame) -> DataFrame:
     """The stored orders that the deciding changes replace or delete."""
-    return orders.join(_changed_ids(deciding), "id", "left_semi").select(*ORDER_COLUMNS)
+    ids = _changed_ids(deciding)
+    return within_key_range(orders, ids, "id").join(ids, "id", "left_semi").select(*ORDER_COLUMNS)
 
 
 def rows_after(deciding: DataFrame) -> DataFrame:

@@ -11,19 +11,22 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.session import shuffle_partitions
+
 
 def lookup(facts: DataFrame, per_key: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join many rows per key to a table that was itself just aggregated or joined on that key.
 
     Such a table is already partitioned by the key. Spark would reuse that layout and send all facts
-    of a hot key to one task; giving it up lets adaptive execution split them.
+    of a hot key to one task. A `coalesce` that merges nothing makes it forget the layout, so both
+    sides are shuffled for the join and adaptive execution can split them.
     """
-    return facts.join(per_key.hint("rebalance"), on, how)
+    return facts.join(per_key.coalesce(shuffle_partitions(per_key.sparkSession)), on, how)
 
 
 def matching_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `keys`, where null equals null."""
-    wanted = keys.select(*(F.col(name).alias(f"_wanted_{name}") for name in on))
+    wanted = keys.select(*(F.col(name).alias(f"_wanted_{name}") for name in on)).distinct()
     return rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in on], "left_semi")
 
 

@@ -12,6 +12,7 @@ table there. `over_sequence` gives the same answers in parallel:
 The sample decides only how the work is divided, never the result.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -160,10 +161,11 @@ def over_sequence(
 
 
 def _choose_slices(keyed: DataFrame) -> tuple[Column, Column]:
-    """Sample the fences; return whether a row's group holds one, and the number of the row's slice.
+    """Sample the fences; return whether a row's group is cut, and the number of the row's slice.
 
-    Slice 2i holds the keys between fence i - 1 and fence i, and slice 2i + 1 those equal to fence i.
-    The fences enter the plan as a literal, so a recomputed task slices exactly as the lost one did.
+    A group that the sample hits at most once is small enough to stay whole. Slice 2i holds the keys
+    between fence i - 1 and fence i, and slice 2i + 1 those equal to fence i. The fences enter the plan
+    as a literal, so a recomputed task slices exactly as the lost one did.
     """
     wanted = min(MAX_FENCES, FENCES_PER_TASK * shuffle_partitions(keyed.sparkSession))
     text_format = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -173,7 +175,8 @@ def _choose_slices(keyed: DataFrame) -> tuple[Column, Column]:
         .select(F.to_json(_KEY, text_format).alias("fence"), F.xxhash64(_GROUP).alias("group_hash"))
         .collect()[:MAX_FENCES]
     )
-    fence_texts = {row.fence for row in sample}
+    large_groups = {group for group, hits in Counter(row.group_hash for row in sample).items() if hits > 1}
+    fence_texts = {row.fence for row in sample if row.group_hash in large_groups}
     fence_list = F.lit(f"[{','.join(fence_texts)}]")
     fences = F.sort_array(F.from_json(fence_list, ArrayType(keyed.schema[_KEY].dataType), text_format))
 
@@ -186,4 +189,4 @@ def _choose_slices(keyed: DataFrame) -> tuple[Column, Column]:
         lambda below, stride: F.when(F.get(fences, below + stride - 1) < key, below + stride).otherwise(below),
         lambda below: below * 2 + F.get(fences, below).eqNullSafe(key).cast("int"),
     )
-    return F.xxhash64(_GROUP).isin({row.group_hash for row in sample}), slice_number
+    return F.xxhash64(_GROUP).isin(large_groups), slice_number

@@ -8,5 +8,8 @@ from importlib.resources import files
 
 
 def sql_definition(name: str) -> str:
-    """The result of a plan at its default dates as plain DuckDB SQL, which the tests hold the plan to."""
+    """Plain DuckDB SQL that the tests hold a plan to at its default dates.
+
+    It states the plan's result, or for an estimate or a model the exact figures to measure it against.
+    """
     return files(__name__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")

@@ -1,7 +1,8 @@
 """Delivering the rows of any report to an endpoint, one JSON document each, straight from the executors.
 
-Spark may run a task again, so delivery is at least once. Each request carries a key that is the same
-on every attempt and in every run, by which the receiver can drop repeats.
+Delivery is at least once, because Spark may run a task again and a job that is killed stores no
+receipts. Each request carries a key that is the same on every attempt and in every run, by which the
+receiver can drop repeats.
 """
 
 import logging

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.dates import month_of
 from tillmark.functions.money import money, money_total
-from tillmark.maintenance.changes import rows_after, rows_before
-from tillmark.operators.joins import union_all, within_key_range
+from tillmark.maintenance.changes import corrected_orders, rows_after, rows_before
+from tillmark.operators.joins import union_all
 from tillmark.sinks.tables import Batch, KeyedTable, StoredTable
 from tillmark.streaming.base import StreamJob
 
@@ -35,15 +35,10 @@ class OrderStatusTotalsStream(StreamJob):
         return changes.groupBy("order_id").agg(newest.alias("change")).select("change.*")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        first_changes, counted_so_far = rows, []
+        counted_so_far = rows_before(self._stored_orders, rows)
         if self.counted.exists():
-            earlier_changes = self.counted.rows_for(rows)
-            first_changes = rows.join(earlier_changes, "order_id", "left_anti")
-            counted_so_far.append(rows_after(earlier_changes))
-        in_reach = within_key_range(self._stored_orders, rows.select(F.col("order_id").alias("id")), "id")
-        counted_so_far.append(rows_before(in_reach, first_changes))
-
-        leaving, entering = self._contributions(union_all(counted_so_far), -1), self._contributions(rows_after(rows), 1)
+            counted_so_far = corrected_orders(counted_so_far, self.counted.rows_for(rows))
+        leaving, entering = self._contributions(counted_so_far, -1), self._contributions(rows_after(rows), 1)
         self._write_totals([self.totals.read(), leaving, entering], batch)
         # Last, because a replay of the write above needs to know what was counted before.
         self.counted.upsert(rows, batch)
