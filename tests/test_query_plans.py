@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.helpers import values
 from tillmark import Shop
 from tillmark.jobs.exports import REPORTS
+from tillmark.maintenance.order_table import OrderTable
 from tillmark.reports import customers, inventory, orders, sales, segments
 from tillmark.workspace import materialize
 
@@ -36,10 +38,22 @@ def test_reports_use_neither_nested_loops_nor_python(shop, plan_of, name):
 
 def test_status_and_date_filters_reach_the_scan_and_unused_columns_do_not(shop, plan_of):
     plan = plan_of(inventory.inventory_status(shop, DAY))
-    assert re.search(r"PushedFilters: .*EqualTo\(status,completed\).*GreaterThanOrEqual\(order_date,2025-01-01", plan)
+    pushed = " ".join(re.findall("PushedFilters: .*", plan))
+    assert "EqualTo(status,completed)" in pushed and "GreaterThanOrEqual(order_date,2025-01-01" in pushed
     assert "ReadSchema: struct<order_id:bigint,product_id:bigint,quantity:int>" in plan
 
 
+def test_a_report_on_a_period_can_skip_other_months_and_their_lines(spark, tmp_path, shop, plan_of):
+    by_month = OrderTable(spark, str(tmp_path))
+    by_month.store(shop.orders)
+    as_of = date(2024, 6, 15)
+    report = inventory.inventory_status(by_month.serving(shop), as_of)
+    pushed = " ".join(re.findall("PushedFilters: .*", plan_of(report)))
+    assert "GreaterThanOrEqual(order_month,2024-03-01)" in pushed and "LessThanOrEqual(order_month,2024-06" in pushed
+    assert "GreaterThanOrEqual(order_id," in pushed and "LessThanOrEqual(order_id," in pushed
+    assert values(report) == values(inventory.inventory_status(shop, as_of))
+
+
 @pytest.mark.parametrize("report", [lambda shop: segments.rfm_segments(shop, DAY), segments.customer_spend_ranking])
 def test_ranking_all_customers_never_gathers_them_in_one_task(shop, plan_of, report):
     windows_over_customers = re.findall(r"Input \[\d+\]: \[customer_id.*\nArguments: (\w+)", plan_of(report(shop)))

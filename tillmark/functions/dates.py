@@ -77,7 +77,3 @@ class Period:
     @property
     def days(self) -> int:
         return (self.last - self.first).days + 1
-
-    def holds(self, moment: str) -> Column:
-        """Whether the moment lies in the period; null for a missing moment."""
-        return from_day(moment, self.first) & through_day(moment, self.last)

@@ -61,4 +61,5 @@ def not_yet_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
 
 def with_new_orders(orders: DataFrame, feed: DataFrame) -> DataFrame:
     """The stored orders and, once each, the feed's orders that are not among them."""
-    return orders.unionByName(not_yet_stored(feed.select(*ORDER_COLUMNS).distinct(), orders))
+    arrived = feed.select(*ORDER_COLUMNS).distinct()
+    return orders.select(*ORDER_COLUMNS).unionByName(not_yet_stored(arrived, orders))

@@ -41,9 +41,9 @@ class OrderLoader:
 
     def start_from(self, shop: Shop) -> None:
         """Store the shop's orders and lines, unless an earlier run has."""
-        for table, rows in ((self.orders, shop.orders), (self.order_items, shop.order_items)):
+        for entity, table in ((ORDER, self.orders), (ORDER_ITEM, self.order_items)):
             if not table.exists():
-                table.replace(rows)
+                table.replace(shop.table(entity.table).select(*SCHEMAS[entity.table].names))
 
     def load(self, shop: Shop) -> DataFrame:
         """Load the shop's two feeds and return what became of each id: (table_name, id, deliveries, outcome).

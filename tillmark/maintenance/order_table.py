@@ -9,18 +9,19 @@ from tillmark.functions.dates import Period, month_of
 from tillmark.functions.money import money_sum
 from tillmark.maintenance.changes import ORDER_COLUMNS, corrected_orders, deciding_changes, months_of, touched_rows
 from tillmark.sinks.tables import KeyedTable, MonthlyTable
+from tillmark.sources.shop import ORDER_MONTH, Shop, dated_in
 from tillmark.workspace import materialize
 
 
 def _with_month(orders: DataFrame) -> DataFrame:
-    return orders.select(*ORDER_COLUMNS, month_of("order_date").alias("order_month"))
+    return orders.select(*ORDER_COLUMNS, month_of("order_date").alias(ORDER_MONTH))
 
 
 class OrderTable:
     """One partition per calendar month, sorted by time, and one for the undated orders."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.months = MonthlyTable(spark, f"{folder}/orders", "order_month", sort_by=["order_date"])
+        self.months = MonthlyTable(spark, f"{folder}/orders", ORDER_MONTH, sort_by=["order_date"])
         self._applied = KeyedTable(spark, f"{folder}/applied_changes", ["order_id"])
 
     def store(self, orders: DataFrame) -> None:
@@ -35,13 +36,17 @@ class OrderTable:
             return self.months.read().select(*ORDER_COLUMNS)
         first_month = period.first.replace(day=1)
         months = [month for month in self.months.partitions() if month and first_month <= month <= period.last]
-        return self.months.read_months(months).where(period.holds("order_date")).select(*ORDER_COLUMNS)
+        return dated_in(self.months.read_months(months), period).select(*ORDER_COLUMNS)
+
+    def serving(self, shop: Shop) -> Shop:
+        """The shop with its orders taken from this table, so that reports on a period skip the other months."""
+        return shop.with_tables(shop_orders=self.months.read())
 
     def partition_summary(self) -> DataFrame:
         """The count, amount and time span of the orders in each partition."""
         return (
             self.months.read()
-            .groupBy("order_month")
+            .groupBy(ORDER_MONTH)
             .agg(
                 F.count("*").alias("order_count"),
                 money_sum("total_amount").alias("total_amount"),
@@ -57,7 +62,7 @@ class OrderTable:
     def replace_month(self, month: date, orders: DataFrame) -> None:
         """Swap one month for those of the given orders that are dated in it."""
         period = Period.month(month)
-        self.months.replace_months(_with_month(orders.where(period.holds("order_date"))), [period.first])
+        self.months.replace_months(_with_month(dated_in(orders, period)), [period.first])
 
     def merge_changes(self, changes: DataFrame) -> None:
         """Apply a log of inserts, updates and deletes, rewriting only the months that orders leave or enter.

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.dates import Period
 from tillmark.maintenance.changes import corrected_orders, deciding_changes, months_of, touched_rows
-from tillmark.operators.joins import matching_keys
 from tillmark.reports import facts
 from tillmark.reports.customers import order_summary
 from tillmark.reports.sales import monthly_totals
 from tillmark.sinks.tables import KeyedTable, MonthlyTable
 from tillmark.sources.rules import COMPLETED
-from tillmark.sources.shop import Shop
+from tillmark.sources.shop import Shop, dated_in
 from tillmark.workspace import materialize
 
 
@@ -36,7 +35,7 @@ class MonthlySalesView:
         months = {month.replace(day=1) for month in months}
         if not months:
             return
-        in_reach = orders.where(Period(min(months), Period.month(max(months)).last).holds("order_date"))
+        in_reach = dated_in(orders, Period(min(months), Period.month(max(months)).last))
         self.table.replace_months(monthly_totals(Shop.from_frames(shop_orders=in_reach)), months)
 
     def refresh_for_changes(self, orders: DataFrame, changes: DataFrame) -> None:
@@ -66,5 +65,5 @@ class CustomerSummary:
         """
         deciding = materialize(deciding_changes(changes))
         affected = materialize(touched_rows(orders, deciding).select("customer_id").dropna().distinct())
-        recounted = order_summary(matching_keys(corrected_orders(orders, deciding), affected, ["customer_id"]))
+        recounted = order_summary(corrected_orders(orders, deciding)).join(affected, "customer_id", "left_semi")
         self.table.upsert(affected.join(recounted, "customer_id", "left"), remove=F.col("order_count").isNull())

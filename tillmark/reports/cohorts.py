@@ -11,11 +11,11 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmark.functions.dates import Period, days_apart, from_day, month_of, months_apart
+from tillmark.functions.dates import Period, days_apart, month_of, months_apart
 from tillmark.functions.money import money_sum, money_total, or_zero, percent
 from tillmark.operators.calendars import along_calendar, fill_months, on_every_day
 from tillmark.reports import facts
-from tillmark.sources.shop import Shop
+from tillmark.sources.shop import Shop, dated_from
 
 COHORT_COLUMNS = (
     "cohort_month",
@@ -30,7 +30,7 @@ def monthly_activity(shop: Shop, since: date | None = None) -> DataFrame:
     """One row per customer and month in which they bought, with their revenue in it."""
     orders = facts.customer_orders(shop)
     if since is not None:
-        orders = orders.where(from_day("order_date", since))
+        orders = dated_from(orders, since)
     return orders.groupBy("customer_id", month_of("order_date").alias("sales_month")).agg(
         money_sum("total_amount").alias("revenue")
     )
@@ -134,8 +134,7 @@ def rolling_active_customers(shop: Shop, period: Period, bands: Sequence[int] =
     """
     day, next_purchase = F.col("day"), F.col("next_purchase")
     purchases = (
-        facts.customer_orders(shop)
-        .where(Period.ending(period.last, period.days + max(bands)).holds("order_date"))
+        facts.customer_orders(shop.during(Period.ending(period.last, period.days + max(bands))))
         .select("customer_id", F.to_date("order_date").alias("day"))
         .distinct()
         .withColumn("next_purchase", F.lead(day).over(along_calendar("day", "customer_id")))

@@ -5,18 +5,18 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmark.functions.dates import Period, days_apart, from_day
+from tillmark.functions.dates import Period, days_apart
 from tillmark.functions.money import money_sum, or_zero, ratio
 from tillmark.operators.calendars import along_calendar
 from tillmark.operators.top import top, top_per_group
 from tillmark.reports import facts
-from tillmark.sources.shop import Shop
+from tillmark.sources.shop import Shop, dated_from
 
 
 def order_summary(orders: DataFrame, since: date | None = None) -> DataFrame:
     """Order count and revenue per customer, guests aside. With `since`, earlier and undated orders are left out."""
     if since is not None:
-        orders = orders.where(from_day("order_date", since))
+        orders = dated_from(orders, since)
     return (
         orders.where(facts.is_set("customer_id"))
         .groupBy("customer_id")

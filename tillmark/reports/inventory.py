@@ -52,8 +52,7 @@ def _available_stock() -> Column:
 def stock_and_demand(shop: Shop, period: Period) -> DataFrame:
     """Every product with its stock, the `units_sold` in the period net of returns, and its last sale in it."""
     demand = (
-        facts.sold_lines(shop)
-        .where(period.holds("order_date"))
+        facts.sold_lines(shop.during(period))
         .groupBy("product_id")
         .agg(F.sum("quantity").alias("units_sold"), F.max("order_date").alias("last_order_date"))
     )
@@ -169,8 +168,7 @@ def _demand_statistics(shop: Shop, period: Period, days_per_step: int) -> DataFr
     steps, units = period.days // days_per_step, F.col("units").cast("decimal(18,0)")
     total = F.sum(units)
     return (
-        facts.sold_lines(shop)
-        .where(period.holds("order_date"))
+        facts.sold_lines(shop.during(period))
         .groupBy("product_id", floor_div(days_apart("order_date", F.lit(period.first)), days_per_step))
         .agg(F.sum("quantity").alias("units"), F.sum("line_revenue").alias("revenue"))
         .groupBy("product_id")

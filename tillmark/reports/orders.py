@@ -21,14 +21,14 @@ from tillmark.operators.sequences import (
     running_sum,
 )
 from tillmark.reports import facts
-from tillmark.sources.shop import Shop
+from tillmark.sources.shop import Shop, dated_in
 from tillmark.workspace import materialize
 
 
 def orders_by_status(shop: Shop, period: Period) -> DataFrame:
     """The number and amount of the period's orders under each status, spelled as it is stored."""
     return (
-        shop.orders.where(period.holds("order_date"))
+        dated_in(shop.orders, period)
         .groupBy("status")
         .agg(F.count("*").alias("order_count"), money_sum("total_amount").alias("total_amount"))
     )

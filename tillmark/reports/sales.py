@@ -21,8 +21,7 @@ DAILY_REPORT_TYPE = "daily_sales"
 def daily_sales_totals(shop: Shop, period: Period) -> DataFrame:
     """Revenue, order count and average order value for every day of the period; an empty day is all zeros."""
     daily = (
-        facts.completed_orders(shop)
-        .where(period.holds("order_date"))
+        facts.completed_orders(shop.during(period))
         .groupBy(F.to_date("order_date").alias("sales_date"))
         .agg(*facts.order_totals())
     )
@@ -51,7 +50,7 @@ def daily_category_revenue(lines: DataFrame) -> DataFrame:
 
 def daily_top_category(shop: Shop, period: Period) -> DataFrame:
     """The category with the most line revenue on every day of the period; `N/A` and 0 when nothing sold."""
-    revenue = daily_category_revenue(facts.sold_products(shop).where(period.holds("order_date")))
+    revenue = daily_category_revenue(facts.sold_products(shop.during(period)))
     return on_every_day(best_category_per_day(revenue), period, "sales_date").select(
         "sales_date",
         F.coalesce("top_category", F.lit(NO_CATEGORY)).alias("top_category"),
@@ -112,7 +111,7 @@ def category_sales_anomalies(
 ) -> DataFrame:
     """The check of `sales_trend` on the line revenue of each category that sold in the period."""
     period = Period.ending(as_of, days)
-    revenue = daily_category_revenue(facts.sold_products(shop).where(period.holds("order_date")))
+    revenue = daily_category_revenue(facts.sold_products(shop.during(period)))
     frame = along_calendar("sales_date", "category").rowsBetween(1 - window, 0)
     average, deviation, flag = _against_moving_average("category_revenue", frame, threshold_pct)
     return fill_days(revenue, ["category"], period, "sales_date", "category_revenue").select(

@@ -7,9 +7,32 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.functions.dates import through_day
+from tillmark.functions.dates import Period, from_day, through_day
+from tillmark.operators.joins import within_key_range
 from tillmark.sources.schemas import SCHEMAS, check_schema
 
+# Orders that are stored by month carry its first day in this extra column. Spark cannot skip Parquet
+# files by a time without a zone, so date filters are repeated on this column wherever it is present.
+ORDER_MONTH = "order_month"
+
+
+def _has_month(orders: DataFrame) -> bool:
+    return (ORDER_MONTH, "date") in orders.dtypes
+
+
+def dated_from(orders: DataFrame, day: date) -> DataFrame:
+    """The orders dated on `day` or later."""
+    if _has_month(orders):
+        orders = orders.where(F.col(ORDER_MONTH) >= day.replace(day=1))
+    return orders.where(from_day("order_date", day))
+
+
+def dated_in(orders: DataFrame, period: Period) -> DataFrame:
+    """The orders dated in the period."""
+    if _has_month(orders):
+        orders = orders.where(F.col(ORDER_MONTH) <= period.last)
+    return dated_from(orders, period.first).where(through_day("order_date", period.last))
+
 
 def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Scan a Parquet table with its declared schema, after checking that the stored one fits it."""
@@ -42,6 +65,21 @@ class Shop:
         known_by_then = F.col("order_date").isNull() | through_day("order_date", day)
         return self.with_tables(shop_orders=self.orders.where(known_by_then))
 
+    def during(self, period: Period) -> "Shop":
+        """The shop with only the orders dated in the period, for reports that need no more.
+
+        Lines have no date, but ids follow time, so they are narrowed to the id range of those orders.
+        That lets the scan of the largest table skip most of its files.
+        """
+        orders = dated_in(self.orders, period)
+
+        def open_table(table: str) -> DataFrame:
+            if table == "shop_order_items":
+                return within_key_range(self.order_items, orders.select(F.col("id").alias("order_id")), "order_id")
+            return orders if table == "shop_orders" else self.table(table)
+
+        return Shop(open_table)
+
     def table(self, name: str) -> DataFrame:
         """Any table or feed by its name."""
         return self._open_table(name)
