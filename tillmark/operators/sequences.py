@@ -24,7 +24,7 @@ from tillmark.functions.money import or_zero
 from tillmark.session import shuffle_partitions
 
 FENCES_PER_TASK = 8
-MAX_FENCES = 16_384
+MAX_FENCES = 32_768
 
 _KEY, _GROUP, _SLICE, _SALT = "_sort_key", "_group", "_slice", "_salt"
 
@@ -167,7 +167,7 @@ def _choose_slices(keyed: DataFrame) -> tuple[Column, Column]:
     between fence i - 1 and fence i, and slice 2i + 1 those equal to fence i. The fences enter the plan
     as a literal, so a recomputed task slices exactly as the lost one did.
     """
-    wanted = min(MAX_FENCES, FENCES_PER_TASK * shuffle_partitions(keyed.sparkSession))
+    wanted = min(MAX_FENCES // 2, FENCES_PER_TASK * shuffle_partitions(keyed.sparkSession))
     text_format = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
     sample = (
         keyed.select(_KEY, _GROUP)
