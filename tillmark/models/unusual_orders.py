@@ -72,7 +72,7 @@ def _line_deviations(shop: Shop) -> DataFrame:
         .join(products, "product_id", "left")
         .groupBy("order_id")
         .agg(
-            F.sum("line_revenue").alias("lines_amount"),
+            F.sum(facts.line_revenue()).alias("lines_amount"),
             F.max(F.abs(quantity_deviation)).alias("quantity_deviation"),
             F.max(F.abs(price_deviation)).alias("price_deviation"),
         )

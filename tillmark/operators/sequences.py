@@ -26,7 +26,8 @@ from tillmark.session import shuffle_partitions
 FENCES_PER_TASK = 8
 MAX_FENCES = 32_768
 
-_KEY, _GROUP, _SLICE, _SALT = "_sort_key", "_group", "_slice", "_salt"
+_KEY, _GROUP, _IS_CUT, _SLICE, _SALT = "_sort_key", "_group", "_is_cut", "_slice", "_salt"
+_FENCE_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -130,13 +131,12 @@ def over_sequence(
             _GROUP: F.struct(F.lit(True).alias("_all"), *partition_by),
         }
     )
-    in_cut_group, slice_number = _choose_slices(keyed)
+    sliced = _with_slices(keyed)
 
     # At most 3 * MAX_FENCES rows, however large the input.
     slices = Window.partitionBy(_GROUP).orderBy(_SLICE)
     inherited = (
-        keyed.where(in_cut_group)
-        .withColumn(_SLICE, slice_number)
+        sliced.where(_IS_CUT)
         .groupBy(_GROUP, _SLICE)
         .agg(*(measure.summary.alias(name) for name, measure in measures.items()))
         .select(
@@ -153,40 +153,46 @@ def over_sequence(
         measure.finish(F.col(f"_inherited_{name}"), within_slice).alias(name) for name, measure in measures.items()
     ]
     return (
-        keyed.withColumn(_SLICE, F.when(in_cut_group, slice_number))
-        .join(F.broadcast(inherited), [_GROUP, _SLICE], "left")
+        sliced.join(F.broadcast(inherited), [_GROUP, _SLICE], "left")
         .withColumn(_SALT, salt)
         .select(*rows.columns, *results)
     )
 
 
-def _choose_slices(keyed: DataFrame) -> tuple[Column, Column]:
-    """Sample the fences; return whether a row's group is cut, and the number of the row's slice.
+def _sample_fences(keyed: DataFrame) -> tuple[list[str], set[int]]:
+    """The fences as JSON in ascending order, and the hashes of the groups that they cut.
 
-    A group that the sample hits at most once is small enough to stay whole. Slice 2i holds the keys
-    between fence i - 1 and fence i, and slice 2i + 1 those equal to fence i. The fences enter the plan
-    as a literal, so a recomputed task slices exactly as the lost one did.
+    A group that the sample hits at most once is small enough to stay whole.
     """
     wanted = min(MAX_FENCES // 2, FENCES_PER_TASK * shuffle_partitions(keyed.sparkSession))
-    text_format = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
     sample = (
         keyed.select(_KEY, _GROUP)
         .sample(min(1.0, wanted / max(keyed.count(), 1)), seed=1)
-        .select(F.to_json(_KEY, text_format).alias("fence"), F.xxhash64(_GROUP).alias("group_hash"))
-        .collect()[:MAX_FENCES]
+        .orderBy(_KEY)
+        .select(F.to_json(_KEY, _FENCE_FORMAT), F.xxhash64(_GROUP))
+        .take(MAX_FENCES)
     )
-    large_groups = {group for group, hits in Counter(row.group_hash for row in sample).items() if hits > 1}
-    fence_texts = {row.fence for row in sample if row.group_hash in large_groups}
-    fence_list = F.lit(f"[{','.join(fence_texts)}]")
-    fences = F.sort_array(F.from_json(fence_list, ArrayType(keyed.schema[_KEY].dataType), text_format))
-
-    # A binary search for the number of fences below the key.
-    strides = [1 << power for power in reversed(range(max(len(fence_texts), 1).bit_length()))]
-    key = F.col(_KEY)
-    slice_number = F.aggregate(
-        F.lit(strides),
-        F.lit(0),
-        lambda below, stride: F.when(F.get(fences, below + stride - 1) < key, below + stride).otherwise(below),
-        lambda below: below * 2 + F.get(fences, below).eqNullSafe(key).cast("int"),
-    )
-    return F.xxhash64(_GROUP).isin(large_groups), slice_number
+    cut_groups = {group for group, hits in Counter(group for _, group in sample).items() if hits > 1}
+    return list(dict.fromkeys(fence for fence, group in sample if group in cut_groups)), cut_groups
+
+
+def _with_slices(keyed: DataFrame) -> DataFrame:
+    """Add whether a row's group is cut and, if so, the number of the row's slice.
+
+    Slice 2i holds the keys between fence i - 1 and fence i, and slice 2i + 1 those equal to fence i.
+    The fences enter the plan as literals, so a recomputed task slices exactly as the lost one did.
+    """
+    fences, cut_groups = _sample_fences(keyed)
+    key, number, fence_list = F.col(_KEY), F.col(_SLICE), ArrayType(keyed.schema[_KEY].dataType)
+
+    def next_fence(candidates: list[str]) -> Column:
+        return F.get(F.from_json(F.lit(f"[{','.join(candidates)}]"), fence_list, _FENCE_FORMAT), number)
+
+    # A binary search that finds one bit of the number per projection, which keeps it in generated code.
+    strides = [1 << power for power in reversed(range(len(fences).bit_length()))]
+    bits = [next_fence(fences[stride - 1 :: 2 * stride]) < key for stride in strides] + [next_fence(fences) == key]
+    is_cut = F.xxhash64(_GROUP).isin(cut_groups)
+    sliced = keyed.withColumns({_IS_CUT: is_cut, _SLICE: F.when(is_cut, 0)})
+    for bit in bits:
+        sliced = sliced.withColumn(_SLICE, number * 2 + F.when(bit, 1).otherwise(0))
+    return sliced

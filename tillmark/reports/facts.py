@@ -12,7 +12,7 @@ across tasks (see `tillmark.operators.joins`).
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.functions.money import money, money_sum, money_total, ratio
+from tillmark.functions.money import money, money_total, ratio
 from tillmark.sources.rules import COMPLETED
 from tillmark.sources.shop import Shop
 
@@ -43,8 +43,8 @@ def customer_orders(shop: Shop) -> DataFrame:
 
 
 def order_lines(shop: Shop) -> DataFrame:
-    """All order lines, keyed by `item_id`, with their `line_revenue`."""
-    return shop.order_items.withColumnRenamed("id", "item_id").withColumn("line_revenue", line_revenue())
+    """All order lines, keyed by `item_id`."""
+    return shop.order_items.withColumnRenamed("id", "item_id")
 
 
 def sold_lines(shop: Shop) -> DataFrame:
@@ -64,13 +64,13 @@ def is_set(first: str, *others: str) -> Column:
 
 
 def line_revenue() -> Column:
-    """Quantity times the price charged."""
+    """Quantity times the price charged. Use it after the joins: its two factors are cheaper to shuffle."""
     return money(F.col("quantity") * F.col("unit_price"))
 
 
 def line_totals() -> list[Column]:
     """Aggregates of lines: revenue and units, returns included."""
-    return [money_sum("line_revenue").alias("total_revenue"), F.sum("quantity").alias("total_units")]
+    return [F.sum(line_revenue()).alias("total_revenue"), F.sum("quantity").alias("total_units")]
 
 
 def order_totals() -> list[Column]:

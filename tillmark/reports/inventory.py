@@ -170,7 +170,7 @@ def _demand_statistics(shop: Shop, period: Period, days_per_step: int) -> DataFr
     return (
         facts.sold_lines(shop.during(period))
         .groupBy("product_id", floor_div(days_apart("order_date", F.lit(period.first)), days_per_step))
-        .agg(F.sum("quantity").alias("units"), F.sum("line_revenue").alias("revenue"))
+        .agg(F.sum("quantity").alias("units"), F.sum(facts.line_revenue()).alias("revenue"))
         .groupBy("product_id")
         .agg(
             F.sum("revenue").alias("total_revenue"),

@@ -55,7 +55,7 @@ def order_details(shop: Shop) -> DataFrame:
         "category",
         "quantity",
         "unit_price",
-        "line_revenue",
+        facts.line_revenue().alias("line_revenue"),
         "order_units",
     )
 
@@ -143,7 +143,7 @@ def order_total_reconciliation(shop: Shop) -> DataFrame:
         facts.order_lines(shop)
         .where(facts.is_set("order_id"))
         .groupBy("order_id")
-        .agg(money_sum("line_revenue").alias("lines_amount"), F.count("*").alias("line_count"))
+        .agg(F.sum(facts.line_revenue()).alias("lines_amount"), F.count("*").alias("line_count"))
     )
     difference = money(F.col("total_amount") - F.col("lines_amount"))
     issue = first_match(

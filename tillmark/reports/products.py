@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.dates import days_apart, month_of
-from tillmark.functions.money import money_sum, money_total, or_zero, percent, percent_change, ratio
+from tillmark.functions.money import money_total, or_zero, percent, percent_change, ratio
 from tillmark.operators.calendars import along_calendar, fill_months
 from tillmark.operators.sequences import group_size, group_sum, over_sequence, rank
 from tillmark.operators.top import top, top_per_group
@@ -118,7 +118,7 @@ def monthly_leaders(shop: Shop, count: int = 10) -> DataFrame:
         return top_per_group(totals, ["sales_month"], [F.desc(name), key], count)
 
     customers = leaders(facts.completed_orders(shop), "customer_id", money_total("total_amount"), "customer_revenue")
-    products = leaders(facts.sold_lines(shop), "product_id", money_sum("line_revenue"), "product_revenue")
+    products = leaders(facts.sold_lines(shop), "product_id", F.sum(facts.line_revenue()), "product_revenue")
     return customers.join(products, ["sales_month", "place"], "full")
 
 

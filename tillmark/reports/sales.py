@@ -44,7 +44,7 @@ def best_category_per_day(category_revenue: DataFrame) -> DataFrame:
 def daily_category_revenue(lines: DataFrame) -> DataFrame:
     """Sum lines that carry their order's date and their product's category to (sales_date, category)."""
     return lines.groupBy(F.to_date("order_date").alias("sales_date"), "category").agg(
-        money_sum("line_revenue").alias("category_revenue")
+        F.sum(facts.line_revenue()).alias("category_revenue")
     )
 
 
@@ -166,7 +166,7 @@ def category_revenue_bridge(shop: Shop) -> DataFrame:
     `list_value` less `discounts` less `returns` is the `total_revenue` of `monthly_category_revenue`.
     List prices are today's, so a discount can also be a price that has risen since.
     """
-    quantity, revenue = F.col("quantity"), F.col("line_revenue")
+    quantity, revenue = F.col("quantity"), facts.line_revenue()
     list_value = money_total(F.when(quantity > 0, quantity * F.col("price")))
     bought, returned = F.sum(F.greatest(quantity, F.lit(0))), -F.sum(F.least(quantity, F.lit(0)))
     return (

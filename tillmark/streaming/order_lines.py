@@ -68,7 +68,6 @@ class DailyTopCategoryStream(_OrderLineStream):
             self._new_matches(rows, batch)
             .where((F.col("status") == COMPLETED) & facts.is_set("order_date", "quantity", "unit_price"))
             .join(self._categories, "product_id")
-            .withColumn("line_revenue", facts.line_revenue())
         )
         increments = materialize(daily_category_revenue(sold))
         self.revenue.upsert(added_to(self.revenue, increments), batch)
