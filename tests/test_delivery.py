@@ -9,7 +9,7 @@ from urllib import error, request
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, make_shop, records, run_sql, values
+from tests.helpers import assert_same_rows, make_shop, records, run_sql, stopped_before_publishing, values
 from tillmark.jobs.daily_sales import accepted_daily_sales, send_daily_sales
 from tillmark.plans import automation, sql_definition
 from tillmark.sinks.delivery import DeliveryError, as_documents, deliver
@@ -93,6 +93,15 @@ def test_a_restart_sends_only_what_was_not_delivered(spark, tmp_path):
     assert accepted.where(F.col("attempts") == 2).count() == 100 - before
 
 
+def test_a_killed_delivery_keeps_the_receipts_of_its_finished_waves(spark, tmp_path):
+    documents, receipts = as_documents(spark.range(90), "ids", ["id"]), StoredTable(spark, str(tmp_path))
+    with stopped_before_publishing("versions/0000000002"):
+        deliver(documents, rehearsal_endpoint(), receipts, waves=3)
+    assert 0 < receipts.read().count() < 90
+    deliver(documents, rehearsal_endpoint(), receipts, waves=3, tasks=2)
+    assert sorted(values(receipts.read(), "key")) == sorted(values(documents, "key"))
+
+
 def test_the_daily_summary_is_for_today_by_default(spark, tmp_path):
     receipts, started_on = StoredTable(spark, str(tmp_path)), date.today()
     send_daily_sales(make_shop(spark), rehearsal_endpoint(), receipts)

@@ -62,8 +62,8 @@ def test_customer_upsert_quarantines_survives_a_stop_and_runs_once(spark, tmp_pa
 
 def test_a_late_feed_cannot_undo_a_newer_product_version(spark, tmp_path):
     table, quarantine = _tables(spark, tmp_path)
-    start_table(table, frame(spark, "shop_products", [product(1, stock=1)]))
     for change_id, stock in [(7, 70), (5, 50)]:
+        start_table(table, frame(spark, "shop_products", [product(1, stock=1)]))
         upsert_products(table, frame(spark, "product_feed", [sent((change_id, *product(1, stock=stock)))]), quarantine)
     assert values(table.read(), "stock_quantity") == [70]
 
@@ -96,6 +96,17 @@ def test_a_feed_load_stopped_between_its_tables_adds_each_row_once(spark, tmp_pa
     assert values(loader.quarantine("order_item_feed").read(), "id", "outcome") == [(3, "unknown_order")]
 
 
+def test_resuming_a_load_after_an_overlapping_one_doubles_nothing(spark, tmp_path):
+    first, second = (make_shop(spark, order_feed=[sent(order(id, None, None)) for id in ids]) for ids in ([1, 2], [2]))
+    loader = OrderLoader(spark, str(tmp_path))
+    loader.start_from(first)
+    with stopped_before_publishing("/orders/versions"):
+        loader.load(first)
+    loader.load(second)
+    loader.load(first)
+    assert sorted(values(loader.orders.read(), "id")) == [1, 2]
+
+
 def _order_table(spark, tmp_path) -> OrderTable:
     table = OrderTable(spark, str(tmp_path))
     table.store(frame(spark, "shop_orders", ORDERS))

@@ -21,6 +21,7 @@ def equal_group(place: Column, total: Column, groups: int) -> Column:
 
     The first groups take one leftover row each.
     """
-    size, leftovers = floor_div(total, groups), total % groups
+    size = floor_div(total, groups)
+    leftovers = total - size * groups
     in_larger_group = place <= leftovers * (size + 1)
     return F.when(in_larger_group, ceil_div(place, size + 1)).otherwise(ceil_div(place - leftovers, size))

@@ -1,10 +1,13 @@
 """Validating incoming orders and lines, and appending the good ones exactly once."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.bands import first_match
-from tillmark.operators.joins import union_all, within_key_range
+from tillmark.maintenance.changes import not_yet_stored
+from tillmark.operators.joins import within_key_range
 from tillmark.sinks.tables import Batch, StoredTable
 from tillmark.sources.rules import ORDER, ORDER_ITEM, Entity
 from tillmark.sources.schemas import SCHEMAS
@@ -52,21 +55,24 @@ class OrderLoader:
         finishes and reports the first run's decisions. Orders go first, because a line needs its order.
         """
         batch = Batch("_".join(Batch.of_content(shop.table(entity.feed)).source for entity in (ORDER, ORDER_ITEM)))
-        steps = ((ORDER, self.orders, self._check_orders), (ORDER_ITEM, self.order_items, self._check_lines))
-        outcomes = []
-        for entity, table, check in steps:
-            verdicts = StoredTable(self._spark, f"{self._folder}/verdicts/{batch.source}/{entity.feed}")
-            if not verdicts.exists():
-                verdicts.replace(check(shop).select(*SCHEMAS[entity.feed].names, "deliveries", "outcome"))
-            self._act_on(verdicts.read(), entity, table, batch)
-            feed_name = F.lit(entity.feed).alias("table_name")
-            outcomes.append(verdicts.read().select(feed_name, "id", "deliveries", "outcome"))
-        return union_all(outcomes)
-
-    def _act_on(self, verdicts: DataFrame, entity: Entity, table: StoredTable, batch: Batch) -> None:
-        loaded = F.col("outcome") == LOADED
-        self.quarantine(entity.feed).append(verdicts.where(~loaded), batch)
-        table.append(verdicts.where(loaded).select(*SCHEMAS[entity.table].names), batch)
+        orders = self._load_feed(ORDER, self.orders, batch, lambda: self._check_orders(shop))
+        lines = self._load_feed(ORDER_ITEM, self.order_items, batch, lambda: self._check_lines(shop))
+        return orders.unionByName(lines)
+
+    def _load_feed(self, entity: Entity, table: StoredTable, batch: Batch, check: Callable[[], DataFrame]) -> DataFrame:
+        stored_verdicts = StoredTable(self._spark, f"{self._folder}/verdicts/{batch.source}/{entity.feed}")
+        resumed = stored_verdicts.exists()
+        if not resumed:
+            stored_verdicts.replace(check().select(*SCHEMAS[entity.feed].names, "deliveries", "outcome"))
+        verdicts = stored_verdicts.read()
+
+        new_rows = verdicts.where(F.col("outcome") == LOADED).select(*SCHEMAS[entity.table].names)
+        if resumed:
+            # Another feed may have brought some of these rows since this one was stopped.
+            new_rows = not_yet_stored(new_rows, table.read())
+        self.quarantine(entity.feed).append(verdicts.where(F.col("outcome") != LOADED), batch)
+        table.append(new_rows, batch)
+        return verdicts.select(F.lit(entity.feed).alias("table_name"), "id", "deliveries", "outcome")
 
     def _check_orders(self, shop: Shop) -> DataFrame:
         feed = shop.table(ORDER.feed)

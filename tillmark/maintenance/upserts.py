@@ -20,8 +20,9 @@ from tillmark.workspace import materialize
 
 
 def start_table(table: StoredTable, rows: DataFrame) -> None:
-    """Store an extract of the customers or products as the table that feeds are applied to."""
-    table.replace(rows.withColumns({"outcome": F.lit("kept"), "change_id": F.lit(None).cast("long")}))
+    """Store an extract of the customers or products as the table that feeds are applied to, unless it exists."""
+    if not table.exists():
+        table.replace(rows.withColumns({"outcome": F.lit("kept"), "change_id": F.lit(None).cast("long")}))
 
 
 def upsert_products(table: StoredTable, feed: DataFrame, quarantine: StoredTable) -> None:

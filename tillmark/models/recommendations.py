@@ -74,12 +74,11 @@ def _wanted_ranks(customers: DataFrame, count: int) -> DataFrame:
 
     Whoever has bought m products finds `count` others among the first m + `count` of a list, so the
     candidates grow with the purchases and not with customers times products. The whole shop's list
-    backs up a taste list that is shorter than that. A heavy buyer's positions are spread over tasks.
+    replaces a taste list that is shorter than that. A heavy buyer's positions are spread over tasks.
     """
     depth, first = F.col("bought") + count, F.col("first_rank")
-    lists = F.when(F.col("list_size") >= depth, F.array("taste")).otherwise(F.array("taste", F.lit(_WHOLE_SHOP)))
     return (
-        customers.withColumn("list", F.explode(lists))
+        customers.withColumn("list", F.when(F.col("list_size") >= depth, F.col("taste")).otherwise(_WHOLE_SHOP))
         .withColumn("first_rank", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))))
         .repartition(shuffle_partitions(customers.sparkSession), "customer_id", "first_rank")
         .withColumn("list_rank", F.explode(F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, depth))))
@@ -100,8 +99,7 @@ def recommend_products(shop: Shop, cut_off: date, count: int = 10) -> DataFrame:
     offers = (
         _wanted_ranks(lookup(customers, list_totals, "taste"), count)
         .join(lists, ["list", "list_rank"])
-        .groupBy("customer_id", "product_id")
-        .agg(F.max(F.col("merit") / F.col("list_merit")).alias("score"))
+        .select("customer_id", "product_id", (F.col("merit") / F.col("list_merit")).alias("score"))
         .join(purchases, ["customer_id", "product_id"], "left_anti")
     )
     best = top_per_group(offers, ["customer_id"], [F.desc("score"), "product_id"], count)

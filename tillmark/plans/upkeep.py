@@ -15,7 +15,7 @@ from tillmark.maintenance.views import CustomerSummary, MonthlySalesView
 from tillmark.plans.dates import EXTRACT_DATE, HISTORY
 from tillmark.reports import quality
 from tillmark.reports.products import monthly_leaders
-from tillmark.sinks.tables import StoredTable
+from tillmark.sinks.tables import Batch, StoredTable
 from tillmark.sources.shop import Shop
 from tillmark.workspace import new_folder
 
@@ -43,7 +43,7 @@ def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_dump_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the tills' raw lines into typed orders and rejects, and show what became of each line."""
     dump = OrderDump(spark, new_folder(spark, "order_dump"))
-    dump.ingest(Shop.from_folder(spark, data_dir).table("order_dump_lines"))
+    dump.ingest(Shop.from_folder(spark, data_dir).table("order_dump_lines"), Batch("order_dump_lines"))
     return dump.outcomes().select(
         "line_id", "accepted", F.col("id").alias("order_id"), "customer_id", "order_date", "status", "total_amount"
     )

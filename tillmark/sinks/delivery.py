@@ -1,8 +1,7 @@
 """Delivering the rows of any report to an endpoint, one JSON document each, straight from the executors.
 
-Delivery is at least once, because Spark may run a task again and a job that is killed stores no
-receipts. Each request carries a key that is the same on every attempt and in every run, by which the
-receiver can drop repeats.
+Spark may run a task again, so delivery is at least once. Each request carries a key that is the same
+on every attempt and in every run, by which the receiver can drop repeats.
 """
 
 import logging
@@ -20,6 +19,7 @@ from tillmark.sinks import endpoint as endpoint_module
 from tillmark.sinks.endpoint import TOKEN_VARIABLE, Endpoint, Receipt
 from tillmark.sinks.exports import JSON_OPTIONS
 from tillmark.sinks.tables import StoredTable
+from tillmark.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -42,18 +42,30 @@ def as_documents(report: DataFrame, report_name: str, key: Sequence[str]) -> Dat
     )
 
 
-def deliver(documents: DataFrame, endpoint: Endpoint, receipts: StoredTable, tasks: int | None = None) -> None:
+def deliver(
+    documents: DataFrame, endpoint: Endpoint, receipts: StoredTable, waves: int = 1, tasks: int | None = None
+) -> None:
     """Send the documents that `receipts` does not show as delivered, and record how each one fared.
 
-    A task stops sending once a document has used up its attempts. The call fails only after the
-    receipts are stored, so calling it again carries on from there. `tasks` sets how many send at once,
-    and with it the load on the endpoint; by default Spark chooses by the size of the documents.
+    Receipts are stored after each of the `waves`, so a job that is killed sends one wave again at
+    most. A task stops sending once a document has used up its attempts, and the call fails after that
+    wave's receipts are stored. `tasks` sets how many send at once, and with it the load on the
+    endpoint; by default Spark chooses by the size of the documents.
     """
     if not endpoint.token:
         raise DeliveryError(f"no bearer token: set {TOKEN_VARIABLE} or give the endpoint one")
     if receipts.exists():
         documents = documents.join(receipts.read().where("delivered"), "key", "left_anti")
+    parts = [documents]
+    if waves > 1:
+        wave = F.pmod(F.xxhash64("key"), F.lit(waves))
+        pending = materialize(documents.withColumn("wave", wave).sortWithinPartitions("wave"))
+        parts = [pending.where(F.col("wave") == number) for number in range(waves)]
+    for part in parts:
+        _send_wave(part.repartition(tasks, "key") if tasks else part.repartition("key"), endpoint, receipts)
 
+
+def _send_wave(queues: DataFrame, endpoint: Endpoint, receipts: StoredTable) -> None:
     def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gave_up = Event()
 
@@ -71,7 +83,6 @@ def deliver(documents: DataFrame, endpoint: Endpoint, receipts: StoredTable, tas
                 if sent := [receipt._asdict() for receipt in results if receipt]:
                     yield pa.RecordBatch.from_pylist(sent)
 
-    queues = documents.repartition(tasks, "key") if tasks else documents.repartition("key")
     receipts.append(queues.sortWithinPartitions("key").mapInArrow(send_all, _RECEIPT_SCHEMA))
 
     first_failure = F.min(F.when(~F.col("delivered"), F.struct("key", "attempts", "answer")))
