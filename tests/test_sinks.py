@@ -1,6 +1,8 @@
 import json
 from datetime import date, datetime
 from pathlib import Path
+from random import Random
+from string import ascii_letters
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +18,9 @@ NOON = datetime(2025, 4, 1, 12)
 @pytest.mark.parametrize("file_format", ["json", "csv"])
 def test_exports_read_back_without_loss(spark, tmp_path, file_format):
     moments = [at("2024-09-08 00:30:00.000001"), at("0001-01-01"), at("9999-12-31 23:59:59.999999"), None]
-    rows = [(id, text, text, text, moments[id % 4]) for id, text in enumerate([*TEXTS, None])]
+    dice, characters = Random(6), sorted(set("".join(TEXTS)) - set(ascii_letters))
+    texts = [*TEXTS, None, "x" * 70_000, *("".join(dice.choices(characters, k=n % 7)) for n in range(20_000))]
+    rows = [(id, text, text, text, moments[id % 4]) for id, text in enumerate(texts)]
     text_first = frame(spark, "shop_customers", rows).select("email", "id", "name", "created_at", "country")
     snapshot = write_snapshot(text_first, str(tmp_path), "people", file_format)
     assert snapshot.row_count == len(rows)

@@ -1,12 +1,15 @@
+import json
+import re
 from datetime import datetime
 from decimal import Decimal
+from random import Random
 from types import SimpleNamespace
 from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import frame, order, values
+from tests.helpers import at, frame, order, values
 from tillmark import Shop
 from tillmark.maintenance.ingest import extract_table
 from tillmark.sinks.tables import StoredTable
@@ -98,6 +101,50 @@ def test_raw_lines_are_read_strictly(spark, padding):
     assert values(parse_order_lines(lines).orderBy("line_id").drop(*lines.columns)) == expected
 
 
+def _read_by_hand(text: str) -> tuple:
+    """The order in a line, or five nulls. Numbers are parsed to their literal text as bytes."""
+
+    def checked(value, kind, pattern, convert):
+        if value is None:
+            return None
+        literal = value.decode() if isinstance(value, bytes) else value
+        if not isinstance(value, kind) or not re.fullmatch(pattern, literal, re.ASCII | re.DOTALL):
+            raise ValueError
+        return convert(literal)
+
+    try:
+        fields = json.loads(text, parse_int=str.encode, parse_float=str.encode, parse_constant=int)
+        if not isinstance(fields, dict) or fields.get("id") is None:
+            raise ValueError
+        return (
+            checked(fields["id"], bytes, r"-?\d+", int),
+            checked(fields.get("customer_id"), bytes, r"-?\d+", int),
+            checked(fields.get("order_date"), str, r"\d{4}(-\d\d){2}T\d\d(:\d\d){2}(\.\d{1,6})?", at),
+            checked(fields.get("status"), str, ".*", str),
+            checked(fields.get("total_amount"), (str, bytes), r"-?\d{1,8}(\.\d\d?)?", Decimal),
+        )
+    except ValueError:
+        return (None,) * 5
+
+
+def test_randomly_damaged_lines_are_read_as_by_hand(spark):
+    dice = Random(7)
+
+    # The lines are made up for the test and corrupted on purpose.
+    def damaged(text: str) -> str:
+        for _ in range(dice.randint(1, 2)):
+            place = dice.randrange(len(text) + 1)
+            insert = dice.choice([*'0123456789"\\{}[],:.-+eE \t\n\x7f', "", "null", "\N{ARABIC-INDIC DIGIT ONE}"])
+            text = text[:place] + insert + text[place + dice.randint(0, 1) :]
+        return text
+
+    texts = [damaged(dice.choice([_usual(), _usual(customer_id="null", total_amount='"10.5"')])) for _ in range(30_000)]
+    lines = frame(spark, "order_dump_lines", [(id, "till", text) for id, text in enumerate(texts)])
+    parsed = values(parse_order_lines(lines), "raw_line", *SCHEMAS["shop_orders"].names)
+    assert [row for row in parsed if row[1:] != _read_by_hand(row[0])] == []
+    assert 0.1 < sum(row[1] is not None for row in parsed) / len(texts) < 0.9
+
+
 def test_raw_files_with_broken_bytes_are_read_to_the_end(spark, tmp_path):
     # The second line is corrupted on purpose.
     (tmp_path / "may.jsonl").write_bytes(b'{"id":1}\n\xff\xfe{"id"\n{"id":3}\n')

@@ -85,7 +85,8 @@ def score_orders(shop: Shop, as_of: date) -> DataFrame:
     The deviations are those of the amount from the customer's usual, of a quantity and a price from
     the product's, and of the bill from the lines; one that cannot be measured is 0. `excess_revenue`
     is the amount beyond the customer's usual, and `on_flagged_day` marks the orders of the days that
-    the sales trend up to `as_of` flags. Guests are measured against the whole shop.
+    the sales trend up to `as_of` flags. The amounts of guests and the quantities of unknown products
+    are measured against the whole shop.
     """
     orders, amount, amounts = facts.completed_orders(shop), _signed_log("total_amount"), F.col("amounts")
     customers = materialize(

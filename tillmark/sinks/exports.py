@@ -28,9 +28,15 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# The reader first fills empty fields with its null marker and then nulls whatever equals it. With the
-# default marker that includes "", so it gets one that no export contains.
-_CSV_READ_OPTIONS = {**_CSV_OPTIONS, "multiLine": "true", "nullValue": "null-6f1d0c52a7e94b38b5c4e0d9173a8f26"}
+_CSV_READ_OPTIONS = {
+    **_CSV_OPTIONS,
+    "multiLine": "true",
+    # The reader fills empty fields with its null marker and then nulls whatever equals it. With the
+    # default marker that includes "", so it gets one that no export contains.
+    "nullValue": "null-6f1d0c52a7e94b38b5c4e0d9173a8f26",
+    # The default is the NUL character, which would then vanish from fields that hold a quote.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 _WRITE_OPTIONS = {"json": JSON_OPTIONS, "csv": _CSV_OPTIONS}
 _READ_OPTIONS = {"json": JSON_OPTIONS, "csv": _CSV_READ_OPTIONS}
