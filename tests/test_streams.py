@@ -6,7 +6,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, records, run_sql, stopped_before_publishing
+from tests.helpers import (
+    assert_same_rows,
+    frame,
+    line,
+    order,
+    records,
+    run_sql,
+    sent,
+    stopped_before_publishing,
+    values,
+)
 from tillmark import Shop
 from tillmark.functions.money import money_total
 from tillmark.plans import sql_definition, streams, upkeep
@@ -63,6 +73,28 @@ def test_stream_survives_crashes_and_any_arrival_order(spark, tmp_path, awkward_
     assert_same_rows(result, run_sql(awkward_dir, sql_definition(definition)))
 
 
+def test_a_running_stream_follows_feeds_that_arrive_one_at_a_time(spark, tmp_path):
+    job = OrderCompletenessStream(spark, str(tmp_path / "job"))
+    for feed in job.feeds:
+        (tmp_path / feed).mkdir()
+    first_line, the_order = sent(line(1, 7, 1), "2025-05-01 09:00"), sent(order(7, 1, None), "2025-05-01 10:00")
+    steps = [
+        ("order_item_feed", first_line, (7, 0, 1, "no_order")),
+        ("order_feed", the_order, (7, 1, 0, "complete")),
+        ("order_item_feed", first_line, (7, 1, 0, "complete")),
+        ("order_feed", the_order, (7, 1, 0, "complete")),
+        ("order_item_feed", sent(line(2, 7, 1), "2025-05-01 11:00:00.000001"), (7, 1, 1, "late_lines")),
+    ]
+    query = job.start(*(read_feed(spark, str(tmp_path / feed), feed) for feed in job.feeds), processingTime="0 seconds")
+    try:
+        for feed, row, outcome in steps:
+            frame(spark, feed, [row]).write.mode("append").parquet(str(tmp_path / feed))
+            query.processAllAvailable()
+            assert values(job.result()) == [outcome]
+    finally:
+        query.stop()
+
+
 def _tally_of_batch_ingest(spark, folder):
     lines = Shop.from_folder(spark, folder).table("order_dump_lines")
     outcomes = upkeep.order_dump_ingest(spark, folder)
