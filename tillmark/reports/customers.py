@@ -11,6 +11,7 @@ from tillmark.operators.calendars import along_calendar
 from tillmark.operators.top import top, top_per_group
 from tillmark.reports import facts
 from tillmark.sources.shop import Shop, dated_from
+from tillmark.workspace import materialize
 
 
 def order_summary(orders: DataFrame, since: date | None = None) -> DataFrame:
@@ -138,7 +139,7 @@ def purchase_patterns(shop: Shop, year: int, min_orders: int = 3, edge: int = 3)
     first = _spend_at_one_end(orders, "first", [F.asc_nulls_last("order_date"), F.asc("order_id")], edge)
     last = _spend_at_one_end(orders, "last", [F.desc_nulls_first("order_date"), F.desc("order_id")], edge)
     spends_more = F.col("last_spend") * F.col("first_orders") > F.col("first_spend") * F.col("last_orders")
-    return (
+    patterns = (
         regulars.join(first, "customer_id")
         .join(last, "customer_id")
         .join(facts.accounts(shop), "customer_id")
@@ -155,5 +156,6 @@ def purchase_patterns(shop: Shop, year: int, min_orders: int = 3, edge: int = 3)
             F.when(spends_more, "Increasing").otherwise("Decreasing").alias("trend_indicator"),
             "customer_lifetime_days",
         )
-        .orderBy(F.desc("total_orders"), F.desc_nulls_last("avg_order_value"), "customer_id")
     )
+    # A sort samples its input first, which would run all the windows and joins above twice.
+    return materialize(patterns).orderBy(F.desc("total_orders"), F.desc_nulls_last("avg_order_value"), "customer_id")

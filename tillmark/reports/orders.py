@@ -38,14 +38,17 @@ def order_details(shop: Shop) -> DataFrame:
     """Every sold line of a known product with its order and product fields and the units in its order.
 
     The units are aggregated and joined back, because a window would put a huge order in one task.
+    The product's texts are joined last, so that they are never shuffled along with the lines.
     """
-    lines = facts.order_lines(shop).join(facts.catalog(shop), "product_id")
+    lines, catalog = facts.order_lines(shop), facts.catalog(shop)
     orders = (
-        lines.groupBy("order_id")
+        lines.join(catalog, "product_id", "left_semi")
+        .groupBy("order_id")
         .agg(F.sum("quantity").alias("order_units"))
         .join(facts.completed_orders(shop), "order_id")
     )
-    return lookup(lines, orders, "order_id").select(
+    details = lookup(lines, orders, "order_id").join(catalog, "product_id")
+    return details.select(
         "item_id",
         "order_id",
         "customer_id",

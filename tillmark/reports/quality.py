@@ -12,23 +12,24 @@ from tillmark.sources.schemas import SCHEMAS, SHOP_TABLES
 from tillmark.sources.shop import Shop
 
 
-def _profile(rows: DataFrame, table: str) -> DataFrame:
-    per_column = [
-        F.struct(
-            F.lit(table).alias("table_name"),
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.col(name).isNull()).alias("null_count"),
-            F.count_distinct(name).alias("distinct_count"),
-        )
-        for name in SCHEMAS[table].names
-    ]
-    return rows.agg(F.array(*per_column).alias("columns")).select(F.inline("columns"))
+def _profile(shop: Shop, table: str, column: str) -> DataFrame:
+    rows_per_value = shop.table(table).groupBy(column).agg(F.count("*").alias("rows"))
+    return rows_per_value.agg(
+        F.lit(table).alias("table_name"),
+        F.lit(column).alias("column_name"),
+        or_zero(F.sum("rows")).alias("row_count"),
+        or_zero(F.sum(F.when(F.col(column).isNull(), F.col("rows")))).alias("null_count"),
+        F.count(column).alias("distinct_count"),
+    )
 
 
 def column_profile(shop: Shop) -> DataFrame:
-    """Rows, nulls and exact distinct values of every column of the four shop tables, in one scan of each."""
-    return union_all(_profile(shop.table(table), table) for table in SHOP_TABLES)
+    """Rows, nulls and exact distinct values of every column of the four shop tables.
+
+    Each column is scanned on its own. Several distinct counts in one aggregation would copy every row
+    once per column and shuffle all copies at the table's full width.
+    """
+    return union_all(_profile(shop, table, column) for table in SHOP_TABLES for column in SCHEMAS[table].names)
 
 
 def _findings(rows: DataFrame, table: str, counts: dict[tuple[str, str], Column]) -> DataFrame:
