@@ -48,6 +48,11 @@ def test_the_third_refusal_is_final_and_not_followed_by_a_wait(waits):
     assert waits == [3, 3]
 
 
+def test_a_receipt_never_shows_the_token(waits):
+    endpoint = Endpoint(URL, "made-up\n", _scripted(ValueError("Invalid header value Bearer made-up\n")), attempts=1)
+    assert "made-up" not in endpoint.send("k", "{}").answer
+
+
 def test_the_http_request_carries_token_type_key_and_timeout(monkeypatch, waits):
     seen = []
 

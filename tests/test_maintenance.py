@@ -138,6 +138,8 @@ def test_month_upkeep_leaves_other_months_unwritten_and_can_be_repeated(spark, t
         table.drop_month(JANUARY)
     assert sorted(values(table.read(), "id")) == [2, 3, 4, 5]
     assert _rewritten(before, table.months.partitions()) == {JANUARY, MARCH}
+    retired = table.months.retired_folders()
+    assert {month for month, folder in before.items() if f"{table.months.path}/{folder}" in retired} == {JANUARY, MARCH}
 
 
 def test_changes_may_be_merged_in_parts_in_any_order_and_again(spark, tmp_path):

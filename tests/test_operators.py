@@ -25,9 +25,10 @@ def skewed(spark):
 
 
 @pytest.mark.parametrize("partition_by", [[], ["part"]])
-@pytest.mark.parametrize("fences_per_task", [0, 8, 5_000])
-def test_sliced_windows_equal_plain_windows(skewed, monkeypatch, partition_by, fences_per_task):
+@pytest.mark.parametrize(("fences_per_task", "samples_per_fence"), [(0, 8), (8, 8), (5_000, 1)])
+def test_sliced_windows_equal_plain_windows(skewed, monkeypatch, partition_by, fences_per_task, samples_per_fence):
     monkeypatch.setattr(sequences, "FENCES_PER_TASK", fences_per_task)
+    monkeypatch.setattr(sequences, "SAMPLES_PER_FENCE", samples_per_fence)
     value, rare = F.col("value"), F.when(F.col("id") % 400 == 0, F.col("id"))
     window = Window.partitionBy(*partition_by).orderBy("value", "id")
     pairs = {

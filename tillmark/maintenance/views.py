@@ -55,6 +55,7 @@ class CustomerSummary:
         return self.table.read()
 
     def rebuild(self, orders: DataFrame) -> None:
+        """Count every customer anew."""
         self.table.replace(order_summary(orders))
 
     def repair(self, orders: DataFrame, changes: DataFrame) -> None:

@@ -18,13 +18,13 @@ MEMORY_DAYS = 180
 # A newcomer's rate is spread over this many extra days, so that a first purchase is not read as a daily habit.
 SETTLING_DAYS = 30
 
-_WEIGHT_UNIT = 1_000_000
+_WEIGHT_UNIT = 10_000
 _MAX_FACTOR_PCT = 400
 _PRIOR_ROWS = 5
 
 
 def recency_weight(age_days: Column) -> Column:
-    """A purchase's weight in millionths. Whole numbers add up the same in any order, so forecasts are repeatable."""
+    """A purchase's weight as a whole number. These add up the same in any order, so forecasts are repeatable."""
     return F.ceil(F.exp(-age_days / MEMORY_DAYS) * _WEIGHT_UNIT)
 
 

@@ -23,7 +23,9 @@ from pyspark.sql.types import ArrayType
 from tillmark.functions.money import or_zero
 from tillmark.session import shuffle_partitions
 
+# Several slices per task even out the load, and several sampled keys per fence even out the slices.
 FENCES_PER_TASK = 8
+SAMPLES_PER_FENCE = 8
 MAX_FENCES = 32_768
 
 _KEY, _GROUP, _IS_CUT, _SLICE, _SALT = "_sort_key", "_group", "_is_cut", "_slice", "_salt"
@@ -162,18 +164,19 @@ def over_sequence(
 def _sample_fences(keyed: DataFrame) -> tuple[list[str], set[int]]:
     """The fences as JSON in ascending order, and the hashes of the groups that they cut.
 
-    A group that the sample hits at most once is small enough to stay whole.
+    A group with no more than one slice's share of the sample stays whole.
     """
-    wanted = min(MAX_FENCES // 2, FENCES_PER_TASK * shuffle_partitions(keyed.sparkSession))
+    wanted = SAMPLES_PER_FENCE * min(MAX_FENCES // 2, FENCES_PER_TASK * shuffle_partitions(keyed.sparkSession))
     sample = (
         keyed.select(_KEY, _GROUP)
         .sample(min(1.0, wanted / max(keyed.count(), 1)), seed=1)
         .orderBy(_KEY)
         .select(F.to_json(_KEY, _FENCE_FORMAT), F.xxhash64(_GROUP))
-        .take(MAX_FENCES)
+        .take(2 * wanted)
     )
-    cut_groups = {group for group, hits in Counter(group for _, group in sample).items() if hits > 1}
-    return list(dict.fromkeys(fence for fence, group in sample if group in cut_groups)), cut_groups
+    cut_groups = {group for group, hits in Counter(group for _, group in sample).items() if hits > SAMPLES_PER_FENCE}
+    keys = [key for key, group in sample if group in cut_groups]
+    return list(dict.fromkeys(keys[::SAMPLES_PER_FENCE])), cut_groups
 
 
 def _with_slices(keyed: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ KEY_HEADER = "Idempotency-Key"
 
 
 class Request(NamedTuple):
+    """One attempt to post a document, as a transport receives it."""
+
     url: str
     headers: Mapping[str, str]
     body: str
@@ -22,6 +24,8 @@ class Request(NamedTuple):
 
 
 class Response(NamedTuple):
+    """A transport's answer, with its HTTP status."""
+
     status: int
     body: str = ""
 
@@ -76,7 +80,7 @@ class Endpoint:
             try:
                 response = self.transport(Request(self.url, headers, body, self.timeout_seconds))
             except Exception as failure:
-                problem = repr(failure)
+                problem = repr(failure).replace(self.token.strip(), "<token>")
                 continue
             if response.status < HTTPStatus.BAD_REQUEST:
                 return Receipt(key, True, attempt, response.body)

@@ -70,6 +70,7 @@ class Snapshot:
     tags: Mapping[str, object]
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The exported rows, with the schema that they were written with."""
         return read_rows(spark, self.path, self.file_format, self.schema)
 
 

@@ -70,9 +70,11 @@ class _Table:
         return self._scan(self._version().folders)
 
     def retired_folders(self) -> list[str]:
-        """The writes that the current version does not use, for a retention job to remove while no job runs."""
-        live = {folder.split("/")[1] for folder in self._version().folders}
-        return [f"{self.path}/data/{name}" for name in self._root.names("data") if name not in live]
+        """The folders that the current version does not use, for a retention job to remove while no job runs."""
+        live = set(self._version().folders)
+        parents = {"data"} | {folder.rpartition("/")[0] for folder in live}
+        stored = {f"{parent}/{name}" for parent in parents for name in self._root.names(parent)}
+        return [f"{self.path}/{folder}" for folder in sorted(stored - live - parents)]
 
     @staticmethod
     def _record_name(number: int) -> str:
@@ -118,6 +120,7 @@ class StoredTable(_Table):
         self._write(rows, [], batch)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add the rows, unless they are a named batch that the table already holds."""
         self._write(rows, self._version().folders, batch)
 
     def last_written(self) -> DataFrame:
@@ -196,6 +199,7 @@ class MonthlyTable(_Table):
         self._write(self._laid_out(named), self._all_but(months), None, self._PARTITION)
 
     def drop_months(self, months: Collection[date | None]) -> None:
+        """Take months out of the table without touching any data file."""
         base = self._version()
         self._publish(base, base.schema, self._all_but(months))
 
