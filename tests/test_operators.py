@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import values
 from tillmark.operators import components, cooccurrence, sequences
+from tillmark.operators.joins import salted_join
 from tillmark.operators.sequences import over_sequence
 from tillmark.workspace import materialize
 
@@ -60,6 +61,23 @@ def test_one_group_is_spread_over_all_tasks(spark, settings, order_by):
     assert max(values(tasks, "rows")) < 50_000 / 5
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_equals_a_plain_one_and_spreads_hot_and_null_keys(spark, settings, how):
+    settings(
+        {
+            "spark.sql.shuffle.partitions": "16",
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+        }
+    )
+    id = F.col("id")
+    rows = spark.range(30_000).withColumn("key", F.when(id % 3 == 0, 7).when(id % 3 == 1, id))
+    names = spark.range(20_000).select(id.cast("int").alias("key"), id.cast("string").alias("name"))
+    joined = values(salted_join(rows, names, "key", how).select("id", "name", F.spark_partition_id()))
+    assert sorted(row[:2] for row in joined) == sorted(values(rows.join(names, "key", how), "id", "name"))
+    assert max(Counter(task for *_, task in joined).values()) < len(joined) / 5
+
+
 def _components_by_search(ids, edges):
     neighbours = {id: set() for id in ids}
     for a, b in edges:

@@ -5,14 +5,18 @@ small, and otherwise splits oversized shuffle partitions across tasks. It can on
 both sides come straight from a shuffle, which is what `lookup` restores.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.functions.bands import first_match
 from tillmark.session import shuffle_partitions
 
+SAMPLES_PER_TASK = 16
+
 
 def lookup(facts: DataFrame, per_key: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join many rows per key to a table that was itself just aggregated or joined on that key.
@@ -24,6 +28,23 @@ def lookup(facts: DataFrame, per_key: DataFrame, on: str | list[str], how: str =
     return facts.join(per_key.coalesce(shuffle_partitions(per_key.sparkSession)), on, how)
 
 
+def salted_join(facts: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join that spreads each hot key, null included, over as many tasks as its share warrants.
+
+    Adaptive execution goes by compressed size, so it can miss a hot key whose shuffled rows are all
+    alike. Here a small sample finds the hot keys, and only their rows of `per_key` are copied. The
+    sample decides how the work is divided, never the result. `facts` should be a plain scan.
+    """
+    wanted = SAMPLES_PER_TASK * shuffle_partitions(facts.sparkSession)
+    key_hash = F.xxhash64(F.col(key).cast(facts.schema[key].dataType))
+    sample = facts.select(key_hash).sample(min(1.0, wanted / max(facts.count(), 1)), seed=1).take(2 * wanted)
+    hot = [(key_hash == value, hits) for (value,), hits in Counter(sample).items() if hits > SAMPLES_PER_TASK]
+    salts = first_match(hot, 1)
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
+    copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [key, "_salt"], how).drop("_salt")
+
+
 def matching_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `keys`, where null equals null."""
     wanted = keys.select(*(F.col(name).alias(f"_wanted_{name}") for name in on)).distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.dates import Period, month_of
 from tillmark.operators.calendars import calendar
-from tillmark.operators.joins import union_all
+from tillmark.operators.joins import salted_join, union_all
 from tillmark.reports import facts
 from tillmark.reports.segments import QUINTILES, customer_spend
 from tillmark.sources.shop import Shop
@@ -86,10 +86,9 @@ def rolling_customers(sketches: DataFrame, period: Period, spans: Sequence[int]
 def country_order_value_percentiles(shop: Shop, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Estimated percentiles of order value per country. Guests and unknown customers fall under a null country."""
     percentiles = F.percentile_approx("total_amount", [share / 100 for share in percents], RANK_ACCURACY)
+    orders = facts.completed_orders(shop).where(facts.is_set("total_amount"))
     return (
-        facts.completed_orders(shop)
-        .where(facts.is_set("total_amount"))
-        .join(facts.accounts(shop), "customer_id", "left")
+        salted_join(orders.drop("order_date", "status"), facts.accounts(shop), "customer_id", "left")
         .groupBy("country")
         .agg(
             F.count("*").alias("order_count"),
