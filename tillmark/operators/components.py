@@ -51,7 +51,7 @@ def _local_roots(edges_in_memory: int) -> Callable[[_Batches], _Batches]:
     return run
 
 
-def _component_labels(edges: DataFrame, seed: int = 0) -> DataFrame:
+def component_labels(edges: DataFrame, seed: int = 0) -> DataFrame:
     """(node, label) for each node of the edges (a, b); two nodes share a label exactly if they are connected."""
     # The sort makes a recomputed task build the same trees as the one it replaces.
     trees = (
@@ -69,7 +69,7 @@ def _component_labels(edges: DataFrame, seed: int = 0) -> DataFrame:
     if links.isEmpty():
         return labels
 
-    merged = _component_labels(links.distinct(), seed + 1).toDF("label", "merged_label")
+    merged = component_labels(links.distinct(), seed + 1).toDF("label", "merged_label")
     relabelled = labels.join(merged, "label", "left")
     return materialize(relabelled.select("node", F.coalesce("merged_label", "label").alias("label")))
 
@@ -80,7 +80,7 @@ def connected_groups(ids: DataFrame, edges: DataFrame) -> DataFrame:
     `edges` has two columns of ids. An id without edges is a group of one.
     """
     a, b = (F.col(name).cast("long") for name in edges.columns)
-    labels = _component_labels(edges.where(a != b).select(a.alias("a"), b.alias("b")))
+    labels = component_labels(edges.where(a != b).select(a.alias("a"), b.alias("b")))
     groups = labels.groupBy("label").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     members = lookup(labels, groups, "label").withColumnRenamed("node", "id")
     return ids.join(members, "id", "left").select(

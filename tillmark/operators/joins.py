@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.bands import first_match
+from tillmark.operators.sampling import sample_rows
 from tillmark.session import shuffle_partitions
 
 SAMPLES_PER_TASK = 16
+# More partitions than any shuffle has, whatever the session's settings.
+_ANY_PARTITION_COUNT = 1 << 24
 
 
 def lookup(facts: DataFrame, per_key: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
@@ -25,7 +28,7 @@ def lookup(facts: DataFrame, per_key: DataFrame, on: str | list[str], how: str =
     of a hot key to one task. A `coalesce` that merges nothing makes it forget the layout, so both
     sides are shuffled for the join and adaptive execution can split them.
     """
-    return facts.join(per_key.coalesce(shuffle_partitions(per_key.sparkSession)), on, how)
+    return facts.join(per_key.coalesce(_ANY_PARTITION_COUNT), on, how)
 
 
 def salted_join(facts: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -37,7 +40,7 @@ def salted_join(facts: DataFrame, per_key: DataFrame, key: str, how: str = "inne
     """
     wanted = SAMPLES_PER_TASK * shuffle_partitions(facts.sparkSession)
     key_hash = F.xxhash64(F.col(key).cast(facts.schema[key].dataType))
-    sample = facts.select(key_hash).sample(min(1.0, wanted / max(facts.count(), 1)), seed=1).take(2 * wanted)
+    sample = sample_rows(facts.select(key_hash.alias("key_hash")), wanted).collect()
     hot = [(key_hash == value, hits) for (value,), hits in Counter(sample).items() if hits > SAMPLES_PER_TASK]
     salts = first_match(hot, 1)
     salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))

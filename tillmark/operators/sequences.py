@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillmark.functions.money import or_zero
+from tillmark.operators.sampling import sample_rows
 from tillmark.session import shuffle_partitions
 
 # Several slices per task even out the load, and several sampled keys per fence even out the slices.
 FENCES_PER_TASK = 8
 SAMPLES_PER_FENCE = 8
-MAX_FENCES = 32_768
+MAX_FENCES = 16_384
 
 _KEY, _GROUP, _IS_CUT, _SLICE, _SALT = "_sort_key", "_group", "_is_cut", "_slice", "_salt"
 _FENCE_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -57,6 +58,10 @@ def _sum_before(summary: Column, slices: WindowSpec) -> Column:
     return F.sum(summary).over(_before(slices))
 
 
+def _is_tie_slice() -> Column:
+    return F.col(_SLICE).bitwiseAND(1) == 1
+
+
 def position() -> Measure:
     """The row's number in its group, from 1, as a 64-bit integer."""
     return Measure(F.count("*"), _sum_before, lambda earlier, rows: or_zero(earlier) + F.row_number().over(rows))
@@ -67,6 +72,15 @@ def rank() -> Measure:
     return Measure(F.count("*"), _sum_before, lambda earlier, rows: or_zero(earlier) + F.rank().over(rows))
 
 
+def tie_size() -> Measure:
+    """The number of rows in the group that sort equal to the row, itself included."""
+    return Measure(
+        F.count("*"),
+        lambda summary, _: F.when(_is_tie_slice(), summary),
+        lambda scattered, rows: F.coalesce(scattered, F.count("*").over(rows) - F.rank().over(rows) + 1),
+    )
+
+
 def running_sum(value: Column) -> Measure:
     """The sum up to and including the row, with null as 0."""
     return Measure(
@@ -122,8 +136,8 @@ def over_sequence(
 ) -> DataFrame:
     """Add one column per measure, computed along each group in ascending order with nulls first.
 
-    Negate a number to sort it descending. `order_by` may tie for `rank`, `group_sum` and
-    `group_size`; for the other measures it must tell all rows of a group apart. `rows` is read
+    Negate a number to sort it descending. `order_by` may tie for `rank`, `tie_size`, `group_sum`
+    and `group_size`; for the other measures it must tell all rows of a group apart. `rows` is read
     several times, so materialise it first unless it is a plain scan.
     """
     sort_parts = [F.col(part) if isinstance(part, str) else part for part in (*partition_by, *order_by)]
@@ -133,7 +147,7 @@ def over_sequence(
             _GROUP: F.struct(F.lit(True).alias("_all"), *partition_by),
         }
     )
-    sliced = _with_slices(keyed)
+    sliced = _with_slices(keyed, *_sample_fences(keyed))
 
     # At most 3 * MAX_FENCES rows, however large the input.
     slices = Window.partitionBy(_GROUP).orderBy(_SLICE)
@@ -149,7 +163,7 @@ def over_sequence(
     )
 
     # The rows of an odd slice all tie, so they need no common task and a heavy tie can be scattered.
-    salt = F.when(F.col(_SLICE).bitwiseAND(1) == 1, F.xxhash64(*rows.columns))
+    salt = F.when(_is_tie_slice(), F.xxhash64(*rows.columns))
     within_slice = Window.partitionBy(*partition_by, _SLICE, _SALT).orderBy(*order_by)
     results = [
         measure.finish(F.col(f"_inherited_{name}"), within_slice).alias(name) for name, measure in measures.items()
@@ -166,26 +180,24 @@ def _sample_fences(keyed: DataFrame) -> tuple[list[str], set[int]]:
 
     A group with no more than one slice's share of the sample stays whole.
     """
-    wanted = SAMPLES_PER_FENCE * min(MAX_FENCES // 2, FENCES_PER_TASK * shuffle_partitions(keyed.sparkSession))
+    wanted = SAMPLES_PER_FENCE * min(MAX_FENCES, FENCES_PER_TASK * shuffle_partitions(keyed.sparkSession))
     sample = (
-        keyed.select(_KEY, _GROUP)
-        .sample(min(1.0, wanted / max(keyed.count(), 1)), seed=1)
+        sample_rows(keyed.select(_KEY, _GROUP), wanted)
         .orderBy(_KEY)
         .select(F.to_json(_KEY, _FENCE_FORMAT), F.xxhash64(_GROUP))
-        .take(2 * wanted)
+        .collect()
     )
     cut_groups = {group for group, hits in Counter(group for _, group in sample).items() if hits > SAMPLES_PER_FENCE}
     keys = [key for key, group in sample if group in cut_groups]
     return list(dict.fromkeys(keys[::SAMPLES_PER_FENCE])), cut_groups
 
 
-def _with_slices(keyed: DataFrame) -> DataFrame:
+def _with_slices(keyed: DataFrame, fences: list[str], cut_groups: set[int]) -> DataFrame:
     """Add whether a row's group is cut and, if so, the number of the row's slice.
 
     Slice 2i holds the keys between fence i - 1 and fence i, and slice 2i + 1 those equal to fence i.
     The fences enter the plan as literals, so a recomputed task slices exactly as the lost one did.
     """
-    fences, cut_groups = _sample_fences(keyed)
     key, number, fence_list = F.col(_KEY), F.col(_SLICE), ArrayType(keyed.schema[_KEY].dataType)
 
     def next_fence(candidates: list[str]) -> Column:
