@@ -163,7 +163,8 @@ def over_sequence(
     )
 
     # The rows of an odd slice all tie, so they need no common task and a heavy tie can be scattered.
-    salt = F.when(_is_tie_slice(), F.xxhash64(*rows.columns))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    salt = F.when(_is_tie_slice(), F.xxhash64(*hashable))
     within_slice = Window.partitionBy(*partition_by, _SLICE, _SALT).orderBy(*order_by)
     results = [
         measure.finish(F.col(f"_inherited_{name}"), within_slice).alias(name) for name, measure in measures.items()
