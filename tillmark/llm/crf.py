@@ -5,6 +5,8 @@ scores. A mask marks the tokens whose label is open; all others, the first and t
 have label 0. Each run of open tokens is then a chain of its own, and all chains advance together.
 """
 
+from functools import reduce
+
 import numpy as np
 
 OUTSIDE = 0
@@ -42,16 +44,26 @@ def marginals(emissions: np.ndarray, transitions: np.ndarray, is_open: np.ndarra
     return np.vstack([fit[:1], joint / totals]), move * (forward[:-1].T @ (backward[1:] / totals))
 
 
+def _could_be_inside(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """Whether each token lies in some stretch where other labels might score more than label 0 throughout.
+
+    A token gains at most what its best label and the best transition into that label gain. The best
+    stretch through each token then follows from the running sum of these bounds.
+    """
+    extra = transitions - transitions[OUTSIDE, OUTSIDE]
+    best_other = reduce(np.maximum, (emissions + extra.max(axis=0)).T[OUTSIDE + 1 :])
+    running = np.concatenate([[0], np.cumsum(best_other - emissions[:, OUTSIDE], dtype=float)])
+    best_through = np.maximum.accumulate(running[:0:-1])[::-1] - np.minimum.accumulate(running[:-1])
+    return best_through + extra[:, OUTSIDE].max() > 0
+
+
 def viterbi(emissions: np.ndarray, transitions: np.ndarray, is_open: np.ndarray) -> np.ndarray:
     """The labels with the highest total score.
 
-    Where a token favours label 0 by more than any two transitions could make up, every best path
-    takes that label. Closing those tokens first leaves the result as it is and the chains short.
+    Tokens that must have label 0 on the best path are closed first. That leaves the result as it is,
+    and the chains short however long the text.
     """
-    entering, leaving = transitions - transitions[:, [OUTSIDE]], transitions - transitions[OUTSIDE]
-    most_gained = entering.max(axis=0) + leaving.max(axis=1)
-    is_open = is_open & (emissions + most_gained > emissions[:, [OUTSIDE]]).any(axis=1)
-    steps = _steps(is_open)
+    steps = _steps(is_open & _could_be_inside(emissions, transitions)) if len(transitions) > 1 else []
     best = np.empty_like(emissions)
     for number, tokens in enumerate(steps):
         arriving = (best[tokens - 1, :, None] + transitions).max(axis=1) if number else transitions[OUTSIDE]

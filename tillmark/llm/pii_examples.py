@@ -21,7 +21,12 @@ TEMPLATES = {
         "{Naming}: |{Word} {Word}|",
         "{naming} |{Word} {Word}|,",
     ],
-    "address": ["|9 {Word} {Street}|", "|99 {Word} {Street}|", "|999 {Word} {Word} {Street}|", "|9999 {Word} {Street}|"],
+    "address": [
+        "|9 {Word} {Street}|",
+        "|99 {Word} {Street}|",
+        "|999 {Word} {Word} {Street}|",
+        "|9999 {Word} {Street}|",
+    ],
     "tel": ["|(999) 999-9999|", "|999-999-9999|", "{calling} |999-9999|", "{Calling}: |999 9999 9999|"],
     "mailbox": ["|{word} {at} {word} {dot} {word}|", "|{word}.{word} {at} {word}.{word}|"],
     "ssn": ["|999-99-9999|", "SSN: |999-99-9999|"],
@@ -38,11 +43,15 @@ LOOKALIKES = [
     *("9", "99", "999", "9999", "9.9", "9.99.9", "9999-99-99", "9999-9999", "99:99", "$99.99", "(9999)", "999 999"),
     *("{Word} {Word}", "{Word} {Word} {Word}", "99 {Word} {Word}", "{Word}9", "{word}.{word}", "{word}-{word}"),
     *("%%%", "%% %%-%% 9.9", "{WORD} {WORD} {WORD}", "{WORD}{WORD}{WORD}", "{word}{word}{word}", "{word}###"),
+    *("{word}=9", "{word} = {Word}9", '{word} = "{word}"', "{word} = {word}.{Word}({word})", "{word}_{word}[9] @"),
+    *("{Word} " * 12 + "{word}", "{Word}. " * 6 + "{Word}", "{WORD}9: %9, {Word}", "9 9 99 999 9 99 9999 99"),
+    *('{calling} "{word}.__{word}__()"', '{naming}, {word})". {Word}', '"{WORD}_{WORD}_{Word}"'),
     *("{secret}", "{street}", "{calling}", "{naming}", "{Naming}", "{secret}. {Word}", "{word} " + "&" * 40),
 ]
 
 _ALPHABETS = {"9": digits, "%": ascii_uppercase, "&": digits + "abcdef", "*": ascii_uppercase + digits}
-_FILLERS = ["{word} "] * 12 + ["{word}, ", "{word}. {Word} ", "{word}. {Word}. {Word} ", "{word}.\n{Word} "]
+_FILLER_WORDS = ["{word}"] * 6 + ["{Word}"] * 4 + ["{WORD}", "{Word}{word}", "{word}{word}"]
+_FILLER_GAPS = [" "] * 12 + [", ", ". ", ". ", ".\n", "\n", ": ", "! ", "### ", ".$$$ "]
 
 
 def _filled(template: str, random: Random) -> str:
@@ -50,22 +59,26 @@ def _filled(template: str, random: Random) -> str:
         if placeholder[0] in _ALPHABETS:
             return random.choice(_ALPHABETS[placeholder[0]])
         name = placeholder[1]
-        any_word = "".join(random.choices(ascii_lowercase, k=random.randint(2, 10)))
+        any_word = "".join(random.choices(ascii_lowercase, k=random.randint(1, 9)))
         word = random.choice(CUE_WORDS.get(name.lower(), any_word).split())
         return word.upper() if name.isupper() else word.capitalize() if name.istitle() else word
 
     return re.sub(r"[9%&*]|\{(\w+)}", value, template)
 
 
+def _filler(random: Random) -> str:
+    return "".join(random.choice(_FILLER_WORDS) + random.choice(_FILLER_GAPS) for _ in range(random.randint(0, 8)))
+
+
 def made_up_examples(spark: SparkSession, per_template: int = 24, seed: int = 0) -> DataFrame:
     """(text, spans): every template and lookalike, filled in `per_template` times amid random words."""
     random = Random(seed)
     cases = [(kind, template) for kind, own in TEMPLATES.items() for template in own]
     rows = []
     for kind, template in (cases + [(None, f"|{template}|") for template in LOOKALIKES]) * per_template:
-        lead, tail = ("".join(random.choices(_FILLERS, k=random.randint(0, 4))) for _ in range(2))
-        sentence = lead + template + random.choice([" ", " ", ". {Word} ", "\n{Word} "]) + tail
+        sentence = _filler(random) + template + random.choice([" {word} ", " {word} ", ". ", "\n"]) + _filler(random)
         before, value, after = (_filled(part, random) for part in sentence.split("|"))
         spans = [{"kind": kind, "start": len(before), "end": len(before + value)}] if kind else []
         rows.append({"text": (before + value + after).rstrip(), "spans": spans})
-    return spark.createDataFrame(pa.Table.from_pylist(rows))
+    span = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
+    return spark.createDataFrame(pa.Table.from_pylist(rows, pa.schema({"text": pa.string(), "spans": pa.list_(span)})))

@@ -134,9 +134,12 @@ class ShapeTagger:
 
 
 def fit_tagger(
-    texts: Sequence[str], spans: Sequence[Sequence[Span]], *, steps: int = 60, penalty: float = 0.05
+    texts: Sequence[str], spans: Sequence[Sequence[Span]], *, steps: int = 50, penalty: float = 0.3
 ) -> ShapeTagger:
-    """Maximise the likelihood of the texts' spans, less an L2 `penalty`, by `steps` steps of AdaGrad."""
+    """Maximise the likelihood of the texts' spans, less an L2 `penalty`, by resilient propagation.
+
+    In each of the `steps`, a weight's stride grows if its slope has kept its sign and halves if not.
+    """
     words = _Words(texts)
     kinds = sorted({kind for own in spans for kind, _, _ in own})
     labels = np.full(len(words.types), OUTSIDE)
@@ -152,7 +155,8 @@ def fit_tagger(
     features = np.array([[numbers[name] for name in names] for names in words.features])
     weights = np.zeros((len(_OFFSETS), len(numbers) + 1, observed.shape[1]))
     transitions = np.zeros((observed.shape[1],) * 2)
-    squares = [np.full_like(weights, 1e-6), np.full_like(transitions, 1e-6)]
+    strides = [np.full_like(values, 0.1) for values in (weights, transitions)]
+    directions = [np.zeros_like(values) for values in (weights, transitions)]
     for _ in range(steps):
         expected, expected_moves = marginals(_emissions(weights, features, words.types), transitions, words.types > 0)
         missed = np.asfortranarray(observed - expected)
@@ -161,8 +165,9 @@ def fit_tagger(
             _summed_by(features.ravel(), own.repeat(features.shape[1], axis=0), len(numbers) + 1) for own in per_type
         ]
         slopes = np.array(per_feature), observed[:-1].T @ observed[1:] - expected_moves
-        for values, slope, square in zip((weights, transitions), slopes, squares):
-            slope -= penalty * values
-            square += slope**2
-            values += slope / np.sqrt(square)
+        for values, slope, stride, direction in zip((weights, transitions), slopes, strides, directions):
+            uphill = np.sign(slope - penalty * values)
+            stride *= np.select([uphill * direction > 0, uphill * direction < 0], [1.2, 0.5], 1)
+            direction[:] = np.where(uphill * direction < 0, 0, uphill)
+            values += stride * direction
     return ShapeTagger(kinds, numbers, weights.astype(np.float32), transitions.astype(np.float32))
