@@ -3,6 +3,7 @@
 import re
 from contextlib import nullcontext
 from datetime import date
+from threading import Event
 from types import SimpleNamespace
 from urllib import error, request
 
@@ -48,6 +49,19 @@ def test_the_third_refusal_is_final_and_not_followed_by_a_wait(waits):
     assert waits == [3, 3]
 
 
+def test_a_reply_that_trickles_in_is_a_failed_attempt(waits):
+    test_is_over, delays = Event(), iter([60, 0, 60])
+
+    def transport(_):
+        test_is_over.wait(next(delays))
+        return Response(200, "body")
+
+    assert Endpoint(URL, "t", transport, timeout_seconds=0.5).send("k", "{}") == Receipt("k", True, 2, "body")
+    last_try = Endpoint(URL, "made-up", transport, attempts=1, timeout_seconds=0.05).send("k", "{}")
+    test_is_over.set()
+    assert last_try == Receipt("k", False, 1, "TimeoutError()")
+
+
 def test_a_receipt_never_shows_the_token(waits):
     endpoint = Endpoint(URL, "made-up\n", _scripted(ValueError("Invalid header value Bearer made-up\n")), attempts=1)
     assert "made-up" not in endpoint.send("k", "{}").answer

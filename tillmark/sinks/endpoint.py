@@ -4,9 +4,11 @@ import os
 import time
 from collections import Counter
 from collections.abc import Callable, Mapping
+from concurrent.futures import Future
 from dataclasses import dataclass, field
 from http import HTTPStatus
 from secrets import token_hex
+from threading import Thread
 from typing import NamedTuple
 from urllib import error, request
 
@@ -58,6 +60,24 @@ def post_over_http(message: Request) -> Response:
         return Response(refusal.code)
 
 
+def _within_deadline(transport: Callable[[Request], Response], message: Request) -> Response:
+    """The transport's answer, or a `TimeoutError` once the whole attempt has taken its time.
+
+    A socket's timeout starts anew with every byte, so it cannot end a reply that trickles in. The
+    attempt runs in a thread that is left behind if it is late.
+    """
+    answer: Future[Response] = Future()
+
+    def attempt() -> None:
+        try:
+            answer.set_result(transport(message))
+        except Exception as failure:
+            answer.set_exception(failure)
+
+    Thread(target=attempt, daemon=True).start()
+    return answer.result(message.timeout_seconds)
+
+
 @dataclass(frozen=True)
 class Endpoint:
     """Where documents go and how hard to try. The bearer token comes from `API_TOKEN` unless it is given."""
@@ -71,14 +91,14 @@ class Endpoint:
     requests_per_task: int = 4
 
     def send(self, key: str, body: str) -> Receipt:
-        """Post a document, trying again after any error or a status of 400 or more."""
+        """Post a document, trying again after any error, a status of 400 or more, or `timeout_seconds` in all."""
         headers = {"Authorization": f"Bearer {self.token}", "Content-Type": "application/json", KEY_HEADER: key}
         problem = "not attempted"
         for attempt in range(1, self.attempts + 1):
             if attempt > 1 and self.wait_seconds:
                 time.sleep(self.wait_seconds)
             try:
-                response = self.transport(Request(self.url, headers, body, self.timeout_seconds))
+                response = _within_deadline(self.transport, Request(self.url, headers, body, self.timeout_seconds))
             except Exception as failure:
                 problem = repr(failure).replace(self.token.strip(), "<token>")
                 continue
