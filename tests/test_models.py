@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, frame, line, make_shop, order, product, records, run_sql, values
 from tillmark import Shop
-from tillmark.models import categories, customers, forecasts, recommendations, unusual_orders
+from tillmark.models import categories, customers, forecasts, history, recommendations, unusual_orders
 from tillmark.plans import predictions, sql_definition
 
 CUT_OFF = date(2024, 12, 31)
@@ -75,6 +75,22 @@ def test_a_shop_with_one_sale_still_gets_predictions(spark):
     assert values(categories.predict_missing_categories(shop)) == [(1, None, None)]
 
 
+@pytest.mark.parametrize("outcome", [0, 100, 123_000])
+def test_an_outcome_of_any_size_is_learned(spark, outcome):
+    facts = {"daily_rate": 0.1, "recency_days": 1, "days_back": 90, "future_amount": outcome}
+    training = spark.range(1_000).withColumns({name: F.lit(value) for name, value in facts.items()})
+    forecast = history.median_forecast(training, F.lit(10.0), 90)
+    assert training.select(forecast).first()[0] == pytest.approx(outcome)
+
+
+def test_training_uses_all_earlier_cut_offs_unless_told_otherwise(spark):
+    orders = frame(spark, "shop_orders", [order(1, 1, "2024-01-01"), order(2, 1, "2024-12-01")])
+    daily = history.daily_events(orders, "customer_id", F.col("total_amount"), CUT_OFF, 30)
+    for cut_offs, furthest_back in [(None, 360), (2, 60)]:
+        known = history.snapshots(daily, "customer_id", 30, 30, cut_offs).where(F.col("past_events") > 0)
+        assert sorted(values(known, "days_back")) == list(range(0, furthest_back + 1, 30))
+
+
 def _absolute_error(estimate, actual) -> float:
     return np.abs(np.asarray(estimate, float) - np.asarray(actual, float)).sum()
 

@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.dates import days_apart, through_day
 from tillmark.functions.money import money, money_total, ratio
-from tillmark.models.history import activity_band, at_cut_off, daily_events, median_forecast, snapshots
+from tillmark.models.history import at_cut_off, daily_events, median_forecast, snapshots
 from tillmark.reports import facts
 from tillmark.sources.shop import Shop
 from tillmark.workspace import materialize
 
 
-def _customer_snapshots(shop: Shop, cut_off: date, horizon: int) -> DataFrame:
+def _customer_snapshots(shop: Shop, cut_off: date, horizon: int, cut_offs: int | None = None) -> DataFrame:
     daily = daily_events(facts.customer_orders(shop), "customer_id", money("total_amount"), cut_off, horizon)
-    history = snapshots(daily, "customer_id", horizon, recent_days=horizon)
+    history = snapshots(daily, "customer_id", horizon, recent_days=horizon, cut_offs=cut_offs)
     return materialize(history.where(F.col("past_events") > 0).join(facts.accounts(shop), "customer_id", "left_semi"))
 
 
@@ -36,14 +36,16 @@ def _logistic_fit(training: DataFrame, features: list[Column], outcome: Column)
     return 1 / (1 + F.exp(-log_odds))
 
 
-def predict_churn(shop: Shop, cut_off: date, horizon: int = 90) -> DataFrame:
+def predict_churn(shop: Shop, cut_off: date, horizon: int = 90, training_cut_offs: int | None = None) -> DataFrame:
     """Each buyer's probability of placing no order in the `horizon` days after the cut-off, and whether that was so.
 
     A logistic regression on recency, tenure and order counts is fitted to how customers behaved after
-    earlier cut-offs. Without examples of both outcomes, everyone gets the smoothed share of lapses.
+    earlier cut-offs, one horizon apart: all of them, or only the latest `training_cut_offs`. Without
+    examples of both outcomes, everyone gets the smoothed share of lapses.
     """
     features = [F.log1p(name) for name in ("recency_days", "tenure_days", "past_events", "weighted_events")]
-    customers = _customer_snapshots(shop, cut_off, horizon).withColumn("churned", F.col("future_events") == 0)
+    history = _customer_snapshots(shop, cut_off, horizon, training_cut_offs)
+    customers = history.withColumn("churned", F.col("future_events") == 0)
     training, current = customers.where(~at_cut_off()), customers.where(at_cut_off())
     examples, lapses = training.agg(F.count("*"), F.count_if("churned")).first()
     if 0 < lapses < examples:
@@ -81,11 +83,11 @@ def predict_value(shop: Shop, cut_off: date, horizon: int = 90) -> DataFrame:
     """Each buyer's likely revenue in the `horizon` days after the cut-off, beside that of the days before and after.
 
     The expectation is the customer's recent order rate times their mean order value, which
-    `median_forecast` corrects by how customers of that activity fared after earlier cut-offs.
+    `median_forecast` corrects by how customers of that activity fared after all earlier cut-offs.
     """
     customers = _customer_snapshots(shop, cut_off, horizon)
     expected = F.col("daily_rate") * horizon * F.greatest(ratio("past_amount", "past_events"), F.lit(0.0))
-    predicted = median_forecast(customers.where(~at_cut_off()), expected, activity_band(horizon))
+    predicted = median_forecast(customers.where(~at_cut_off()), expected, horizon)
     return customers.where(at_cut_off()).select(
         "customer_id",
         F.col("recent_amount").alias("previous_revenue"),

@@ -4,39 +4,28 @@ from datetime import date
 from math import fsum
 from statistics import median
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.bands import first_match
 from tillmark.functions.dates import Period, through_day
 from tillmark.functions.money import or_zero, ratio
-from tillmark.models.history import (
-    TRAINING_CUT_OFFS,
-    activity_band,
-    at_cut_off,
-    daily_events,
-    median_forecast,
-    snapshots,
-)
+from tillmark.models.history import at_cut_off, daily_events, median_forecast, snapshots
 from tillmark.operators.calendars import fill_days
 from tillmark.reports import facts
 from tillmark.reports.sales import daily_category_revenue
 from tillmark.sources.shop import Shop
 from tillmark.workspace import materialize
 
-# The weeks before the cut-off from which the weekly rhythm, and each category's level, are learned.
-RHYTHM_WEEKS, LEVEL_WEEKS = 52, 8
-# A day counts for at most this many times the median day of the four weeks around it.
-PEAK_DAY_FACTOR = 2
 
-
-def _discount_peaks(daily: DataFrame, horizon: int) -> tuple[DataFrame, float]:
+def _discount_peaks(daily: DataFrame, horizon: int, peak_day_factor: float) -> tuple[DataFrame, float]:
     """Weigh down the days of a sale or a bulk order; also return the units of the last `horizon` days, so weighed."""
     units_by_age = dict(daily.where(F.col("age") >= 0).groupBy("age").agg(F.sum("amount")).collect())
     weights = {}
     for age, units in units_by_age.items():
         around = [units_by_age[other] for other in range(age - 14, age + 15) if other in units_by_age]
-        ceiling = PEAK_DAY_FACTOR * median(around)
+        ceiling = peak_day_factor * median(around)
         if units > ceiling > 0:
             weights[age] = ceiling / units
     recent_units = fsum(units * weights.get(age, 1) for age, units in units_by_age.items() if age < horizon)
@@ -44,25 +33,27 @@ def _discount_peaks(daily: DataFrame, horizon: int) -> tuple[DataFrame, float]:
     return daily.withColumn("day_weight", day_weight), recent_units
 
 
-def forecast_product_demand(shop: Shop, cut_off: date, horizon: int = 45) -> DataFrame:
+def forecast_product_demand(shop: Shop, cut_off: date, horizon: int = 45, peak_day_factor: float = 2) -> DataFrame:
     """Each product's likely units in the `horizon` days after the cut-off, and the reorder that would cover them.
 
     A product's long history gives its share of the shop's units, and the latest `horizon` days give
     the shop's volume, so a past peak season does not inflate the forecast as it does a flat 90-day
     rate. `median_forecast` then corrects for slow and discontinued products. In training, the volume
     is the one that did follow, which keeps the seasons of earlier cut-offs out of that correction.
+    A day counts for at most `peak_day_factor` times the median day of the four weeks around it.
     """
     daily = materialize(daily_events(facts.sold_lines(shop), "product_id", F.col("quantity"), cut_off, horizon))
-    daily, recent_units = _discount_peaks(daily, horizon)
+    daily, recent_units = _discount_peaks(daily, horizon, peak_day_factor)
     history = materialize(snapshots(daily, "product_id", horizon, recent_days=90))
     pace = F.col("daily_rate") * F.greatest(ratio("past_amount", "past_events"), F.lit(0.0))
     volume = F.when(at_cut_off(), recent_units).otherwise(F.sum("future_amount"))
     scale = ratio(volume, F.sum(pace.cast("decimal(38,12)")))
     scales = dict(history.where(pace > 0).groupBy("days_back").agg(scale).collect())
-    scale_by_step = [max(scales.get(step * horizon) or 0.0, 0.0) for step in range(TRAINING_CUT_OFFS + 1)]
+    cut_offs = range(0, max(scales, default=0) + 1, horizon)
+    scale_by_step = np.maximum([scales.get(days_back) or 0.0 for days_back in cut_offs], 0.0)
     expected = pace * F.get(F.lit(scale_by_step), (F.col("days_back") / horizon).cast("int"))
 
-    forecast = median_forecast(history.where(~at_cut_off()), expected, activity_band(horizon))
+    forecast = median_forecast(history.where(~at_cut_off()), expected, horizon)
     current = history.where(at_cut_off()).withColumn("forecast", forecast)
     return (
         facts.catalog(shop)
@@ -77,9 +68,9 @@ def forecast_product_demand(shop: Shop, cut_off: date, horizon: int = 45) -> Dat
     )
 
 
-def _weekday_factors(daily: DataFrame, cut_off: date) -> list[float]:
+def _weekday_factors(daily: DataFrame, cut_off: date, weeks: int) -> list[float]:
     """For Monday to Sunday, the median ratio of the shop's revenue on that day to the mean of its week."""
-    period = Period.ending(cut_off, RHYTHM_WEEKS * 7)
+    period = Period.ending(cut_off, weeks * 7)
     week = Window.partitionBy(F.floor(F.datediff(F.lit(cut_off), "sales_date") / 7))
     whole_shop = daily.groupBy("sales_date").agg(F.sum("revenue").alias("revenue"))
     factors = dict(
@@ -93,17 +84,19 @@ def _weekday_factors(daily: DataFrame, cut_off: date) -> list[float]:
     return [max(factors.get(weekday, 1.0), 0.0) for weekday in range(7)]
 
 
-def forecast_category_revenue(shop: Shop, cut_off: date, horizon: int = 28) -> DataFrame:
+def forecast_category_revenue(
+    shop: Shop, cut_off: date, horizon: int = 28, level_weeks: int = 8, rhythm_weeks: int = 52
+) -> DataFrame:
     """Each category's revenue on the `horizon` days after the cut-off, beside the actual and the seven-day average.
 
-    The forecast is the category's level times the shop's weekly rhythm. Both are medians, so a sale
-    day, an outage or a bulk order in the history does not carry over.
+    The forecast is the category's level over the last `level_weeks` times the shop's weekly rhythm over
+    the last `rhythm_weeks`. Both are medians, so a sale day, an outage or a bulk order does not carry over.
     """
     day, revenue = F.col("sales_date"), F.col("revenue")
-    future, recent = Period.following(cut_off, horizon), Period.ending(cut_off, LEVEL_WEEKS * 7)
+    future, recent = Period.following(cut_off, horizon), Period.ending(cut_off, level_weeks * 7)
     lines = facts.sold_products(shop).where(through_day("order_date", future.last))
     daily = materialize(daily_category_revenue(lines).withColumnRenamed("category_revenue", "revenue"))
-    rhythm = F.get(F.lit(_weekday_factors(daily, cut_off)), F.weekday(day))
+    rhythm = F.get(F.lit(_weekday_factors(daily, cut_off, rhythm_weeks)), F.weekday(day))
 
     days_of_category = Window.partitionBy("category")
     established = daily.withColumn("first_day", F.min(day).over(days_of_category)).where(F.col("first_day") <= cut_off)

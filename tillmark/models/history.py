@@ -1,25 +1,20 @@
 """Training data from a purchase history, and the median forecast that customer value and product demand share."""
 
-from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.bands import first_match
 from tillmark.functions.dates import days_apart, through_day
-from tillmark.functions.money import or_zero
+from tillmark.functions.money import floor_div, or_zero
 
-# How many earlier cut-offs, one horizon apart, supply training rows.
-TRAINING_CUT_OFFS = 4
 # A purchase this many days old weighs 1/e of one made today.
 MEMORY_DAYS = 180
 # A newcomer's rate is spread over this many extra days, so that a first purchase is not read as a daily habit.
 SETTLING_DAYS = 30
 
 _WEIGHT_UNIT = 10_000
-_MAX_FACTOR_PCT = 400
 _PRIOR_ROWS = 5
 
 
@@ -40,9 +35,10 @@ def daily_events(events: DataFrame, key: str, amount: Column, cut_off: date, hor
     )
 
 
-def snapshots(daily: DataFrame, key: str, horizon: int, recent_days: int) -> DataFrame:
+def snapshots(daily: DataFrame, key: str, horizon: int, recent_days: int, cut_offs: int | None = None) -> DataFrame:
     """Describe each key's `daily_events` as they stood at the cut-off and at earlier ones, with what came next.
 
+    The earlier cut-offs lie one horizon apart: all that the history allows, or the latest `cut_offs`.
     `days_back` is 0 for the cut-off itself. All other rows, their outcomes included, use only events
     up to the cut-off and are therefore fit for training. A key's days are brought together first, so
     their copies for the earlier cut-offs are never shuffled.
@@ -54,11 +50,11 @@ def snapshots(daily: DataFrame, key: str, horizon: int, recent_days: int) -> Dat
         return or_zero(F.sum(F.when(condition, value)))
 
     exposure = MEMORY_DAYS * (1 - F.exp(-(F.col("tenure_days") + SETTLING_DAYS) / MEMORY_DAYS))
+    furthest_back = F.least(floor_div(age + horizon, horizon), F.lit(cut_offs)) * horizon
     return (
         daily.repartition(key)
-        .withColumn("days_back", F.explode(F.lit([step * horizon for step in range(TRAINING_CUT_OFFS + 1)])))
+        .withColumn("days_back", F.explode(F.sequence(F.lit(0), furthest_back, F.lit(horizon))))
         .withColumn("age", age - F.col("days_back"))
-        .where(age >= -horizon)
         .groupBy(key, "days_back")
         .agg(
             F.min(F.when(past, age)).alias("recency_days"),
@@ -89,23 +85,20 @@ def activity_band(horizon: int) -> Column:
     return F.floor(F.log2(expected) * 2) * 2 + silent.cast("int")
 
 
-def median_forecast(training: DataFrame, expected: Column, band: Column) -> Column:
-    """Learn per band the factor that turns an expected amount into the median outcome, and apply it.
+def median_forecast(training: DataFrame, expected: Column, horizon: int) -> Column:
+    """Learn per `activity_band` the factor that turns an expected amount into the median outcome, and apply it.
 
     The median has the least absolute error. It is 0 for most rare buyers and slow sellers and nears
-    the mean for busy ones. Factors are counted in whole percent, so the histogram that is collected
-    has a fixed size, and a few prior rows at 100% steady a band with little data.
+    the mean for busy ones. Older cut-offs weigh less, and a few prior rows at factor 1 steady a band
+    with little data. Factors of any size count, rounded to three digits so that their histogram stays small.
     """
-    outcome_pct = F.round(F.col("future_amount") / expected * 100)
-    factor_pct = F.least(F.greatest(outcome_pct, F.lit(0)), F.lit(_MAX_FACTOR_PCT)).cast("int")
-    histograms = defaultdict(lambda: Counter({100: _PRIOR_ROWS}))
-    for band_no, pct, rows in training.where(expected > 0).groupBy(band, factor_pct).count().collect():
-        histograms[band_no][pct] += rows
-    factors = [(band == band_no, _median(counts) / 100) for band_no, counts in histograms.items()]
-    return expected * first_match(factors, 1.0)
-
-
-def _median(counts: Counter) -> int:
-    values = sorted(counts)
-    half = counts.total() / 2
-    return next(value for value, reached in zip(values, accumulate(map(counts.get, values))) if reached >= half)
+    band, factor = activity_band(horizon), F.greatest(F.col("future_amount") / expected, F.lit(0.0))
+    step = F.pow(10, F.floor(F.log10(F.greatest(factor, F.lit(1.0)))) - 2)
+    histogram = (
+        training.where(expected > 0)
+        .groupBy(band.alias("band"), (F.round(factor / step) * step).alias("factor"))
+        .agg(F.sum(recency_weight(F.col("days_back") - horizon)).alias("weight"))
+    )
+    prior = histogram.withColumns({"factor": F.lit(1.0), "weight": F.lit(_PRIOR_ROWS * _WEIGHT_UNIT)}).distinct()
+    medians = histogram.union(prior).groupBy("band").agg(F.percentile("factor", 0.5, F.col("weight"))).collect()
+    return expected * first_match(((band == band_no, median) for band_no, median in medians), 1.0)
