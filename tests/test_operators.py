@@ -9,8 +9,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.helpers import values
-from tillmark.operators import components, cooccurrence, sequences
+from tillmark.operators import components, cooccurrence, joins, sequences
 from tillmark.operators.joins import salted_join
+from tillmark.operators.sampling import sample_rows
 from tillmark.operators.sequences import over_sequence
 from tillmark.workspace import materialize
 
@@ -47,8 +48,10 @@ def test_sliced_windows_equal_plain_windows(skewed, monkeypatch, partition_by, f
 @pytest.mark.parametrize("partition_by", [[], ["part"]])
 def test_sliced_ranks_survive_heavy_ties(skewed, partition_by):
     group = Window.partitionBy(*partition_by)
-    sliced = over_sequence(skewed, partition_by, [-F.col("value")], rank=sequences.rank(), size=sequences.group_size())
-    plain = skewed.select("*", F.rank().over(group.orderBy(-F.col("value"))), F.count("*").over(group))
+    measures = {"rank": sequences.rank(), "size": sequences.group_size(), "ties": sequences.tie_size()}
+    sliced = over_sequence(skewed, partition_by, [-F.col("value")], **measures)
+    ties = F.count("*").over(Window.partitionBy(*partition_by, "value"))
+    plain = skewed.select("*", F.rank().over(group.orderBy(-F.col("value"))), F.count("*").over(group), ties)
     assert sorted(values(sliced)) == sorted(values(plain))
 
 
@@ -78,6 +81,37 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_hot_and_null_keys(spark, s
     assert max(Counter(task for *_, task in joined).values()) < len(joined) / 5
 
 
+def test_a_sample_is_even_over_tasks_and_within_them(spark):
+    sample = values(sample_rows(spark.range(0, 400_000, numPartitions=40), 2_000), "id")
+    assert len(set(sample)) == 2_000
+    for quarter in (lambda id: id // 100_000, lambda id: id % 10_000 // 2_500):
+        assert list(Counter(map(quarter, sample)).values()) == pytest.approx([500] * 4, rel=0.15)
+
+
+def test_a_lookup_keeps_the_tasks_of_a_wider_shuffle(spark, settings):
+    settings(
+        {
+            "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "24",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+        }
+    )
+    facts = spark.range(5_000).select((F.col("id") % 1_000).alias("key"))
+    per_key = facts.groupBy("key").count().withColumn("task", F.spark_partition_id())
+    assert len(set(values(joins.lookup(facts, per_key, "key"), "task"))) == 24
+    assert joins.forget_layout(per_key).rdd.getNumPartitions() == 24
+
+
+@pytest.mark.parametrize("most_bins", [256, 16_384])
+def test_near_keys_cover_the_batch_and_leave_out_the_widest_gaps(spark, monkeypatch, most_bins):
+    monkeypatch.setattr(joins, "MAX_KEY_BINS", most_bins)
+    keys = [None, -(2**63), *Random(6).sample(range(200_000), 400), 5_000_000, 2**63 - 1]
+    batch, between = (spark.createDataFrame(list(zip(own)), "key long") for own in (keys, [-5, 3_000_000, 2**40]))
+    assert Counter(values(joins.near_keys(batch.union(between), batch, "key"), "key")) == Counter(keys)
+    assert values(joins.near_keys(batch, batch.limit(0), "key")) == []
+
+
 def _components_by_search(ids, edges):
     neighbours = {id: set() for id in ids}
     for a, b in edges:
@@ -133,6 +167,19 @@ def test_giant_baskets_are_counted_without_pairing_their_items(spark):
     assert sorted(values(found)) == [([1, 2], 5), ([1, 2, 3], 5), ([1, 3], 5), ([2, 3], 5)]
 
 
+def test_six_overlapping_giant_baskets_stay_exact_and_spread_over_the_tasks(spark, settings, monkeypatch):
+    settings({"spark.sql.shuffle.partitions": "12", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(cooccurrence, "BLOCK_SIZE", 8)
+    baskets = [set(Random(seed).sample(range(400), 320)) for seed in range(6)]
+    rows = _basket_rows(spark, baskets)
+    pairs = cooccurrence.frequent_pairs(rows, 5)
+    assert {(a, b): count for a, b, count in values(pairs)} == _subset_counts(baskets, [2], 5)
+
+    pairings = cooccurrence._block_pairings(rows.withColumn("size", F.lit(320)))
+    per_task = Counter(values(pairings.select("basket", F.spark_partition_id())))
+    assert per_task.total() <= 6 * 40 * 41 / 2 and max(per_task.values()) < 40 * 41 / 2 / 3
+
+
 def test_frequent_sets_equal_brute_force(spark):
     dice = Random(5)
     baskets = [set(dice.sample(range(14), dice.randint(1, 8))) for _ in range(150)] + [{1, 3, 5, 7, 9, 20}] * 8

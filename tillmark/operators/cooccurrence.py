@@ -59,17 +59,35 @@ def _meetings_in_small(baskets: DataFrame) -> DataFrame:
     )
 
 
+def _block_pairings(members: DataFrame) -> DataFrame:
+    """Cut each basket into blocks and pair every block with itself and those after it.
+
+    Both the listing of the pairings and their join go by (basket, block), so they spread over all
+    tasks. The explicit task count keeps Spark from merging inputs that are small but costly.
+    """
+    tasks, block_count = shuffle_partitions(members.sparkSession), ceil_div(F.col("size"), BLOCK_SIZE)
+    blocks = (
+        members.withColumns({"block": F.pmod(F.xxhash64("item"), block_count), "last_block": block_count - 1})
+        .repartition(tasks, "basket", "block")
+        .groupBy("basket", "block", "last_block")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+    )
+    return (
+        blocks.toDF("basket", "block_a", "last_block", "items_a")
+        .select("basket", "block_a", "items_a", F.explode(F.sequence("block_a", "last_block")).alias("block"))
+        .repartition(tasks, "basket", "block")
+        .join(blocks, ["basket", "block"])
+    )
+
+
 def _meetings_in_large(members: DataFrame) -> DataFrame:
-    """Cut what the prefix filter has left of each basket into blocks, and spread their pairings over all tasks."""
-    block = F.pmod(F.xxhash64("item"), ceil_div(F.col("size"), BLOCK_SIZE))
-    blocks = members.groupBy("basket", block.alias("block")).agg(F.collect_list("item").alias("items"))
+    """Each pair, once, of what the prefix filter has left of the large baskets."""
+    partners = F.when(F.col("block_a") == F.col("block"), _after("items", "position")).otherwise(F.col("items"))
     return (
-        blocks.toDF("basket", "block_a", "items_a")
-        .join(blocks.toDF("basket", "block_b", "items_b"), "basket")
-        .repartition(shuffle_partitions(members.sparkSession), "basket", "block_a", "block_b")
-        .select(F.explode("items_a").alias("item_a"), "items_b")
-        .select("item_a", F.explode("items_b").alias("item_b"))
-        .where(F.col("item_a") < F.col("item_b"))
+        _block_pairings(members)
+        .select("block_a", "block", "items", F.posexplode("items_a").alias("position", "item"))
+        .select("item", F.explode(partners).alias("partner"))
+        .select(F.least("item", "partner").alias("item_a"), F.greatest("item", "partner").alias("item_b"))
     )
 
 

@@ -8,8 +8,9 @@ both sides come straight from a shuffle, which is what `lookup` restores.
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.bands import first_match
@@ -19,16 +20,23 @@ from tillmark.session import shuffle_partitions
 SAMPLES_PER_TASK = 16
 # More partitions than any shuffle has, whatever the session's settings.
 _ANY_PARTITION_COUNT = 1 << 24
+# The keys of a batch are summarised in at most so many bins, which are merged into at most so many ranges.
+MAX_KEY_BINS, MAX_KEY_RANGES = 16_384, 64
+
+
+def forget_layout(rows: DataFrame) -> DataFrame:
+    """The same rows in the same tasks, by a `coalesce` that merges nothing but hides how they are partitioned."""
+    return rows.coalesce(_ANY_PARTITION_COUNT)
 
 
 def lookup(facts: DataFrame, per_key: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join many rows per key to a table that was itself just aggregated or joined on that key.
 
     Such a table is already partitioned by the key. Spark would reuse that layout and send all facts
-    of a hot key to one task. A `coalesce` that merges nothing makes it forget the layout, so both
-    sides are shuffled for the join and adaptive execution can split them.
+    of a hot key to one task. Without it, both sides are shuffled for the join and adaptive execution
+    can split them.
     """
-    return facts.join(per_key.coalesce(_ANY_PARTITION_COUNT), on, how)
+    return facts.join(forget_layout(per_key), on, how)
 
 
 def salted_join(facts: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -58,12 +66,41 @@ def within_key_range(rows: DataFrame, probe: DataFrame, key: str) -> DataFrame:
     """The rows whose key lies between the lowest and highest key of `probe`.
 
     Put before a join with `probe`, it changes no result, but lets the scan skip the files of a long
-    history that cannot match a batch of recent ids.
+    history that cannot match a run of neighbouring ids. For scattered ids, use `near_keys`.
     """
     lowest, highest = probe.agg(F.min(key), F.max(key)).first()
     return rows.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
 
 
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """A balanced tree of ORs, because a long chain is slow to plan."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    half = len(conditions) // 2
+    return _any_of(conditions[:half]) | _any_of(conditions[half:])
+
+
+def near_keys(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows whose integer key lies in one of a few ranges that cover all keys of `batch`, null included.
+
+    Put before a join with `batch`, it changes no result. The ranges leave out the widest gaps, so a
+    scan of rows stored in key order skips the files and pages between an old key and the recent ones.
+    """
+    for bin_bits in range(8, 64, 8):
+        binned = batch.groupBy(F.shiftright(F.col(key).cast("long"), bin_bits))
+        bins = binned.agg(F.min(key), F.max(key)).take(MAX_KEY_BINS + 1)
+        if len(bins) <= MAX_KEY_BINS:
+            break
+    spans = sorted((lowest, highest) for _, lowest, highest in bins if lowest is not None)
+    gaps = {at: spans[at][0] - spans[at - 1][1] for at in range(1, len(spans))}
+    widest = sorted(gaps, key=gaps.get, reverse=True)[: MAX_KEY_RANGES - 1]
+    cuts = sorted({0, len(spans), *(at for at in widest if gaps[at] > 1 << bin_bits)})
+    wanted = [F.col(key).between(spans[start][0], spans[end - 1][1]) for start, end in pairwise(cuts)]
+    if len(spans) < len(bins):
+        wanted.append(F.col(key).isNull())
+    return rows.where(_any_of(wanted))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames with the same column names."""
     return reduce(lambda left, right: left.unionByName(right), frames)
