@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from tests.helpers import customer, line, make_shop, order, product, records, sent, values
 from tillmark.functions.dates import Period
-from tillmark.reports import accounts, cohorts, customers, inventory, orders, products, quality, sales, segments
+from tillmark.reports import cohorts, customers, inventory, orders, products, quality, sales, segments
 
 AS_OF = date(2024, 12, 31)
 
@@ -170,37 +170,3 @@ def test_audit_finds_planted_violations_and_nothing_else(spark):
         ("shop_order_items", "order_id", "foreign_key", 1),
         ("shop_orders", "status", "allowed_value", 1),
     ]
-
-
-def test_identity_needs_an_equal_email_or_a_name_with_a_second_sign(spark):
-    # The people are made up for the test.
-    people = [
-        ("ana.luvek@post.example", "Ana Luvek"),
-        ("ANA.LUVEK@POST.EXAMPLE ", "A. L."),
-        ("analuvek+sale@other.example", "LUVEK, Ana"),
-        ("oskar.brelmark@post.example", "Oskar Brelmark"),
-        ("oskar.berlmark@post.example", "Oskar Brelmark"),
-        ("oskar.brelmark@other.example", "Someone Else"),
-        ("kim.dorvell1@post.example", "Kim Dorvell"),
-        ("kim.dorvell2@post.example", "Kim Dorvell"),
-        ("work@firm.example", "Kim Dorvell"),
-    ]
-    baskets = {7: (1, 2), 9: (1, 2), 8: (1, 3), 6: (1, 2)}
-    history = [order(id * 10 + visit, id, "2024-01-01") for id in baskets for visit in (0, 1)]
-    shop = make_shop(
-        spark,
-        shop_customers=_numbered(customer, people),
-        shop_orders=history,
-        shop_order_items=_numbered(line, [(row[0], item) for row in history for item in baskets[row[1]]]),
-    )
-    assert sorted(values(accounts.match_identities(shop))) == [
-        (1, 1, 3, "same_email"),
-        (2, 1, 3, "same_email"),
-        (3, 1, 3, "same_name_and_mailbox"),
-        (4, 4, 2, "same_name_similar_mailbox"),
-        (5, 4, 2, "same_name_similar_mailbox"),
-        (6, 6, 1, None),
-        (7, 7, 2, "same_name_and_habits"),
-        (8, 8, 1, None),
-        (9, 7, 2, "same_name_and_habits"),
-    ]

@@ -29,6 +29,16 @@ def mailbox(email: Column | str) -> Column:
     return _or_null(F.regexp_replace(local_part, r"\+.*|[._-]", ""))
 
 
+def mail_host(email: Column | str) -> Column:
+    """The part after the last `@`, in lower case; null if there is none."""
+    return _or_null(F.regexp_extract(F.lower(F.trim(email)), "@([^@]*)$", 1))
+
+
+def beyond_name(mailbox: Column, name: Column) -> Column:
+    """The characters of a mailbox that the name lacks: none or few if it spells the name, even with a typo."""
+    return F.call_function("translate", mailbox, name, F.lit(""))
+
+
 def normal_name(name: Column | str) -> Column:
     """The words of a name in lower case and alphabetical order, without accents or punctuation; null without words."""
     plain = F.translate(F.lower(name), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))

@@ -7,7 +7,7 @@ the links are followed to any depth, so a key that a million accounts share cost
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.functions.text import mailbox, normal_email, normal_name, with_one_letter_dropped
+from tillmark.functions.text import beyond_name, mail_host, mailbox, normal_email, normal_name, with_one_letter_dropped
 from tillmark.operators.components import connected_groups, links_by_key
 from tillmark.operators.joins import lookup, union_all
 from tillmark.operators.top import top_per_group
@@ -18,13 +18,10 @@ from tillmark.workspace import materialize
 # The kinds of evidence that two accounts are one person's, strongest first.
 SAME_EMAIL = "same_email"
 SAME_MAILBOX = "same_name_and_mailbox"
+SIMILAR_NAME = "similar_name_same_mailbox"
 SIMILAR_MAILBOX = "same_name_similar_mailbox"
 SAME_HABITS = "same_name_and_habits"
-EVIDENCE_BY_STRENGTH = [SAME_EMAIL, SAME_MAILBOX, SIMILAR_MAILBOX, SAME_HABITS]
-
-# In a shorter mailbox, one differing letter more likely means another person than a slip.
-MIN_LENGTH_FOR_TYPO = 8
-HABIT_PRODUCTS = 2
+EVIDENCE_BY_STRENGTH = [SAME_EMAIL, SAME_MAILBOX, SIMILAR_NAME, SIMILAR_MAILBOX, SAME_HABITS]
 
 
 def linked_accounts(shop: Shop) -> DataFrame:
@@ -59,23 +56,51 @@ def with_merged_accounts(shop: Shop, groups: DataFrame) -> Shop:
     )
 
 
-def _habits(shop: Shop, people: DataFrame) -> DataFrame:
-    """The products that set each of these people apart: bought in several orders, and seldom by anyone else."""
-    repeated = (
-        facts.completed_orders(shop)
-        .join(people.select(F.col("id").alias("customer_id")), "customer_id", "left_semi")
-        .join(shop.order_items.where(F.col("quantity") > 0), "order_id")
-        .groupBy("customer_id", "product_id")
-        .agg(F.count("*").alias("own_lines"), (F.min("order_id") < F.max("order_id")).alias("bought_again"))
+def _sharing(people: DataFrame, column: str) -> DataFrame:
+    """The people who have a column's value in common with `others` more accounts, at least one."""
+    shared = people.groupBy(column).agg((F.count("*") - 1).alias("others")).where(F.col("others") > 0)
+    return materialize(lookup(people, shared, column))
+
+
+def _with_scopes(people: DataFrame, own_chars: int, rare_accounts: int) -> DataFrame:
+    """Add the `scopes` within which strangers are unlikely to have an account's mailbox, whatever the host.
+
+    Namesakes readily choose a mailbox that just spells their name. Such a mailbox says something only
+    if the name has a rare word, and only within a country.
+    """
+    words = people.select("id", F.explode(F.array_distinct(F.split("name", " "))).alias("word"))
+    rare_words = words.groupBy("word").count().where(F.col("count") <= rare_accounts)
+    rare = lookup(words, rare_words, "word", "left_semi").select("id", F.lit(True).alias("is_rare")).distinct()
+    scopes = F.array(
+        F.when(F.length(beyond_name(F.col("mailbox"), F.col("name"))) >= own_chars, "anywhere"),
+        F.when(F.col("is_rare"), F.concat_ws(" ", F.lit("in"), "country")),
+    )
+    return people.join(rare, "id", "left").withColumn("scopes", F.array_compact(scopes))
+
+
+def _habits(shop: Shop, namesakes: DataFrame, products: int, max_chance: float) -> DataFrame:
+    """The products that set each of these people apart: the rarest of those they bought in several orders.
+
+    A product counts only if, at the share of all buyers who rebuy it, the chance that any namesake
+    does so too is at most `max_chance`. So best-sellers never count, and a common name needs rarer habits.
+    """
+    orders = facts.completed_orders(shop).where(facts.is_set("customer_id"))
+    buyers = orders.select("customer_id").distinct().count()
+    repeated = materialize(
+        orders.join(shop.order_items.where(F.col("quantity") > 0), "order_id")
+        .groupBy(F.col("customer_id").alias("id"), "product_id")
+        .agg((F.min("order_id") < F.max("order_id")).alias("bought_again"))
         .where("bought_again")
     )
-    popularity = shop.order_items.groupBy("product_id").agg(F.count("*").alias("all_lines"))
-    most_telling = [(F.col("own_lines") / F.col("all_lines")).desc(), "product_id"]
+    popularity = repeated.groupBy("product_id").agg(F.count("*").alias("rebuyers"))
+    telling = lookup(repeated.join(namesakes.select("id", "others"), "id"), popularity, "product_id").where(
+        F.col("others") * F.col("rebuyers") <= max_chance * buyers
+    )
     return (
-        top_per_group(lookup(repeated, popularity, "product_id"), ["customer_id"], most_telling, HABIT_PRODUCTS)
-        .groupBy(F.col("customer_id").alias("id"))
+        top_per_group(telling.where(F.col("rebuyers") > 1), ["id"], ["rebuyers", "product_id"], products)
+        .groupBy("id")
         .agg(F.sort_array(F.collect_list("product_id")).alias("habits"))
-        .where(F.size("habits") == HABIT_PRODUCTS)
+        .where(F.size("habits") == products)
     )
 
 
@@ -85,32 +110,54 @@ def _keys(people: DataFrame, evidence: str, *parts: str) -> DataFrame:
     return people.where(facts.is_set(*parts)).select("id", key.alias("key"), strength)
 
 
-def match_identities(shop: Shop) -> DataFrame:
+def match_identities(
+    shop: Shop,
+    *,
+    own_chars: int = 4,
+    rare_accounts: int = 2,
+    typo_length: int = 8,
+    habit_products: int = 2,
+    habit_chance: float = 0.05,
+) -> DataFrame:
     """Every account with the `person_id` it probably belongs to, that person's `account_count`, and the `evidence`.
 
-    An equal email is enough. An equal name, whatever its case, accents and word order, needs a second
-    sign: the same mailbox at any provider, a mailbox one typo away, or the same habitual products.
-    `person_id` is the person's lowest account id, and `evidence` the strongest kind that links this
-    account to another; it is null for an account that stands alone.
+    An equal email is enough. An equal name, whatever its case, accents and word order, needs a second sign:
+
+    - The same mailbox at the same host.
+    - The same mailbox, or one a typo away, at any host, if it is personal: it has `own_chars` characters
+      that the name lacks, or the accounts share a country and a word of the name is on at most `rare_accounts`.
+    - The same `habit_products` rebought products, each so rare that the chance of a namesake rebuying
+      it is at most `habit_chance`.
+
+    With the same mailbox, the names may be a typo apart instead. In a name or mailbox shorter than
+    `typo_length`, a differing letter is taken for another person. `person_id` is the person's lowest account
+    id, and `evidence` the strongest kind that links this account to another, or null if it stands alone.
     """
-    people = materialize(
-        shop.customers.select(
-            "id",
-            normal_email("email").alias("email"),
-            normal_name("name").alias("name"),
-            mailbox("email").alias("mailbox"),
-        )
-    )
-    shared_names = people.groupBy("name").count().where(F.col("count") > 1)
-    namesakes = materialize(lookup(people, shared_names, "name", "left_semi"))
-    typos = namesakes.where(F.length("mailbox") >= MIN_LENGTH_FOR_TYPO).withColumn(
-        "variant", F.explode(with_one_letter_dropped(F.col("mailbox")))
+    normalised = shop.customers.select(
+        "id",
+        normal_email("email").alias("email"),
+        normal_name("name").alias("name"),
+        mailbox("email").alias("mailbox"),
+        mail_host("email").alias("host"),
+        F.lower(F.trim("country")).alias("country"),
     )
+    people = materialize(_with_scopes(materialize(normalised), own_chars, rare_accounts))
+    namesakes = _sharing(people, "name")
+    at_host = F.array_append("scopes", F.concat(F.lit("at "), "host"))
+    same_mailbox = _sharing(people, "mailbox").withColumn("scope", F.explode(at_host))
+    same_name = namesakes.withColumn("scope", F.explode("scopes"))
+    habits = _habits(shop, namesakes, habit_products, habit_chance)
+
+    def with_typos(rows: DataFrame, column: str) -> DataFrame:
+        variants = F.explode(with_one_letter_dropped(F.col(column)))
+        return rows.where(F.length(column) >= typo_length).withColumn("variant", variants)
+
     keys = [
         _keys(people, SAME_EMAIL, "email"),
-        _keys(namesakes, SAME_MAILBOX, "name", "mailbox"),
-        _keys(typos, SIMILAR_MAILBOX, "name", "variant"),
-        _keys(namesakes.join(_habits(shop, namesakes), "id"), SAME_HABITS, "name", "habits"),
+        _keys(same_mailbox, SAME_MAILBOX, "name", "mailbox", "scope"),
+        _keys(with_typos(same_mailbox, "name"), SIMILAR_NAME, "variant", "mailbox", "scope"),
+        _keys(with_typos(same_name, "mailbox"), SIMILAR_MAILBOX, "name", "variant", "scope"),
+        _keys(namesakes.join(habits, "id"), SAME_HABITS, "name", "habits"),
     ]
     links = materialize(links_by_key(materialize(union_all(keys))).select("id", "anchor", "strength"))
     evidence = links.groupBy("id").agg(F.get(F.lit(EVIDENCE_BY_STRENGTH), F.min("strength")).alias("evidence"))
