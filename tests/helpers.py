@@ -6,6 +6,7 @@ from decimal import Decimal
 from math import isclose
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -83,6 +84,29 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [value for (value,) in tuples] if len(columns) == 1 else tuples
 
 
+def _task_totals(spark: SparkSession, work, metric: str) -> int:
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(getattr(store.lastStageAttempt(stage), metric)() for stage in stages if tracker.getStageInfo(stage))
+
+
+def rows_scanned(spark: SparkSession, work) -> int:
+    """The rows that the tasks of a function read from files."""
+    return _task_totals(spark, work, "inputRecords")
+
+
+def rows_shuffled(spark: SparkSession, work) -> int:
+    """The rows that the tasks of a function write to shuffles."""
+    return _task_totals(spark, work, "shuffleWriteRecords")
+
+
 def run_sql(folder, sql: str) -> list[dict]:
     """The result of DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as database:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.awkward_shop import TEXTS
 from tests.helpers import at, frame, stopped_before_publishing, values
+from tillmark.sinks import tables
 from tillmark.sinks.exports import complete_snapshots, write_snapshot
 from tillmark.sinks.tables import Batch, KeyedTable, MonthlyTable, StoredTable
 
@@ -74,15 +75,35 @@ def test_a_delivery_is_recognised_by_its_content(spark):
 
 
 def test_upserts_set_add_and_remove_keys_across_a_rewrite(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "MAX_UPSERTS_BEFORE_REWRITE", 2)
+    monkeypatch.setattr(tables, "FOLDERS_BEFORE_COMPACTION", 2)
     table, expected = KeyedTable(spark, str(tmp_path), ["key"]), {}
     for rows in [{1: 1, 2: 1, None: 1}, {1: 2, 3: 2}, {2: None, None: 3}, {3: None, 9: None}, {2: 5}]:
         table.upsert(spark.createDataFrame(list(rows.items()), "key int, value int"), remove=F.col("value").isNull())
+        table.compact()
         expected = {key: value for key, value in (expected | rows).items() if value}
         assert dict(values(table.read())) == expected
     assert dict(values(table.rows_for(spark.createDataFrame([(None,), (3,)], "key int")))) == {None: 3}
 
 
+def test_compaction_spares_a_large_base_and_keeps_removals_and_concurrent_writes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FOLDERS_BEFORE_COMPACTION", 3)
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.replace(spark.range(50_000))
+    base = set(table.read().inputFiles())
+    for id in range(4):
+        table.upsert(spark.range(id, id + 1, numPartitions=1), remove=F.lit(True))
+
+    def sort_while_a_batch_arrives(rows):
+        table.upsert(spark.range(1, numPartitions=1))
+        return rows
+
+    monkeypatch.setattr(table, "_sorted", sort_while_a_batch_arrives)
+    table.compact()
+    files = set(table.read().inputFiles())
+    assert base < files and len({file.rpartition("/")[0] for file in files}) == 4
+    assert values(table.read().orderBy("id").limit(2), "id") == [0, 4] and values(table.last_written(), "id") == [0]
+
+
 def test_a_large_month_is_written_by_several_tasks(spark, tmp_path, settings):
     settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"})
     table = MonthlyTable(spark, str(tmp_path), "first_day")

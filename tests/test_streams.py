@@ -12,16 +12,19 @@ from tests.helpers import (
     line,
     order,
     records,
+    rows_scanned,
     run_sql,
     sent,
     stopped_before_publishing,
     values,
 )
 from tillmark import Shop
+from tillmark.functions.dates import midnight
 from tillmark.functions.money import money_total
 from tillmark.plans import sql_definition, streams, upkeep
 from tillmark.plans.dates import EXTRACT_DATE, REPORT_YEAR
-from tillmark.sinks.tables import KeyedTable
+from tillmark.sinks import tables
+from tillmark.sinks.tables import Batch
 from tillmark.streaming.base import read_feed
 from tillmark.streaming.changes import OrderStatusTotalsStream
 from tillmark.streaming.order_lines import DailyTopCategoryStream, OrderCompletenessStream
@@ -64,8 +67,7 @@ def _run_with_crashes(spark, new_job, data_dir, landing, last_table):
 @pytest.mark.parametrize("definition", JOBS)
 def test_stream_survives_crashes_and_any_arrival_order(spark, tmp_path, awkward_dir, monkeypatch, definition):
     job_type, arguments, last_table = JOBS[definition]
-    monkeypatch.setattr(job_type, "BATCHES_BETWEEN_REWRITES", 2, raising=False)
-    monkeypatch.setattr(KeyedTable, "MAX_UPSERTS_BEFORE_REWRITE", 1)
+    monkeypatch.setattr(tables, "FOLDERS_BEFORE_COMPACTION", 2)
     shop = Shop.from_folder(spark, awkward_dir)
     result = _run_with_crashes(
         spark, lambda: job_type(spark, str(tmp_path / "job"), *arguments(shop)), awkward_dir, tmp_path, last_table
@@ -95,6 +97,43 @@ def test_a_running_stream_follows_feeds_that_arrive_one_at_a_time(spark, tmp_pat
         query.stop()
 
 
+@pytest.mark.parametrize(("provider", "state_files"), [(None, "*.changelog"), ("HDFSBacked", "*.delta")])
+def test_the_state_holds_only_ids_and_is_on_disk_by_default(spark, tmp_path, settings, provider, state_files):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    if provider:
+        settings({setting: f"org.apache.spark.sql.execution.streaming.state.{provider}StateStoreProvider"})
+    frame(spark, "order_feed", [sent(order(7, 1, "2025-05-01"))] * 3).write.parquet(str(tmp_path / "feed"))
+    DailySalesStream(spark, str(tmp_path)).catch_up(read_feed(spark, str(tmp_path / "feed"), "order_feed"))
+    state = spark.read.format("statestore").load(str(tmp_path / "progress"))
+    assert values(state, "key") == [{"id": 7}] and "status" not in state.schema.simpleString()
+    assert list(tmp_path.rglob(state_files)) and bool(spark.conf.get(setting, None)) == bool(provider)
+
+
+@pytest.mark.parametrize("definition", ["customer_summary_with_feed", "corrected_status_totals", "order_completeness"])
+def test_a_batch_reads_no_more_when_the_history_is_ten_times_as_long(spark, tmp_path, definition):
+    job_type, arguments, _ = JOBS[definition]
+
+    def rows_read(history: int) -> int:
+        id, moment = F.col("id"), midnight(EXTRACT_DATE)
+        orders = spark.range(0, history, numPartitions=2).withColumns(
+            {"customer_id": id, "order_date": moment, "status": F.lit("pending"), "total_amount": id, "sent_at": moment}
+        )
+        orders.write.option("parquet.page.row.count.limit", 2_000).parquet(str(tmp_path / f"orders-{history}"))
+        shop = Shop.from_frames(shop_orders=spark.read.parquet(str(tmp_path / f"orders-{history}")))
+        job = job_type(spark, str(tmp_path / str(history)), *arguments(shop))
+        job.open_tables()
+
+        feed = orders.withColumns({"change_id": id, "op": F.lit("update"), "order_id": id, "is_order": F.lit(True)})
+        feed = feed.withColumns(dict.fromkeys(["product_id", "quantity", "unit_price"], F.lit(1)))
+        feed = feed.drop("id") if job_type is OrderStatusTotalsStream else feed
+        job._store_arrivals(feed, Batch("stream", 0))
+        job.apply(job.arrivals.last_written(), Batch("stream", 0))
+        job._store_arrivals(feed.where(id.isin(5, 9_000, history - 1)), Batch("stream", 1))
+        return rows_scanned(spark, lambda: job.apply(job.arrivals.last_written(), Batch("stream", 1)))
+
+    assert 0 < rows_read(400_000) <= 1.5 * rows_read(40_000)
+
+
 def _tally_of_batch_ingest(spark, folder):
     lines = Shop.from_folder(spark, folder).table("order_dump_lines")
     outcomes = upkeep.order_dump_ingest(spark, folder)
@@ -110,10 +149,12 @@ def _tally_of_batch_ingest(spark, folder):
     )
 
 
-def test_raw_lines_are_ingested_once_despite_crashes(spark, tmp_path, awkward_dir):
+def test_raw_lines_are_ingested_once_despite_crashes(spark, tmp_path, awkward_dir, monkeypatch):
+    monkeypatch.setattr(tables, "FOLDERS_BEFORE_COMPACTION", 2)
     folder = str(tmp_path / "job")
     tally = _run_with_crashes(spark, lambda: OrderDumpStream(spark, folder), awkward_dir, tmp_path, "rejects")
     assert_same_rows(tally, _tally_of_batch_ingest(spark, awkward_dir))
+    assert len(OrderDumpStream(spark, folder).dump.orders.retired_folders()) == 2
 
 
 def test_replayed_raw_lines_equal_the_batch_ingest(spark, data_dir, empty_dir):

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.dates import month_of
-from tillmark.operators.joins import within_key_range
+from tillmark.operators.joins import near_keys
 from tillmark.operators.top import newest
+from tillmark.sinks.tables import KeyedTable
 from tillmark.sources.schemas import SCHEMAS
 
 ORDER_COLUMNS = SCHEMAS["shop_orders"].names
@@ -23,6 +24,16 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
     return newest(changes, ["order_id"], "change_id")
 
 
+def pending_changes(changes: DataFrame, applied: KeyedTable) -> DataFrame:
+    """The deciding changes that are newer than what `applied`, a table of (order_id, change_id), holds."""
+    deciding = deciding_changes(changes)
+    if not applied.exists():
+        return deciding
+    known = applied.rows_for(changes).withColumnRenamed("change_id", "applied_id")
+    is_new = F.col("applied_id").isNull() | (F.col("change_id") > F.col("applied_id"))
+    return deciding.join(known, "order_id", "left").where(is_new).drop("applied_id")
+
+
 def _changed_ids(changes: DataFrame) -> DataFrame:
     return changes.select(F.col("order_id").alias("id"))
 
@@ -30,7 +41,7 @@ def _changed_ids(changes: DataFrame) -> DataFrame:
 def rows_before(orders: DataFrame, deciding: DataFrame) -> DataFrame:
     """The stored orders that the deciding changes replace or delete."""
     ids = _changed_ids(deciding)
-    return within_key_range(orders, ids, "id").join(ids, "id", "left_semi").select(*ORDER_COLUMNS)
+    return near_keys(orders, ids, "id").join(ids, "id", "left_semi").select(*ORDER_COLUMNS)
 
 
 def rows_after(deciding: DataFrame) -> DataFrame:
@@ -56,7 +67,7 @@ def months_of(orders: DataFrame) -> set[date | None]:
 
 def not_yet_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows of a feed whose id is not in a stored table."""
-    return rows.join(within_key_range(stored, rows, "id"), "id", "left_anti")
+    return rows.join(near_keys(stored, rows, "id"), "id", "left_anti")
 
 
 def with_new_orders(orders: DataFrame, feed: DataFrame) -> DataFrame:

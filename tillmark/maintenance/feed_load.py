@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.bands import first_match
 from tillmark.maintenance.changes import not_yet_stored
-from tillmark.operators.joins import within_key_range
+from tillmark.operators.joins import near_keys
 from tillmark.sinks.tables import Batch, StoredTable
 from tillmark.sources.rules import ORDER, ORDER_ITEM, Entity
 from tillmark.sources.schemas import SCHEMAS
@@ -83,7 +83,7 @@ class OrderLoader:
         ]
         return (
             _deliveries(feed)
-            .transform(_look_for, "id", within_key_range(self.orders.read(), feed, "id"))
+            .transform(_look_for, "id", near_keys(self.orders.read(), feed, "id"))
             .transform(_look_for, "customer_id", shop.customers)
             .withColumn("outcome", first_match(outcomes, LOADED))
         )
@@ -98,7 +98,7 @@ class OrderLoader:
         ]
         return (
             _deliveries(feed)
-            .transform(_look_for, "id", within_key_range(self.order_items.read(), feed, "id"))
+            .transform(_look_for, "id", near_keys(self.order_items.read(), feed, "id"))
             .transform(_look_for, "order_id", self.orders.read())
             .transform(_look_for, "product_id", shop.products)
             .withColumn("outcome", first_match(outcomes, LOADED))

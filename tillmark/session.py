@@ -13,17 +13,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 shuffle partitions Spark reports average block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # The streams remember every id they have seen, so their state belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every expression is a large share of a short report's time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _settings_lock = Lock()
 
 
@@ -34,16 +29,24 @@ def build_session(app_name: str = "tillmark", settings: Mapping[str, str] | None
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
-    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 @contextmanager
-def using_shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Change that number for a moment, such as the one in which a starting stream copies the session's settings."""
+def using_settings(spark: SparkSession, settings: Mapping[str, object], defaults: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a moment, such as the one in which a starting stream copies them.
+
+    The `defaults` apply only where the session has no value of its own.
+    """
     with _settings_lock:
-        usual = shuffle_partitions(spark)
-        spark.conf.set(_SHUFFLE_PARTITIONS, partitions or usual)
+        usual = {name: spark.conf.get(name, None) for name in (*settings, *defaults)}
+        for name, value in usual.items():
+            spark.conf.set(name, settings.get(name) or value or defaults[name])
         try:
             yield
         finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+            for name, value in usual.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

@@ -27,6 +27,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._file_system.listStatus(self._entry(subfolder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self, name: str) -> int:
+        """The bytes in all files under an entry."""
+        return self._file_system.getContentSummary(self._entry(name)).getLength()
+
     def read_record(self, name: str) -> dict:
         stream = self._file_system.open(self._entry(name))
         try:

@@ -7,23 +7,29 @@ the table's next version:
     <table>/data/<write>/part-*.parquet
     <table>/versions/0000000001.json
 
-Until that record appears, readers see the previous version. A table has one writer at a time.
+Until that record appears, readers see the previous version. A table has one writer at a time,
+beside which another thread may call `compact` on the same object.
 """
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from threading import RLock
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
-from tillmark.operators.joins import matching_keys
+from tillmark.operators.joins import matching_keys, near_keys
 from tillmark.operators.top import newest
 from tillmark.sinks.files import Folder
 
+# A lookup by key reads whole Parquet pages, so sorted tables are written with small ones.
+ROWS_PER_SORTED_PAGE = 2000
+FOLDERS_BEFORE_COMPACTION = 16
+
 
 class Batch(NamedTuple):
     """A unit of input that a table takes at most once. The numbers of one source must rise."""
@@ -50,20 +56,26 @@ class _Version:
 class _Table:
     """What all kinds of stored table share: versions, and the memory of applied batches."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, sort_by: Sequence[str] = ()) -> None:
         self.spark = spark
-        self._root = Folder(spark, path)
-        self._last_seen = _Version()
+        self._root, self._sort_by = Folder(spark, path), list(sort_by)
+        self._last_seen, self._versions_lock = _Version(), RLock()
 
     @property
     def path(self) -> str:
         return self._root.path
 
+    @property
+    def version(self) -> int:
+        """The number of the current version, from 1."""
+        return self._version().number
+
     def exists(self) -> bool:
-        return self._version().number > 0
+        return self.version > 0
 
     def has_applied(self, batch: Batch | None) -> bool:
-        return batch is not None and self._version().applied.get(batch.source, -1) >= batch.number
+        applied = self._version().applied
+        return batch is not None and applied.get(batch.source, -1) >= batch.number
 
     def read(self) -> DataFrame:
         """The current version. The frame keeps showing it after later writes."""
@@ -81,9 +93,10 @@ class _Table:
         return f"versions/{number:010d}.json"
 
     def _version(self) -> _Version:
-        if self._root.has(self._record_name(self._last_seen.number + 1)):
-            self._last_seen = _Version(**self._root.read_record(f"versions/{self._root.names('versions')[-1]}"))
-        return self._last_seen
+        with self._versions_lock:
+            if self._root.has(self._record_name(self._last_seen.number + 1)):
+                self._last_seen = _Version(**self._root.read_record(f"versions/{self._root.names('versions')[-1]}"))
+            return self._last_seen
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not self.exists():
@@ -91,75 +104,120 @@ class _Table:
         reader = self.spark.read.schema(StructType.fromJson(self._last_seen.schema))
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def _write(self, rows: DataFrame, keep: Iterable[str], batch: Batch | None, partition_by: str = "") -> None:
-        """Make `rows` and the kept folders the next version, unless the batch is already in the table."""
+    def _write_folder(self, rows: DataFrame, *partition_by: str) -> str:
+        folder = f"data/{uuid4().hex}"
+        options = {"parquet.page.row.count.limit": ROWS_PER_SORTED_PAGE} if self._sort_by else {}
+        rows.write.options(**options).partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
+        return folder
+
+    def _write(self, rows: DataFrame, replaced: Collection[str], batch: Batch | None, *partition_by: str) -> None:
+        """Publish a version with `rows` instead of the `replaced` folders, unless the batch is already in the table."""
         if self.has_applied(batch):
             return
-        base, folder = self._version(), f"data/{uuid4().hex}"
-        if partition_by:
-            rows.write.partitionBy(partition_by).parquet(f"{self.path}/{folder}")
-            written = [f"{folder}/{partition}" for partition in self._root.names(folder)]
-        else:
-            rows.write.parquet(f"{self.path}/{folder}")
-            written = [folder]
-        schema = StructType([column for column in rows.schema if column.name != partition_by])
-        self._publish(base, schema.jsonValue(), [*keep, *written], batch)
-
-    def _publish(self, base: _Version, schema: dict, folders: list[str], batch: Batch | None = None) -> None:
-        applied = {**base.applied, batch.source: batch.number} if batch else base.applied
-        version = _Version(base.number + 1, schema, folders, applied)
-        self._root.publish_record(self._record_name(version.number), asdict(version))
-        self._last_seen = version
-
-
-class StoredTable(_Table):
+        folder = self._write_folder(rows, *partition_by)
+        written = [f"{folder}/{partition}" for partition in self._root.names(folder)] if partition_by else [folder]
+        schema = StructType([column for column in rows.schema if column.name not in partition_by])
+        self._publish(lambda folders: [at for at in folders if at not in replaced] + written, schema.jsonValue(), batch)
+
+    def _publish(
+        self, change: Callable[[list[str]], list[str]], schema: dict | None = None, batch: Batch | None = None
+    ) -> None:
+        """Follow the last version that this object has seen, which fails if another writer has done so since."""
+        with self._versions_lock:
+            base = self._last_seen
+            applied = {**base.applied, batch.source: batch.number} if batch else base.applied
+            version = _Version(base.number + 1, schema or base.schema, change(base.folders), applied)
+            self._root.publish_record(self._record_name(version.number), asdict(version))
+            self._last_seen = version
+
+
+class GrowingTable(_Table):
+    """A table to which every small write adds a folder."""
+
+    def compact(self) -> None:
+        """Merge the small folders if many have gathered. The table's rows stay the same.
+
+        A folder that is larger than all later ones together is left alone, so a row is rewritten only
+        when the table around it has doubled. The latest write stays apart for `last_written`.
+        """
+        folders = self._version().folders[:-1]
+        if len(folders) < FOLDERS_BEFORE_COMPACTION:
+            return
+        sizes = [self._root.size(folder) for folder in folders]
+        first = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(folders) - 2)
+        oldest, *others = folders[first:]
+        merged = self._write_folder(self._sorted(self._merged(self._scan(folders[first:]), from_start=first == 0)))
+        self._publish(lambda current: [merged if at == oldest else at for at in current if at not in others])
+
+    def _merged(self, rows: DataFrame, from_start: bool) -> DataFrame:
+        return rows
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(*self._sort_by) if self._sort_by else rows
+
+    def _sorted_per_file(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows
+
+
+class StoredTable(GrowingTable):
     """A table that is replaced whole or appended to."""
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Swap all rows. They may be derived from the table itself, as when merging small appends."""
-        self._write(rows, [], batch)
+        """Swap all rows. They may be derived from the table itself."""
+        self._write(self._sorted(rows), self._version().folders, batch)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add the rows, unless they are a named batch that the table already holds."""
-        self._write(rows, self._version().folders, batch)
+        self._write(self._sorted_per_file(rows), [], batch)
+
+    def read_version(self, number: int) -> DataFrame:
+        """An earlier version, for as long as its folders are kept."""
+        return self._scan(self._root.read_record(self._record_name(number))["folders"])
 
     def last_written(self) -> DataFrame:
         """The rows of the latest write alone."""
         return self._scan(self._version().folders[-1:])
 
 
-class KeyedTable(_Table):
+class KeyedTable(GrowingTable):
     """A table with one row per key. An upsert writes only its own rows, and a read takes each key's newest."""
 
-    MAX_UPSERTS_BEFORE_REWRITE = 24
-
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str]) -> None:
-        super().__init__(spark, path)
+        super().__init__(spark, path, sort_by=key)
         self.key = list(key)
 
     def read(self) -> DataFrame:
         return self._current(super().read())
 
     def rows_for(self, keys: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
-        """The rows that match `keys` in the key, or in the part of it named by `on`. Only these are resolved."""
-        return self._current(matching_keys(super().read(), keys, on or self.key))
+        """The rows that match `keys` in the key, or in its first columns named by `on`. Only these are resolved.
+
+        If the key starts with an id, only the pages near these ids are read. `keys` is then read twice.
+        """
+        stored = super().read()
+        if isinstance(stored.schema[self.key[0]].dataType, IntegralType):
+            stored = near_keys(stored, keys, self.key[0])
+        return self._current(matching_keys(stored, keys, on or self.key))
 
     def last_written(self) -> DataFrame:
         """The rows that the latest write has set."""
         return self._unstamped(self._scan(self._version().folders[-1:]))
 
     def replace(self, rows: DataFrame) -> None:
-        self._write(self._stamped(rows, F.lit(False)), [], None)
+        self._write(self._stamped(self._sorted(rows), F.lit(False)), self._version().folders, None)
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None, remove: Column | None = None) -> None:
         """Set the rows, one per key, except that those for which `remove` is true take their key out of the table."""
-        if len(self._version().folders) > self.MAX_UPSERTS_BEFORE_REWRITE:
-            self.replace(self.read())
         removed = F.lit(False) if remove is None else remove.eqNullSafe(True)
-        self._write(self._stamped(rows, removed), self._version().folders, batch)
+        self._write(self._sorted_per_file(self._stamped(rows, removed)), [], batch)
+
+    def _merged(self, rows: DataFrame, from_start: bool) -> DataFrame:
+        """A removal must be kept while an older folder may still hold its key."""
+        latest = newest(rows, self.key, "_version")
+        return latest.where(~F.col("_removed")) if from_start else latest
 
     def _stamped(self, rows: DataFrame, removed: Column) -> DataFrame:
-        return rows.withColumns({"_version": F.lit(self._version().number + 1), "_removed": removed})
+        return rows.withColumns({"_version": F.lit(self.version + 1), "_removed": removed})
 
     def _current(self, stamped: DataFrame) -> DataFrame:
         has_upserts = len(self._version().folders) > 1
@@ -177,8 +235,8 @@ class MonthlyTable(_Table):
     _NO_MONTH = "undated"
 
     def __init__(self, spark: SparkSession, path: str, month: str, sort_by: Sequence[str] = ()) -> None:
-        super().__init__(spark, path)
-        self._month, self._sort_by = month, list(sort_by)
+        super().__init__(spark, path, sort_by)
+        self._month = month
 
     def partitions(self) -> dict[date | None, str]:
         """The folder of each month that has rows, relative to the table."""
@@ -187,24 +245,24 @@ class MonthlyTable(_Table):
 
     def read_months(self, months: Collection[date | None]) -> DataFrame:
         """The rows of some months; the files of the others are not even listed."""
-        return self._scan([folder for month, folder in self.partitions().items() if month in months])
+        return self._scan(self._folders_of(months))
 
     def replace(self, rows: DataFrame) -> None:
-        self._write(self._laid_out(rows), [], None, self._PARTITION)
+        self._write(self._laid_out(rows), self._version().folders, None, self._PARTITION)
 
     def replace_months(self, rows: DataFrame, months: Collection[date | None]) -> None:
         """Swap the named months, all at once, for their rows in `rows`. A month without rows disappears."""
         labels = [month.isoformat() if month else self._NO_MONTH for month in months]
         named = rows.where(self._label().isin(labels))
-        self._write(self._laid_out(named), self._all_but(months), None, self._PARTITION)
+        self._write(self._laid_out(named), self._folders_of(months), None, self._PARTITION)
 
     def drop_months(self, months: Collection[date | None]) -> None:
         """Take months out of the table without touching any data file."""
-        base = self._version()
-        self._publish(base, base.schema, self._all_but(months))
+        dropped = self._folders_of(months)
+        self._publish(lambda folders: [at for at in folders if at not in dropped])
 
-    def _all_but(self, months: Collection[date | None]) -> list[str]:
-        return [folder for month, folder in self.partitions().items() if month not in months]
+    def _folders_of(self, months: Collection[date | None]) -> list[str]:
+        return [folder for month, folder in self.partitions().items() if month in months]
 
     def _label(self) -> Column:
         return F.coalesce(F.col(self._month).cast("string"), F.lit(self._NO_MONTH))

@@ -1,20 +1,31 @@
 """What all streams share.
 
 The feeds deliver at least once and out of order, and a row must count however late it is, so there
-is no watermark. A job has two halves. The first is a streaming query, whose state lets each row
-through once. The second folds what came through into stored tables, each of which remembers the last
-batch it took, so a batch that Spark replays after a stop changes only the tables it had not reached.
+is no watermark. A job has two halves. The first is a streaming query, whose state remembers the ids it
+has seen. The second folds the new rows into stored tables, of which it reads only the parts near
+the batch's keys. Each table remembers the last batch it took, so a batch that Spark replays after a
+stop changes only the tables it had not reached.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillmark.session import using_shuffle_partitions
-from tillmark.sinks.tables import Batch, KeyedTable, StoredTable
+from tillmark.session import SHUFFLE_PARTITIONS, using_settings
+from tillmark.sinks.tables import Batch, GrowingTable, KeyedTable, StoredTable
 from tillmark.sources.schemas import SCHEMAS
+from tillmark.workspace import materialize
+
+# State that never expires belongs on disk and not on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_feed(spark: SparkSession, folder: str, feed: str, **options: str) -> DataFrame:
@@ -25,19 +36,22 @@ def read_feed(spark: SparkSession, folder: str, feed: str, **options: str) -> Da
     return spark.readStream.schema(SCHEMAS[feed]).options(**options).parquet(folder)
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the batch in which it first arrives. Needs the update output mode.
+def _with_new_keys(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a stream, and a marker row for each key in the batch in which it first arrives.
 
-    `dropDuplicates` would send all copies of a row to one task. An aggregation merges them before the
-    shuffle, and the batch's timestamp, which a replay keeps, tells a first arrival from a later copy.
+    The state holds the keys alone. `dropDuplicates` would send all copies of a row to one task, whereas
+    an aggregation merges them before the shuffle. The batch's timestamp, which a replay keeps, tells
+    a first arrival from a later copy.
     """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
+    markers = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*key).agg(is_new).where("_is_new")
+    return stream.unionByName(markers, allowMissingColumns=True)
+
+
+def _first_deliveries(batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """From a batch of `_with_new_keys`, one row for each marked key. Rows with one key are copies."""
+    others = [F.first(name, ignorenulls=True).alias(name) for name in batch.columns if name not in key]
+    return batch.groupBy(*key).agg(*others).where("_is_new").drop("_is_new")
 
 
 def added_to(table: KeyedTable, increments: DataFrame) -> DataFrame:
@@ -46,6 +60,7 @@ def added_to(table: KeyedTable, increments: DataFrame) -> DataFrame:
     A total stays null until a value arrives. Only the changed keys are returned, ready for an upsert.
     """
     if table.exists():
+        increments = materialize(increments)
         increments = increments.unionByName(table.rows_for(increments).select(*increments.columns))
     measures = [name for name in increments.columns if name not in table.key]
     return increments.groupBy(*table.key).agg(*(F.sum(name).alias(name) for name in measures))
@@ -55,17 +70,21 @@ class StreamJob(ABC):
     """A report kept current from one or more feeds. Its progress, state and tables lie under one folder."""
 
     feeds: tuple[str, ...]
+    # The columns in which the copies of an admitted row agree; none if `admit` lets no copies through.
+    delivery_key: tuple[str, ...] = ("id",)
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
         self.arrivals = StoredTable(spark, f"{folder}/arrivals")
+        self._growing_tables: list[GrowingTable] = []
 
     def open_tables(self) -> None:
         """Create the tables that start from stored data, unless they exist. Most jobs start from nothing."""
 
     def admit(self, *streams: DataFrame) -> DataFrame:
         """The streaming half: given the feeds in the order of `feeds`, the rows that a batch has to apply."""
-        return first_deliveries(*streams)
+        (stream,) = streams
+        return stream
 
     @abstractmethod
     def apply(self, rows: DataFrame, batch: Batch) -> None:
@@ -79,22 +98,35 @@ class StreamJob(ABC):
         """Start or resume the job with a Spark trigger; by default it looks for new rows every minute.
 
         The first start fixes the number of state partitions for good, by default at the session's
-        number of shuffle partitions.
+        number of shuffle partitions, and the state store: RocksDB, unless the session names one.
         """
         self.open_tables()
+        admitted = self.admit(*streams)
         writer = (
-            self.admit(*streams)
+            (_with_new_keys(admitted, self.delivery_key) if self.delivery_key else admitted)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**(trigger or {"processingTime": "1 minute"}))
             .foreachBatch(self._process)
         )
-        with using_shuffle_partitions(self.spark, state_partitions):
+        partitions = {SHUFFLE_PARTITIONS: state_partitions} if state_partitions else {}
+        with using_settings(self.spark, partitions, defaults=_STATE_ON_DISK):
             return writer.start()
 
     def catch_up(self, *streams: DataFrame, state_partitions: int | None = None) -> None:
-        """Process everything that has arrived since the last run, then stop."""
+        """Process everything that has arrived since the last run, stop, and `compact`."""
         self.start(*streams, state_partitions=state_partitions, availableNow=True).awaitTermination()
+        self.compact()
+
+    def compact(self) -> None:
+        """Merge the small files that batches leave. No batch does this, so call it now and then while the job runs."""
+        for table in self._growing_tables:
+            table.compact()
+
+    def _keyed_table(self, name: str, *key: str) -> KeyedTable:
+        table = KeyedTable(self.spark, f"{self.folder}/{name}", key)
+        self._growing_tables.append(table)
+        return table
 
     def _store_arrivals(self, rows: DataFrame, batch: Batch) -> None:
         """Most jobs look only at the current batch."""
@@ -108,6 +140,8 @@ class StreamJob(ABC):
             raise RuntimeError(f"the progress saved in {self.folder} is older than the tables beside it")
         if self.arrivals.has_applied(batch):
             admitted.write.format("noop").mode("append").save()
+        elif self.delivery_key:
+            self._store_arrivals(_first_deliveries(admitted, self.delivery_key), batch)
         else:
             self._store_arrivals(admitted, batch)
         self.apply(self.arrivals.last_written(), batch)

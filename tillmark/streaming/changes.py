@@ -7,7 +7,7 @@ from tillmark.functions.dates import month_of
 from tillmark.functions.money import money, money_total
 from tillmark.maintenance.changes import corrected_orders, rows_after, rows_before
 from tillmark.operators.joins import union_all
-from tillmark.sinks.tables import Batch, KeyedTable, StoredTable
+from tillmark.sinks.tables import Batch, StoredTable
 from tillmark.streaming.base import StreamJob
 
 
@@ -19,11 +19,12 @@ class OrderStatusTotalsStream(StreamJob):
     """
 
     feeds = ("order_changes",)
+    delivery_key = ()
 
     def __init__(self, spark: SparkSession, folder: str, stored_orders: DataFrame) -> None:
         super().__init__(spark, folder)
         self._stored_orders = stored_orders
-        self.counted = KeyedTable(spark, f"{folder}/counted_changes", ["order_id"])
+        self.counted = self._keyed_table("counted_changes", "order_id")
         self.totals = StoredTable(spark, f"{folder}/totals")
 
     def open_tables(self) -> None:

@@ -11,13 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.bands import first_match
-from tillmark.operators.joins import within_key_range
+from tillmark.operators.joins import near_keys
 from tillmark.reports import facts
 from tillmark.reports.sales import best_category_per_day, daily_category_revenue
-from tillmark.sinks.tables import Batch, KeyedTable
+from tillmark.sinks.tables import Batch, StoredTable
 from tillmark.sources.rules import COMPLETED
-from tillmark.streaming.base import StreamJob, added_to, first_deliveries
-from tillmark.workspace import materialize
+from tillmark.streaming.base import StreamJob, added_to
 
 
 def _orders(arrivals: DataFrame) -> DataFrame:
@@ -31,24 +30,26 @@ def _lines(arrivals: DataFrame) -> DataFrame:
 
 class _OrderLineStream(StreamJob):
     feeds = ("order_feed", "order_item_feed")
-    BATCHES_BETWEEN_REWRITES = 256
+    delivery_key = ("is_order", "id")
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.arrivals = StoredTable(spark, self.arrivals.path, sort_by=["order_id", "id"])
+        self._growing_tables.append(self.arrivals)
 
     def admit(self, orders: DataFrame, lines: DataFrame) -> DataFrame:
-        orders = orders.select(F.col("id").alias("order_id"), "order_date", "status", "sent_at")
-        both = orders.withColumn("is_order", F.lit(True)).unionByName(
+        orders = orders.select("id", F.col("id").alias("order_id"), "order_date", "status", "sent_at")
+        return orders.withColumn("is_order", F.lit(True)).unionByName(
             lines.where(facts.is_set("order_id")).withColumn("is_order", F.lit(False)), allowMissingColumns=True
         )
-        return first_deliveries(both)
 
     def _store_arrivals(self, rows: DataFrame, batch: Batch) -> None:
-        """Keep all arrivals, and now and then merge their many small files into few that are sorted by order."""
-        if batch.number and batch.number % self.BATCHES_BETWEEN_REWRITES == 0:
-            self.arrivals.replace(self.arrivals.read().orderBy("order_id", "id"))
+        """Keep all arrivals, since a later batch may bring their other half."""
         self.arrivals.append(rows.withColumn("batch_number", F.lit(batch.number).cast("long")), batch)
 
     def _new_matches(self, rows: DataFrame, batch: Batch) -> DataFrame:
         """Lines with their order's columns, each in the one batch that brings the later of the two."""
-        related = within_key_range(self.arrivals.read(), rows, "order_id")
+        related = near_keys(self.arrivals.read(), rows, "order_id")
         waiting_lines = _lines(related.where(F.col("batch_number") < batch.number))
         by_new_lines = _lines(rows).join(_orders(related), "order_id")
         return by_new_lines.unionByName(waiting_lines.join(_orders(rows), "order_id"))
@@ -60,8 +61,8 @@ class DailyTopCategoryStream(_OrderLineStream):
     def __init__(self, spark: SparkSession, folder: str, products: DataFrame) -> None:
         super().__init__(spark, folder)
         self._categories = products.select(F.col("id").alias("product_id"), "category")
-        self.revenue = KeyedTable(spark, f"{folder}/category_revenue", ["sales_date", "category"])
-        self.winners = KeyedTable(spark, f"{folder}/winners", ["sales_date"])
+        self.revenue = self._keyed_table("category_revenue", "sales_date", "category")
+        self.winners = self._keyed_table("winners", "sales_date")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         sold = (
@@ -69,9 +70,9 @@ class DailyTopCategoryStream(_OrderLineStream):
             .where((F.col("status") == COMPLETED) & facts.is_set("order_date", "quantity", "unit_price"))
             .join(self._categories, "product_id")
         )
-        increments = materialize(daily_category_revenue(sold))
-        self.revenue.upsert(added_to(self.revenue, increments), batch)
-        self.winners.upsert(best_category_per_day(self.revenue.rows_for(increments, on=["sales_date"])), batch)
+        self.revenue.upsert(added_to(self.revenue, daily_category_revenue(sold)), batch)
+        changed_days = self.revenue.rows_for(self.revenue.last_written(), on=["sales_date"])
+        self.winners.upsert(best_category_per_day(changed_days), batch)
 
     def result(self) -> DataFrame:
         return self.winners.read()
@@ -87,7 +88,7 @@ class OrderCompletenessStream(_OrderLineStream):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.outcomes = KeyedTable(spark, f"{folder}/outcomes", ["order_id"])
+        self.outcomes = self._keyed_table("outcomes", "order_id")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         timely = self._new_matches(rows, batch).where(
@@ -104,7 +105,7 @@ class OrderCompletenessStream(_OrderLineStream):
             [(F.col("orders") == 0, "no_order"), (F.col("lines") == 0, "no_lines"), (other_lines > 0, "late_lines")],
             "complete",
         )
-        counts = added_to(self.outcomes, materialize(increments))
+        counts = added_to(self.outcomes, increments)
         self.outcomes.upsert(counts.withColumns({"other_lines": other_lines, "outcome": outcome}), batch)
 
     def result(self) -> DataFrame:

@@ -11,7 +11,7 @@ from tillmark.operators.joins import union_all
 from tillmark.reports import facts
 from tillmark.reports.cohorts import COHORT_COLUMNS, cohort_members, monthly_activity, with_cohort_rates
 from tillmark.reports.customers import order_summary
-from tillmark.sinks.tables import Batch, KeyedTable, StoredTable
+from tillmark.sinks.tables import Batch, StoredTable
 from tillmark.sources.shop import Shop
 from tillmark.streaming.base import StreamJob, added_to
 from tillmark.workspace import materialize
@@ -25,7 +25,7 @@ class CustomerSummaryStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, stored_orders: DataFrame, since: date | None = None) -> None:
         super().__init__(spark, folder)
         self._stored_orders, self._since = stored_orders, since
-        self.summary = KeyedTable(spark, f"{folder}/summary", ["customer_id"])
+        self.summary = self._keyed_table("summary", "customer_id")
 
     def open_tables(self) -> None:
         if not self.summary.exists():
@@ -47,7 +47,7 @@ class DailySalesStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.days = KeyedTable(spark, f"{folder}/daily_sales", ["sales_date"])
+        self.days = self._keyed_table("daily_sales", "sales_date")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         day = F.to_date("order_date")
@@ -82,7 +82,7 @@ class CohortRetentionStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, stored_orders: DataFrame, start: date) -> None:
         super().__init__(spark, folder)
         self._stored_orders, self._start = stored_orders, start
-        self.activity = KeyedTable(spark, f"{folder}/activity", ["customer_id", "sales_month"])
+        self.activity = self._keyed_table("activity", "customer_id", "sales_month")
         self.report = StoredTable(spark, f"{folder}/cohorts")
 
     def open_tables(self) -> None:

@@ -14,10 +14,12 @@ class OrderDumpStream(StreamJob):
     """
 
     feeds = ("order_dump_lines",)
+    delivery_key = ()
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.dump = OrderDump(spark, folder)
+        self._growing_tables += [self.dump.orders, self.dump.rejects]
 
     def admit(self, lines: DataFrame) -> DataFrame:
         return screen_lines(lines)

@@ -9,7 +9,7 @@ from tillmark.functions.dates import Period
 from tillmark.maintenance.changes import not_yet_stored
 from tillmark.reports import facts
 from tillmark.reports.inventory import CRITICAL, LOW, days_of_stock, stock_and_demand, stock_status
-from tillmark.sinks.tables import Batch, KeyedTable
+from tillmark.sinks.tables import Batch
 from tillmark.sources.shop import Shop
 from tillmark.streaming.base import StreamJob, added_to
 
@@ -26,8 +26,8 @@ class LowStockStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, shop: Shop, extracted_on: date) -> None:
         super().__init__(spark, folder)
         self._shop, self._rate_period = shop, Period.ending(extracted_on, self.RATE_DAYS)
-        self.stock = KeyedTable(spark, f"{folder}/stock", ["product_id"])
-        self.alerts = KeyedTable(spark, f"{folder}/alerts", ["product_id"])
+        self.stock = self._keyed_table("stock", "product_id")
+        self.alerts = self._keyed_table("alerts", "product_id")
 
     def open_tables(self) -> None:
         if self.alerts.exists():
