@@ -1,6 +1,7 @@
 import json
+import logging
 import re
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 from random import Random
 from types import SimpleNamespace
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 
 from tests.helpers import at, frame, order, values
 from tillmark import Shop
+from tillmark.jobs.daily_sales import summary_from_database
 from tillmark.maintenance.ingest import extract_table
 from tillmark.sinks.tables import StoredTable
+from tillmark.sources import order_dump
 from tillmark.sources.database import Database, DatabaseError
 from tillmark.sources.order_dump import parse_order_lines, read_order_files
 from tillmark.sources.schemas import SCHEMAS, SchemaError
@@ -51,6 +54,11 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(cluster) == "hdfs:///shared"
 
 
+def test_the_fallback_folder_of_one_machine_changes_no_setting():
+    local = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None))
+    assert shared_folder(local) == shared_folder(local) and local.conf == {}
+
+
 def _usual(id="1", customer_id="2", order_date='"2024-02-29T23:59:59.5"', status='" ok"', total_amount="-3.1") -> str:
     return (
         f'{{"id":{id},"customer_id":{customer_id},"order_date":{order_date},'
@@ -69,11 +77,14 @@ ACCEPTED_LINES = {
     ' \t{ "extra": [{"id": "x"}, 1e999], "id": 5 }\r\n': (5, None, None, None, None),
     '{"id":"first","id":6,"Status":7}': (6, None, None, None, None),
     '{"id":8,"note":"' + "x" * 100_000 + '"}': (8, None, None, None, None),
+    '{"deep":' + '[{"a]":' * 10_000 + '"\\"}"' + "}]" * 10_000 + ',"id":9}': (9, None, None, None, None),
+    '{"\\u0069d":10' + ',"wide":true' * 20_000 + "}": (10, None, None, None, None),
 }
 REJECTED_LINES = {
     "not_one_json_object": [
         *["", " ", "null", "[]", "7", '"text"', "[" * 50_000],
         *["{'id':1}", '{"id":1,}', '{"id":1} x', '{"id":1,"x":NaN}'],
+        *['{"id":1,"x":' + "[" * 20_000 + end for end in ("1,," + "]" * 20_000 + "}", "]" * 19_999 + "}", "}")],
         *[_usual()[:-1], _usual() * 2, _usual(id="01"), _usual(status='"raw\ttab"'), _usual(total_amount="1.")],
     ],
     "bad_id": ["{}", '{"ID":1}', *(_usual(id=text) for text in ("null", '"1"', "1.0", "1e2", "9223372036854775808"))],
@@ -92,7 +103,7 @@ REJECTED_LINES = {
 }
 
 
-@pytest.mark.parametrize("padding", ["", " "], ids=["usual layout", "any layout"])
+@pytest.mark.parametrize("padding", ["", " "], ids=["as written", "padded"])
 def test_raw_lines_are_read_strictly(spark, padding):
     expected = [(*fields, None) for fields in ACCEPTED_LINES.values()]
     expected += [(*[None] * 5, reason) for reason, texts in REJECTED_LINES.items() for _ in texts]
@@ -101,6 +112,23 @@ def test_raw_lines_are_read_strictly(spark, padding):
     assert values(parse_order_lines(lines).orderBy("line_id").drop(*lines.columns)) == expected
 
 
+def test_flat_lines_of_any_layout_need_no_python(spark, monkeypatch):
+    monkeypatch.setattr(
+        order_dump,
+        "_literals_of_any_object",
+        lambda line: F.when(line.isNotNull(), F.raise_error(line)).cast("array<string>"),
+    )
+    ids = {
+        '{ "status" : "ok" ,\t"id": 1 }\r': 1,
+        '{"total_amount": 2.5, "till": "a,[b]", "paid": true, "rate": 1e-3, "id": 2}': 2,
+        '{"id": 0' + ', "id": 3, "x": null' * 20_000 + "}": 3,
+        '{"id": 4, "status": "cut sho': None,
+        "not a record": None,
+    }
+    lines = frame(spark, "order_dump_lines", [(id, "till", text) for id, text in enumerate(ids)])
+    assert dict(values(parse_order_lines(lines), "raw_line", "id")) == ids
+
+
 def _read_by_hand(text: str) -> tuple:
     """The order in a line, or five nulls. Numbers are parsed to their literal text as bytes."""
 
@@ -138,7 +166,9 @@ def test_randomly_damaged_lines_are_read_as_by_hand(spark):
             text = text[:place] + insert + text[place + dice.randint(0, 1) :]
         return text
 
-    texts = [damaged(dice.choice([_usual(), _usual(customer_id="null", total_amount='"10.5"')])) for _ in range(30_000)]
+    originals = [_usual(), _usual(customer_id="null", total_amount='"10.5"')]
+    originals += ['{ "status": "a", "id": 1, "x": false, "id": 23 }', '{"id":4,"x":[{"y":["]"]},{}],"status":"\\t"}']
+    texts = [damaged(dice.choice(originals)) for _ in range(60_000)]
     lines = frame(spark, "order_dump_lines", [(id, "till", text) for id, text in enumerate(texts)])
     parsed = values(parse_order_lines(lines), "raw_line", *SCHEMAS["shop_orders"].names)
     assert [row for row in parsed if row[1:] != _read_by_hand(row[0])] == []
@@ -193,6 +223,28 @@ def test_text_from_the_database_is_compared_exactly(spark, database_orders):
     assert not orders.where(F.col("status") == "Completed ").isEmpty()
 
 
+def test_only_one_days_orders_and_lines_leave_the_database(spark, caplog):
+    url = f"jdbc:derby:memory:{uuid4().hex}"
+    statement = spark._jvm.java.sql.DriverManager.getConnection(f"{url};create=true").createStatement()
+    for sql in (
+        "CREATE TABLE products (id INT, name VARCHAR(9), category VARCHAR(9), price DECIMAL(10, 2), stock_quantity INT)",
+        "CREATE TABLE orders (id INT, customer_id INT, order_date TIMESTAMP, status VARCHAR(50), total_amount INT)",
+        "CREATE TABLE order_items (id INT, order_id INT, product_id INT, quantity INT, unit_price DECIMAL(10, 2))",
+        "INSERT INTO products VALUES (1, 'a', 'Toys', 1, 0), (2, 'b', 'Toys ', 1, 0), (3, 'c', 'Books', 1, 0)",
+        "INSERT INTO orders VALUES (1, 1, '2025-03-31 00:00:00', 'completed', 30), (2, 1, NULL, 'completed', 7), "
+        "(3, 1, '2025-03-30 23:59:59.999999', 'completed', 7), (4, 1, '2025-04-01 00:00:00', 'completed', 7), "
+        "(5, 1, '2025-03-31 12:00:00', 'completed ', 7), (6, 1, '2025-03-31 23:59:59.999999', 'completed', NULL)",
+        "INSERT INTO order_items VALUES (1, 1, 1, 2, 1), (2, 6, 2, 2, 1), (3, 6, 3, 3, 1), (4, 5, 1, 9, 1), "
+        "(5, 2, 1, 9, 1), (6, 3, 1, 9, 1), (7, 4, 1, 9, 1), (8, NULL, 1, 9, 1)",
+    ):
+        statement.execute(sql)
+    with caplog.at_level(logging.INFO, "tillmark"):
+        summary = values(summary_from_database(spark, date(2025, 3, 31), url))
+    assert summary == [(date(2025, 3, 31), 30, 2, 15.0, "Books")]
+    fetched = re.findall(r"fetched (\w+): (\d+) rows in [\d.]+ s", caplog.text)
+    assert sorted(fetched) == [("shop_order_items", "4"), ("shop_orders", "3"), ("shop_products", "3")]
+
+
 def test_a_missing_or_unreachable_database_fails_clearly(spark, monkeypatch):
     monkeypatch.delenv("DATABASE_URL", raising=False)
     with pytest.raises(DatabaseError, match="DATABASE_URL"):

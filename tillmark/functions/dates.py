@@ -40,7 +40,7 @@ def from_day(moment: str, day: date) -> Column:
 
 def through_day(moment: str, day: date) -> Column:
     """Whether the moment lies on `day` or earlier."""
-    return F.col(moment) < midnight(day + timedelta(days=1))
+    return F.col(moment).isNotNull() if day == date.max else F.col(moment) < midnight(day + timedelta(days=1))
 
 
 @dataclass(frozen=True)
@@ -64,6 +64,11 @@ class Period:
         """The `days` days that come after `day`."""
         return cls.ending(day + timedelta(days=days), days)
 
+    @classmethod
+    def since(cls, first: date) -> "Period":
+        """Every day from `first` on."""
+        return cls(first, date.max)
+
     @classmethod
     def month(cls, day: date) -> "Period":
         """The calendar month in which `day` lies."""

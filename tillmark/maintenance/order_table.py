@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.dates import Period, month_of
 from tillmark.functions.money import money_sum
-from tillmark.maintenance.changes import ORDER_COLUMNS, corrected_orders, deciding_changes, months_of, touched_rows
+from tillmark.maintenance.changes import ORDER_COLUMNS, corrected_orders, months_of, pending_changes, touched_rows
 from tillmark.sinks.tables import KeyedTable, MonthlyTable
 from tillmark.sources.shop import ORDER_MONTH, Shop, dated_in
 from tillmark.workspace import materialize
@@ -34,13 +34,20 @@ class OrderTable:
         """All orders, or those of a period, for which only the files of its months are opened."""
         if period is None:
             return self.months.read().select(*ORDER_COLUMNS)
+        return dated_in(self.months.read_months(self.months_in(period)), period).select(*ORDER_COLUMNS)
+
+    def months_in(self, period: Period) -> list[date]:
+        """The months that overlap a period and hold an order."""
         first_month = period.first.replace(day=1)
-        months = [month for month in self.months.partitions() if month and first_month <= month <= period.last]
-        return dated_in(self.months.read_months(months), period).select(*ORDER_COLUMNS)
+        return [month for month in self.months.partitions() if month and first_month <= month <= period.last]
 
     def serving(self, shop: Shop) -> Shop:
-        """The shop with its orders taken from this table, so that reports on a period skip the other months."""
-        return shop.with_tables(shop_orders=self.months.read())
+        """The shop with its orders taken from this table, so that reports on a period open no other partition."""
+
+        def open_period(period: Period) -> Shop:
+            return shop.with_tables(shop_orders=self.months.read_months(self.months_in(period))).during(period)
+
+        return Shop(lambda table: self.months.read() if table == "shop_orders" else shop.table(table), open_period)
 
     def partition_summary(self) -> DataFrame:
         """The count, amount and time span of the orders in each partition."""
@@ -70,14 +77,9 @@ class OrderTable:
         The newest applied change of each order is remembered, so the log may come in any number of
         parts and in any order. It is recorded last, because applying a change twice does no harm.
         """
-        deciding = deciding_changes(changes)
-        if self._applied.exists():
-            applied = self._applied.rows_for(deciding).withColumnRenamed("change_id", "applied_id")
-            is_new = F.col("applied_id").isNull() | (F.col("change_id") > F.col("applied_id"))
-            deciding = deciding.join(applied, "order_id", "left").where(is_new).drop("applied_id")
-        deciding = materialize(deciding)
-
+        deciding = materialize(pending_changes(changes, self._applied))
         months = months_of(touched_rows(self.read(), deciding))
         if months:
             self.months.replace_months(_with_month(corrected_orders(self.months.read_months(months), deciding)), months)
         self._applied.upsert(deciding.select("order_id", "change_id"))
+        self._applied.compact()

@@ -58,12 +58,17 @@ def daily_top_category(shop: Shop, period: Period) -> DataFrame:
     )
 
 
+def daily_summary(shop: Shop, period: Period) -> DataFrame:
+    """The totals and the best-selling category of every day of the period."""
+    top_category = daily_top_category(shop, period).select("sales_date", "top_category")
+    return daily_sales_totals(shop, period).join(top_category, "sales_date")
+
+
 def daily_sales_payload(shop: Shop, period: Period, generated_at: datetime | None = None) -> DataFrame:
     """One nested summary per day, in the shape that the reporting endpoint expects."""
     stamp = (generated_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    days = daily_sales_totals(shop, period).join(daily_top_category(shop, period), "sales_date")
     revenue = F.col("total_revenue").cast("double").alias("total_revenue")
-    return days.select(
+    return daily_summary(shop, period).select(
         F.lit(DAILY_REPORT_TYPE).alias("report_type"),
         F.col("sales_date").cast("string").alias("date"),
         F.struct(revenue, "total_orders", "average_order_value", "top_category").alias("data"),
@@ -160,6 +165,15 @@ def monthly_category_revenue(shop: Shop) -> DataFrame:
     )
 
 
+def restated_category_revenue(before: Shop, after: Shop) -> DataFrame:
+    """`monthly_category_revenue` of two versions of the shop side by side, with 0 where one lacks the row."""
+    key = ["sales_month", "category"]
+    old = monthly_category_revenue(before).toDF(*key, "old_revenue", "old_units")
+    new = monthly_category_revenue(after).toDF(*key, "new_revenue", "new_units")
+    both = old.unionByName(new, allowMissingColumns=True)
+    return both.groupBy(*key).agg(*(or_zero(F.sum(name)).alias(name) for name in both.columns if name not in key))
+
+
 def category_revenue_bridge(shop: Shop) -> DataFrame:
     """From list prices to line revenue, per month and category: what went on discounts and what on returns.
 

@@ -2,11 +2,13 @@
 
 Spark's JSON reader is too forgiving for money: it reads two objects run together as one, `"12,50"` as
 1250 and `1.005` as 1.01. So each line is first split into the literal text of its five fields, and
-that text is checked before it is cast. One pattern splits the lines in the tills' usual layout inside
-the JVM; only the others go through a JSON parser in Python.
+that text is checked before it is cast. One pattern splits flat objects, in any order and spacing,
+inside the JVM. Only lines that may hold a nested or escaped value go through a JSON parser in Python.
 """
 
 import json
+import re
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,12 +29,19 @@ _WELL_FORMED = {
     "total_amount": rf'{_AMOUNT}|"{_AMOUNT}"',
 }
 
-# The usual layout: the five fields in order, each null, a plain number or a string without escapes.
-_SIMPLE_VALUE = r'(null|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?|"[^"\\\x00-\x1f]*+")'
-_USUAL_LAYOUT = r"\A\{" + ",".join(f'"{name}":{_SIMPLE_VALUE}' for name in ORDER_SCHEMA.names) + r"\}\z"
+# A flat JSON object without escapes. Group n captures the last value of the order's nth field.
+_SPACE, _PLAIN_STRING = r"[ \t\r\n]*+", r'"[^"\\\x00-\x1f]*+"'
+_SCALAR = rf"null|true|false|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|{_PLAIN_STRING}"
+_ORDER_FIELD = "|".join(f'"{name}"{_SPACE}:{_SPACE}({_SCALAR})' for name in ORDER_SCHEMA.names)
+_FIELD = rf'(?:{_ORDER_FIELD}|{_PLAIN_STRING}{_SPACE}:{_SPACE}(?:{_SCALAR})){_SPACE}(?:,{_SPACE}(?=")|(?=\}}))'
+_FLAT_OBJECT = rf"\A{_SPACE}\{{{_SPACE}(?:{_FIELD})*+\}}{_SPACE}\z"
+# Any other object has an escape or a second opening bracket.
+_NESTED_OR_ESCAPED = rf"\A{_SPACE}\{{[^\\\[{{]*+."
 
+_STRING_OR_BRACKET = re.compile(r'("(?:[^"\\]|\\.)*+"?|[\[\]{}])', re.DOTALL)
 
-def _literals_of_any_layout(line: Column) -> Column:
+
+def _literals_of_any_object(line: Column) -> Column:
     """The literals of the five fields, with strings decoded; null unless the line is exactly one JSON object."""
     names = ORDER_SCHEMA.names
 
@@ -46,10 +55,24 @@ def _literals_of_any_layout(line: Column) -> Column:
             return f'"{value}"'.encode(errors="replace")
         return b"null" if value is None else b"other"
 
+    def hollowed(text: str, decoder: json.JSONDecoder) -> str:
+        """Check nested values from the inside out and leave `[]` for each, so that no depth makes the parser recurse."""
+        open_values: list[list[str]] = [[]]
+        for token in _STRING_OR_BRACKET.split(text):
+            if token in ("[", "{"):
+                open_values.append([])
+            open_values[-1].append(token)
+            if token in ("]", "}") and len(open_values) > 2:
+                decoder.decode("".join(open_values.pop()))
+                open_values[-1].append("[]")
+        if len(open_values) > 2:
+            raise ValueError("a nested value is never closed")
+        return "".join(chain(*open_values))
+
     def split(text: str | None, decoder: json.JSONDecoder) -> list[bytes] | None:
         try:
-            fields = text and decoder.decode(text)
-        except (ValueError, RecursionError):
+            fields = text and decoder.decode(hollowed(text, decoder))
+        except ValueError:
             return None
         return [literal(fields.get(name)) for name in names] if isinstance(fields, dict) else None
 
@@ -67,11 +90,12 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
 
     `id` is required; the other fields may be absent or null. A rejected line has five nulls.
     """
-    raw, usual = F.col("raw_line"), F.col("_usual_layout")
-    usual_literals = F.split(F.regexp_replace(raw, _USUAL_LAYOUT, "$1\t$2\t$3\t$4\t$5"), "\t")
+    raw, flat = F.col("raw_line"), F.col("_is_flat")
+    flat_literals = F.split(F.regexp_replace(raw, _FLAT_OBJECT, "$1\t$2\t$3\t$4\t$5"), "\t")
+    other_literals = _literals_of_any_object(F.when(~flat & raw.rlike(_NESTED_OR_ESCAPED), raw))
     # The flag is null for a line that is not valid UTF-8, which therefore takes neither way.
-    split = lines.withColumn("_usual_layout", F.try_validate_utf8(raw).rlike(_USUAL_LAYOUT)).withColumn(
-        "_literals", F.when(usual, usual_literals).otherwise(_literals_of_any_layout(F.when(~usual, raw)))
+    split = lines.withColumn("_is_flat", F.try_validate_utf8(raw).rlike(_FLAT_OBJECT)).withColumn(
+        "_literals", F.when(flat, flat_literals).otherwise(other_literals)
     )
 
     values, faults = {}, [(F.col("_literals").isNull(), "not_one_json_object")]
@@ -80,7 +104,7 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
         text = F.when(literal.startswith('"'), F.substring(literal, 2, F.length(literal) - 2)).otherwise(literal)
         well_formed = literal.rlike(rf"\A(?:{_WELL_FORMED[field.name]})\z")
         values[field.name] = F.when(well_formed, text.try_cast(field.dataType))
-        must_have_value = F.lit(field.name == "id") | (literal != "null")
+        must_have_value = F.lit(field.name == "id") | ~literal.isin("null", "")
         faults.append((must_have_value & F.col(field.name).isNull(), f"bad_{field.name}"))
 
     judged = split.withColumns(values).withColumn("reason", first_match(faults))

@@ -41,10 +41,15 @@ def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 class Shop:
-    """The tables named in `SCHEMAS`, each opened on first use by the given function."""
+    """The tables named in `SCHEMAS`, each opened on first use by the given function.
 
-    def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
-        self._open_table = cache(open_table)
+    A source that can leave out other days itself, such as a database, also gives `open_period` to serve `during`.
+    """
+
+    def __init__(
+        self, open_table: Callable[[str], DataFrame], open_period: Callable[[Period], "Shop"] | None = None
+    ) -> None:
+        self._open_table, self._open_period = cache(open_table), open_period and cache(open_period)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Shop":
@@ -71,6 +76,8 @@ class Shop:
         Lines have no date, but ids follow time, so they are narrowed to the id range of those orders.
         That lets the scan of the largest table skip most of its files.
         """
+        if self._open_period:
+            return self._open_period(period)
         orders = dated_in(self.orders, period)
 
         def open_table(table: str) -> DataFrame:
