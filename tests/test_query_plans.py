@@ -7,11 +7,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.helpers import values
+from tests.helpers import change, frame, order, records, rows_scanned, rows_shuffled, values
 from tillmark import Shop
+from tillmark.functions.dates import Period
 from tillmark.jobs.exports import REPORTS
 from tillmark.maintenance.order_table import OrderTable
-from tillmark.reports import customers, inventory, orders, sales, segments
+from tillmark.maintenance.views import CustomerSummary
+from tillmark.models import unusual_orders
+from tillmark.reports import cohorts, customers, inventory, orders, sales, segments
 from tillmark.workspace import materialize
 
 DAY = date(2025, 3, 31)
@@ -54,6 +57,36 @@ def test_a_report_on_a_period_can_skip_other_months_and_their_lines(spark, tmp_p
     assert values(report) == values(inventory.inventory_status(shop, as_of))
 
 
+def test_one_days_summary_reads_only_its_month(spark, tmp_path, shop):
+    by_month = OrderTable(spark, str(tmp_path))
+    by_month.store(shop.orders)
+    in_month = by_month.read(Period.month(DAY)).count()
+    totals = sales.daily_sales_totals(by_month.serving(shop), Period(DAY, DAY))
+    assert in_month <= rows_scanned(spark, totals.toArrow) <= in_month + 1
+
+
+def test_cohorts_read_no_order_after_the_month_that_follows_the_last(shop, plan_of):
+    plan = plan_of(cohorts.cohort_retention(shop, date(2024, 1, 1), date(2025, 1, 1)))
+    assert re.search(r"PushedFilters: .*LessThan\(order_date,2025-02-01T00:00\)", plan)
+
+
+def test_a_repair_sums_only_the_orders_of_affected_customers(spark, tmp_path, shop, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    summary, written = CustomerSummary(spark, str(tmp_path)), []
+    monkeypatch.setattr(summary.table, "upsert", lambda rows, remove: written.append(rows))
+    summary.repair(shop.orders, frame(spark, "order_changes", [change(1, "update", order(5, 1, None))]))
+    steps = re.findall(r"Aggregate|Join LeftSemi", written[0]._jdf.queryExecution().optimizedPlan().toString())
+    assert steps == ["Aggregate", "Join LeftSemi"]
+
+
+def test_explaining_flagged_days_joins_only_their_orders_and_lines(spark, shop, settings, plan_of):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    explained, everything = unusual_orders.explain_flagged_days(shop, DAY), unusual_orders.score_orders(shop, DAY)
+    order_scans = re.findall(r"shop_orders.parquet\]\nPushedFilters: (.*)", plan_of(explained))
+    assert order_scans and all("GreaterThanOrEqual(order_date,2025-" in pushed for pushed in order_scans)
+    assert rows_shuffled(spark, lambda: records(explained)) < rows_shuffled(spark, lambda: records(everything)) / 2
+
+
 @pytest.mark.parametrize("report", [lambda shop: segments.rfm_segments(shop, DAY), segments.customer_spend_ranking])
 def test_ranking_all_customers_never_gathers_them_in_one_task(shop, plan_of, report):
     windows_over_customers = re.findall(r"Input \[\d+\]: \[customer_id.*\nArguments: (\w+)", plan_of(report(shop)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.dates import Period
 from tillmark.maintenance.changes import corrected_orders, deciding_changes, months_of, touched_rows
+from tillmark.operators.joins import forget_layout
 from tillmark.reports import facts
 from tillmark.reports.customers import order_summary
 from tillmark.reports.sales import monthly_totals
@@ -66,5 +67,7 @@ class CustomerSummary:
         """
         deciding = materialize(deciding_changes(changes))
         affected = materialize(touched_rows(orders, deciding).select("customer_id").dropna().distinct())
-        recounted = order_summary(corrected_orders(orders, deciding)).join(affected, "customer_id", "left_semi")
+        their_orders = corrected_orders(orders.join(affected, "customer_id", "left_semi"), deciding)
+        recounted = order_summary(forget_layout(their_orders))
         self.table.upsert(affected.join(recounted, "customer_id", "left"), remove=F.col("order_count").isNull())
+        self.table.compact()

@@ -4,12 +4,14 @@ Amounts, quantities and prices are compared by their signed logarithms, which go
 take zeros, refunds and returns. A deviation is counted in spreads (standard deviations).
 """
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.bands import first_match
+from tillmark.functions.dates import Period
 from tillmark.functions.money import or_zero, ratio
 from tillmark.operators.top import top_per_group
 from tillmark.reports import facts
@@ -56,7 +58,7 @@ def _norm(value: Column, moments: Column, prior_mean: Column, prior_variance: Co
     return level, (value - level) / F.sqrt(F.greatest(square - level * level, F.lit(MIN_SPREAD**2)))
 
 
-def _line_deviations(shop: Shop) -> DataFrame:
+def _line_deviations(shop: Shop, lines: DataFrame) -> DataFrame:
     """Per order: the value of its lines, and the largest deviation of a quantity and of a price from its product's."""
     quantity, price = _signed_log("quantity"), _signed_log("unit_price")
     quantities, prices = F.col("quantities"), F.col("prices")
@@ -68,8 +70,7 @@ def _line_deviations(shop: Shop) -> DataFrame:
     _, quantity_deviation = _norm(quantity, quantities, *_shop_wide(products, quantities))
     _, price_deviation = _norm(price, prices, F.col("list_price"), F.lit(MIN_SPREAD**2))
     return (
-        facts.order_lines(shop)
-        .join(products, "product_id", "left")
+        lines.join(products, "product_id", "left")
         .groupBy("order_id")
         .agg(
             F.sum(facts.line_revenue()).alias("lines_amount"),
@@ -79,6 +80,10 @@ def _line_deviations(shop: Shop) -> DataFrame:
     )
 
 
+def _flagged_days(shop: Shop, as_of: date) -> list[date]:
+    return [day.sales_date for day in sales_trend(shop, as_of).collect() if day.flag == ANOMALY_FLAG]
+
+
 def score_orders(shop: Shop, as_of: date) -> DataFrame:
     """One row per completed order with four deviations, their combined `unusual_score`, and the `main_reason`.
 
@@ -88,10 +93,14 @@ def score_orders(shop: Shop, as_of: date) -> DataFrame:
     the sales trend up to `as_of` flags. The amounts of guests and the quantities of unknown products
     are measured against the whole shop.
     """
-    orders, amount, amounts = facts.completed_orders(shop), _signed_log("total_amount"), F.col("amounts")
-    customers = materialize(
-        orders.where(facts.is_set("total_amount")).groupBy("customer_id").agg(_moments(amount).alias("amounts"))
-    )
+    return _scores(shop, facts.completed_orders(shop), facts.order_lines(shop), _flagged_days(shop, as_of))
+
+
+def _scores(shop: Shop, orders: DataFrame, lines: DataFrame, flagged_days: Collection[date]) -> DataFrame:
+    """Score some of the shop's orders, given their lines, against the norms of its whole history."""
+    amount, amounts = _signed_log("total_amount"), F.col("amounts")
+    priced = facts.completed_orders(shop).where(facts.is_set("total_amount"))
+    customers = materialize(priced.groupBy("customer_id").agg(_moments(amount).alias("amounts")))
     usual_amount, amount_deviation = _norm(amount, amounts, *_shop_wide(customers, amounts))
     deviations = {
         "amount": amount_deviation,
@@ -101,17 +110,15 @@ def score_orders(shop: Shop, as_of: date) -> DataFrame:
     }
     sizes = {reason: F.abs(f"{reason}_deviation") for reason in deviations}
     largest = F.greatest(*sizes.values(), F.lit(NOTABLE))
-    flagged_days = sales_trend(shop, as_of).select("sales_date", (F.col("flag") == ANOMALY_FLAG).alias("flagged"))
     return (
         orders.join(customers, "customer_id", "left")
-        .join(_line_deviations(shop), "order_id", "left")
+        .join(_line_deviations(shop, lines), "order_id", "left")
         .withColumn("sales_date", F.to_date("order_date"))
-        .join(F.broadcast(flagged_days), "sales_date", "left")
         .select(
             "order_id",
             "customer_id",
             "sales_date",
-            F.col("flagged").eqNullSafe(True).alias("on_flagged_day"),
+            F.col("sales_date").isin(*flagged_days).eqNullSafe(True).alias("on_flagged_day"),
             "total_amount",
             (F.col("total_amount") - _signed_exp(usual_amount)).alias("excess_revenue"),
             *(or_zero(deviation).alias(f"{reason}_deviation") for reason, deviation in deviations.items()),
@@ -122,8 +129,14 @@ def score_orders(shop: Shop, as_of: date) -> DataFrame:
 
 
 def explain_flagged_days(shop: Shop, as_of: date, count: int = 5) -> DataFrame:
-    """For each day that the sales trend flags, the `count` orders furthest from their customer's usual amount."""
-    suspects = score_orders(shop, as_of).where(F.col("on_flagged_day") & facts.is_set("excess_revenue"))
+    """For each day that the sales trend flags, the `count` orders furthest from their customer's usual amount.
+
+    The norms come from all history, but only the orders and lines of those days are joined and scored.
+    """
+    days = _flagged_days(shop, as_of)
+    recent = shop.during(Period(min(days, default=as_of), max(days, default=as_of)))
+    orders = facts.completed_orders(recent).where(F.to_date("order_date").isin(days) & facts.is_set("total_amount"))
+    suspects = _scores(shop, orders, facts.order_lines(recent).join(orders, "order_id", "left_semi"), days)
     furthest = top_per_group(suspects, ["sales_date"], [F.abs("excess_revenue").desc(), "order_id"], count)
     details = ["order_id", "customer_id", "total_amount", "excess_revenue", "unusual_score", "main_reason"]
     return furthest.select("sales_date", "place", *details)

@@ -6,7 +6,7 @@ calendar has months or days, so the windows per customer that follow are small.
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,14 +57,22 @@ def with_cohort_rates(cohorts: DataFrame) -> DataFrame:
     )
 
 
+def cohort_period(start: date, end: date | None) -> Period:
+    """The days that `cohort_retention` needs: from `start` through the month after the last cohort before `end`."""
+    if end is None:
+        return Period.since(start)
+    last_cohort = Period.month(max(start, end - timedelta(days=1)))
+    return Period(start, Period.month(last_cohort.last + timedelta(days=1)).last)
+
+
 def cohort_retention(shop: Shop, start: date, end: date | None = None) -> DataFrame:
     """Monthly cohorts with their size, first-month revenue, running size and next-month retention.
 
     A customer's cohort is the month of their first order from `start` on; earlier history is
     ignored. `end` only hides the cohorts that begin on or after it, so the last cohort shown still
-    gets credit for the month that follows.
+    gets credit for the month that follows. No later order is read.
     """
-    members = cohort_members(monthly_activity(shop, start))
+    members = cohort_members(monthly_activity(shop.during(cohort_period(start, end))))
     if end is not None:
         members = members.where(F.col("cohort_month") < end)
     cohorts = members.groupBy("cohort_month").agg(

@@ -2,10 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmark.functions.dates import Period, days_apart
+from tillmark.functions.dates import Period, days_apart, midnight
 from tillmark.functions.money import money_sum, or_zero, ratio
 from tillmark.operators.calendars import along_calendar
 from tillmark.operators.top import top, top_per_group
@@ -36,7 +36,7 @@ def frequent_in_summary(summary: DataFrame, customers: DataFrame, more_than: int
 
 def frequent_customers(shop: Shop, since: date, more_than: int = 5) -> DataFrame:
     """The customers with more than `more_than` orders of any status from `since` on, by revenue."""
-    return frequent_in_summary(order_summary(shop.orders, since), shop.customers, more_than)
+    return frequent_in_summary(order_summary(shop.during(Period.since(since)).orders), shop.customers, more_than)
 
 
 def customer_sales(shop: Shop) -> DataFrame:
@@ -117,12 +117,24 @@ def _order_cadence(orders: DataFrame, active: Period) -> DataFrame:
     )
 
 
-def _spend_at_one_end(orders: DataFrame, end: str, order_by: list[Column], count: int) -> DataFrame:
-    """The sum and number of the amounts on each customer's first `count` orders in the given order."""
+def _spending_trend(orders: DataFrame, edge: int) -> DataFrame:
+    """Whether each customer's last `edge` orders average more than the first `edge`.
+
+    Both ends come from one top-k, in which the last orders are sorted by the negated keys.
+    """
+    is_last, time = F.col("is_last"), F.col("order_date") - midnight(date(1970, 1, 1))
+    from_the_end = [
+        F.col("order_date").isNull() != is_last,
+        F.when(is_last, -time).otherwise(time),
+        F.when(is_last, F.bitwise_not("order_id")).otherwise(F.col("order_id")),
+    ]
+    both_ways = orders.withColumn("is_last", F.explode(F.lit([False, True])))
+    first, last = (F.when(is_end, F.col("total_amount")) for is_end in (~is_last, is_last))
+    spends_more = money_sum(last) * F.count(first) > money_sum(first) * F.count(last)
     return (
-        top_per_group(orders, ["customer_id"], order_by, count)
+        top_per_group(both_ways, ["customer_id", "is_last"], from_the_end, edge)
         .groupBy("customer_id")
-        .agg(money_sum("total_amount").alias(f"{end}_spend"), F.count("total_amount").alias(f"{end}_orders"))
+        .agg(F.when(spends_more, "Increasing").otherwise("Decreasing").alias("trend_indicator"))
     )
 
 
@@ -133,17 +145,15 @@ def purchase_patterns(shop: Shop, year: int, min_orders: int = 3, edge: int = 3)
     orders average strictly more than the first `edge`; undated orders count as the latest.
     """
     orders = facts.completed_orders(shop)
-    regulars = _order_cadence(orders, Period.year(year)).where(
-        F.col("was_active") & (F.col("total_orders") >= min_orders)
+    regulars = materialize(
+        _order_cadence(orders, Period.year(year))
+        .where(F.col("was_active") & (F.col("total_orders") >= min_orders))
+        .join(_spending_trend(orders, edge), "customer_id")
+        .join(facts.accounts(shop).select("customer_id", "customer_name", "email"), "customer_id")
     )
-    first = _spend_at_one_end(orders, "first", [F.asc_nulls_last("order_date"), F.asc("order_id")], edge)
-    last = _spend_at_one_end(orders, "last", [F.desc_nulls_first("order_date"), F.desc("order_id")], edge)
-    spends_more = F.col("last_spend") * F.col("first_orders") > F.col("first_spend") * F.col("last_orders")
-    patterns = (
-        regulars.join(first, "customer_id")
-        .join(last, "customer_id")
-        .join(facts.accounts(shop), "customer_id")
-        .join(_favourite_categories(shop), "customer_id", "left")
+    their_shop = shop.with_tables(shop_orders=shop.orders.join(regulars, "customer_id", "left_semi"))
+    return (
+        regulars.join(_favourite_categories(their_shop), "customer_id", "left")
         .select(
             "customer_id",
             "customer_name",
@@ -153,9 +163,8 @@ def purchase_patterns(shop: Shop, year: int, min_orders: int = 3, edge: int = 3)
             "stddev_days_between_orders",
             "most_frequent_category",
             "avg_order_value",
-            F.when(spends_more, "Increasing").otherwise("Decreasing").alias("trend_indicator"),
+            "trend_indicator",
             "customer_lifetime_days",
         )
+        .orderBy(F.desc("total_orders"), F.desc_nulls_last("avg_order_value"), "customer_id")
     )
-    # A sort samples its input first, which would run all the windows and joins above twice.
-    return materialize(patterns).orderBy(F.desc("total_orders"), F.desc_nulls_last("avg_order_value"), "customer_id")

@@ -4,7 +4,7 @@ Lines are summed per product before the catalogue is joined, so a best-seller re
 handful of rows. A category can hold most of the catalogue, so ranks go through `over_sequence`.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillmark.functions.dates import days_apart, month_of
@@ -21,8 +21,11 @@ def _monthly_product_sales(lines: DataFrame) -> DataFrame:
     return lines.groupBy("product_id", month_of("order_date").alias("sales_month")).agg(*facts.line_totals())
 
 
-def _latest_month(monthly: DataFrame) -> Column:
-    return F.lit(monthly.agg(F.max("sales_month")).first()[0]).cast("date")
+def _stored_with_latest_month(monthly: DataFrame) -> tuple[DataFrame, Column]:
+    """Materialise the rows, and take their latest `sales_month` from the same pass."""
+    written = Observation()
+    stored = materialize(monthly.observe(written, F.unix_date(F.max("sales_month")).alias("latest")))
+    return stored, F.date_from_unix_date(F.lit(written.get["latest"]))
 
 
 def product_performance(shop: Shop, top_pct: int = 20) -> DataFrame:
@@ -35,7 +38,7 @@ def product_performance(shop: Shop, top_pct: int = 20) -> DataFrame:
     revenue = F.col("total_revenue")
     dated_revenue = F.collect_list(F.when(facts.is_set("sales_month"), F.struct("sales_month", revenue)))
     # Unknown products stay in until the last month is found, because their sales count towards it.
-    products = materialize(
+    products, last_month = _stored_with_latest_month(
         _monthly_product_sales(facts.sold_lines(shop))
         .groupBy("product_id")
         .agg(
@@ -46,7 +49,6 @@ def product_performance(shop: Shop, top_pct: int = 20) -> DataFrame:
         )
         .join(facts.catalog(shop).select("product_id", "product_name", "category"), "product_id", "left")
     )
-    last_month = _latest_month(products)
     months = {"last_month_revenue": last_month, "prev_month_revenue": F.add_months(last_month, -1)}
     known = products.where(facts.is_set("product_name")).withColumns(
         {name: or_zero(F.try_element_at("two_latest_months", month)) for name, month in months.items()}
@@ -77,13 +79,13 @@ def product_performance(shop: Shop, top_pct: int = 20) -> DataFrame:
 
 def product_monthly_trend(shop: Shop) -> DataFrame:
     """Each product's revenue in every month from its first sale to the shop's latest, with change and category rank."""
-    monthly = materialize(
+    monthly, last_month = _stored_with_latest_month(
         _monthly_product_sales(facts.sold_lines(shop).where(facts.is_set("order_date"))).join(
             facts.catalog(shop).select("product_id", "category"), "product_id"
         )
     )
     history = fill_months(
-        monthly, ["product_id"], "sales_month", ["total_revenue", "total_units"], through=_latest_month(monthly)
+        monthly, ["product_id"], "sales_month", ["total_revenue", "total_units"], through=last_month
     ).withColumn("previous_revenue", F.lag("total_revenue").over(along_calendar("sales_month", "product_id")))
     ranked = over_sequence(
         materialize(history), ["sales_month", "category"], [-F.col("total_revenue")], revenue_rank=rank()
