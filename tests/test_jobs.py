@@ -1,13 +1,17 @@
+import json
 import logging
 import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from tests.helpers import make_shop, order, records, run_sql, values
-from tillmark import cli
-from tillmark.jobs.exports import REPORTS, NamedReport, export_report, latest_alert_changes
+from tests.helpers import assert_same_rows, make_shop, order, records, run_sql, values
+from tillmark import Shop, cli
+from tillmark.jobs.exports import REPORTS, NamedReport, export_pack, export_report, latest_alert_changes
+from tillmark.jobs.period_reports import REPORT_PERIODS
 from tillmark.jobs.recurring import ReportRun
+from tillmark.maintenance.order_table import OrderTable
 from tillmark.plans import automation, sql_definition
 from tillmark.sinks.endpoint import rehearsal_endpoint
 from tillmark.sinks.exports import complete_snapshots
@@ -24,6 +28,75 @@ def test_a_missing_or_unknown_report_fails(spark, tmp_path, name):
         ReportRun(spark, ["low_stock_alert", name], DAY, str(tmp_path))
 
 
+@pytest.mark.parametrize(("names", "file_format"), [(["rfm", "profit"], "csv"), (["rfm"], "xml")])
+def test_a_pack_with_an_unknown_name_or_format_writes_nothing(spark, tmp_path, names, file_format):
+    with pytest.raises(ValueError, match="unknown"):
+        export_pack(spark, make_shop(spark), names, file_format, str(tmp_path))
+    assert list(tmp_path.iterdir()) == []
+
+
+# For each report: its SQL definition and the column of its control total.
+CONTROLLED = {
+    "customer_cohort_export": ("cohorts_of_report_year", "first_month_revenue"),
+    "product_performance": ("product_performance", "total_revenue"),
+    "rfm_export": ("rfm_segments", "monetary_value"),
+    "sales_trend": ("sales_trend", "total_revenue"),
+    "inventory_status": ("inventory_status", "reorder_quantity"),
+    "purchase_patterns": ("purchase_patterns", "total_orders"),
+    "frequent_customers": ("frequent_customers", "total_revenue"),
+}
+
+
+def _checked_rows(folder: str, summary: dict) -> list[dict]:
+    """A report's rows by its SQL, after checking a summary's count and control total against them."""
+    definition, column = CONTROLLED[summary["report_name"]]
+    rows = run_sql(folder, sql_definition(definition))
+    assert (summary["row_count"], summary["control_total"]) == (len(rows), sum(row[column] or 0 for row in rows))
+    return rows
+
+
+def test_the_pack_holds_every_report_in_both_formats_with_a_notice(spark, awkward_dir):
+    summaries = records(automation.report_pack_export(spark, awkward_dir))
+    assert len({(row["report_name"], row["file_format"]) for row in summaries}) == len(summaries) == 12
+    for summary in summaries:
+        name, path = summary["report_name"], Path(summary["export_path"])
+        (export,) = (run for run in complete_snapshots(spark, str(path.parent), name) if run.path == str(path))
+        assert list(path.glob(f"part-*.{summary['file_format']}"))
+        assert_same_rows(records(export.read(spark)), _checked_rows(awkward_dir, summary))
+        notice = json.loads((path.parent / "notices" / f"{path.name}.json").read_text())
+        assert notice.pop("finished_at") and notice == {"report_name": name, "export_path": str(path)}
+
+
+def test_period_reports_match_their_sql_and_count_their_months(spark, awkward_dir, empty_dir):
+    bounds = {"customer_cohort_export": ("2024-01", "2025-01"), "frequent_customers": ("2024-01", "9999-12")}
+    for folder in (awkward_dir, empty_dir):
+        summaries = records(automation.partitioned_period_reports(spark, folder))
+        assert [row["report_name"] for row in summaries] == list(REPORT_PERIODS)
+        months = [str(row["order_date"])[:7] for row in run_sql(folder, "FROM shop_orders") if row["order_date"]]
+        for summary in summaries:
+            first, last = bounds.get(summary["report_name"], ("2025-01", "2025-03"))
+            needed = [month for month in months if first <= month <= last]
+            assert (summary["month_count"], summary["order_count"]) == (len(set(needed)), len(needed))
+            _checked_rows(folder, summary)
+
+
+def test_period_reports_open_exactly_their_partitions(spark, tmp_path, data_dir):
+    shop, orders = Shop.from_folder(spark, str(data_dir / "sf0.001")), OrderTable(spark, str(tmp_path))
+    orders.store(shop.orders)
+    for name, period in REPORT_PERIODS.items():
+        opened = re.findall(r"month=([\w-]+)", " ".join(REPORTS[name].build(orders.serving(shop), DAY).inputFiles()))
+        assert set(opened) == set(map(str, orders.months_in(period(DAY))))
+
+
+def test_the_command_line_takes_a_format_and_the_monthly_orders(spark, tmp_path, empty_dir):
+    OrderTable(spark, str(tmp_path)).store(make_shop(spark, shop_orders=[order(1, 1, "2024-05-05")]).orders)
+    command = ["--report", "customer_cohort", "--date", str(DAY), "--data", empty_dir, "--resume"]
+    for file_format in ("csv", "json", "csv"):
+        cli.main([*command, "--orders", str(tmp_path), "--output", str(tmp_path), "--format", file_format])
+    exports = complete_snapshots(spark, str(tmp_path), "customer_cohort")
+    assert [(export.file_format, export.row_count) for export in exports] == [("csv", 1), ("json", 1)]
+
+
 def test_an_export_logs_its_rows_time_and_path(spark, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "tillmark"):
         export_report(make_shop(spark, shop_orders=[order(1, 1, "2024-05-05")]), "customer_cohort", str(tmp_path), DAY)

@@ -7,11 +7,13 @@ from datetime import date
 
 from tillmark.functions.dates import Period
 from tillmark.jobs.daily_sales import backfill_daily_sales
-from tillmark.jobs.exports import REPORTS, export_report
+from tillmark.jobs.exports import REPORTS, export_pack
 from tillmark.jobs.recurring import ReportRun
+from tillmark.maintenance.order_table import OrderTable
 from tillmark.session import build_session
 from tillmark.sinks.delivery import DeliveryError
 from tillmark.sinks.endpoint import TOKEN_VARIABLE, Endpoint
+from tillmark.sinks.exports import FILE_FORMATS
 from tillmark.sinks.tables import StoredTable
 from tillmark.sources.database import URL_VARIABLE, Database, DatabaseError
 from tillmark.sources.schemas import SchemaError
@@ -25,6 +27,8 @@ def _parse(arguments: Sequence[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="tillmark", description=__doc__)
     parser.add_argument("--report", required=True, nargs="+", choices=[*REPORTS, DAILY_SALES_API])
     parser.add_argument("--data", help=f"folder of the Parquet tables (default: the database at {URL_VARIABLE})")
+    parser.add_argument("--orders", help="folder of the orders stored by month, to take the orders from instead")
+    parser.add_argument("--format", choices=FILE_FORMATS, help="format of all exports (default: each report's own)")
     parser.add_argument("--output", default="reports", help="folder for the exports (default: reports)")
     parser.add_argument("--date", type=date.fromisoformat, default=date.today(), help="report date (default: today)")
     parser.add_argument("--since", type=date.fromisoformat, help="send every daily summary from this day to --date")
@@ -43,13 +47,14 @@ def _parse(arguments: Sequence[str] | None) -> argparse.Namespace:
 def _run(options: argparse.Namespace) -> None:
     spark = build_session()
     shop = Shop.from_folder(spark, options.data) if options.data else Database.at().shop(spark)
+    if options.orders:
+        shop = OrderTable(spark, options.orders).serving(shop)
 
     exports = [name for name in options.report if name != DAILY_SALES_API]
     if exports and options.resume:
-        ReportRun(spark, exports, options.date, options.output).run(shop)
+        ReportRun(spark, exports, options.date, options.output, options.format).run(shop)
     else:
-        for name in exports:
-            export_report(shop, name, options.output, options.date)
+        export_pack(spark, shop, exports, options.format, options.output, options.date)
 
     if DAILY_SALES_API in options.report:
         receipts = f"{options.output}/daily_sales_receipts" if options.resume else new_folder(spark, "receipts")

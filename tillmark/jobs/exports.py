@@ -2,14 +2,17 @@
 
 import logging
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillmark.functions.money import money_total
 from tillmark.reports import cohorts, customers, inventory, products, sales, segments
-from tillmark.sinks.exports import Snapshot, complete_snapshots, write_snapshot
+from tillmark.sinks.exports import FILE_FORMATS, Snapshot, complete_snapshots, write_snapshot
+from tillmark.sinks.files import Folder
 from tillmark.sources.shop import Shop
 
 log = logging.getLogger(__name__)
@@ -17,33 +20,50 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class NamedReport:
-    """How to build a report for a report date, and the format in which it is exported."""
+    """How to build a report for a report date, its usual format, and the column whose sum vouches for an export."""
 
     build: Callable[[Shop, date], DataFrame]
     file_format: str = "json"
+    control_column: str = "total_revenue"
 
 
-def _start_of_last_year(day: date) -> date:
-    return date(day.year - 1, 1, 1)
+def start_of_year(day: date, years_back: int = 0) -> date:
+    """New Year's Day of the year in which `day` lies, or of an earlier one."""
+    return date(day.year - years_back, 1, 1)
 
 
 # Reports about a year cover the last whole one before the report date.
+_COHORTS = NamedReport(
+    lambda shop, day: cohorts.cohort_retention(shop, start_of_year(day, 1), start_of_year(day)),
+    control_column="first_month_revenue",
+)
+_RFM = NamedReport(segments.rfm_segments, control_column="monetary_value")
 REPORTS = {
-    "customer_cohort": NamedReport(
-        lambda shop, day: cohorts.cohort_retention(shop, _start_of_last_year(day), date(day.year, 1, 1))
-    ),
-    "rfm": NamedReport(segments.rfm_segments),
+    "customer_cohort": _COHORTS,
+    "customer_cohort_export": _COHORTS,
+    "rfm": _RFM,
+    "rfm_export": _RFM,
     "product_performance": NamedReport(lambda shop, _: products.product_performance(shop)),
     "sales_trend": NamedReport(sales.sales_trend),
-    "inventory_status": NamedReport(inventory.inventory_status),
-    "purchase_patterns": NamedReport(lambda shop, day: customers.purchase_patterns(shop, day.year - 1)),
-    "frequent_customers": NamedReport(lambda shop, day: customers.frequent_customers(shop, _start_of_last_year(day))),
+    "inventory_status": NamedReport(inventory.inventory_status, control_column="reorder_quantity"),
+    "purchase_patterns": NamedReport(
+        lambda shop, day: customers.purchase_patterns(shop, day.year - 1), control_column="total_orders"
+    ),
+    "frequent_customers": NamedReport(lambda shop, day: customers.frequent_customers(shop, start_of_year(day, 1))),
     "customer_sales": NamedReport(lambda shop, _: customers.customer_sales(shop), "csv"),
-    "low_stock_alert": NamedReport(inventory.low_stock_alert),
+    "low_stock_alert": NamedReport(inventory.low_stock_alert, control_column="reorder_quantity"),
     "weekly_sales_report": NamedReport(lambda shop, _: sales.weekly_sales(shop), "csv"),
     "monthly_category_revenue": NamedReport(lambda shop, _: sales.monthly_category_revenue(shop)),
-    "churn_risk_report": NamedReport(segments.churn_risk),
+    "churn_risk_report": NamedReport(segments.churn_risk, control_column="monetary_value"),
 }
+ANALYTICAL_REPORTS = (
+    "customer_cohort_export",
+    "product_performance",
+    "rfm_export",
+    "sales_trend",
+    "inventory_status",
+    "purchase_patterns",
+)
 
 
 def named_report(name: str | None) -> NamedReport:
@@ -54,18 +74,62 @@ def named_report(name: str | None) -> NamedReport:
 
 
 def export_report(
-    shop: Shop, name: str, folder: str, report_date: date | None = None, tags: Mapping[str, object] | None = None
+    shop: Shop,
+    name: str,
+    folder: str,
+    report_date: date | None = None,
+    tags: Mapping[str, object] | None = None,
+    file_format: str | None = None,
 ) -> Snapshot:
-    """Run a report for a date, today by default, and export it under its name and the time of the run."""
+    """Run a report for a date, today by default, and export it under its name and the time of the run.
+
+    `file_format` is `json` or `csv`, by default the report's usual one.
+    """
     report, report_date, started = named_report(name), report_date or date.today(), time.monotonic()
+    if file_format not in (None, *FILE_FORMATS):
+        raise ValueError(f"unknown format {file_format!r}: choose from {', '.join(FILE_FORMATS)}")
     log.info("starting %s for %s", name, report_date)
     tags = {"report_date": report_date.isoformat(), **(tags or {})}
-    snapshot = write_snapshot(report.build(shop, report_date), folder, name, report.file_format, tags=tags)
+    rows = report.build(shop, report_date)
+    snapshot = write_snapshot(rows, folder, name, file_format or report.file_format, tags=tags)
     seconds = time.monotonic() - started
     log.info("exported %s: %d rows in %.1f s to %s", name, snapshot.row_count, seconds, snapshot.path)
     return snapshot
 
 
+def export_pack(
+    spark: SparkSession,
+    shop: Shop,
+    names: Sequence[str],
+    file_format: str | None,
+    folder: str,
+    report_date: date | None = None,
+) -> dict[str, Snapshot]:
+    """Export several reports, leaving a notice in `<folder>/notices` as each is complete, for a mailer to pick up.
+
+    An unknown name or format fails before anything is written.
+    """
+    for name in names:
+        named_report(name)
+    notices, exports = Folder(spark, f"{folder}/notices"), {}
+    for name in names:
+        export = exports[name] = export_report(shop, name, folder, report_date, file_format=file_format)
+        notice = {"report_name": name, "finished_at": datetime.now(UTC).isoformat(), "export_path": export.path}
+        notices.publish_record(f"{export.path.rpartition('/')[2]}.json", notice)
+    return exports
+
+
+def control_totals(spark: SparkSession, name: str, export: Snapshot) -> DataFrame:
+    """One row with the count and the control total of an export, measured on the rows read back."""
+    return export.read(spark).agg(
+        F.lit(name).alias("report_name"),
+        F.lit(export.file_format).alias("file_format"),
+        F.count("*").alias("row_count"),
+        money_total(named_report(name).control_column).alias("control_total"),
+        F.lit(export.path).alias("export_path"),
+    )
+
+
 def latest_alert_changes(spark: SparkSession, folder: str) -> DataFrame:
     """What changed between the latest two complete exports of the low-stock alert in a folder."""
     runs = complete_snapshots(spark, folder, "low_stock_alert")

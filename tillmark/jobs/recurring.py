@@ -37,8 +37,10 @@ class ReportRun:
     separate flag that a stop could leave out of step with the files.
     """
 
-    def __init__(self, spark: SparkSession, names: Iterable[str], report_date: date, folder: str) -> None:
-        self._spark, self._report_date, self._folder = spark, report_date, folder
+    def __init__(
+        self, spark: SparkSession, names: Iterable[str], report_date: date, folder: str, file_format: str | None = None
+    ) -> None:
+        self._spark, self._report_date, self._folder, self._file_format = spark, report_date, folder, file_format
         self._names = sorted(dict.fromkeys(names), key=priority)
         if not self._names:
             raise ValueError("name at least one report")
@@ -47,9 +49,10 @@ class ReportRun:
         self._log = Folder(spark, f"{folder}/run_log/{report_date.isoformat()}")
 
     def finished(self, name: str) -> Snapshot | None:
-        """The report's complete export for the date, if there is one."""
-        exports = complete_snapshots(self._spark, self._folder, name)
-        return next((run for run in reversed(exports) if run.tags.get("report_date") == str(self._report_date)), None)
+        """The report's complete export for the date, in the format that was asked for, if there is one."""
+        exports = reversed(complete_snapshots(self._spark, self._folder, name))
+        of_date = (run for run in exports if run.tags.get("report_date") == str(self._report_date))
+        return next((run for run in of_date if self._file_format in (None, run.file_format)), None)
 
     def steps(self, shop: Shop, attempts: int = 3) -> Iterator[Snapshot]:
         """Export the unfinished reports by priority, yielding after each, where a caller may notify or stop.
@@ -87,7 +90,8 @@ class ReportRun:
             "started_at": datetime.now(UTC).isoformat(),
         }
         try:
-            snapshot = export_report(shop, name, self._folder, self._report_date, {"invocation": invocation})
+            tags = {"invocation": invocation}
+            snapshot = export_report(shop, name, self._folder, self._report_date, tags, self._file_format)
             entry |= {"row_count": snapshot.row_count, "export_path": snapshot.path}
             return snapshot
         except Exception as failure:

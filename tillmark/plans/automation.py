@@ -4,12 +4,14 @@ from contextlib import suppress
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillmark.functions.dates import Period
 from tillmark.jobs.daily_sales import accepted_daily_sales, backfill_daily_sales, send_daily_sales
-from tillmark.jobs.exports import export_report, latest_alert_changes
+from tillmark.jobs.exports import ANALYTICAL_REPORTS, control_totals, export_pack, export_report, latest_alert_changes
+from tillmark.jobs.period_reports import REPORT_PERIODS, export_period_reports
 from tillmark.jobs.recurring import RECURRING_REPORTS, ReportRun
+from tillmark.maintenance.order_table import OrderTable
+from tillmark.operators.joins import union_all
 from tillmark.plans.dates import HISTORY, PREVIOUS_MONTH_END, REPORT_DATE, REPORT_YEAR
 from tillmark.reports.customers import frequent_customers
 from tillmark.reports.sales import DAILY_REPORT_TYPE
@@ -27,32 +29,32 @@ def _exported(spark: SparkSession, data_dir: str, name: str, report_date: date =
 
 def customer_cohort_export(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Export last year's monthly cohorts as JSON."""
-    return _exported(spark, data_dir, "customer_cohort", report_date).orderBy("cohort_month")
+    return _exported(spark, data_dir, "customer_cohort", report_date)
 
 
 def rfm_export(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Export every buyer's score and segment as JSON."""
-    return _exported(spark, data_dir, "rfm", report_date).orderBy(F.desc("rfm_score"), F.desc("monetary_value"))
+    return _exported(spark, data_dir, "rfm", report_date)
 
 
 def low_stock_alert(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Export the products with under 30 days of stock as JSON."""
-    return _exported(spark, data_dir, "low_stock_alert", report_date).orderBy("days_until_stockout")
+    return _exported(spark, data_dir, "low_stock_alert", report_date)
 
 
 def weekly_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the sales of each week as CSV."""
-    return _exported(spark, data_dir, "weekly_sales_report").orderBy("week_start")
+    return _exported(spark, data_dir, "weekly_sales_report")
 
 
 def monthly_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export revenue and units per month and category as JSON."""
-    return _exported(spark, data_dir, "monthly_category_revenue").orderBy("sales_month")
+    return _exported(spark, data_dir, "monthly_category_revenue")
 
 
 def churn_risk_report(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Export the customers who are at risk or lost as JSON."""
-    return _exported(spark, data_dir, "churn_risk_report", report_date).orderBy(F.desc("monetary_value"))
+    return _exported(spark, data_dir, "churn_risk_report", report_date)
 
 
 def customer_sales_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +85,20 @@ def scheduled_reports_run(spark: SparkSession, data_dir: str, report_date: date
     return resumed.summary()
 
 
+def report_pack_export(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+    """Export the six analytical reports as JSON and then as CSV, and give the control totals of each export."""
+    shop, folder = Shop.from_folder(spark, data_dir), new_folder(spark, "exports")
+    packs = [export_pack(spark, shop, ANALYTICAL_REPORTS, form, folder, report_date) for form in ("json", "csv")]
+    return union_all(control_totals(spark, name, export) for pack in packs for name, export in pack.items())
+
+
+def partitioned_period_reports(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+    """Store the orders by month and serve the reports on a period from the months that each needs."""
+    shop, orders = Shop.from_folder(spark, data_dir), OrderTable(spark, new_folder(spark, "orders"))
+    orders.store(shop.orders)
+    return export_period_reports(orders, shop, dict.fromkeys(REPORT_PERIODS, report_date), new_folder(spark, "exports"))
+
+
 def daily_sales_api(spark: SparkSession, data_dir: str, day: date = REPORT_DATE) -> DataFrame:
     """Send one day's summary to a stand-in receiver that is busy twice before it accepts."""
     receipts = StoredTable(spark, new_folder(spark, "receipts"))

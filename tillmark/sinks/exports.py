@@ -40,6 +40,7 @@ _CSV_READ_OPTIONS = {
 
 _WRITE_OPTIONS = {"json": JSON_OPTIONS, "csv": _CSV_OPTIONS}
 _READ_OPTIONS = {"json": JSON_OPTIONS, "csv": _CSV_READ_OPTIONS}
+FILE_FORMATS = tuple(_WRITE_OPTIONS)
 
 
 def write_rows(rows: DataFrame, path: str, file_format: str) -> int:
