@@ -9,12 +9,14 @@ from tillmark.maintenance.changes import with_new_orders
 from tillmark.maintenance.feed_load import OrderLoader
 from tillmark.maintenance.histories import price_history, status_history
 from tillmark.maintenance.ingest import OrderDump
+from tillmark.maintenance.nightly import ShopStore
 from tillmark.maintenance.order_table import OrderTable
 from tillmark.maintenance.upserts import start_table, upsert_customers, upsert_products
 from tillmark.maintenance.views import CustomerSummary, MonthlySalesView
 from tillmark.plans.dates import EXTRACT_DATE, HISTORY
 from tillmark.reports import quality
 from tillmark.reports.products import monthly_leaders
+from tillmark.reports.sales import restated_category_revenue
 from tillmark.sinks.tables import Batch, StoredTable
 from tillmark.sources.shop import Shop
 from tillmark.workspace import new_folder
@@ -131,3 +133,12 @@ def customer_summary_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     summary.rebuild(shop.orders)
     summary.repair(shop.orders, shop.table("order_changes"))
     return summary.read()
+
+
+def nightly_shop_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all feeds to stored copies of the four tables, publish them together, and restate category revenue."""
+    shop, store = Shop.from_folder(spark, data_dir), ShopStore(spark, new_folder(spark, "shop"))
+    store.start_from(shop)
+    before = store.published()
+    store.refresh(shop)
+    return restated_category_revenue(before, store.published())
