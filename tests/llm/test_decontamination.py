@@ -49,8 +49,9 @@ def test_every_match_within_the_budget_is_found_in_one_block_or_many(spark, erro
         )
         for text in texts
     ]
-    docs, benchmark = texts_table(spark, [*map(" ".join, texts), None]), enumerate(map(" ".join, items))
-    found = find_benchmark_items(docs, table(spark, BENCHMARK, benchmark), error_rate=error_rate, block_bytes=block_bytes)
+    docs = texts_table(spark, [*map(" ".join, texts), None])
+    benchmark = table(spark, BENCHMARK, enumerate(map(" ".join, items)))
+    found = find_benchmark_items(docs, benchmark, error_rate=error_rate, block_bytes=block_bytes)
     assert _matches(found) == [*expected, []]
 
 

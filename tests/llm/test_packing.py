@@ -50,8 +50,8 @@ def test_one_pool_equals_brute_force_best_fit(spark):
 
 
 def test_odd_rows_and_hot_groups_over_many_pools(spark):
-    random = Random(2)
-    rows = [(id, random.randint(1, 60), random.choice(["hot", "hot", "a", "b", "c", None]), id % 50) for id in range(400)]
+    random, sources = Random(2), ["hot", "hot", "a", "b", "c", None]
+    rows = [(id, random.randint(1, 60), random.choice(sources), id % 50) for id in range(400)]
     rows += [(7, 10, "hot", 7)] * 200 + [(None, 5, None, None), (900, 1050, "a", None), (901, 200, "a", 1)]
     empty = [(902, None, "a", 1), (903, 0, "a", 1), (904, -3, "a", 1)]
     docs = with_clashes(table(spark, SIZED, rows + empty), "bin_id")

@@ -18,6 +18,7 @@ from tillmark.llm.pii import PATTERN_KINDS, find_personal_data, mask_personal_da
 from tillmark.llm.pii_examples import made_up_examples
 
 LABELLED = "text string, spans array<struct<kind: string, start: int, end: int>>"
+FRAGMENTS = [*"a@.+- (é1", "@b.c", "0255.", "256", "1.2.3", "+1 555", "4111", "1" * 12]
 
 
 def _plain_spans(text: str) -> list[tuple]:
@@ -46,7 +47,7 @@ def tagger(spark):
 
 
 @settings(deadline=None, database=None, max_examples=1500)
-@given(st.lists(st.sampled_from([*"a@.+- (é1", "@b.c", "0255.", "256", "1.2.3", "+1 555", "4111", "1" * 12]), max_size=14))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=14))
 def test_the_linear_patterns_find_what_the_plain_ones_do(parts):
     assert pattern_spans("".join(parts)) == _plain_spans("".join(parts))
 

@@ -55,7 +55,7 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, folder):
 
 
 def test_later_stages_take_null_and_empty_texts_too(spark, folder):
-    docs = table(spark, DOCUMENTS, [(1, None, None, None, None), (2, "", "ka", "web", 0), (None, None, None, None, None)])
+    docs = table(spark, DOCUMENTS, [(1, None, None, None, None), (2, "", "ka", "web", 0), (None,) * 5])
     kept = {name: stage(spark, docs, folder).count() for name, stage in corpus_pipeline.STAGES[1:]}
     assert kept == {"line_dedup": 3, "near_dedup": 1, "decontamination": 3, "packing": 3}
 

@@ -40,7 +40,8 @@ def _clustered_values(seed: int) -> np.ndarray:
 
 
 def test_fingerprints_equal_the_definition(spark):
-    texts = [None, "", " \t\x0b", "One", "one  TWO", "a b c d", "É é\u00a0x\x1fy Z w", "la " * 70_000, prose(Random(1), 99)]
+    texts = [None, "", " \t\x0b", "One", "one  TWO", "a b c d", "É é\u00a0x\x1fy Z w"]
+    texts += ["la " * 70_000, prose(Random(1), 99)]
     found = values(with_fingerprints(texts_table(spark, texts)), "fingerprint")
     assert [value % 2**64 for value in found] == list(map(_fingerprint, texts))
 
@@ -69,7 +70,9 @@ def test_fingerprints_in_a_crowd_choose_other_thresholds(spark):
     assert len(set(values(probes.groupBy("fingerprint").count(), "count"))) > 1
 
 
-@pytest.mark.parametrize("distance, partitions, crowded", [(2, None, 512), (2, None, 3), (2, 2, 3), (3, 5, 20), (0, 1, 1)])
+@pytest.mark.parametrize(
+    "distance, partitions, crowded", [(2, None, 512), (2, None, 3), (2, 2, 3), (3, 5, 20), (0, 1, 1)]
+)
 def test_near_pairs_equal_brute_force(spark, monkeypatch, distance, partitions, crowded):
     monkeypatch.setattr(hamming, "CROWDED_BUCKET", crowded)
     found = _clustered_values(distance).tolist()
@@ -90,7 +93,8 @@ def test_groups_follow_chains_of_near_copies(spark):
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
-    rows = [(5, "a b c"), (3, "A  B C"), (3, "A  B C"), (None, "a b c"), (None, "no id"), (3, "other"), (8, None), (9, "")]
+    rows = [(5, "a b c"), (3, "A  B C"), (3, "A  B C"), (None, "a b c"), (None, "no id")]
+    rows += [(3, "other"), (8, None), (9, "")]
     docs = with_clashes(table(spark, "doc_id long, text string", rows), "fingerprint")
     kept = records(drop_near_duplicates(docs))
     assert len(kept) == 4 and list(kept[0]) == docs.columns

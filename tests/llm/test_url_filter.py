@@ -67,7 +67,8 @@ def test_an_equal_hash_prefix_is_not_enough(spark):
     for host in (f"h{number}.example" for number in count()):
         if (twin := seen.setdefault(sha256(host.encode()).digest()[:4], host)) != host:
             break
-    judged = judge_urls(_pages(spark, [f"http://{host}/", f"http://{twin}/"]), table(spark, RULES, [("block", host, None)]))
+    pages = _pages(spark, [f"http://{host}/", f"http://{twin}/"])
+    judged = judge_urls(pages, table(spark, RULES, [("block", host, None)]))
     assert values(judged.orderBy("page_id"), "verdict") == ["block", "allow"]
 
 

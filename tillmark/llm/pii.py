@@ -81,7 +81,8 @@ def train_tagger(labelled: DataFrame, *, max_rows: int = 2000, max_chars: int =
     """
     examples = labelled.select("text", "spans").where(F.length("text") <= max_chars)
     rows = examples.orderBy(F.xxhash64("text", "spans")).take(max_rows)
-    spans = [[(span.kind, span.start, span.end) for span in row.spans or [] if span and None not in span] for row in rows]
+    whole = ([span for span in row.spans or [] if span and None not in span] for row in rows)
+    spans = [[(span.kind, span.start, span.end) for span in own] for own in whole]
     return fit_tagger([row.text for row in rows], spans)
 
 
