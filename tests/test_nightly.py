@@ -2,6 +2,7 @@ import logging
 import re
 
 from tests.helpers import (
+    amount,
     assert_same_rows,
     change,
     customer,
@@ -31,7 +32,8 @@ def _refreshed_by_sql(source: str, folder) -> str:
             tables[name] = [tuple(row[column] for column in SCHEMAS[name].names) for row in run_sql(current, sql)]
 
     def with_loaded(table: str, feed: str) -> str:
-        ids = f"SELECT id FROM ({sql_definition('feed_load_outcomes')}) WHERE (table_name, outcome) = ('{feed}', 'loaded')"
+        outcomes = sql_definition("feed_load_outcomes")
+        ids = f"SELECT id FROM ({outcomes}) WHERE table_name = '{feed}' AND outcome = 'loaded'"
         return f"FROM {table} UNION SELECT * EXCLUDE (sent_at) FROM {feed} WHERE id IN ({ids})"
 
     stage(shop_customers=sql_definition("upserted_customers"), shop_products=sql_definition("upserted_products"))
@@ -44,12 +46,12 @@ def _refreshed_by_sql(source: str, folder) -> str:
 
 
 def test_the_restatement_equals_the_stages_applied_in_sql(spark, tmp_path, data_dir, awkward_dir, empty_dir):
+    zeros = {"old_revenue": amount("0.00"), "old_units": 0, "new_revenue": amount("0.00"), "new_units": 0}
     for folder in (str(data_dir / "sf0.001"), awkward_dir, empty_dir):
         expected = {}
         for side, tables in (("old", folder), ("new", _refreshed_by_sql(folder, tmp_path))):
             for row in run_sql(tables, sql_definition("monthly_category_revenue")):
                 month, category, revenue, units = row.values()
-                zeros = {"old_revenue": abs(revenue) * 0, "old_units": 0, "new_revenue": abs(revenue) * 0, "new_units": 0}
                 both = expected.setdefault((month, category), {"sales_month": month, "category": category, **zeros})
                 both |= {f"{side}_revenue": revenue, f"{side}_units": units}
         assert_same_rows(records(upkeep.nightly_shop_refresh(spark, folder)), list(expected.values()), folder)

@@ -227,7 +227,7 @@ def test_only_one_days_orders_and_lines_leave_the_database(spark, caplog):
     url = f"jdbc:derby:memory:{uuid4().hex}"
     statement = spark._jvm.java.sql.DriverManager.getConnection(f"{url};create=true").createStatement()
     for sql in (
-        "CREATE TABLE products (id INT, name VARCHAR(9), category VARCHAR(9), price DECIMAL(10, 2), stock_quantity INT)",
+        "CREATE TABLE products (id INT, name VARCHAR(9), category VARCHAR(9), price INT, stock_quantity INT)",
         "CREATE TABLE orders (id INT, customer_id INT, order_date TIMESTAMP, status VARCHAR(50), total_amount INT)",
         "CREATE TABLE order_items (id INT, order_id INT, product_id INT, quantity INT, unit_price DECIMAL(10, 2))",
         "INSERT INTO products VALUES (1, 'a', 'Toys', 1, 0), (2, 'b', 'Toys ', 1, 0), (3, 'c', 'Books', 1, 0)",

@@ -56,7 +56,7 @@ def _literals_of_any_object(line: Column) -> Column:
         return b"null" if value is None else b"other"
 
     def hollowed(text: str, decoder: json.JSONDecoder) -> str:
-        """Check nested values from the inside out and leave `[]` for each, so that no depth makes the parser recurse."""
+        """Check nested values from the inside out and leave `[]` for each, so that the parser never recurses."""
         open_values: list[list[str]] = [[]]
         for token in _STRING_OR_BRACKET.split(text):
             if token in ("[", "{"):
