@@ -7,7 +7,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tests.helpers import records, values
-from tests.llm.corpus import assert_clashes_survive, prose, table, texts_table, with_clashes
+from tests.llm.corpus import assert_clashes_survive, plan_of, prose, table, texts_table, with_clashes
 from tillmark.llm import hamming, plans
 from tillmark.llm.hamming import allocate_thresholds, correlated_partitions, near_pairs, partition_count
 from tillmark.llm.simhash import drop_near_duplicates, near_duplicate_groups, with_fingerprints
@@ -92,11 +92,14 @@ def test_groups_follow_chains_of_near_copies(spark):
     assert dict(values(found, "doc_id", "component_id")) == expected and 4 < len(set(expected.values())) < 60
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     rows = [(5, "a b c"), (3, "A  B C"), (3, "A  B C"), (None, "a b c"), (None, "no id")]
     rows += [(3, "other"), (8, None), (9, "")]
     docs = with_clashes(table(spark, "doc_id long, text string", rows), "fingerprint")
-    kept = records(drop_near_duplicates(docs))
+    survivors = drop_near_duplicates(docs)
+    assert plan_of(survivors).partition("AS _carried_0")[0].count("Exchange") == 1
+    kept = records(survivors)
     assert len(kept) == 4 and list(kept[0]) == docs.columns
     assert {(row["doc_id"], row["text"]) for row in kept} == {(3, "A  B C"), (None, "no id"), (3, "other"), (8, None)}
     assert_clashes_survive(kept[0])

@@ -98,5 +98,7 @@ def drop_near_duplicates(
     key = document_key(id_column, text_column)
     first = F.min_by("doc", F.struct(F.col("doc.id").isNull(), "doc")).alias("doc")
     keepers = _labelled(docs, key, text_column, shingle_words, max_distance).groupBy("label").agg(first)
-    keyed = set_aside(docs, doc=key, row_hash=F.xxhash64(F.struct("*").cast("string")))
+    # With keys of exactly one type, the join reuses the window's shuffle of the texts.
+    stored_key = key.cast(keepers.schema["doc"].dataType)
+    keyed = set_aside(docs, doc=stored_key, row_hash=F.xxhash64(F.struct("*").cast("string")))
     return bring_back(top_per_group(keyed, ["doc"], ["row_hash"], 1).join(keepers, "doc", "left_semi"), docs)
