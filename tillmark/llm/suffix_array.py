@@ -19,8 +19,8 @@ from tillmark.operators.sequences import over_sequence, rank, tie_size
 from tillmark.workspace import materialize
 
 # A task traverses this many neighbouring suffixes; what is left open in this many blocks forms the next block.
-BLOCK_SUFFIXES = 1 << 16
-BLOCKS_PER_MERGE = 1 << 8
+BLOCK_SUFFIXES = 1 << 12
+BLOCKS_PER_MERGE = 1 << 10
 
 _UNLIMITED = (1 << 31) - 1
 
