@@ -98,7 +98,7 @@ def test_exactly_one_row_of_each_group_stays(spark, settings):
     rows += [(3, "other"), (8, None), (9, "")]
     docs = with_clashes(table(spark, "doc_id long, text string", rows), "fingerprint")
     survivors = drop_near_duplicates(docs)
-    assert plan_of(survivors).partition("AS _carried_0")[0].count("Exchange") == 1
+    assert plan_of(survivors).partition("LocalTableScan")[0].count("Exchange") == 1
     kept = records(survivors)
     assert len(kept) == 4 and list(kept[0]) == docs.columns
     assert {(row["doc_id"], row["text"]) for row in kept} == {(3, "A  B C"), (None, "no id"), (3, "other"), (8, None)}

@@ -45,8 +45,9 @@ def computed_once(value: Column) -> Column:
 
 
 def document_key(id_column: str, text_column: str) -> Column:
-    """A join key that sorts by id, matches on a null id too, and tells different texts under one id apart."""
-    return F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"))
+    """A join key that sorts by id with null last, matches on null too, and tells apart different texts under one id."""
+    id = F.col(id_column)
+    return F.struct(id.isNull().alias("no_id"), id.alias("id"), F.xxhash64(text_column).alias("text_hash"))
 
 
 def _chunks(texts: pa.Array, chunk_bytes: int) -> Iterator[pa.Array]:

@@ -1,34 +1,88 @@
 """Deleting the later copies of repeated runs of lines, within and across documents.
 
 Each document becomes a sequence of line ids. A suffix array over all these sequences yields the
-maximal runs that occurred before, so only ids are sorted and the texts meet just one join.
+maximal runs that occurred before. So only ids are sorted: a text is split once, and meets one join
+that brings the byte ranges to keep.
 """
 
+from itertools import accumulate
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
-from tillmark.llm.frames import aside, bring_back, computed_once, document_key, set_aside
+from tillmark.llm.frames import aside, bring_back, computed_once, document_key, set_aside, with_text_results
 from tillmark.llm.suffix_array import repeats_of_earlier, suffix_array
 from tillmark.workspace import materialize
 
+_OUTLINE = "digests array<binary>, bytes_before array<int>, chars_before array<int>"
+
+
+def _outlines(texts: pa.Array) -> tuple[list, list, list]:
+    """For each text, its lines' digests, and the bytes and the counted characters before each line and its end.
 
-def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(" \t\r"))
+    A digest has 128 bits, because 64 would collide among the lines of a large corpus.
+    """
+    digests, bytes_before, chars_before = [], [], []
+    for text in texts.cast(pa.large_binary()).to_pylist():
+        lines = text.split(b"\n")
+        trimmed = [line.strip(b" \t\r") for line in lines]
+        digests.append(list(map(xxh3_128_digest, trimmed)))
+        bytes_before.append([0, *accumulate(len(line) + 1 for line in lines)])
+        chars_before.append([0, *accumulate(len(line.decode()) for line in trimmed)])
+    return digests, bytes_before, chars_before
 
 
-def _line_digest(line: Column) -> Column:
-    """128 bits, because 64 would collide among the lines of a large corpus."""
-    return F.struct(F.xxhash64(line).alias("high"), F.xxhash64(F.lit(1), line).alias("low"))
+def _stored_outlines(texts: DataFrame) -> DataFrame:
+    """The outline of each distinct `doc`, with a `number` that sorts like it and is cheaper to sort."""
+    outlines = with_text_results(texts.dropna(), "text", _outlines, _OUTLINE).drop("text").distinct()
+    return materialize(outlines.orderBy("doc").withColumn("number", F.monotonically_increasing_id()))
 
 
-def _repeated_runs(docs: DataFrame) -> DataFrame:
-    """For each `doc` that has any, its maximal `runs` of lines that occurred before, in order."""
-    digests = F.transform(F.transform(F.split("text", "\n"), _trimmed), _line_digest)
-    sequences = docs.select("doc", digests.alias("lines")).distinct()
-    symbols = sequences.select("doc", F.posexplode_outer("lines").alias("pos", "symbol")).dropna(subset="pos")
+def _repeated_runs(outlines: DataFrame) -> DataFrame:
+    """For each `number` that has any, its maximal `runs` of lines that occurred before, in order."""
+    symbols = outlines.select(F.col("number").alias("doc"), F.posexplode("digests").alias("pos", "symbol"))
     run = F.struct(F.col("pos").alias("start"), (F.col("pos") + F.col("length")).alias("end"))
     repeats = repeats_of_earlier(suffix_array(symbols))
-    return materialize(repeats.groupBy("doc").agg(F.sort_array(F.collect_list(run)).alias("runs")))
+    return repeats.groupBy(F.col("doc").alias("number")).agg(F.sort_array(F.collect_list(run)).alias("runs"))
+
+
+def _edits(texts: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+    """For each `doc` that loses lines: those `runs`, their `n_deleted` lines, and the byte ranges that are `kept`."""
+    outlines = _stored_outlines(texts)
+    runs, gaps, bytes_before, chars_before = map(F.col, ("runs", "gaps", "bytes_before", "chars_before"))
+    line_count = F.size(bytes_before) - 1
+
+    def is_long_enough(run: Column) -> Column:
+        return (run.end - run.start >= min_lines) & (chars_before[run.end] - chars_before[run.start] >= min_chars)
+
+    def stretch(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"))
+
+    between_runs = F.zip_with(F.array_prepend(runs.end, 0), F.array_append(runs.start, line_count), stretch)
+    return materialize(
+        _repeated_runs(outlines)
+        .join(outlines, "number")
+        .withColumn("runs", computed_once(F.filter(runs, is_long_enough)))
+        .where(F.size(runs) > 0)
+        .withColumn("gaps", F.filter(between_runs, lambda gap: gap.start < gap.end))
+        .select(
+            "doc",
+            "runs",
+            F.aggregate(gaps, line_count, lambda rest, gap: rest - (gap.end - gap.start)).alias("n_deleted"),
+            F.transform(gaps, lambda gap: stretch(bytes_before[gap.start], bytes_before[gap.end] - 1)).alias("kept"),
+        )
+    )
+
+
+def _joined_ranges(text: Column, ranges: Column) -> Column:
+    def joined(data: Column) -> Column:
+        pieces = F.transform(ranges, lambda own: F.substring(data, own.start + 1, own.end - own.start).cast("string"))
+        return F.array_join(pieces, "\n")
+
+    # As a lambda's argument, the text is turned into bytes once and not for every range.
+    return F.transform(F.array(F.make_valid_utf8(text).cast("binary")), joined)[0]
 
 
 def delete_repeated_lines(
@@ -46,26 +100,12 @@ def delete_repeated_lines(
     loses all its lines becomes empty. Rows equal in id and text are one document and get the same
     result; different texts under one id are ordered by their hash. Texts may have any number of lines.
     """
-    work = set_aside(docs, doc=document_key(id_column, text_column))
-    text, lines, runs = aside(docs, text_column), F.col("lines"), F.col("runs")
-
-    def between(start: Column, end: Column) -> Column:
-        return F.slice(lines, start + 1, F.greatest(end - start, F.lit(0)))
-
-    def is_long_enough(run: Column) -> Column:
-        chars = F.length(F.array_join(F.transform(between(run.start, run.end), _trimmed), ""))
-        return (run.end - run.start >= min_lines) & (chars >= min_chars)
-
-    gaps = F.zip_with(F.array_prepend(runs.end, 0), F.array_append(runs.start, F.size(lines)), between)
-    cleaned = (
-        work.join(_repeated_runs(work.select("doc", text.alias("text"))), "doc", "left")
-        .withColumn("lines", computed_once(F.when(runs.isNotNull(), F.split(text, "\n"))))
-        .withColumn("runs", computed_once(F.filter(runs, is_long_enough)))
-        .withColumn("kept", computed_once(F.flatten(gaps)))
-    )
+    work, text = set_aside(docs, doc=document_key(id_column, text_column)), aside(docs, text_column)
+    edits = _edits(work.select("doc", text.alias("text")), min_lines, min_chars)
     results = {
-        text_column: F.coalesce(F.array_join("kept", "\n"), text),
-        "deleted_runs": F.coalesce(runs, F.array()),
-        "n_deleted": F.coalesce(F.array_size(lines) - F.array_size("kept"), F.lit(0)).cast("long"),
+        text_column: F.when(F.col("kept").isNull(), text).otherwise(_joined_ranges(text, F.col("kept"))),
+        "deleted_runs": F.coalesce("runs", F.array()),
+        "n_deleted": F.coalesce("n_deleted", F.lit(0)).cast("long"),
     }
-    return bring_back(cleaned, docs, **results)
+    # A task's edits are far smaller than its texts, and hashing them spares the sort of the texts.
+    return bring_back(work.join(edits.hint("shuffle_hash"), "doc", "left"), docs, **results)

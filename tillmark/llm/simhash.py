@@ -96,8 +96,8 @@ def drop_near_duplicates(
     Among rows with one id, a hash of the text and then of the whole row decides, so repeated rows go too.
     """
     key = document_key(id_column, text_column)
-    first = F.min_by("doc", F.struct(F.col("doc.id").isNull(), "doc")).alias("doc")
-    keepers = _labelled(docs, key, text_column, shingle_words, max_distance).groupBy("label").agg(first)
+    labelled = _labelled(docs, key, text_column, shingle_words, max_distance)
+    keepers = labelled.groupBy("label").agg(F.min("doc").alias("doc"))
     # With keys of exactly one type, the join reuses the window's shuffle of the texts.
     stored_key = key.cast(keepers.schema["doc"].dataType)
     keyed = set_aside(docs, doc=stored_key, row_hash=F.xxhash64(F.struct("*").cast("string")))

@@ -45,8 +45,9 @@ def suffix_array(symbols: DataFrame) -> DataFrame:
     Suffixes that agree in their first w symbols share the lowest rank of their bucket. Sorting a
     bucket by the rank w places on orders it by 2w symbols. Only buckets that are still tied are
     sorted, a large one by many tasks, and a document leaves once none of its suffixes is tied.
+    `symbols` is read three times, so it should come straight from a stored table.
     """
-    ranked = over_sequence(materialize(symbols), [], ["symbol"], rank=rank(), ties=tie_size())
+    ranked = over_sequence(symbols, [], ["symbol"], rank=rank(), ties=tie_size())
     suffixes = ranked.where(F.col("ties") > 1).select(
         "doc", "pos", F.col("rank").alias("symbol"), "rank", F.lit(0).alias("shared"), F.lit(True).alias("tied")
     )
@@ -126,9 +127,8 @@ def _towards_earlier(ages: list[int], gaps: list[int]) -> tuple[np.ndarray, np.n
 def _traverse_block(block: pa.Table) -> pa.Table:
     """Add each suffix's longest match with an earlier one of the block, and whether other blocks may hold a longer."""
     block = block.sort_by("rank")
-    places = block.select(["doc", "pos"]).flatten()
-    by_age = pc.sort_indices(places, [(name, "ascending") for name in places.column_names])
-    ages, lcp = np.argsort(by_age.to_numpy()).tolist(), block["lcp"].to_numpy().copy()
+    ages = np.argsort(pc.sort_indices(block, [("doc", "ascending"), ("pos", "ascending")]).to_numpy()).tolist()
+    lcp = block["lcp"].to_numpy().copy()
     below, to_lower_edge = _towards_earlier(ages, lcp.tolist())
     above, to_upper_edge = _towards_earlier(ages[::-1], [_UNLIMITED, *lcp[:0:-1].tolist()])
     length = np.maximum(below, above[::-1])
