@@ -1,8 +1,8 @@
 """Deleting the later copies of repeated runs of lines, within and across documents.
 
-Each document becomes a sequence of line ids. A suffix array over all these sequences yields the
-maximal runs that occurred before. So only ids are sorted: a text is split once, and meets one join
-that brings the byte ranges to keep.
+Each document becomes a sequence of line ids. A suffix array over the distinct sequences yields the
+maximal runs that occurred before, so a group of copies costs it one entry however large it is. Only
+ids are sorted: a text is split once, and meets one join that brings the byte ranges to keep.
 """
 
 from itertools import accumulate
@@ -14,13 +14,15 @@ from xxhash import xxh3_128_digest
 
 from tillmark.llm.frames import aside, bring_back, computed_once, document_key, set_aside, with_text_results
 from tillmark.llm.suffix_array import repeats_of_earlier, suffix_array
+from tillmark.operators.joins import lookup
+from tillmark.operators.top import top_per_group
 from tillmark.workspace import materialize
 
-_OUTLINE = "digests array<binary>, bytes_before array<int>, chars_before array<int>"
+_OUTLINE = "sequence binary, digests array<binary>, bytes_before array<int>, chars_before array<int>"
 
 
-def _outlines(texts: pa.Array) -> tuple[list, list, list]:
-    """For each text, its lines' digests, and the bytes and the counted characters before each line and its end.
+def _outlines(texts: pa.Array) -> tuple[list, list, list, list]:
+    """For each text: a digest of all its lines and of each, and the bytes and counted characters before each line.
 
     A digest has 128 bits, because 64 would collide among the lines of a large corpus.
     """
@@ -31,48 +33,49 @@ def _outlines(texts: pa.Array) -> tuple[list, list, list]:
         digests.append(list(map(xxh3_128_digest, trimmed)))
         bytes_before.append([0, *accumulate(len(line) + 1 for line in lines)])
         chars_before.append([0, *accumulate(len(line.decode()) for line in trimmed)])
-    return digests, bytes_before, chars_before
+    return [xxh3_128_digest(b"".join(own)) for own in digests], digests, bytes_before, chars_before
 
 
-def _stored_outlines(texts: DataFrame) -> DataFrame:
-    """The outline of each distinct `doc`, with a `number` that sorts like it and is cheaper to sort."""
-    outlines = with_text_results(texts.dropna(), "text", _outlines, _OUTLINE).drop("text").distinct()
-    return materialize(outlines.orderBy("doc").withColumn("number", F.monotonically_increasing_id()))
+def _stretch(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
 
 
 def _repeated_runs(outlines: DataFrame) -> DataFrame:
-    """For each `number` that has any, its maximal `runs` of lines that occurred before, in order."""
-    symbols = outlines.select(F.col("number").alias("doc"), F.posexplode("digests").alias("pos", "symbol"))
-    run = F.struct(F.col("pos").alias("start"), (F.col("pos") + F.col("length")).alias("end"))
-    repeats = repeats_of_earlier(suffix_array(symbols))
-    return repeats.groupBy(F.col("doc").alias("number")).agg(F.sort_array(F.collect_list(run)).alias("runs"))
+    """For each distinct `sequence`: its `first_doc`, and that one's maximal `runs` of lines that occurred before."""
+    firsts = top_per_group(outlines.select("sequence", "doc", "digests"), ["sequence"], ["doc"], 1).drop("place")
+    # Numbers that sort like the documents are cheaper to sort than their keys.
+    ordered = firsts.withColumnRenamed("doc", "first_doc").orderBy("first_doc")
+    numbered = materialize(ordered.withColumn("doc", F.monotonically_increasing_id()))
+
+    repeats = repeats_of_earlier(suffix_array(numbered.select("doc", F.posexplode("digests").alias("pos", "symbol"))))
+    run = _stretch(F.col("pos"), F.col("pos") + F.col("length"))
+    runs = repeats.groupBy("doc").agg(F.sort_array(F.collect_list(run)).alias("runs"))
+    return numbered.join(runs, "doc", "left").select("sequence", "first_doc", "runs")
 
 
 def _edits(texts: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """For each `doc` that loses lines: those `runs`, their `n_deleted` lines, and the byte ranges that are `kept`."""
-    outlines = _stored_outlines(texts)
+    outlines = materialize(with_text_results(texts.dropna(), "text", _outlines, _OUTLINE).drop("text"))
     runs, gaps, bytes_before, chars_before = map(F.col, ("runs", "gaps", "bytes_before", "chars_before"))
     line_count = F.size(bytes_before) - 1
 
     def is_long_enough(run: Column) -> Column:
         return (run.end - run.start >= min_lines) & (chars_before[run.end] - chars_before[run.start] >= min_chars)
 
-    def stretch(start: Column, end: Column) -> Column:
-        return F.struct(start.alias("start"), end.alias("end"))
-
-    between_runs = F.zip_with(F.array_prepend(runs.end, 0), F.array_append(runs.start, line_count), stretch)
+    own_runs = F.when(F.col("doc") == F.col("first_doc"), runs).otherwise(F.array(_stretch(F.lit(0), line_count)))
+    between_runs = F.zip_with(F.array_prepend(runs.end, 0), F.array_append(runs.start, line_count), _stretch)
     return materialize(
-        _repeated_runs(outlines)
-        .join(outlines, "number")
-        .withColumn("runs", computed_once(F.filter(runs, is_long_enough)))
+        lookup(outlines, _repeated_runs(outlines), "sequence")
+        .withColumn("runs", computed_once(F.filter(own_runs, is_long_enough)))
         .where(F.size(runs) > 0)
         .withColumn("gaps", F.filter(between_runs, lambda gap: gap.start < gap.end))
         .select(
             "doc",
             "runs",
             F.aggregate(gaps, line_count, lambda rest, gap: rest - (gap.end - gap.start)).alias("n_deleted"),
-            F.transform(gaps, lambda gap: stretch(bytes_before[gap.start], bytes_before[gap.end] - 1)).alias("kept"),
+            F.transform(gaps, lambda gap: _stretch(bytes_before[gap.start], bytes_before[gap.end] - 1)).alias("kept"),
         )
+        .distinct()
     )
 
 
