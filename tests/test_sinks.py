@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_shop import TEXTS
-from tests.helpers import at, frame, stopped_before_publishing, values
+from tests.helpers import at, frame, rows_scanned, stopped_before_publishing, values
 from tillmark.sinks import tables
 from tillmark.sinks.exports import complete_snapshots, write_snapshot
 from tillmark.sinks.tables import Batch, KeyedTable, MonthlyTable, StoredTable
@@ -85,6 +85,15 @@ def test_upserts_set_add_and_remove_keys_across_a_rewrite(spark, tmp_path, monke
     assert dict(values(table.rows_for(spark.createDataFrame([(None,), (3,)], "key int")))) == {None: 3}
 
 
+@pytest.mark.parametrize("stored", [600_000, 6_000_000])
+def test_a_lookup_reads_one_page_per_scattered_key_whatever_the_size(spark, tmp_path, stored):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.replace(spark.range(stored))
+    found = table.rows_for(spark.range(0, stored, stored // 150))
+    assert sorted(values(found, "id")) == list(range(0, stored, stored // 150))
+    assert rows_scanned(spark, found.toArrow) <= 151 * tables.ROWS_PER_SORTED_PAGE
+
+
 def test_compaction_spares_a_large_base_and_keeps_removals_and_concurrent_writes(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "FOLDERS_BEFORE_COMPACTION", 3)
     table = KeyedTable(spark, str(tmp_path), ["id"])

@@ -10,7 +10,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.bands import first_match
@@ -21,7 +21,9 @@ SAMPLES_PER_TASK = 16
 # More partitions than any shuffle has, whatever the session's settings.
 _ANY_PARTITION_COUNT = 1 << 24
 # The keys of a batch are summarised in at most so many bins, which are merged into at most so many ranges.
-MAX_KEY_BINS, MAX_KEY_RANGES = 16_384, 64
+MAX_KEY_BINS, MAX_KEY_RANGES = 16_384, 2048
+# A narrower gap holds no whole Parquet page, and a filter on more ranges is too long for the JVM to compile.
+_MIN_KEY_GAP, _RANGES_PER_SCAN = 1024, 64
 
 
 def forget_layout(rows: DataFrame) -> DataFrame:
@@ -72,19 +74,11 @@ def within_key_range(rows: DataFrame, probe: DataFrame, key: str) -> DataFrame:
     return rows.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
 
 
-def _any_of(conditions: Sequence[Column]) -> Column:
-    """A balanced tree of ORs, because a long chain is slow to plan."""
-    if len(conditions) <= 1:
-        return conditions[0] if conditions else F.lit(False)
-    half = len(conditions) // 2
-    return _any_of(conditions[:half]) | _any_of(conditions[half:])
-
-
 def near_keys(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows whose integer key lies in one of a few ranges that cover all keys of `batch`, null included.
+    """The rows whose integer key lies in one of some ranges that cover all keys of `batch`, null included.
 
     Put before a join with `batch`, it changes no result. The ranges leave out the widest gaps, so a
-    scan of rows stored in key order skips the files and pages between an old key and the recent ones.
+    scan of rows stored in key order reads about one page for each scattered key and skips the rest.
     """
     for bin_bits in range(8, 64, 8):
         binned = batch.groupBy(F.shiftright(F.col(key).cast("long"), bin_bits))
@@ -94,11 +88,11 @@ def near_keys(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     spans = sorted((lowest, highest) for _, lowest, highest in bins if lowest is not None)
     gaps = {at: spans[at][0] - spans[at - 1][1] for at in range(1, len(spans))}
     widest = sorted(gaps, key=gaps.get, reverse=True)[: MAX_KEY_RANGES - 1]
-    cuts = sorted({0, len(spans), *(at for at in widest if gaps[at] > 1 << bin_bits)})
-    wanted = [F.col(key).between(spans[start][0], spans[end - 1][1]) for start, end in pairwise(cuts)]
-    if len(spans) < len(bins):
-        wanted.append(F.col(key).isNull())
-    return rows.where(_any_of(wanted))
+    cuts = sorted({0, len(spans), *(at for at in widest if gaps[at] > _MIN_KEY_GAP)})
+    ranges = [f"`{key}` >= {spans[start][0]} AND `{key}` <= {spans[end - 1][1]}" for start, end in pairwise(cuts)]
+    ranges.append(f"`{key}` IS NULL" if len(spans) < len(bins) else "false")
+    scans = range(0, len(ranges), _RANGES_PER_SCAN)
+    return union_all(rows.where(" OR ".join(ranges[first : first + _RANGES_PER_SCAN])) for first in scans)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

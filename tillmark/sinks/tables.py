@@ -52,6 +52,17 @@ class _Version:
     folders: list[str] = field(default_factory=list)
     applied: dict[str, int] = field(default_factory=dict)
 
+    def holds(self, batch: Batch | None) -> bool:
+        return batch is not None and self.applied.get(batch.source, -1) >= batch.number
+
+
+def _no_folder(_: str) -> bool:
+    return False
+
+
+def _every_folder(_: str) -> bool:
+    return True
+
 
 class _Table:
     """What all kinds of stored table share: versions, and the memory of applied batches."""
@@ -74,8 +85,7 @@ class _Table:
         return self.version > 0
 
     def has_applied(self, batch: Batch | None) -> bool:
-        applied = self._version().applied
-        return batch is not None and applied.get(batch.source, -1) >= batch.number
+        return self._version().holds(batch)
 
     def read(self) -> DataFrame:
         """The current version. The frame keeps showing it after later writes."""
@@ -110,14 +120,14 @@ class _Table:
         rows.write.options(**options).partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
         return folder
 
-    def _write(self, rows: DataFrame, replaced: Collection[str], batch: Batch | None, *partition_by: str) -> None:
-        """Publish a version with `rows` instead of the `replaced` folders, unless the batch is already in the table."""
-        if self.has_applied(batch):
+    def _write(self, rows: DataFrame, keeps: Callable[[str], bool], batch: Batch | None, *partition_by: str) -> None:
+        """Make `rows` and the kept folders the next version, unless the batch is already in the table."""
+        if self._version().holds(batch):
             return
         folder = self._write_folder(rows, *partition_by)
         written = [f"{folder}/{partition}" for partition in self._root.names(folder)] if partition_by else [folder]
         schema = StructType([column for column in rows.schema if column.name not in partition_by])
-        self._publish(lambda folders: [at for at in folders if at not in replaced] + written, schema.jsonValue(), batch)
+        self._publish(lambda folders: [*filter(keeps, folders), *written], schema.jsonValue(), batch)
 
     def _publish(
         self, change: Callable[[list[str]], list[str]], schema: dict | None = None, batch: Batch | None = None
@@ -164,11 +174,11 @@ class StoredTable(GrowingTable):
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Swap all rows. They may be derived from the table itself."""
-        self._write(self._sorted(rows), self._version().folders, batch)
+        self._write(self._sorted(rows), _no_folder, batch)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add the rows, unless they are a named batch that the table already holds."""
-        self._write(self._sorted_per_file(rows), [], batch)
+        self._write(self._sorted_per_file(rows), _every_folder, batch)
 
     def read_version(self, number: int) -> DataFrame:
         """An earlier version, for as long as its folders are kept."""
@@ -204,12 +214,12 @@ class KeyedTable(GrowingTable):
         return self._unstamped(self._scan(self._version().folders[-1:]))
 
     def replace(self, rows: DataFrame) -> None:
-        self._write(self._stamped(self._sorted(rows), F.lit(False)), self._version().folders, None)
+        self._write(self._stamped(self._sorted(rows), F.lit(False)), _no_folder, None)
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None, remove: Column | None = None) -> None:
         """Set the rows, one per key, except that those for which `remove` is true take their key out of the table."""
         removed = F.lit(False) if remove is None else remove.eqNullSafe(True)
-        self._write(self._sorted_per_file(self._stamped(rows, removed)), [], batch)
+        self._write(self._sorted_per_file(self._stamped(rows, removed)), _every_folder, batch)
 
     def _merged(self, rows: DataFrame, from_start: bool) -> DataFrame:
         """A removal must be kept while an older folder may still hold its key."""
@@ -248,13 +258,13 @@ class MonthlyTable(_Table):
         return self._scan(self._folders_of(months))
 
     def replace(self, rows: DataFrame) -> None:
-        self._write(self._laid_out(rows), self._version().folders, None, self._PARTITION)
+        self._write(self._laid_out(rows), _no_folder, None, self._PARTITION)
 
     def replace_months(self, rows: DataFrame, months: Collection[date | None]) -> None:
         """Swap the named months, all at once, for their rows in `rows`. A month without rows disappears."""
         labels = [month.isoformat() if month else self._NO_MONTH for month in months]
-        named = rows.where(self._label().isin(labels))
-        self._write(self._laid_out(named), self._folders_of(months), None, self._PARTITION)
+        named, replaced = rows.where(self._label().isin(labels)), self._folders_of(months)
+        self._write(self._laid_out(named), lambda folder: folder not in replaced, None, self._PARTITION)
 
     def drop_months(self, months: Collection[date | None]) -> None:
         """Take months out of the table without touching any data file."""
