@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillmark.operators.joins import union_all
-from tillmark.operators.sequences import over_sequence, rank, tie_size
+from tillmark.operators.joins import salted_join, union_all
+from tillmark.operators.sequences import over_sequence, rank, running_sum, tie_size
 from tillmark.workspace import materialize
 
-# A task traverses this many neighbouring suffixes; what is left open in this many blocks forms the next block.
+# At most this many neighbouring suffixes are sorted or traversed as one group.
 BLOCK_SUFFIXES = 1 << 12
+# What is left open in this many blocks forms the next block.
 BLOCKS_PER_MERGE = 1 << 10
 
 _UNLIMITED = (1 << 31) - 1
@@ -35,6 +36,29 @@ def _at_distance(column: str, distance: int) -> Column:
     return F.when(unbroken, F.lead(column, distance).over(_along_document()))
 
 
+def _first_buckets(symbols: DataFrame) -> DataFrame:
+    """The suffixes whose first symbol repeats, with the lowest `rank` and the `size` of that symbol's bucket.
+
+    Symbols are counted before the shuffle, and only the distinct ones that repeat are sorted.
+    """
+    size = F.col("size")
+    repeated = materialize(symbols.groupBy("symbol").agg(F.count("*").alias("size")).where(size > 1))
+    ordered = over_sequence(repeated, [], ["symbol"], last_rank=running_sum(size))
+    buckets = materialize(ordered.select("symbol", "size", (F.col("last_rank") - size + 1).alias("rank")))
+    return salted_join(symbols, buckets, "symbol")
+
+
+def _sorted_buckets(tied: DataFrame, largest: int) -> DataFrame:
+    """Add each suffix's `place` in its bucket by `next_rank`, and the number of `ties` that share this place."""
+    order = ["next_rank", F.when(F.col("next_rank").isNull(), F.struct("doc", "pos"))]
+    bucket, is_small = Window.partitionBy("rank").orderBy(*order), F.col("size") <= BLOCK_SUFFIXES
+    place = F.rank().over(bucket).cast("long")
+    small = tied.where(is_small).withColumns({"place": place, "ties": F.count("*").over(bucket) - place + 1})
+    if largest <= BLOCK_SUFFIXES:
+        return small
+    return small.unionByName(over_sequence(tied.where(~is_small), ["rank"], order, place=rank(), ties=tie_size()))
+
+
 def suffix_array(symbols: DataFrame) -> DataFrame:
     """Sort the suffixes of (doc, pos, symbol) by prefix doubling; equal suffixes sort by doc and pos.
 
@@ -47,36 +71,34 @@ def suffix_array(symbols: DataFrame) -> DataFrame:
     sorted, a large one by many tasks, and a document leaves once none of its suffixes is tied.
     `symbols` is read three times, so it should come straight from a stored table.
     """
-    ranked = over_sequence(symbols, [], ["symbol"], rank=rank(), ties=tie_size())
-    suffixes = ranked.where(F.col("ties") > 1).select(
-        "doc", "pos", F.col("rank").alias("symbol"), "rank", F.lit(0).alias("shared"), F.lit(True).alias("tied")
+    suffixes = _first_buckets(symbols).select(
+        "doc", "pos", F.col("rank").alias("symbol"), "rank", "size", F.lit(0).alias("shared")
     )
-    columns, finished = suffixes.columns, []
+    columns, finished, is_tied = suffixes.columns, [], F.col("size") > 1
     whole_document = _along_document().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     for width in (1 << power for power in count()):
         paired = materialize(
             suffixes.withColumns(
                 {
-                    "next_rank": F.when(F.col("tied"), _at_distance("rank", width)),
+                    "next_rank": F.when(is_tied, _at_distance("rank", width)),
                     "before": _at_distance("symbol", -1),
-                    "goes_on": F.max("tied").over(whole_document),
+                    "goes_on": F.max("size").over(whole_document) > 1,
                 }
             )
         )
         finished.append(paired.where(~F.col("goes_on")).select("doc", "pos", "symbol", "before", "rank", "shared"))
-        tied = paired.where("tied")
-        if tied.isEmpty():
+        largest = paired.agg(F.max("size")).first()[0] or 1
+        if largest == 1:
             return materialize(union_all(finished))
 
-        end_marker = F.when(F.col("next_rank").isNull(), F.struct("doc", "pos"))
-        split = over_sequence(tied, ["rank"], ["next_rank", end_marker], place=rank(), ties=tie_size()).withColumns(
+        split = _sorted_buckets(paired.where(is_tied), largest).withColumns(
             {
                 "rank": F.col("rank") + F.col("place") - 1,
+                "size": F.col("ties"),
                 "shared": F.when(F.col("place") > 1, width).otherwise(F.col("shared")),
-                "tied": F.col("ties") > 1,
             }
         )
-        suffixes = split.select(columns).union(paired.where(F.col("goes_on") & ~F.col("tied")).select(columns))
+        suffixes = split.select(columns).union(paired.where(F.col("goes_on") & ~is_tied).select(columns))
 
 
 def with_common_prefixes(suffixes: DataFrame) -> DataFrame:
