@@ -2,6 +2,8 @@ from itertools import pairwise, takewhile
 from os.path import commonprefix
 from random import Random
 
+from pyspark.sql import functions as F
+
 from tests.helpers import records, values
 from tests.llm.corpus import assert_clashes_survive, table, texts_table, with_clashes
 from tillmark.llm import plans
@@ -71,6 +73,14 @@ def test_overlapping_runs_of_several_lines_under_text_ids(spark):
     assert sorted(values(cleaned, "url", "body", "n_deleted")) == [("a", "p\nq", 0), ("b", "q\nr", 0), ("c", "s\np", 3)]
 
 
+def test_invalid_bytes_are_compared_and_kept_as_they_are(spark):
+    # Deliberately corrupted text, made up for the test.
+    raw = table(spark, "doc_id int, text binary", [(1, b"caf\xe9\n\xff end"), (2, b"caf\xe8\n\xff end\n\xc3")])
+    cleaned = delete_repeated_lines(raw.withColumn("text", F.col("text").cast("string")), min_chars=4)
+    found = values(cleaned.select("doc_id", F.col("text").cast("binary")))
+    assert sorted(found) == [(1, b"caf\xe9\n\xff end"), (2, b"caf\xe8\n\xc3")]
+
+
 def test_an_empty_table(spark):
     assert values(delete_repeated_lines(texts_table(spark, []))) == []
 

@@ -8,9 +8,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
+from tillmark.session import using_settings
+from tillmark.workspace import materialize
+
+# Spark's batches are sized for short rows. With texts they reach tens of megabytes, which no allocator recycles.
+_TEXT_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(1 << 20),
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
+
 
 def _carried(index: int) -> str:
     return f"_carried_{index}"
@@ -84,3 +93,21 @@ def with_text_results(
     text = F.make_valid_utf8(F.coalesce(F.col(text_column), F.lit("")))
     work = set_aside(docs, result=computed_once(text_results(text)))
     return bring_back(work, docs, **{name: F.col("result")[name] for name in result_type.names})
+
+
+def stored_summaries(texts: DataFrame, summarise: Callable[[bytes], tuple], schema: str) -> DataFrame:
+    """From (doc, text), a stored table of `doc` and the columns of `schema`, which `summarise` returns for one text.
+
+    It gets the text's bytes as they are, with null as the empty text. Nothing is shuffled, and unlike
+    in `with_text_results`, the JVM keeps no copy of the texts while Python works on them.
+    """
+    result_type = StructType([texts.schema["doc"], *StructType.fromDDL(schema)])
+    arrow_schema = to_arrow_schema(result_type)
+
+    def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            rows = [summarise(text or b"") for text in batch["text"].cast(pa.large_binary()).to_pylist()]
+            yield pa.record_batch([batch["doc"], *map(list, zip(*rows))], schema=arrow_schema)
+
+    with using_settings(texts.sparkSession, {}, _TEXT_BATCHES):
+        return materialize(texts.select("doc", "text").mapInArrow(summaries, result_type))

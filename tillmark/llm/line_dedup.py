@@ -7,12 +7,11 @@ ids are sorted: a text is split once, and meets one join that brings the byte ra
 
 from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tillmark.llm.frames import aside, bring_back, computed_once, document_key, set_aside, with_text_results
+from tillmark.llm.frames import aside, bring_back, computed_once, document_key, set_aside, stored_summaries
 from tillmark.llm.suffix_array import repeats_of_earlier, suffix_array
 from tillmark.operators.joins import lookup
 from tillmark.operators.top import top_per_group
@@ -21,19 +20,17 @@ from tillmark.workspace import materialize
 _OUTLINE = "sequence binary, digests array<binary>, bytes_before array<int>, chars_before array<int>"
 
 
-def _outlines(texts: pa.Array) -> tuple[list, list, list, list]:
-    """For each text: a digest of all its lines and of each, and the bytes and counted characters before each line.
+def _outline(text: bytes) -> tuple[bytes, list[bytes], list[int], list[int]]:
+    """A digest of all lines of a text and of each, and the bytes and counted characters before each line.
 
     A digest has 128 bits, because 64 would collide among the lines of a large corpus.
     """
-    digests, bytes_before, chars_before = [], [], []
-    for text in texts.cast(pa.large_binary()).to_pylist():
-        lines = text.split(b"\n")
-        trimmed = [line.strip(b" \t\r") for line in lines]
-        digests.append(list(map(xxh3_128_digest, trimmed)))
-        bytes_before.append([0, *accumulate(len(line) + 1 for line in lines)])
-        chars_before.append([0, *accumulate(len(line.decode()) for line in trimmed)])
-    return [xxh3_128_digest(b"".join(own)) for own in digests], digests, bytes_before, chars_before
+    lines = text.split(b"\n")
+    trimmed = [line.strip(b" \t\r") for line in lines]
+    digests = list(map(xxh3_128_digest, trimmed))
+    bytes_before = [0, *accumulate(len(line) + 1 for line in lines)]
+    chars_before = [0, *accumulate(len(line.decode("utf-8", "replace")) for line in trimmed)]
+    return xxh3_128_digest(b"".join(digests)), digests, bytes_before, chars_before
 
 
 def _stretch(start: Column, end: Column) -> Column:
@@ -55,7 +52,7 @@ def _repeated_runs(outlines: DataFrame) -> DataFrame:
 
 def _edits(texts: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """For each `doc` that loses lines: those `runs`, their `n_deleted` lines, and the byte ranges that are `kept`."""
-    outlines = materialize(with_text_results(texts.dropna(), "text", _outlines, _OUTLINE).drop("text"))
+    outlines = stored_summaries(texts.where(F.col("text").isNotNull()), _outline, _OUTLINE)
     runs, gaps, bytes_before, chars_before = map(F.col, ("runs", "gaps", "bytes_before", "chars_before"))
     line_count = F.size(bytes_before) - 1
 
@@ -85,7 +82,7 @@ def _joined_ranges(text: Column, ranges: Column) -> Column:
         return F.array_join(pieces, "\n")
 
     # As a lambda's argument, the text is turned into bytes once and not for every range.
-    return F.transform(F.array(F.make_valid_utf8(text).cast("binary")), joined)[0]
+    return F.transform(F.array(text.cast("binary")), joined)[0]
 
 
 def delete_repeated_lines(
@@ -101,7 +98,8 @@ def delete_repeated_lines(
     Adds `deleted_runs`, the (start, end) line numbers from 0 with the end excluded, which may
     overlap, and `n_deleted`, the lines gone. Every row stays: a null text stays null and a text that
     loses all its lines becomes empty. Rows equal in id and text are one document and get the same
-    result; different texts under one id are ordered by their hash. Texts may have any number of lines.
+    result; different texts under one id are ordered by their hash. Texts may have any number of lines,
+    and bytes that are not valid UTF-8 are compared and kept as they are.
     """
     work, text = set_aside(docs, doc=document_key(id_column, text_column)), aside(docs, text_column)
     edits = _edits(work.select("doc", text.alias("text")), min_lines, min_chars)
