@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tillmark.llm.frames import bring_back, document_key, set_aside, with_text_results
+from tillmark.llm.frames import bring_back, document_key, set_aside, stored_summaries, with_text_results
 from tillmark.llm.hamming import BITS, near_pairs
 from tillmark.operators.components import component_labels
 from tillmark.operators.joins import lookup
@@ -27,6 +27,11 @@ _SEED = 42
 _SHINGLES_AT_ONCE = (1 << 16) - 1
 
 
+def _check_shingle_length(shingle_words: int) -> None:
+    if shingle_words < 1:
+        raise ValueError("a shingle needs at least one word")
+
+
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words))))))
@@ -45,8 +50,7 @@ def with_fingerprints(docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS, te
     joined by spaces and hashed with XXH64; repeats count, through the whole text. A shorter text is
     one shingle, and a null, empty or blank one has fingerprint 0.
     """
-    if shingle_words < 1:
-        raise ValueError("a shingle needs at least one word")
+    _check_shingle_length(shingle_words)
 
     def fingerprints(texts: pa.Array) -> list[list[int]]:
         return [[_fingerprint(text, shingle_words) for text in texts.cast(pa.large_binary()).to_pylist()]]
@@ -56,8 +60,9 @@ def with_fingerprints(docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS, te
 
 def _labelled(docs: DataFrame, key: Column, text_column: str, shingle_words: int, max_distance: int) -> DataFrame:
     """(doc, fingerprint, label) for each row; rows share a label exactly if a chain of near fingerprints links them."""
-    texts = docs.select(key.alias("doc"), F.col(text_column).alias("text"))
-    prints = materialize(with_fingerprints(texts, shingle_words=shingle_words).drop("text"))
+    _check_shingle_length(shingle_words)
+    texts = docs.select(key.alias("doc"), F.make_valid_utf8(text_column).alias("text"))
+    prints = stored_summaries(texts, lambda text: (_fingerprint(text, shingle_words),), "fingerprint long")
     links = near_pairs(materialize(prints.select("fingerprint").distinct()), max_distance)
     labels = component_labels(links).toDF("fingerprint", "label")
     return prints.join(labels, "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint"))
