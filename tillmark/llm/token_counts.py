@@ -23,6 +23,8 @@ MAX_VOCABULARY_BYTES = 1 << 22
 
 _WORD_START = b" "
 _ROOT, _NO_LINK = 0, -1
+# For fewer words than this, an array step costs more than walking each of them alone.
+_MIN_LANES = 64
 
 
 def read_vocabulary(path: str | PathLike) -> list[bytes]:
@@ -48,7 +50,7 @@ class PieceCounter:
         self._links, self._popped = [_NO_LINK], [0]
         nodes = {b"": _ROOT}
         # Shorter prefixes come first, because a failure link always leads to a shallower node.
-        for prefix in sorted({piece[: end + 1] for piece in pieces for end in range(len(piece))}, key=len):
+        for prefix in sorted(sorted({piece[: end + 1] for piece in pieces for end in range(len(piece))}), key=len):
             parent, last = nodes[prefix[:-1]], prefix[-1:]
             if prefix in pieces:
                 link, popped = _ROOT, 1
@@ -58,6 +60,13 @@ class PieceCounter:
             self._links.append(link)
             self._popped.append(popped)
 
+        # Nodes are numbered in the order of their edges, so the n-th set bit of this bitmap leads to node n.
+        keys = np.fromiter(self._edges, np.uint64)
+        self._edge_bits = np.zeros(4 * len(self._links), np.uint64)
+        np.bitwise_or.at(self._edge_bits, keys >> 6, 1 << (keys & 63))
+        self._edges_before = np.cumsum([0, *np.bitwise_count(self._edge_bits).tolist()], dtype=np.int32)
+        self._failures = np.array([self._links, self._popped], np.int32)
+
     def _read(self, node: int, count: int, data: bytes) -> tuple[int, int]:
         """The node reached from `node` by `data`, and `count` plus the pieces popped on the way."""
         edges, links, popped = self._edges, self._links, self._popped
@@ -76,11 +85,35 @@ class PieceCounter:
             node, count = self._links[node], count + self._popped[node]
         return count if node == _ROOT else 0
 
+    def _children(self, nodes: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each node has an edge for its byte, and if so where that leads."""
+        cell = nodes << 2 | data >> 6
+        up_to_edge = self._edge_bits[cell] << (63 - (data & 63))
+        return up_to_edge >= 1 << 63, self._edges_before[cell] + np.bitwise_count(up_to_edge)
+
+    def count_all(self, words: list[bytes]) -> np.ndarray:
+        """`count` for each word. All words advance together, each by one edge or one failure link per step."""
+        data = np.frombuffer(_WORD_START.join([b"", *words, b""]), np.uint8)
+        sizes = np.fromiter(map(len, words), np.int64) + len(_WORD_START)
+        lane, end, counts = np.arange(len(words)), np.cumsum(sizes), np.zeros(len(words), np.int64)
+        at, node = end - sizes, np.full(len(words), _ROOT, np.int32)
+        links, popped = self._failures
+        while len(lane) >= _MIN_LANES:
+            has_edge, child = self._children(node, data[at])
+            advances = has_edge & (at < end)
+            counts[lane] += popped[node] * ~advances
+            at, node = at + advances, np.where(advances, child, links[node])
+            counts[lane[node == _NO_LINK]] = 0
+            going = np.flatnonzero((node > _ROOT) | ((node == _ROOT) & (at < end)))
+            lane, at, end, node = lane[going], at[going], end[going], node[going]
+        counts[lane] = [self.count(words[unfinished]) for unfinished in lane]
+        return counts
+
 
 def _count(counter: PieceCounter, texts: pa.Array) -> tuple:
     split = pc.utf8_split_whitespace(texts)
     words = split.flatten().cast(pa.large_binary()).dictionary_encode()
-    pieces = np.array([counter.count(word) for word in words.dictionary.to_pylist()], np.int64)
+    pieces = counter.count_all(words.dictionary.to_pylist())
     # White space at either end of a text leaves an empty word there.
     is_word = pc.binary_length(words.dictionary).to_numpy() > 0
 
