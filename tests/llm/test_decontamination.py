@@ -1,3 +1,5 @@
+import re
+from itertools import accumulate, chain, product
 from random import Random
 
 import pytest
@@ -7,7 +9,7 @@ from hypothesis import strategies as st
 from tests.helpers import records, values
 from tests.llm.corpus import assert_clashes_survive, plan_of, prose, table, texts_table, with_clashes
 from tillmark.llm import plans
-from tillmark.llm.decontamination import closest_distance, drop_contaminated, find_benchmark_items
+from tillmark.llm.decontamination import closest_distance, drop_contaminated, find_benchmark_items, hashed_words
 
 BENCHMARK = "item_id long, text string"
 # A question made up for the test.
@@ -35,6 +37,21 @@ def test_the_bit_parallel_distance_equals_the_table(pattern, text, repeats):
     assert closest_distance(pattern * repeats, text * repeats) == _table_distance(pattern * repeats, text * repeats)
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.text() | st.text("abAß S_1-\0İ今の・")))
+def test_words_are_the_runs_of_letters_and_digits_and_hash_alike_only_if_equal(texts):
+    unspaced = "\u3040-\u30ff\u3400-\u9fff"
+    words = [re.findall(rf"[^\W_{unspaced}]+|[{unspaced}]", text.casefold()) for text in texts]
+    hashes, bounds = hashed_words(texts)
+    assert bounds.tolist() == list(accumulate(map(len, words), initial=0))
+    assert len(set(zip(chain(*words), hashes, strict=True))) == len(set(chain(*words))) == len(set(hashes))
+
+
+def test_words_of_the_same_few_letters_have_different_hashes():
+    words = ["".join(letters) for length in range(1, 10) for letters in product("abcd", repeat=length)]
+    assert len(set(hashed_words(words)[0].tolist())) == len(words)
+
+
 @pytest.mark.parametrize("error_rate, block_bytes", [(0.2, 1 << 20), (0.35, 100), (0.0, 1 << 20)])
 def test_every_match_within_the_budget_is_found_in_one_block_or_many(spark, error_rate, block_bytes):
     random = Random(1)

@@ -6,31 +6,30 @@ bit-parallel algorithm (1999) gives. The distance counts words and not character
 words are rare in unrelated text, where pieces of a few letters are everywhere.
 """
 
-import re
+import sys
 from collections import defaultdict
 from collections.abc import Hashable, Iterable, Iterator, Sequence
+from functools import cache
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from tillmark.llm.frames import bring_back, set_aside, with_text_results
 from tillmark.operators.joins import lookup, union_all
 from tillmark.operators.sequences import over_sequence, running_sum
 from tillmark.workspace import materialize
 
-# Kana and Han ideographs are written without spaces, so each counts as a word.
-_UNSPACED = "぀-ヿ㐀-鿿"
-_WORD = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]")
+# The code points of kana and Han ideographs. They are written without spaces, so each counts as a word.
+_UNSPACED = (slice(0x3040, 0x3100), slice(0x3400, 0xA000))
+_SEPARATOR, _PART_OF_WORD, _WHOLE_WORD = range(3)
 _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
-
-
-def words_of(text: str) -> list[str]:
-    """The runs of letters and digits, with case folded."""
-    return _WORD.findall(text.casefold())
+# The shifts and multipliers of the SplitMix64 finaliser (Steele, Lea and Flood, 2014).
+_MIXING_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
+# Hashing takes several 64-bit numbers per character, which at this size stay in the processor's cache.
+_CHUNK_BYTES = 1 << 16
 
 
 def closest_distance(pattern: Sequence[Hashable], text: Iterable[Hashable]) -> int:
@@ -55,10 +54,35 @@ def closest_distance(pattern: Sequence[Hashable], text: Iterable[Hashable]) -> i
     return best
 
 
-def _hashed_words(texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words, text after text, and the bounds of the texts among them."""
-    hashed = [np.fromiter(map(xxh3_64_intdigest, map(str.encode, words_of(text))), np.uint64) for text in texts]
-    return np.concatenate([np.empty(0, np.uint64), *hashed]), np.cumsum([0, *map(len, hashed)])
+@cache
+def _character_roles() -> np.ndarray:
+    """For every code point, the part that it plays in a word."""
+    characters = np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1")
+    roles = np.where(np.strings.isalnum(characters), _PART_OF_WORD, _SEPARATOR).astype(np.uint8)
+    for script in _UNSPACED:
+        roles[script] = _WHOLE_WORD
+    return roles
+
+
+def hashed_words(texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words, text after text, and the bounds of the texts among them.
+
+    A word is a run of letters and digits, with case folded. Its hash is the sum of one pseudo-random
+    number for each of its characters at its place, so no word is ever built.
+    """
+    folded = [f" {text.casefold()}" for text in texts]
+    characters = np.frombuffer("".join(folded).encode("utf-32-le"), "<u4")
+    roles = _character_roles().take(characters)
+    in_word = np.flatnonzero(roles != _SEPARATOR)
+    is_part = roles == _PART_OF_WORD
+    starts = np.flatnonzero(~(is_part & np.roll(is_part, 1))[in_word])
+    place = np.arange(len(in_word)) - np.repeat(starts, np.diff(starts, append=len(in_word)))
+
+    terms = (place << 21 | characters[in_word]).view(np.uint64) * _ODD_MULTIPLIER
+    for shift, multiplier in _MIXING_STEPS:
+        terms ^= terms >> shift
+        terms *= multiplier
+    return np.add.reduceat(terms, starts), np.searchsorted(in_word[starts], np.cumsum([0, *map(len, folded)]))
 
 
 def _run_hashes(words: np.ndarray, lengths: set[int]) -> Iterator[tuple[int, np.ndarray]]:
@@ -81,11 +105,11 @@ def _merged_windows(starts: Iterable[int], length: int) -> list[list[int]]:
 
 
 class _PieceIndex:
-    """The words of some benchmark items and the sorted hashes of their pieces, in about 13 bytes per word."""
+    """The words of some benchmark items and the sorted hashes of their pieces, in about 20 bytes per word."""
 
     def __init__(self, items: pa.Table, error_rate: float, min_words: int) -> None:
         self.item_ids = items["item_id"].to_pylist()
-        self.words, self.bounds = _hashed_words(items["text"].to_pylist())
+        self.words, self.bounds = hashed_words(items["text"].to_pylist())
         sizes = np.diff(self.bounds)
         self.budgets = np.floor(np.round(sizes * error_rate, 9)).astype(np.int64)
 
@@ -100,17 +124,20 @@ class _PieceIndex:
             hashes[chosen] = runs[(self.bounds[item] + start)[chosen]]
         order = np.argsort(hashes)
         self.piece_hashes, self.piece_owners = hashes[order], np.column_stack([item, start])[order]
+        # A table of the hashes' leading bits spares all but one run in 16 the binary search.
+        self.unread_bits = 64 - (16 * len(hashes) + 1).bit_length()
+        self.is_piece_prefix = np.zeros(1 << (64 - self.unread_bits), bool)
+        self.is_piece_prefix[hashes >> self.unread_bits] = True
 
     def matches(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, the (distance, item id) of the items within their budgets."""
-        words, bounds = _hashed_words(texts.to_pylist())
+        words, bounds = hashed_words(texts.to_pylist())
         hits = []
         for _, runs in _run_hashes(words, self.piece_lengths):
-            first = np.searchsorted(self.piece_hashes, runs)
-            at = np.flatnonzero(self.piece_hashes.take(first, mode="clip") == runs)
+            at = np.flatnonzero(self.is_piece_prefix[runs >> self.unread_bits])
+            first, last = (np.searchsorted(self.piece_hashes, runs[at], side) for side in ("left", "right"))
             text = np.searchsorted(bounds, at, side="right") - 1
-            last = np.searchsorted(self.piece_hashes, runs[at], side="right")
-            hits += np.column_stack([text, at - bounds[text], first[at], last]).tolist()
+            hits += np.column_stack([text, at - bounds[text], first, last])[first < last].tolist()
 
         found: list[list[tuple]] = [[] for _ in range(len(texts))]
         for text, own_hits in groupby(sorted(hits), key=lambda hit: hit[0]):
@@ -162,7 +189,8 @@ def find_benchmark_items(
 
     def searched(rows: DataFrame, block: DataFrame) -> DataFrame:
         index = _PieceIndex(block.toArrow(), error_rate, min_words)
-        return with_text_results(rows, "text", lambda texts: [index.matches(texts)], f"matches {match_list}")
+        schema = f"matches {match_list}"
+        return with_text_results(rows, "text", lambda texts: [index.matches(texts)], schema, _CHUNK_BYTES)
 
     work = set_aside(docs, text=F.col(text_column))
     total_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
