@@ -41,7 +41,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's `benchmark`. Null, empty and repeated clean rows stay."""
+    """Drop the documents that hold a `benchmark` item, whole or in part. Null, empty and repeated clean rows stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 

@@ -27,8 +27,8 @@ def _table_distance(pattern, text) -> int:
     return best
 
 
-def _matches(found) -> list[list[tuple]]:
-    return [[tuple(match.values()) for match in own] for own in values(found.orderBy("doc_id"), "matches")]
+def _matches(found, column: str = "matches") -> list[list[tuple]]:
+    return [[tuple(match.values()) for match in own] for own in values(found.orderBy("doc_id"), column)]
 
 
 @settings(deadline=None, database=None)
@@ -72,6 +72,35 @@ def test_every_match_within_the_budget_is_found_in_one_block_or_many(spark, erro
     assert _matches(found) == [*expected, []]
 
 
+@pytest.mark.parametrize("error_rate, block_bytes", [(0.2, 1 << 20), (0.25, 100), (0.0, 1 << 20)])
+def test_every_part_within_the_budget_is_found_in_one_block_or_many(spark, error_rate, block_bytes):
+    random = Random(3)
+    items = [random.choices("abcd", k=size) for size in (7, 8, 12, 13, 14, 25, 40)]
+    texts = [random.choices("abcd", k=random.randrange(80)) for _ in range(60)]
+    texts += [items[-1][start : start + size] for start in (0, 9, 32) for size in (7, 8)]
+    texts += [[*part[:3], "x", *part[3:6], *part[7:]] for part in (items[-1][:13], items[-1][-13:])]
+
+    def holds_part(item, text) -> bool:
+        return any(
+            _table_distance(item[start : start + size], text) <= budget
+            for size, budget in ((8, 0), (13, 13 * error_rate))
+            for start in range(len(item) - size + 1)
+        )
+
+    expected = [
+        sorted(
+            (distance, id)
+            for id, item in enumerate(items)
+            if (distance := _table_distance(item, text)) > len(item) * error_rate and holds_part(item, text)
+        )
+        for text in texts
+    ]
+    docs = texts_table(spark, [*map(" ".join, texts), None])
+    benchmark = table(spark, BENCHMARK, enumerate(map(" ".join, items)))
+    found = find_benchmark_items(docs, benchmark, error_rate=error_rate, block_bytes=block_bytes)
+    assert any(expected) and _matches(found, "partial_matches") == [*expected, []]
+
+
 def test_hand_worked_and_odd_rows(spark):
     cases = [
         (f"Quiz: {ITEM.upper().replace(' ', ' ,  ')} Answer", [(0, 1)]),

@@ -63,3 +63,16 @@ def test_later_stages_take_null_and_empty_texts_too(spark, folder):
 def test_an_empty_corpus_runs_through(spark, folder):
     table(spark, DOCUMENTS, []).write.parquet(f"{folder}/documents.parquet")
     assert values(corpus_pipeline.run(spark, folder)) == []
+
+
+@pytest.mark.parametrize("first_line_words", [30, 8])
+def test_what_line_dedup_leaves_of_an_item_does_not_reach_packing(spark, tmp_path, first_line_words):
+    random, folder = Random(2), str(tmp_path)
+    item = "\n".join(prose(random, words) for words in (first_line_words, 12, 12, 4))
+    table(spark, "item_id long, text string", [(1, item)]).write.parquet(f"{folder}/benchmark.parquet")
+    texts = [f"{prose(random, 40)} {quoted} {prose(random, 40)}" for quoted in (item, item, "")]
+    docs = table(spark, DOCUMENTS, [(id, text, "ka", "web", len(text)) for id, text in enumerate(texts)])
+    for stage in (corpus_pipeline.line_dedup, corpus_pipeline.near_dedup):
+        docs = materialize(stage(spark, docs, folder))
+    assert [text.count("\n") for text in values(docs.orderBy("doc_id"), "text")] == [3, 1, 0]
+    assert values(corpus_pipeline.decontamination(spark, docs, folder), "doc_id") == [2]

@@ -4,17 +4,20 @@ An item that may differ in k words is split into k + 1 pieces. Any such copy hol
 unchanged, so only the surroundings of exact piece hits need an edit distance, which Myers'
 bit-parallel algorithm (1999) gives. The distance counts words and not characters: pieces of a few
 words are rare in unrelated text, where pieces of a few letters are everywhere.
+
+A text may also hold just a part of an item, as when deduplication has deleted the other lines. So
+every window of an item, starting at each of its words, is searched for in the same way.
 """
 
 import sys
 from collections import defaultdict
 from collections.abc import Hashable, Iterable, Iterator, Sequence
 from functools import cache
-from itertools import groupby
+from itertools import groupby, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.llm.frames import bring_back, set_aside, with_text_results
@@ -30,6 +33,8 @@ _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 _MIXING_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
 # Hashing takes several 64-bit numbers per character, which at this size stay in the processor's cache.
 _CHUNK_BYTES = 1 << 16
+_MOST_PREFIX_BITS = 25
+_RESULTS = ("matches", "partial_matches")
 
 
 def closest_distance(pattern: Sequence[Hashable], text: Iterable[Hashable]) -> int:
@@ -104,19 +109,34 @@ def _merged_windows(starts: Iterable[int], length: int) -> list[list[int]]:
     return windows
 
 
+def _numbered(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each index as often as its count says, and beside it the numbers from 0 up to that count."""
+    index = np.repeat(np.arange(len(counts)), counts)
+    return index, np.arange(len(index)) - (np.cumsum(counts) - counts)[index]
+
+
 class _PieceIndex:
-    """The words of some benchmark items and the sorted hashes of their pieces, in about 20 bytes per word."""
+    """The words of some benchmark items and the sorted hashes of their pieces, in about 40 bytes per word."""
+
+    def __init__(self, items: pa.Table, error_rate: float, min_words: int, window_words: int, exact_words: int) -> None:
+        def budget_of(size):
+            return np.floor(np.round(size * error_rate, 9)).astype(np.int64)
 
-    def __init__(self, items: pa.Table, error_rate: float, min_words: int) -> None:
         self.item_ids = items["item_id"].to_pylist()
         self.words, self.bounds = hashed_words(items["text"].to_pylist())
         sizes = np.diff(self.bounds)
-        self.budgets = np.floor(np.round(sizes * error_rate, 9)).astype(np.int64)
+        self.budgets = budget_of(sizes)
+        self.window_budgets = [(exact_words, 0), (window_words, int(budget_of(window_words)))]
+        # The pieces of all windows have one length, so overlapping windows share them: one piece per word.
+        self.window_piece = min(size // (budget + 1) for size, budget in self.window_budgets)
 
         counts = np.where(sizes >= min_words, self.budgets + 1, 0)
-        item = np.repeat(np.arange(len(sizes)), counts)
-        number = np.arange(len(item)) - (np.cumsum(counts) - counts)[item]
-        start, end = number * sizes[item] // counts[item], (number + 1) * sizes[item] // counts[item]
+        item, number = _numbered(counts)
+        of_items = [item, number * sizes[item] // counts[item], (number + 1) * sizes[item] // counts[item]]
+        has_windows = sizes >= max(min_words, min(window_words, exact_words))
+        item, start = _numbered(np.where(has_windows, sizes - self.window_piece + 1, 0))
+        item, start, end = np.hstack([of_items, [item, start, start + self.window_piece]], dtype=np.int32)
+
         self.piece_lengths = set((end - start).tolist())
         hashes = np.empty(len(item), np.uint64)
         for length, runs in _run_hashes(self.words, self.piece_lengths):
@@ -124,13 +144,14 @@ class _PieceIndex:
             hashes[chosen] = runs[(self.bounds[item] + start)[chosen]]
         order = np.argsort(hashes)
         self.piece_hashes, self.piece_owners = hashes[order], np.column_stack([item, start])[order]
-        # A table of the hashes' leading bits spares all but one run in 16 the binary search.
-        self.unread_bits = 64 - (16 * len(hashes) + 1).bit_length()
+        self.is_of_window = order >= counts.sum()
+        # A table of the hashes' leading bits spares all but about one run in 16 the binary search.
+        self.unread_bits = 64 - min((16 * len(hashes) + 1).bit_length(), _MOST_PREFIX_BITS)
         self.is_piece_prefix = np.zeros(1 << (64 - self.unread_bits), bool)
         self.is_piece_prefix[hashes >> self.unread_bits] = True
 
-    def matches(self, texts: pa.Array) -> list[list[tuple]]:
-        """For each text, the (distance, item id) of the items within their budgets."""
+    def matches(self, texts: pa.Array) -> list[list[list[tuple]]]:
+        """Two columns with a list of (distance, item id) for each text: the items that it holds whole, and in part."""
         words, bounds = hashed_words(texts.to_pylist())
         hits = []
         for _, runs in _run_hashes(words, self.piece_lengths):
@@ -139,22 +160,48 @@ class _PieceIndex:
             text = np.searchsorted(bounds, at, side="right") - 1
             hits += np.column_stack([text, at - bounds[text], first, last])[first < last].tolist()
 
-        found: list[list[tuple]] = [[] for _ in range(len(texts))]
+        whole, partial = ([[] for _ in range(len(texts))] for _ in _RESULTS)
         for text, own_hits in groupby(sorted(hits), key=lambda hit: hit[0]):
-            alignments = defaultdict(set)
+            alignments, window_hits = defaultdict(set), defaultdict(list)
             for _, at, first, last in own_hits:
-                for item, offset in self.piece_owners[first:last].tolist():
-                    alignments[item].add(at - offset)
-            found[text] = list(self._verified(words[bounds[text] : bounds[text + 1]], alignments))
-        return found
-
-    def _verified(self, words: np.ndarray, alignments: dict[int, set[int]]) -> Iterator[tuple]:
+                owners = zip(self.piece_owners[first:last].tolist(), self.is_of_window[first:last].tolist())
+                for (item, offset), is_of_window in owners:
+                    if is_of_window:
+                        window_hits[item].append((at, offset))
+                    else:
+                        alignments[item].add(at - offset)
+            own_words = words[bounds[text] : bounds[text + 1]]
+            for distance, item in self._verified(own_words, alignments):
+                whole[text].append((distance, self.item_ids[item]))
+                window_hits.pop(item, None)
+            for item, places in window_hits.items():
+                pattern = self._pattern(item)
+                if self._holds_window(own_words, pattern, places):
+                    partial[text].append((closest_distance(pattern, own_words.tolist()), self.item_ids[item]))
+        return [whole, partial]
+
+    def _pattern(self, item: int) -> list[int]:
+        return self.words[self.bounds[item] : self.bounds[item + 1]].tolist()
+
+    def _verified(self, words: np.ndarray, alignments: dict[int, set[int]]) -> Iterator[tuple[int, int]]:
         for item, starts in alignments.items():
-            pattern, budget = self.words[self.bounds[item] : self.bounds[item + 1]].tolist(), int(self.budgets[item])
+            pattern, budget = self._pattern(item), int(self.budgets[item])
             windows = _merged_windows((start - budget for start in starts), len(pattern) + 2 * budget)
             distance = min(closest_distance(pattern, words[start:end].tolist()) for start, end in windows)
             if distance <= budget:
-                yield distance, self.item_ids[item]
+                yield distance, item
+
+    def _holds_window(self, words: np.ndarray, pattern: list[int], places: list[tuple[int, int]]) -> bool:
+        """Whether a window of `pattern` is within its budget around a piece hit, given as (in text, in pattern)."""
+        for (size, budget), (at, offset) in product(self.window_budgets, places):
+            for lead in range(0, min(budget * self.window_piece, offset) + 1, self.window_piece):
+                window = pattern[offset - lead : offset - lead + size]
+                around = words[max(at - lead - budget, 0) : at - lead + size + budget].tolist()
+                # Every word that is absent costs an edit, which rules out most chance hits cheaply.
+                is_possible = len(window) == size and sum(map(set(around).__contains__, window)) >= size - budget
+                if is_possible and closest_distance(window, around) <= budget:
+                    return True
+        return False
 
 
 def find_benchmark_items(
@@ -163,6 +210,8 @@ def find_benchmark_items(
     *,
     error_rate: float = 0.2,
     min_words: int = 4,
+    window_words: int = 13,
+    exact_words: int = 8,
     block_bytes: int = 1 << 24,
     text_column: str = "text",
 ) -> DataFrame:
@@ -171,6 +220,10 @@ def find_benchmark_items(
     `benchmark` has `item_id` and `text`. An item of n words is contained if some stretch of the text
     is within floor(n * `error_rate`) word edits of it; case, spacing and punctuation do not count.
 
+    `partial_matches` lists likewise the other items of which the text holds a part: any `window_words`
+    consecutive words within the same `error_rate`, or any `exact_words` unchanged. The distance is
+    still that of the whole item.
+
     A benchmark of up to `block_bytes` is sent to all tasks and nothing is shuffled. A larger one is
     searched in blocks of that size, one pass over `docs` each, with the same result.
 
@@ -178,8 +231,8 @@ def find_benchmark_items(
     Items with equal text are one item, under the lowest id. Null items and those of fewer than
     `min_words` words, which clean text would hold by chance, match nothing.
     """
-    if not 0 <= error_rate < 1 or min_words < 1:
-        raise ValueError("error_rate must lie in [0, 1) and min_words must be positive")
+    if not 0 <= error_rate < 1 or min(min_words, window_words, exact_words) < 1:
+        raise ValueError("error_rate must lie in [0, 1) and min_words, window_words and exact_words must be positive")
     items = (
         benchmark.where(F.col("text") != "")
         .groupBy(F.make_valid_utf8("text").alias("text"))
@@ -188,27 +241,34 @@ def find_benchmark_items(
     match_list = f"array<struct<distance: int, item_id: {items.schema['item_id'].dataType.simpleString()}>>"
 
     def searched(rows: DataFrame, block: DataFrame) -> DataFrame:
-        index = _PieceIndex(block.toArrow(), error_rate, min_words)
-        schema = f"matches {match_list}"
-        return with_text_results(rows, "text", lambda texts: [index.matches(texts)], schema, _CHUNK_BYTES)
+        index = _PieceIndex(block.toArrow(), error_rate, min_words, window_words, exact_words)
+        schema = ", ".join(f"{name} {match_list}" for name in _RESULTS)
+        return with_text_results(rows, "text", index.matches, schema, _CHUNK_BYTES)
 
     work = set_aside(docs, text=F.col(text_column))
     total_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     if total_bytes <= block_bytes:
-        return bring_back(searched(work, items), docs, matches=F.sort_array("matches"))
+        return bring_back(searched(work, items), docs, **{name: F.sort_array(name) for name in _RESULTS})
 
     in_order = [F.xxhash64("text"), "item_id"]
     items = materialize(over_sequence(materialize(items), [], in_order, end=running_sum(F.octet_length("text"))))
     blocks = (items.where(F.col("end").between(at + 1, at + block_bytes)) for at in range(0, total_bytes, block_bytes))
     work = work.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    has_match = F.size(all_matches()) > 0
     hits = union_all(
-        materialize(searched(work, block).select("digest", F.explode("matches").alias("match"))) for block in blocks
+        materialize(searched(work, block).where(has_match).select("digest", *_RESULTS)) for block in blocks
     )
-    matched = lookup(work, hits.groupBy("digest").agg(F.collect_set("match").alias("matches")), "digest", "left")
-    return bring_back(matched, docs, matches=F.sort_array(F.coalesce("matches", F.array().cast(match_list))))
+    merged = (F.array_distinct(F.flatten(F.collect_set(name))).alias(name) for name in _RESULTS)
+    matched, none = lookup(work, hits.groupBy("digest").agg(*merged), "digest", "left"), F.array().cast(match_list)
+    return bring_back(matched, docs, **{name: F.sort_array(F.coalesce(name, none)) for name in _RESULTS})
+
+
+def all_matches() -> Column:
+    """Of a result of `find_benchmark_items`, the whole matches followed by the partial ones."""
+    return F.concat(*_RESULTS)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, text_column: str = "text", **options) -> DataFrame:
     """The rows of `docs`, unchanged, in which `find_benchmark_items` with these options finds nothing."""
     work = find_benchmark_items(set_aside(docs, text=F.col(text_column)), benchmark, **options)
-    return bring_back(work.where(F.size("matches") == 0), docs)
+    return bring_back(work.where(F.size(all_matches()) == 0), docs)

@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.llm.decontamination import find_benchmark_items
+from tillmark.llm.decontamination import all_matches, find_benchmark_items
 from tillmark.llm.language import identify_language, learn_languages
 from tillmark.llm.line_dedup import delete_repeated_lines
 from tillmark.llm.packing import pack_documents
@@ -62,13 +62,13 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For each document, whether it holds benchmark items, how many, and the closest with its edit distance."""
+    """For each document, whether it holds benchmark items or parts, how many, and the closest with its distance."""
     found = find_benchmark_items(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
-    closest = F.get("matches", 0)
+    closest = F.get(all_matches(), 0)
     return found.select(
         "doc_id",
-        (F.size("matches") > 0).alias("contaminated"),
-        F.size("matches").alias("n_items"),
+        (F.size(all_matches()) > 0).alias("contaminated"),
+        F.size(all_matches()).alias("n_items"),
         closest["item_id"].alias("closest_item"),
         closest["distance"].alias("edit_distance"),
     )
