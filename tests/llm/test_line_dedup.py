@@ -1,3 +1,4 @@
+from collections import Counter
 from itertools import pairwise, takewhile
 from os.path import commonprefix
 from random import Random
@@ -67,6 +68,22 @@ def test_hand_worked_and_odd_rows(spark):
     assert_clashes_survive(found[0])
 
 
+def test_short_lines_of_several_words_go_if_many_documents_share_them(spark):
+    cases = [
+        (1, "Read more\na line that is long enough\nRead more", "Read more\na line that is long enough", [(2, 3)]),
+        (2, "b\nRead more\n\nYes\nOf the", "b\n\nYes\nOf the", [(1, 2)]),
+        *[(3, "c\nRead more\n\nYes\nOf the\nOf the", "c\n\nYes\nOf the\nOf the", [(1, 2)])] * 4,
+        (4, " Read more\r\nYes\nd\nRead more\na line that is long enough\n", "Yes\nd\n", [(0, 1), (3, 5)]),
+        *[(id, "Yes\n", "Yes\n", []) for id in (5, 6, 7)],
+        (None, "Read more", "", [(0, 1)]),
+    ]
+    docs = table(spark, "doc_id long, text string", [case[:2] for case in reversed(cases)])
+    found = sorted(records(delete_repeated_lines(docs)), key=lambda row: row["doc_id"] or 99)
+    runs = [[tuple(run.values()) for run in row["deleted_runs"]] for row in found]
+    assert [(row["text"], own) for row, own in zip(found, runs)] == [case[2:] for case in cases]
+    assert [row["n_deleted"] for row in found] == [1, 1, 1, 1, 1, 1, 3, 0, 0, 0, 1]
+
+
 def test_overlapping_runs_of_several_lines_under_text_ids(spark):
     docs = table(spark, "url string, body string", [("a", "p\nq"), ("b", "q\nr"), ("c", "p\nq\nr\ns\np")])
     cleaned = delete_repeated_lines(docs, min_lines=2, min_chars=0, id_column="url", text_column="body")
@@ -95,6 +112,12 @@ def test_sample_documents_are_cleaned_as_by_brute_force(spark, data_dir):
         if sum(map(len, lines[doc][pos : pos + length])) >= 20
         for number in range(pos, pos + length)
     }
+    documents, seen = Counter(line for own in lines for line in set(own)), set()
+    for doc, own in enumerate(lines):
+        for number, line in enumerate(own):
+            if line in seen and len(line.split()) > 1 and documents[line] >= 5:
+                deleted.add((doc, number))
+            seen.add(line)
     expected = {
         id: "\n".join(line for number, line in enumerate(text.split("\n")) if (doc, number) not in deleted)
         for doc, (id, text) in enumerate(zip(ids, texts))

@@ -5,6 +5,7 @@ maximal runs that occurred before, so a group of copies costs it one entry howev
 ids are sorted: a text is split once, and meets one join that brings the byte ranges to keep.
 """
 
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -17,20 +18,25 @@ from tillmark.operators.joins import lookup
 from tillmark.operators.top import top_per_group
 from tillmark.workspace import materialize
 
-_OUTLINE = "sequence binary, digests array<binary>, bytes_before array<int>, chars_before array<int>"
+_OUTLINE = (
+    "sequence binary, digests array<binary>, bytes_before array<int>, chars_before array<int>, "
+    "phrases array<struct<pos: int, digest: binary>>"
+)
 
 
-def _outline(text: bytes) -> tuple[bytes, list[bytes], list[int], list[int]]:
+def _outline(text: bytes, min_chars: int) -> tuple[bytes, list[bytes], list[int], list[int], list[tuple]]:
     """A digest of all lines of a text and of each, and the bytes and counted characters before each line.
 
+    Last come the text's phrases: its lines of several words but fewer than `min_chars` characters.
     A digest has 128 bits, because 64 would collide among the lines of a large corpus.
     """
     lines = text.split(b"\n")
     trimmed = [line.strip(b" \t\r") for line in lines]
     digests = list(map(xxh3_128_digest, trimmed))
     bytes_before = [0, *accumulate(len(line) + 1 for line in lines)]
-    chars_before = [0, *accumulate(len(line.decode("utf-8", "replace")) for line in trimmed)]
-    return xxh3_128_digest(b"".join(digests)), digests, bytes_before, chars_before
+    chars = [len(line.decode("utf-8", "replace")) for line in trimmed]
+    phrases = [(at, digests[at]) for at, line in enumerate(trimmed) if chars[at] < min_chars and len(line.split()) > 1]
+    return xxh3_128_digest(b"".join(digests)), digests, bytes_before, [0, *accumulate(chars)], phrases
 
 
 def _stretch(start: Column, end: Column) -> Column:
@@ -50,9 +56,24 @@ def _repeated_runs(outlines: DataFrame) -> DataFrame:
     return numbered.join(runs, "doc", "left").select("sequence", "first_doc", "runs")
 
 
-def _edits(texts: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+def _boilerplate(outlines: DataFrame, min_documents: int) -> DataFrame:
+    """For each `doc` with later copies of phrases that `min_documents` share: their line numbers as `boilerplate`."""
+    phrases, place = outlines.select("doc", F.inline("phrases")), F.struct("doc", "pos")
+    common = (
+        phrases.groupBy("digest", "doc")
+        .agg(F.min("pos").alias("pos"))
+        .groupBy("digest")
+        .agg(F.count("*").alias("documents"), F.min(place).alias("first_place"))
+        .where(F.col("documents") >= min_documents)
+    )
+    copies = lookup(phrases, common, "digest").where(place != F.col("first_place"))
+    return materialize(copies.groupBy("doc").agg(F.collect_set("pos").alias("boilerplate")))
+
+
+def _edits(texts: DataFrame, min_lines: int, min_chars: int, min_documents: int) -> DataFrame:
     """For each `doc` that loses lines: those `runs`, their `n_deleted` lines, and the byte ranges that are `kept`."""
-    outlines = stored_summaries(texts.where(F.col("text").isNotNull()), _outline, _OUTLINE)
+    outline = partial(_outline, min_chars=min_chars)
+    outlines = stored_summaries(texts.where(F.col("text").isNotNull()), outline, _OUTLINE)
     runs, gaps, bytes_before, chars_before = map(F.col, ("runs", "gaps", "bytes_before", "chars_before"))
     line_count = F.size(bytes_before) - 1
 
@@ -61,11 +82,17 @@ def _edits(texts: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
 
     own_runs = F.when(F.col("doc") == F.col("first_doc"), runs).otherwise(F.array(_stretch(F.lit(0), line_count)))
     between_runs = F.zip_with(F.array_prepend(runs.end, 0), F.array_append(runs.start, line_count), _stretch)
+    own_gaps = F.filter(between_runs, lambda gap: gap.start < gap.end)
+    found = lookup(outlines, _repeated_runs(outlines), "sequence")
+    found = found.withColumn("runs", computed_once(F.coalesce(F.filter(own_runs, is_long_enough), F.array())))
+    if min_lines <= 1:
+        spared = F.flatten(F.transform(own_gaps, lambda gap: F.sequence(gap.start, gap.end - 1)))
+        lone = F.transform(F.array_intersect("boilerplate", spared), lambda pos: _stretch(pos, pos + 1))
+        found = found.join(_boilerplate(outlines, min_documents), "doc", "left")
+        found = found.withColumn("runs", computed_once(F.coalesce(F.sort_array(F.concat(runs, lone)), runs)))
     return materialize(
-        lookup(outlines, _repeated_runs(outlines), "sequence")
-        .withColumn("runs", computed_once(F.filter(own_runs, is_long_enough)))
-        .where(F.size(runs) > 0)
-        .withColumn("gaps", F.filter(between_runs, lambda gap: gap.start < gap.end))
+        found.where(F.size(runs) > 0)
+        .withColumn("gaps", own_gaps)
         .select(
             "doc",
             "runs",
@@ -86,7 +113,13 @@ def _joined_ranges(text: Column, ranges: Column) -> Column:
 
 
 def delete_repeated_lines(
-    docs: DataFrame, *, min_lines: int = 1, min_chars: int = 20, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    *,
+    min_lines: int = 1,
+    min_chars: int = 20,
+    min_documents: int = 5,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """Delete from each text every run of lines that also starts earlier in the corpus, if it is long enough.
 
@@ -95,6 +128,8 @@ def delete_repeated_lines(
     carriage returns at their ends. Earlier means a lower id, null last, or a lower line number, so
     the first occurrence of every line stays.
 
+    A line of several words that `min_documents` documents share is boilerplate and needs no `min_chars`.
+
     Adds `deleted_runs`, the (start, end) line numbers from 0 with the end excluded, which may
     overlap, and `n_deleted`, the lines gone. Every row stays: a null text stays null and a text that
     loses all its lines becomes empty. Rows equal in id and text are one document and get the same
@@ -102,7 +137,7 @@ def delete_repeated_lines(
     and bytes that are not valid UTF-8 are compared and kept as they are.
     """
     work, text = set_aside(docs, doc=document_key(id_column, text_column)), aside(docs, text_column)
-    edits = _edits(work.select("doc", text.alias("text")), min_lines, min_chars)
+    edits = _edits(work.select("doc", text.alias("text")), min_lines, min_chars, min_documents)
     results = {
         text_column: F.when(F.col("kept").isNull(), text).otherwise(_joined_ranges(text, F.col("kept"))),
         "deleted_runs": F.coalesce("runs", F.array()),
