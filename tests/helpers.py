@@ -84,7 +84,7 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [value for (value,) in tuples] if len(columns) == 1 else tuples
 
 
-def _task_totals(spark: SparkSession, work, metric: str) -> int:
+def _task_totals(spark: SparkSession, work, metric: str, combine=sum) -> int:
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -94,7 +94,7 @@ def _task_totals(spark: SparkSession, work, metric: str) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(getattr(store.lastStageAttempt(stage), metric)() for stage in stages if tracker.getStageInfo(stage))
+    return combine(getattr(store.lastStageAttempt(stage), metric)() for stage in stages if tracker.getStageInfo(stage))
 
 
 def rows_scanned(spark: SparkSession, work) -> int:
@@ -107,6 +107,11 @@ def rows_shuffled(spark: SparkSession, work) -> int:
     return _task_totals(spark, work, "shuffleWriteRecords")
 
 
+def most_tasks(spark: SparkSession, work) -> int:
+    """The number of tasks in the widest stage that a function runs."""
+    return _task_totals(spark, work, "numCompleteTasks", max)
+
+
 def run_sql(folder, sql: str) -> list[dict]:
     """The result of DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as database:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillmark.functions.bands import first_match
 from tillmark.functions.dates import Period
 from tillmark.functions.money import or_zero, ratio
+from tillmark.operators.joins import portioned_join
 from tillmark.operators.top import top_per_group
 from tillmark.reports import facts
 from tillmark.reports.sales import ANOMALY_FLAG, sales_trend
@@ -70,7 +71,7 @@ def _line_deviations(shop: Shop, lines: DataFrame) -> DataFrame:
     _, quantity_deviation = _norm(quantity, quantities, *_shop_wide(products, quantities))
     _, price_deviation = _norm(price, prices, F.col("list_price"), F.lit(MIN_SPREAD**2))
     return (
-        lines.join(products, "product_id", "left")
+        portioned_join(lines, products, "product_id", "left")
         .groupBy("order_id")
         .agg(
             F.sum(facts.line_revenue()).alias("lines_amount"),

@@ -9,6 +9,7 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import pairwise
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from tillmark.operators.sampling import sample_rows
 from tillmark.session import shuffle_partitions
 
 SAMPLES_PER_TASK = 16
+# So many narrow rows can be sorted and grouped in one task within a few hundred megabytes.
+ROWS_PER_TASK = 500_000
 # More partitions than any shuffle has, whatever the session's settings.
 _ANY_PARTITION_COUNT = 1 << 24
 # The keys of a batch are summarised in at most so many bins, which are merged into at most so many ranges.
@@ -41,23 +44,46 @@ def lookup(facts: DataFrame, per_key: DataFrame, on: str | list[str], how: str =
     return facts.join(forget_layout(per_key), on, how)
 
 
-def salted_join(facts: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    facts: DataFrame, per_key: DataFrame, key: str, how: str = "inner", tasks: int | None = None
+) -> DataFrame:
     """An inner or left join that spreads each hot key, null included, over as many tasks as its share warrants.
 
     Adaptive execution goes by compressed size, so it can miss a hot key whose shuffled rows are all
     alike. Here a small sample finds the hot keys, and only their rows of `per_key` are copied. The
     sample decides how the work is divided, never the result. `facts` should be a plain scan.
+    With `tasks`, the join runs in at least that many, which adaptive execution does not merge.
     """
-    wanted = SAMPLES_PER_TASK * shuffle_partitions(facts.sparkSession)
+    wanted = SAMPLES_PER_TASK * max(tasks or 0, shuffle_partitions(facts.sparkSession))
     key_hash = F.xxhash64(F.col(key).cast(facts.schema[key].dataType))
     sample = sample_rows(facts.select(key_hash.alias("key_hash")), wanted).collect()
     hot = [(key_hash == value, hits) for (value,), hits in Counter(sample).items() if hits > SAMPLES_PER_TASK]
     salts = first_match(hot, 1)
     salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
     copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    if tasks:
+        salted, copied = (side.repartition(tasks, key, "_salt") for side in (salted, copied))
     return salted.join(copied, [key, "_salt"], how).drop("_salt")
 
 
+def tasks_for(rows: int) -> int:
+    """The number of tasks among which each gets about `ROWS_PER_TASK` of so many rows."""
+    return ceil(rows / ROWS_PER_TASK)
+
+
+def portioned_join(facts: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join whose tasks grow in number with `facts`, not in size.
+
+    Use it before grouping by something that leaves nearly a group per row. A task of the join then
+    holds its sorted input and all its groups, tens of times the compressed bytes by which adaptive
+    execution would size it. `facts` is counted and sampled, so it should be cheap to read.
+    """
+    spark, tasks = facts.sparkSession, tasks_for(facts.count())
+    if tasks <= min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)):
+        return facts.join(per_key, key, how)
+    return salted_join(facts, per_key, key, how, tasks)
+
+
 def matching_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `keys`, where null equals null."""
     wanted = keys.select(*(F.col(name).alias(f"_wanted_{name}") for name in on)).distinct()
