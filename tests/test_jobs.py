@@ -5,10 +5,18 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, make_shop, order, records, run_sql, values
 from tillmark import Shop, cli
-from tillmark.jobs.exports import REPORTS, NamedReport, export_pack, export_report, latest_alert_changes
+from tillmark.jobs.exports import (
+    ANALYTICAL_REPORTS,
+    REPORTS,
+    NamedReport,
+    export_pack,
+    export_report,
+    latest_alert_changes,
+)
 from tillmark.jobs.period_reports import REPORT_PERIODS
 from tillmark.jobs.recurring import ReportRun
 from tillmark.maintenance.order_table import OrderTable
@@ -67,6 +75,25 @@ def test_the_pack_holds_every_report_in_both_formats_with_a_notice(spark, awkwar
         assert notice.pop("finished_at") and notice == {"report_name": name, "export_path": str(path)}
 
 
+def test_the_pack_computes_each_report_once_and_keeps_its_order_in_both_formats(
+    spark, empty_dir, monkeypatch, settings
+):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    builds, expected = [], sorted(range(900), key=lambda id: (id % 7, -id))
+
+    def build(shop, day):
+        builds.append(day)
+        return spark.range(900).orderBy(F.col("id") % 7, F.desc("id"))
+
+    for name in ANALYTICAL_REPORTS:
+        monkeypatch.setitem(REPORTS, name, NamedReport(build, control_column="id"))
+    for path in values(automation.report_pack_export(spark, empty_dir), "export_path"):
+        parts = sorted(Path(path).glob("part-*"))
+        assert len(parts) > 1
+        assert [int(id) for part in parts for id in re.findall(r"\d+", part.read_text())] == expected
+    assert len(builds) == len(ANALYTICAL_REPORTS)
+
+
 def test_period_reports_match_their_sql_and_count_their_months(spark, awkward_dir, empty_dir):
     bounds = {"customer_cohort_export": ("2024-01", "2025-01"), "frequent_customers": ("2024-01", "9999-12")}
     for folder in (awkward_dir, empty_dir):

@@ -5,6 +5,7 @@ import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,12 @@ from tillmark.reports import cohorts, customers, inventory, products, sales, seg
 from tillmark.sinks.exports import FILE_FORMATS, Snapshot, complete_snapshots, write_snapshot
 from tillmark.sinks.files import Folder
 from tillmark.sources.shop import Shop
+from tillmark.workspace import materialize_in_order
 
 log = logging.getLogger(__name__)
 
+ReportBuilder = Callable[[Shop, str, date], DataFrame]
+
 
 @dataclass(frozen=True)
 class NamedReport:
@@ -73,6 +77,19 @@ def named_report(name: str | None) -> NamedReport:
     return REPORTS[name]
 
 
+def build_report(shop: Shop, name: str, report_date: date) -> DataFrame:
+    """The rows of a report, in its own sort order."""
+    return named_report(name).build(shop, report_date)
+
+
+def building_once() -> ReportBuilder:
+    """A `build_report` that stores each report on first use, so that exports in several formats compute it once.
+
+    It does not notice changes to the tables: take a new one for each set of exports.
+    """
+    return cache(lambda shop, name, report_date: materialize_in_order(build_report(shop, name, report_date)))
+
+
 def export_report(
     shop: Shop,
     name: str,
@@ -80,6 +97,7 @@ def export_report(
     report_date: date | None = None,
     tags: Mapping[str, object] | None = None,
     file_format: str | None = None,
+    build: ReportBuilder = build_report,
 ) -> Snapshot:
     """Run a report for a date, today by default, and export it under its name and the time of the run.
 
@@ -90,7 +108,7 @@ def export_report(
         raise ValueError(f"unknown format {file_format!r}: choose from {', '.join(FILE_FORMATS)}")
     log.info("starting %s for %s", name, report_date)
     tags = {"report_date": report_date.isoformat(), **(tags or {})}
-    rows = report.build(shop, report_date)
+    rows = build(shop, name, report_date)
     snapshot = write_snapshot(rows, folder, name, file_format or report.file_format, tags=tags)
     seconds = time.monotonic() - started
     log.info("exported %s: %d rows in %.1f s to %s", name, snapshot.row_count, seconds, snapshot.path)
@@ -104,6 +122,7 @@ def export_pack(
     file_format: str | None,
     folder: str,
     report_date: date | None = None,
+    build: ReportBuilder = build_report,
 ) -> dict[str, Snapshot]:
     """Export several reports, leaving a notice in `<folder>/notices` as each is complete, for a mailer to pick up.
 
@@ -113,7 +132,7 @@ def export_pack(
         named_report(name)
     notices, exports = Folder(spark, f"{folder}/notices"), {}
     for name in names:
-        export = exports[name] = export_report(shop, name, folder, report_date, file_format=file_format)
+        export = exports[name] = export_report(shop, name, folder, report_date, file_format=file_format, build=build)
         notice = {"report_name": name, "finished_at": datetime.now(UTC).isoformat(), "export_path": export.path}
         notices.publish_record(f"{export.path.rpartition('/')[2]}.json", notice)
     return exports

@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.functions.dates import Period
 from tillmark.jobs.daily_sales import accepted_daily_sales, backfill_daily_sales, send_daily_sales
-from tillmark.jobs.exports import ANALYTICAL_REPORTS, control_totals, export_pack, export_report, latest_alert_changes
+from tillmark.jobs.exports import (
+    ANALYTICAL_REPORTS,
+    building_once,
+    control_totals,
+    export_pack,
+    export_report,
+    latest_alert_changes,
+)
 from tillmark.jobs.period_reports import REPORT_PERIODS, export_period_reports
 from tillmark.jobs.recurring import RECURRING_REPORTS, ReportRun
 from tillmark.maintenance.order_table import OrderTable
@@ -87,8 +94,8 @@ def scheduled_reports_run(spark: SparkSession, data_dir: str, report_date: date
 
 def report_pack_export(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Export the six analytical reports as JSON and then as CSV, and give the control totals of each export."""
-    shop, folder = Shop.from_folder(spark, data_dir), new_folder(spark, "exports")
-    packs = [export_pack(spark, shop, ANALYTICAL_REPORTS, form, folder, report_date) for form in ("json", "csv")]
+    shop, folder, build = Shop.from_folder(spark, data_dir), new_folder(spark, "exports"), building_once()
+    packs = [export_pack(spark, shop, ANALYTICAL_REPORTS, form, folder, report_date, build) for form in ("json", "csv")]
     return union_all(control_totals(spark, name, export) for pack in packs for name, export in pack.items())
 
 

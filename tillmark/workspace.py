@@ -5,6 +5,7 @@ from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -43,3 +44,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = new_folder(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_in_order(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for sorted rows. A scan does not keep their order, so it is stored with them and restored."""
+    return materialize(rows.withColumn("_place", F.monotonically_increasing_id())).orderBy("_place").drop("_place")
