@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from tests.helpers import assert_same_rows, line, make_shop, most_tasks, order, product, records
-from tillmark.models import unusual_orders
+from tillmark.models import forecasts, unusual_orders
 from tillmark.operators import joins
 
 DAY = date(2025, 2, 28)
@@ -41,3 +41,7 @@ def assert_tasks_follow(spark, shop, monkeypatch):
 
 def test_order_scores_divide_their_lines(assert_tasks_follow):
     assert_tasks_follow(lambda shop: unusual_orders.score_orders(shop, DAY), LINES)
+
+
+def test_the_demand_forecast_divides_its_lines(assert_tasks_follow):
+    assert_tasks_follow(lambda shop: forecasts.forecast_product_demand(shop, DAY), LINES)

@@ -42,7 +42,8 @@ def forecast_product_demand(shop: Shop, cut_off: date, horizon: int = 45, peak_d
     is the one that did follow, which keeps the seasons of earlier cut-offs out of that correction.
     A day counts for at most `peak_day_factor` times the median day of the four weeks around it.
     """
-    daily = materialize(daily_events(facts.sold_lines(shop), "product_id", F.col("quantity"), cut_off, horizon))
+    lines = facts.portioned_sold_lines(shop)
+    daily = materialize(daily_events(lines, "product_id", F.col("quantity"), cut_off, horizon))
     daily, recent_units = _discount_peaks(daily, horizon, peak_day_factor)
     history = materialize(snapshots(daily, "product_id", horizon, recent_days=90))
     pace = F.col("daily_rate") * F.greatest(ratio("past_amount", "past_events"), F.lit(0.0))

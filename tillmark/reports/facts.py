@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.money import money, money_total, ratio
+from tillmark.operators.joins import portioned_join
 from tillmark.sources.rules import COMPLETED
 from tillmark.sources.shop import Shop
 
@@ -52,6 +53,11 @@ def sold_lines(shop: Shop) -> DataFrame:
     return order_lines(shop).join(completed_orders(shop), "order_id")
 
 
+def portioned_sold_lines(shop: Shop) -> DataFrame:
+    """The `sold_lines` in tasks of bounded size, for groups as fine as a product and a day."""
+    return portioned_join(order_lines(shop), completed_orders(shop), "order_id")
+
+
 def sold_products(shop: Shop) -> DataFrame:
     """The sold lines whose product is known, with the product's columns."""
     return sold_lines(shop).join(catalog(shop), "product_id")
