@@ -7,6 +7,8 @@ import pytest
 from tests.helpers import assert_same_rows, line, make_shop, most_tasks, order, product, records
 from tillmark.models import forecasts, unusual_orders
 from tillmark.operators import joins
+from tillmark.reports import inventory
+from tillmark.reports.products import product_repurchase
 
 DAY = date(2025, 2, 28)
 PRODUCTS, CATEGORIES, ORDERS, LINES = 200, 7, 300, 1200
@@ -45,3 +47,9 @@ def test_order_scores_divide_their_lines(assert_tasks_follow):
 
 def test_the_demand_forecast_divides_its_lines(assert_tasks_follow):
     assert_tasks_follow(lambda shop: forecasts.forecast_product_demand(shop, DAY), LINES)
+
+
+@pytest.mark.parametrize("report", [inventory.product_sales_rate_history, product_repurchase])
+def test_daily_product_reports_divide_their_lines(assert_tasks_follow, settings, report):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert_tasks_follow(report, LINES)

@@ -31,7 +31,7 @@ def _purchases(shop: Shop, cut_off: date) -> DataFrame:
     """One row per customer and product, weighted by its latest purchase. `taste` names the category, even a null."""
     taste = F.concat_ws(":", F.lit("category"), "category").alias("taste")
     return (
-        facts.sold_lines(shop)
+        facts.portioned_sold_lines(shop)
         .where(facts.is_set("customer_id") & (F.col("quantity") > 0) & through_day("order_date", cut_off))
         .groupBy("customer_id", "product_id")
         .agg((recency_weight(days_apart(F.lit(cut_off), F.max("order_date"))) + 1).alias("weight"))

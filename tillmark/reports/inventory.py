@@ -143,7 +143,7 @@ def product_sales_rate_history(shop: Shop, days: int = 90, cover_days: int = 45)
 
     trailing = F.col("trailing_units")
     return (
-        facts.sold_lines(shop)
+        facts.portioned_sold_lines(shop)
         .where(facts.is_set("product_id", "order_date"))
         .groupBy("product_id", F.to_date("order_date").alias("sales_date"))
         .agg(F.sum("quantity").alias("units_sold"))
@@ -168,7 +168,7 @@ def _demand_statistics(shop: Shop, period: Period, days_per_step: int) -> DataFr
     steps, units = period.days // days_per_step, F.col("units").cast("decimal(18,0)")
     total = F.sum(units)
     return (
-        facts.sold_lines(shop.during(period))
+        facts.portioned_sold_lines(shop.during(period))
         .groupBy("product_id", floor_div(days_apart("order_date", F.lit(period.first)), days_per_step))
         .agg(F.sum("quantity").alias("units"), F.sum(facts.line_revenue()).alias("revenue"))
         .groupBy("product_id")

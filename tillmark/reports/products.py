@@ -130,7 +130,7 @@ def product_repurchase(shop: Shop) -> DataFrame:
     A customer's gaps add up to the span from their first to their last purchase, so no sort is needed.
     """
     per_buyer = (
-        facts.sold_lines(shop)
+        facts.portioned_sold_lines(shop)
         .where(facts.is_set("product_id", "customer_id", "order_date") & (F.col("quantity") > 0))
         .select("product_id", "customer_id", F.to_date("order_date").alias("day"))
         .distinct()
