@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from tests.helpers import assert_same_rows, line, make_shop, most_tasks, order, product, records
-from tillmark.models import forecasts, unusual_orders
+from tillmark.models import categories, forecasts, unusual_orders
 from tillmark.operators import joins
 from tillmark.reports import inventory
 from tillmark.reports.products import product_repurchase
@@ -53,3 +53,9 @@ def test_the_demand_forecast_divides_its_lines(assert_tasks_follow):
 def test_daily_product_reports_divide_their_lines(assert_tasks_follow, settings, report):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert_tasks_follow(report, LINES)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_category_suggestions_divide_their_product_and_category_pairs(assert_tasks_follow, settings, broadcast_limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    assert_tasks_follow(categories.predict_missing_categories, PRODUCTS // 5 * CATEGORIES)

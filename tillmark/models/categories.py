@@ -1,13 +1,14 @@
 """Suggesting a category from a product's name and price, with naive Bayes.
 
-The model is a table of (term, category) weights that is joined to the products, so neither the
-vocabulary nor the list of categories has to fit on one machine.
+The model is a table of each term's weights by category that is joined to the products, so the
+vocabulary does not have to fit on one machine. A product is scored against nearly every category,
+so the products are divided among tasks by the number of those pairs before the weights are unpacked.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmark.operators.joins import lookup
+from tillmark.operators.joins import tasks_for
 from tillmark.operators.top import top_per_group
 from tillmark.reports import facts
 from tillmark.sources.shop import Shop
@@ -38,18 +39,28 @@ def suggest_categories(labelled: DataFrame, products: DataFrame) -> DataFrame:
         labelled.groupBy("category").agg(F.count("*").alias("products"), F.sum(F.size(_terms())).alias("terms"))
     )
     most_products = F.min_by("category", F.struct(-F.col("products"), "category"))
-    all_terms, commonest = categories.agg(F.sum("terms"), most_products).first()
+    all_terms, commonest, category_count = categories.agg(F.sum("terms"), most_products, F.count("*")).first()
+    tasks = max(tasks_for(products.count() * category_count), products.sparkSession.sparkContext.defaultParallelism)
 
     term_share = F.sum("count").over(Window.partitionBy("term")) / F.lit(all_terms)
-    weights = (
+    weights = materialize(
         labelled.select("category", F.explode(_terms()).alias("term"))
         .groupBy("term", "category")
         .count()
         .select("term", "category", _points(F.log1p(F.col("count") / term_share / SMOOTHING_TERMS)).alias("points"))
+        .groupBy("term")
+        .agg(F.collect_list(F.struct("category", "points")).alias("weights"))
     )
-    terms = products.select("product_id", F.size(_terms()).alias("length"), F.explode(_terms()).alias("term"))
+    # Spark drops the second shuffle if it broadcasts the weights, which keeps the products where they are.
     evidence = (
-        lookup(terms, weights, "term").groupBy("product_id", "length", "category").agg(F.sum("points").alias("points"))
+        products.repartition(tasks, "product_id")
+        .select("product_id", _terms().alias("terms"))
+        .select("product_id", F.size("terms").alias("length"), F.explode("terms").alias("term"))
+        .join(weights, "term", "left")
+        .repartition(tasks, "product_id")
+        .select("product_id", "length", F.inline_outer("weights"))
+        .groupBy("product_id", "length", "category")
+        .agg(F.sum("points").alias("points"))
     )
 
     prior = F.log("products") + F.col("length") * F.log(SMOOTHING_TERMS / (F.col("terms") + SMOOTHING_TERMS))
