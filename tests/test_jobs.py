@@ -7,12 +7,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, make_shop, order, records, run_sql, values
+from tests.helpers import assert_same_rows, make_shop, order, records, rows_scanned, rows_shuffled, run_sql, values
 from tillmark import Shop, cli
 from tillmark.jobs.exports import (
     ANALYTICAL_REPORTS,
     REPORTS,
     NamedReport,
+    building_once,
     export_pack,
     export_report,
     latest_alert_changes,
@@ -94,6 +95,35 @@ def test_the_pack_computes_each_report_once_and_keeps_its_order_in_both_formats(
     assert len(builds) == len(ANALYTICAL_REPORTS)
 
 
+@pytest.mark.parametrize("file_format", ["json", "csv"])
+def test_a_stored_report_is_exported_without_another_sort(spark, tmp_path, file_format):
+    shop, build = make_shop(spark, shop_orders=[order(1, 1, "2025-03-05")]), building_once()
+    days = build(shop, "sales_trend", DAY).count()
+
+    def export():
+        assert export_report(shop, "sales_trend", str(tmp_path), DAY, None, file_format, build).row_count == days
+
+    assert rows_shuffled(spark, export) == 0
+    assert rows_scanned(spark, export) <= days
+
+
+@pytest.mark.parametrize("rows", [[], [(None, None), (None, ""), (1, None), (1, 'a,"b"'), (1, 'a,"b"'), (2, " é\n")]])
+def test_a_stored_report_keeps_null_and_repeated_rows_and_may_be_empty(spark, tmp_path, monkeypatch, rows):
+    report = spark.createDataFrame(rows[::-1], "id long, text string").orderBy("id", "text")
+    monkeypatch.setitem(REPORTS, "rfm", NamedReport(lambda shop, day: report))
+    shop, build = make_shop(spark), building_once()
+    for file_format in ("json", "csv"):
+        export = export_pack(spark, shop, ["rfm"], file_format, str(tmp_path), DAY, build)["rfm"]
+        assert (export.row_count, values(export.read(spark))) == (len(rows), rows)
+
+
+def test_the_pack_of_an_empty_shop_has_all_its_exports(spark, empty_dir):
+    summaries = records(automation.report_pack_export(spark, empty_dir))
+    assert len(summaries) == 12
+    for summary in summaries:
+        _checked_rows(empty_dir, summary)
+
+
 def test_period_reports_match_their_sql_and_count_their_months(spark, awkward_dir, empty_dir):
     bounds = {"customer_cohort_export": ("2024-01", "2025-01"), "frequent_customers": ("2024-01", "9999-12")}
     for folder in (awkward_dir, empty_dir):

@@ -19,7 +19,7 @@ from tillmark.sources import order_dump
 from tillmark.sources.database import Database, DatabaseError
 from tillmark.sources.order_dump import parse_order_lines, read_order_files
 from tillmark.sources.schemas import SCHEMAS, SchemaError
-from tillmark.workspace import shared_folder
+from tillmark.workspace import materialize_in_order, shared_folder
 
 
 @pytest.mark.parametrize(
@@ -59,6 +59,15 @@ def test_the_fallback_folder_of_one_machine_changes_no_setting():
     assert shared_folder(local) == shared_folder(local) and local.conf == {}
 
 
+@pytest.mark.parametrize("own_folder", [None, "hdfs:///shared"])
+def test_sorted_rows_go_to_the_shared_folder_unless_spark_has_one_for_checkpoints(own_folder):
+    given = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: own_folder, setCheckpointDir=given.append)
+    local = SimpleNamespace(conf={}, sparkContext=context)
+    materialize_in_order(SimpleNamespace(sparkSession=local, checkpoint=lambda: None))
+    assert given == ([] if own_folder else [shared_folder(local)])
+
+
 def _usual(id="1", customer_id="2", order_date='"2024-02-29T23:59:59.5"', status='" ok"', total_amount="-3.1") -> str:
     return (
         f'{{"id":{id},"customer_id":{customer_id},"order_date":{order_date},'

@@ -5,7 +5,6 @@ from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -47,5 +46,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_in_order(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, for sorted rows. A scan does not keep their order, so it is stored with them and restored."""
-    return materialize(rows.withColumn("_place", F.monotonically_increasing_id())).orderBy("_place").drop("_place")
+    """Like `materialize`, for sorted rows.
+
+    A scan of Parquet files does not keep their order, so every reader would have to sort again. A
+    checkpoint is read back partition by partition, as it was written. If Spark has no folder for
+    checkpoints yet, it is given the shared one.
+    """
+    spark = rows.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    return rows.checkpoint()
