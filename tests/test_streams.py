@@ -1,16 +1,19 @@
 """Each stream ends with the batch result although rows come in random order and the job dies inside batches."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import (
+    amount,
     assert_same_rows,
     frame,
     line,
     order,
+    product,
     records,
     rows_scanned,
     run_sql,
@@ -134,6 +137,57 @@ def test_a_batch_reads_no_more_when_the_history_is_ten_times_as_long(spark, tmp_
     assert 0 < rows_read(400_000) <= 1.5 * rows_read(40_000)
 
 
+def _reads_per_arrival(spark, job) -> float:
+    """The rows that a second batch scans for each that it brings. Orders have nine lines, and some lines are late."""
+    id, moment = F.col("id"), midnight(EXTRACT_DATE)
+    feed = spark.range(0, 200_000, numPartitions=1).withColumns(
+        {"order_id": F.floor(id / 10), "is_order": id % 10 == 0, "status": F.lit("completed")}
+        | dict.fromkeys(["order_date", "sent_at"], moment)
+        | dict.fromkeys(["product_id", "quantity", "unit_price"], F.lit(1))
+    )
+    comes_later = (id >= 100_000) | (id % 100 == 1)
+    job._store_arrivals(feed.where(~comes_later), Batch("stream", 0))
+    job.apply(job.arrivals.last_written(), Batch("stream", 0))
+    job._store_arrivals(feed.where(comes_later), Batch("stream", 1))
+    rows = job.arrivals.last_written()
+    return rows_scanned(spark, lambda: job.apply(rows, Batch("stream", 1))) / rows.count()
+
+
+def test_late_lines_are_matched_without_reading_the_earlier_lines_again(spark, tmp_path):
+    job = DailyTopCategoryStream(spark, str(tmp_path), frame(spark, "shop_products", [product(1)]))
+    assert _reads_per_arrival(spark, job) < 2.5
+    assert values(job.result()) == [(EXTRACT_DATE, "Books", amount(20_000 * 9))]
+
+
+# Made-up deliveries of orders and lines, with nulls, copies, ids that come again with other values, and no rows.
+ODD_DELIVERIES = [
+    (
+        [order(2, None, "2025-05-01"), order(4, 1, None), order(6, 1, "2025-05-01", status=None)],
+        [line(1, 2, 1), line(1, 2, 1), line(2, 3, 2, price=5), line(3, None, 1), line(4, 5, 1), line(5, 4, 1)],
+    ),
+    ([], []),
+    (
+        [order(1, 1, "2025-05-03"), order(3, 1, "2025-05-02"), order(6, 1, "2025-05-01"), order(7, 1, "2025-05-03")],
+        [line(1, 3, 1), line(6, 2, 1, price=2), line(7, 2, None), line(8, 6, 1), line(9, 7, 1, quantity=None)],
+    ),
+]
+
+
+def _after_odd_deliveries(spark, job, landing) -> list:
+    for delivery in ODD_DELIVERIES:
+        for feed, rows in zip(job.feeds, delivery, strict=True):
+            frame(spark, feed, [sent(row) for row in rows]).write.mode("append").parquet(str(landing / feed))
+        job.catch_up(*(read_feed(spark, str(landing / feed), feed) for feed in job.feeds))
+    return sorted(values(job.result()))
+
+
+def test_top_categories_count_each_line_once_among_odd_rows(spark, tmp_path):
+    products = frame(spark, "shop_products", [product(1), product(2, category=None)])
+    job = DailyTopCategoryStream(spark, str(tmp_path / "job"), products)
+    winners = [(date(2025, 5, 1), "Books", amount(3)), (date(2025, 5, 2), "N/A", amount(5))]
+    assert _after_odd_deliveries(spark, job, tmp_path) == winners
+
+
 def _tally_of_batch_ingest(spark, folder):
     lines = Shop.from_folder(spark, folder).table("order_dump_lines")
     outcomes = upkeep.order_dump_ingest(spark, folder)

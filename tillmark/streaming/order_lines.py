@@ -20,12 +20,13 @@ from tillmark.streaming.base import StreamJob, added_to
 
 
 def _orders(arrivals: DataFrame) -> DataFrame:
-    sent_at = F.col("sent_at").alias("order_sent_at")
-    return arrivals.where("is_order").select("order_id", "order_date", "status", sent_at)
+    sent_at, batch_number = F.col("sent_at").alias("order_sent_at"), F.col("batch_number").alias("order_batch")
+    return arrivals.where("is_order").select("order_id", "order_date", "status", sent_at, batch_number)
 
 
 def _lines(arrivals: DataFrame) -> DataFrame:
-    return arrivals.where(~F.col("is_order")).select("order_id", "product_id", "quantity", "unit_price", "sent_at")
+    lines, batch_number = arrivals.where(~F.col("is_order")), F.col("batch_number").alias("line_batch")
+    return lines.select("order_id", "product_id", "quantity", "unit_price", "sent_at", batch_number)
 
 
 class _OrderLineStream(StreamJob):
@@ -34,7 +35,8 @@ class _OrderLineStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.arrivals = StoredTable(spark, self.arrivals.path, sort_by=["order_id", "id"])
+        # Orders and lines lie on separate pages, so that a scan for either skips the other.
+        self.arrivals = StoredTable(spark, self.arrivals.path, sort_by=["is_order", "order_id", "id"])
         self._growing_tables.append(self.arrivals)
 
     def admit(self, orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -48,11 +50,17 @@ class _OrderLineStream(StreamJob):
         self.arrivals.append(rows.withColumn("batch_number", F.lit(batch.number).cast("long")), batch)
 
     def _new_matches(self, rows: DataFrame, batch: Batch) -> DataFrame:
-        """Lines with their order's columns, each in the one batch that brings the later of the two."""
-        related = near_keys(self.arrivals.read(), rows, "order_id")
-        waiting_lines = _lines(related.where(F.col("batch_number") < batch.number))
-        by_new_lines = _lines(rows).join(_orders(related), "order_id")
-        return by_new_lines.unionByName(waiting_lines.join(_orders(rows), "order_id"))
+        """Lines with their order's columns, each in the one batch that brings the later of the two.
+
+        An earlier line can only be waiting for a new order, so it is looked for near the ids of those alone.
+        """
+        lines, orders = _lines(rows), _orders(rows)
+        if batch.number > 0:
+            arrivals = self.arrivals.read()
+            earlier_lines = _lines(arrivals).where(F.col("line_batch") < batch.number)
+            lines = lines.unionByName(near_keys(earlier_lines, orders, "order_id"))
+            orders = near_keys(_orders(arrivals), rows, "order_id")
+        return lines.join(orders, "order_id").where(F.greatest("line_batch", "order_batch") == batch.number)
 
 
 class DailyTopCategoryStream(_OrderLineStream):
