@@ -159,6 +159,12 @@ def test_late_lines_are_matched_without_reading_the_earlier_lines_again(spark, t
     assert values(job.result()) == [(EXTRACT_DATE, "Books", amount(20_000 * 9))]
 
 
+def test_outcomes_are_corrected_without_reading_the_earlier_lines_again(spark, tmp_path):
+    job = OrderCompletenessStream(spark, str(tmp_path))
+    assert _reads_per_arrival(spark, job) < 4.5
+    assert sorted(values(job.result())) == [(id, 9, 0, "complete") for id in range(20_000)]
+
+
 # Made-up deliveries of orders and lines, with nulls, copies, ids that come again with other values, and no rows.
 ODD_DELIVERIES = [
     (
@@ -188,6 +194,18 @@ def test_top_categories_count_each_line_once_among_odd_rows(spark, tmp_path):
     assert _after_odd_deliveries(spark, job, tmp_path) == winners
 
 
+def test_completeness_counts_each_line_once_among_odd_rows(spark, tmp_path):
+    assert _after_odd_deliveries(spark, OrderCompletenessStream(spark, str(tmp_path / "job")), tmp_path) == [
+        (1, 0, 0, "no_lines"),
+        (2, 3, 0, "complete"),
+        (3, 1, 0, "complete"),
+        (4, 1, 0, "complete"),
+        (5, 0, 1, "no_order"),
+        (6, 1, 0, "complete"),
+        (7, 1, 0, "complete"),
+    ]
+
+
 def _tally_of_batch_ingest(spark, folder):
     lines = Shop.from_folder(spark, folder).table("order_dump_lines")
     outcomes = upkeep.order_dump_ingest(spark, folder)
